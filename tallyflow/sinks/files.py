@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.errors import OutputExists
-from tallyflow.functions.columns import columns, quoted
+from tallyflow.functions.columns import columns
 from tallyflow.sources.files import FileSource
 from tallyflow.storage import Location, OwnFolder, measured
 
@@ -46,9 +46,8 @@ class FileSink:
         if self.rebalance:
             rows = rows.hint("rebalance", *columns(self.partition_by))
         rows, observation = measured(rows, rows=F.count("*"))
-        rows.write.option("partitionOverwriteMode", "static").save(
-            self.path, self.format, self.save_mode, [quoted(name) for name in self.partition_by] or None, **self.options
-        )
+        writer = rows.write.option("partitionOverwriteMode", "static").options(**self.options)
+        writer.save(self.path, self.format, self.save_mode, list(self.partition_by) or None)
         return observation.get["rows"]
 
     def source(self, schema: StructType | str | None = None) -> FileSource:

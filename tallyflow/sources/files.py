@@ -30,11 +30,11 @@ class FileSource:
         return self.format.lower() in _TEXT_FORMATS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.format, self.schema, **self.options)
+        return spark.read.options(**self.options).load(self.path, self.format, self.schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files as they arrive, oldest first. This needs a declared schema."""
-        return spark.readStream.load(self.path, self.format, self.schema, **self.options)
+        return spark.readStream.options(**self.options).load(self.path, self.format, self.schema)
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ";", *, multiline: bool = False) -> DataFrame:
