@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,11 +114,7 @@ def run_suite(
     def attempt(name: str, check: Callable[..., CheckResult], folder: str, *arguments: str | None) -> Outcome:
         if not all(arguments):
             return Outcome(name)
-        try:
-            return Outcome(name, check(spark, *arguments, f"{export_dir}/{folder}", sep, multiline))
-        except (PySparkException, TallyflowError) as error:
-            log.error("check %s could not run: %s", name, error)
-            return Outcome(name, error=error)
+        return _attempt(name, lambda: check(spark, *arguments, f"{export_dir}/{folder}", sep, multiline))
 
     return SuiteResult(
         [
@@ -127,7 +124,29 @@ def run_suite(
     )
 
 
-def check_age_bands(cells: DataFrame, keys: Sequence[str], export_path: str, rule: TotalRule = AGE_RULE) -> CheckResult:
+def run_detail_suite(spark: SparkSession, data_dir: str, export_dir: str) -> SuiteResult:
+    """Run both checks of the detailed file."""
+    cells, population = (read_dataset(spark, data_dir, name) for name in ("age_population", "muni_population"))
+    return SuiteResult(
+        [
+            _attempt("age_bands", lambda: check_age_bands(cells, f"{export_dir}/age_bands")),
+            _attempt("section_sums", lambda: check_section_sums(cells, population, f"{export_dir}/section_sums")),
+        ]
+    )
+
+
+def _attempt(name: str, check: Callable[[], CheckResult]) -> Outcome:
+    """Run one check so that its error does not stop the others."""
+    try:
+        return Outcome(name, check())
+    except (PySparkException, Py4JJavaError, TallyflowError) as error:
+        log.error("check %s could not run: %s", name, error)
+        return Outcome(name, error=error)
+
+
+def check_age_bands(
+    cells: DataFrame, export_path: str, keys: Sequence[str] = ("yr", *SECTION, "sexo"), rule: TotalRule = AGE_RULE
+) -> CheckResult:
     """Fail if, for any group of `keys`, all ages is not the sum of the age bands or one is missing."""
     violations = (
         rule.assess(cells, keys)
@@ -167,7 +186,7 @@ def check_section_sums(cells: DataFrame, population: DataFrame, export_path: str
 def age_band_total_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sections and sexes whose six age bands do not add up to all ages."""
     cells = read_dataset(spark, data_dir, "age_population")
-    return check_age_bands(cells, ["yr", *SECTION, "sexo"], f"{job_folder(spark, output_dir)}/age_bands").rows
+    return check_age_bands(cells, f"{job_folder(spark, output_dir)}/age_bands").rows
 
 
 def section_sum_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

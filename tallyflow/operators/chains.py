@@ -40,17 +40,17 @@ def follow_links(
         if still_open in (0, open_before):
             break
         open_before = still_open
-        state = _double(_pass_sums_on(state, node, sum_below), node, from_end, sum_along)
+        state = _pass_sums_on(state, _double(state, node, from_end, sum_along), node, sum_below)
 
     ends = F.col("_next").isNull()
     results = ["hops", *from_end, *sum_along, *sum_below]
     return state.withColumns({name: F.when(ends, column(name)) for name in results}).drop("_next")
 
 
-def _pass_sums_on(state: DataFrame, node: str, names: Sequence[str]) -> DataFrame:
-    """Add each row's sums to the row just beyond its stretch."""
+def _pass_sums_on(state: DataFrame, doubled: DataFrame, node: str, names: Sequence[str]) -> DataFrame:
+    """Add each row's sums to the row that was just beyond its stretch before the doubling."""
     if not names:
-        return state
+        return doubled
     passed = (
         state.where(F.col("_next").isNotNull())
         .groupBy(F.col("_next").alias(node))
@@ -62,7 +62,7 @@ def _pass_sums_on(state: DataFrame, node: str, names: Sequence[str]) -> DataFram
         )
         for name in names
     }
-    return state.join(passed, node, "left").withColumns(sums).select(*columns(state.columns))
+    return doubled.join(passed, node, "left").withColumns(sums).select(*columns(state.columns))
 
 
 def _double(state: DataFrame, node: str, from_end: Sequence[str], sum_along: Sequence[str]) -> DataFrame:

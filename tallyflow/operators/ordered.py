@@ -50,9 +50,13 @@ def running(
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     later_ranges = group.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first and last group can extend beyond it: two rows per range at most.
+    total = F.struct(*columns(keys), "_total")
     carried = (
         ranges.groupBy("_range", *columns(keys))
         .agg(aggregate("_value").alias("_total"))
+        .groupBy("_range")
+        .agg(F.array_distinct(F.array(F.min(total), F.max(total))).alias("_ends"))
+        .select("_range", F.inline("_ends"))
         .select(
             "_range",
             *columns(keys),

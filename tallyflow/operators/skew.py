@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,28 @@ def lookup(
     return rows.join(table, packed == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` of a batch in a much larger table.
+
+    A left join cannot broadcast its left side and would shuffle the whole table. Cutting the table
+    down to the batch's keys first lets Spark broadcast those instead, if they are small enough.
+    """
+    return lookup(rows, table.join(rows.select(*columns(keys)).distinct(), list(keys), "left_semi"), keys)
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose `key` occurred just before in the same task, ahead of an exact de-duplication.
+
+    On a stream `dropDuplicates` has no partial step, so all copies of a row would meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def with_group_fields(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Give each row aggregates of its group, nulls grouping too.
 

@@ -88,6 +88,19 @@ class Table:
             return report_frame(self._spark, [], HISTORY_SCHEMA)
         return self._spark.read.json(self._history.uri, HISTORY_SCHEMA)
 
+    def unused_paths(self) -> list[str]:
+        """Folders and files that the current version does not need: earlier versions and interrupted writes.
+
+        The library never deletes them. They may be removed while no reader or writer is at work.
+        """
+        live = set(self._latest().parts)
+        partly_live = {part.split("/")[0] for part in live if "/" in part}
+        unused = []
+        for folder in self._data.names():
+            names = [f"{folder}/{name}" for name in (self._data / folder).data_files()] if folder in partly_live else [folder]
+            unused += [f"{self._data.uri}/{name}" for name in names if name not in live]
+        return unused
+
     def append(self, rows: DataFrame, once: WriteId | None = None) -> Version | None:
         """Add the rows and any new columns. Returns None if `once` was written before."""
         return self._write(self._latest(), rows, "append", once)

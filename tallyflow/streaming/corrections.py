@@ -18,7 +18,7 @@ from tallyflow.jobs.population import FIGURE_KEY, figures
 from tallyflow.operators.diff import LABELS
 from tallyflow.operators.merge import MergeRule, latest_per_key
 from tallyflow.operators.ordered import running
-from tallyflow.operators.skew import lookup
+from tallyflow.operators.skew import lookup_in_large, thin_copies
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.storage import spill, spilled
@@ -41,7 +41,7 @@ class _CorrectionsJob:
         return feed.read(self.spark, SCHEMAS["corrections"])
 
     def _first_arrivals(self, feed: Feed, *columns: str) -> DataFrame:
-        return self._corrections(feed).select(*columns).dropDuplicates(["correction_id"])
+        return thin_copies(self._corrections(feed).select(*columns), "correction_id").dropDuplicates(["correction_id"])
 
 
 class CorrectionsArchive(_CorrectionsJob):
@@ -123,7 +123,7 @@ class ChangeFeed(_CorrectionsJob):
     @staticmethod
     def _changes(arrivals: DataFrame, last_values: Table) -> DataFrame:
         stored = last_values.read() if last_values.exists() else arrivals.limit(0)
-        arrivals = lookup(arrivals, stored.select(*FIGURE, F.col("total").alias("stored_total")), FIGURE)
+        arrivals = lookup_in_large(arrivals, stored.select(*FIGURE, F.col("total").alias("stored_total")), FIGURE)
         # One figure may get a large share of a batch.
         ordered = running(arrivals, FIGURE, ARRIVAL_ORDER, "max", F.struct(*ARRIVAL_ORDER, "total"), before="previous")
         old, new = F.col("old_total"), F.col("new_total")
@@ -196,7 +196,7 @@ class CorrectionScreening(_CorrectionsJob):
 
         def screen(batch: DataFrame, write_id: WriteId) -> None:
             with spilled(self.spark, batch) as arrivals:
-                screened = lookup(arrivals, baseline, FIGURE).select(
+                screened = lookup_in_large(arrivals, baseline, FIGURE).select(
                     "correction_id", corrected.alias("corrected"), "published", verdict.alias("verdict")
                 )
                 self.table("verdicts").append(screened, write_id)
