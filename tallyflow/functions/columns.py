@@ -38,6 +38,14 @@ def filled(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "TRUE")
 
 
+def computed_once(value: Column) -> Column:
+    """The same value as a top-level column that the optimizer cannot copy into later filters.
+
+    A costly parse that is filtered on would otherwise run once per mention.
+    """
+    return F.explode(F.array(value))
+
+
 def resolve(rows: DataFrame, names: Sequence[str], role: str = "the dataset") -> list[str]:
     """The dataset's own spelling of each name, matched without regard to case."""
     spelling = {name.lower(): name for name in rows.columns}

@@ -1,4 +1,4 @@
-"""Delimited records whose separator varies from row to row, which `from_csv` cannot read."""
+"""Delimited records whose separator varies from file to file, which `from_csv` cannot read."""
 
 from __future__ import annotations
 
@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # One RFC 4180 field and the separator after it, starting where the previous field ended.
-_FIELD = r'\G("(?:[^"]++|"")*+"|(?:(?!%1$s)[^"])*+)%1$s'
+_FIELD_BEFORE_CHARACTER = r'\G("(?:[^"]++|"")*+"|[^"%1$s]*+)%1$s'
+_FIELD_BEFORE_TEXT = r'\G("(?:[^"]++|"")*+"|(?:(?!%1$s)[^"])*+)%1$s'
 
 
-def split_record(line: Column, sep: Column) -> Column:
-    """The fields of one line under RFC 4180 quoting, or null if its quoting is broken.
-
-    Fields are not trimmed and an empty field is null. Lines without a quote skip the pattern.
-    """
-    literal_sep = F.regexp_replace(sep, r"[^\p{Alnum}]", r"\\$0")
-    written = F.regexp_extract_all(F.concat(line, sep), F.format_string(_FIELD, literal_sep), 1)
-    covers_line = F.reduce(written, F.lit(0), lambda n, field: n + F.length(field) + F.length(sep)) == (
-        F.length(line) + F.length(sep)
+def dialect(sep: Column) -> Column:
+    """The patterns that `split_record` needs for a separator. Compute them once per file, not per line."""
+    literal = F.regexp_replace(sep, r"[^\p{Alnum}]", r"\\$0")
+    field = F.when(F.length(sep) == 1, F.format_string(_FIELD_BEFORE_CHARACTER, literal)).otherwise(
+        F.format_string(_FIELD_BEFORE_TEXT, literal)
     )
-    fields = F.when(~line.contains('"'), F.split(line, literal_sep)).when(covers_line, written)
-    return F.transform(fields, _unquote)
+    return F.struct(sep.alias("sep"), literal.alias("literal"), field.alias("field"))
+
+
+def split_record(line: Column, dialect: Column) -> Column:
+    """The fields of one line as they are written, or null if it breaks RFC 4180 quoting."""
+    written = F.regexp_extract_all(F.concat(line, dialect["sep"]), dialect["field"], 1)
+    covers_line = F.call_function("array_join", written, dialect["sep"]) == line
+    return F.when(~line.contains('"'), F.split(line, dialect["literal"])).when(covers_line, written)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def field_value(written: Column) -> Column:
+    """A field without its quoting. It is not trimmed, and an empty one is null."""
+    inner = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+    return F.when(written.isin("", '""'), None).when(written.startswith('"'), inner).otherwise(written)
 
 
 def without_byte_order_mark(line: Column) -> Column:

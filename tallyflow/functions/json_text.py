@@ -8,13 +8,16 @@ JSON null is SQL null. Everything runs on Spark's own JSON parser.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _INTEGER = r"\A-?[0-9]+\z"
+_ANY_OBJECT = MapType(StringType(), StringType())
 
 # The text goes into a list, and the field after it is reached only if nothing follows the document.
 _ENVELOPE = "documents array<string>, complete boolean"
@@ -34,20 +37,43 @@ def _enclosed_object(envelope: Column) -> Column:
 
 def pick(token: Column, *names: str) -> Column:
     """A struct with the tokens of an object's named fields; a repeated field takes its last value."""
-    marked = StructType([StructField(f'"{name}', StringType()) for name in names])
-    plain = StructType([StructField(name, StringType()) for name in names])
-    return F.from_json(F.when(token.startswith("{"), token), marked).cast(plain)
+    return _parse(token, "{", _fields(names, '"')).cast(_fields(names))
+
+
+def pick_each(token: Column, *names: str) -> Column:
+    """`pick` for every element of a list; null for other tokens."""
+    return _parse_each(token, _fields(names, '"')).cast(ArrayType(_fields(names)))
 
 
 def members(token: Column) -> Column:
     """Every field of an object as `struct<name, token>`; null for other tokens."""
-    entries = F.map_entries(F.from_json(F.when(token.startswith("{"), token), "map<string,string>"))
-    return F.transform(entries, lambda e: F.struct(as_string(e["key"]).alias("name"), e["value"].alias("token")))
+    return _named(_parse(token, "{", _ANY_OBJECT))
+
+
+def members_of_each(token: Column) -> Column:
+    """The `members` of all objects in a list, together; null for other tokens."""
+    return F.flatten(F.transform(F.array_compact(_parse_each(token, _ANY_OBJECT)), _named))
+
+
+def _fields(names: Sequence[str], mark: str = "") -> StructType:
+    return StructType([StructField(mark + name, StringType()) for name in names])
+
+
+def _named(fields: Column) -> Column:
+    def member(entry: Column) -> Column:
+        return F.struct(as_string(entry["key"]).alias("name"), entry["value"].alias("token"))
+
+    return F.transform(F.map_entries(fields), member)
+
+
+def _parse(token: Column, opening: str, schema: DataType) -> Column:
+    return F.from_json(F.when(token.startswith(opening), token), schema)
 
 
-def elements(token: Column) -> Column:
-    """The tokens of a list; null for other tokens."""
-    return F.from_json(F.when(token.startswith("["), token), "array<string>")
+def _parse_each(token: Column, schema: DataType) -> Column:
+    # A single parse does for a list of objects. It gives null if there is another element.
+    one_by_one = F.transform(_parse(token, "[", ArrayType(StringType())), lambda element: _parse(element, "{", schema))
+    return F.coalesce(_parse(token, "[", ArrayType(schema)), one_by_one)
 
 
 def json_type(token: Column) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.jobs.population import CURRENT_YEAR, PLACE, municipality_figures
+from tallyflow.jobs.population import CURRENT_YEAR, PLACE, municipality_figures, over_years
 from tallyflow.sources.datasets import read_dataset
 
 # 2**14 entries give a standard error below 1%.
@@ -52,7 +52,7 @@ def approx_diff_size(spark: SparkSession, data_dir: str, year: int = CURRENT_YEA
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each year's ratio to the year before, over municipalities, to set thresholds for diffs."""
     yearly = municipality_figures(read_dataset(spark, data_dir, "muni_population")).where("population > 0")
-    year_before = Window.partitionBy(*PLACE).orderBy("yr").rangeBetween(-1, -1)
+    year_before = over_years(PLACE).rangeBetween(-1, -1)
     ratios = yearly.select("yr", (F.col("population") / F.max("population").over(year_before)).alias("ratio"))
     quantiles = F.percentile_approx("ratio", [percentile / 100 for percentile in _PERCENTILES], _RANKS_PER_ERROR)
     return (

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import filled
 from tallyflow.functions.statistics import array_median
-from tallyflow.jobs.population import PLACE, SEX_RULE
+from tallyflow.jobs.population import PLACE, SEX_RULE, over_years
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.storage import checkpoint
 
@@ -52,11 +52,9 @@ def _evidence(population: DataFrame) -> DataFrame:
     yearly = SEX_RULE.assess(population.where(filled(*PLACE)), ["yr", *PLACE]).select(
         "yr", *PLACE, "reason", F.log(F.coalesce(both, men + women)).alias("size"), F.log(men / women).alias("balance")
     )
-    # A municipality has one row per year by now.
-    over_years = Window.partitionBy(*PLACE).orderBy("yr")
 
     def gaps(name: str) -> Column:
-        return F.array(*(F.col(name) - F.lead(name, offset).over(over_years) for offset in _NEIGHBOURS))
+        return F.array(*(F.col(name) - F.lead(name, offset).over(over_years(PLACE)) for offset in _NEIGHBOURS))
 
     size_gaps = F.col("size_gaps")
     compared = yearly.withColumns({"size_gaps": gaps("size"), "balance_gaps": gaps("balance")}).withColumns(

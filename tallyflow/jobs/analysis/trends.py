@@ -18,6 +18,7 @@ from tallyflow.jobs.population import (
     figures,
     file_of,
     municipality_figures,
+    over_years,
 )
 from tallyflow.operators.ordered import running
 from tallyflow.sources.datasets import read_dataset
@@ -32,13 +33,11 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each figure with its change from exactly the year before, and its three-year moving average."""
     keyed = read_dataset(spark, data_dir, "muni_population").where(filled(*FIGURE_KEY))
     yearly = figures(keyed, ["yr", *FIGURE_KEY]).where(filled("population"))
-    # A key has one row per year by now, however many copies the files held.
-    over_years = Window.partitionBy(*FIGURE_KEY).orderBy("yr")
-    three_years = over_years.rangeBetween(-2, 0)
+    year_before, three_years = (over_years(FIGURE_KEY).rangeBetween(*span) for span in ((-1, -1), (-2, 0)))
     average = F.sum(wide("population")).over(three_years).cast("double") / F.count("*").over(three_years)
     delta = F.try_subtract("population", "previous")
     return yearly.withColumns(
-        {"previous": F.max("population").over(over_years.rangeBetween(-1, -1)), "moving_avg": average}
+        {"previous": F.max("population").over(year_before), "moving_avg": average}
     ).select(
         *yearly.columns, "previous", delta.alias("delta"), F.try_divide(delta, "previous").alias("growth"), "moving_avg"
     )

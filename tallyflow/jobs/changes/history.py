@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import filled
-from tallyflow.jobs.population import FIGURE_KEY, by_sex, figures, years_in
+from tallyflow.jobs.population import FIGURE_KEY, by_sex, figures, over_years, years_in
 from tallyflow.sources.datasets import read_dataset
 
 
@@ -20,14 +20,13 @@ def figure_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = figures(rows.where(filled(*FIGURE_KEY)), [*FIGURE_KEY, "yr"]).withColumn(
         "next_load", F.get(loads, F.array_position(loads, F.col("yr")).cast("int"))
     )
-    # A key has one row per year by now, however many copies the files held.
-    over_years = Window.partitionBy(*FIGURE_KEY).orderBy("yr")
-    continues = F.lag("next_load").over(over_years).eqNullSafe(F.col("yr")) & (
-        F.lag("population").over(over_years).eqNullSafe(F.col("population"))
+    in_turn = over_years(FIGURE_KEY)
+    continues = F.lag("next_load").over(in_turn).eqNullSafe(F.col("yr")) & (
+        F.lag("population").over(in_turn).eqNullSafe(F.col("population"))
     )
     return (
         yearly.withColumn("opens", ~continues)
-        .withColumn("version", F.count_if("opens").over(over_years).cast("int"))
+        .withColumn("version", F.count_if("opens").over(in_turn).cast("int"))
         .groupBy(*FIGURE_KEY, "version", "population")
         .agg(F.min("yr").alias("valid_from"), F.max_by("next_load", "yr").alias("valid_to"))
     )

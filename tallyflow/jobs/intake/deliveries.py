@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import filled
+from tallyflow.functions.delimited import field_value
 from tallyflow.functions.numbers import grouped_integer
 from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, by_sex
 from tallyflow.operators.chains import follow_links
@@ -57,7 +58,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = split_lines(headers, lines).where(is_record() & (F.size("fields") == F.size("names")))
     value = F.col("value")
     observed = (
-        complete.select("delivery_id", F.posexplode("fields").alias("place", "value"))
+        complete.select("delivery_id", F.posexplode("fields").alias("place", "written"))
+        .withColumn("value", field_value(F.col("written")))
         .where(value.isNotNull())
         .groupBy("delivery_id", "place")
         .agg(

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.sinks.files import FileSink
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.sources.series import discover_fields, flatten_series, parse_bodies
-from tallyflow.storage import job_folder
+from tallyflow.storage import checkpoint, job_folder
 
 
 def json_series_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The series in long format, one row per data point. Bodies that are no JSON object are set aside."""
     documents = parse_bodies(read_dataset(spark, data_dir, "series_docs"))
+    documents = checkpoint(documents.withColumn("body", F.when(F.col("document").isNull(), F.col("body"))))
     unreadable = documents.where("document IS NULL").drop("document")
     FileSink(f"{job_folder(spark, output_dir)}/set_aside", "parquet", "overwrite").write(unreadable)
     return flatten_series(documents)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import filled
@@ -54,6 +54,12 @@ def municipality_figures(rows: DataFrame) -> DataFrame:
     return figures(totals, ["yr", *PLACE]).where(filled("population"))
 
 
+def over_years(keys: Sequence[str]) -> WindowSpec:
+    """A window over each key's years. Use it on figures, where a key has one row per year at most."""
+    # Sorting is fastest when the first column tells most rows apart.
+    return Window.partitionBy(*sorted(keys, key=lambda name: name != "municipio")).orderBy("yr")
+
+
 def years_in(rows: DataFrame, column: str = "yr") -> list[int]:
     """The years of the files in `rows`, ascending. As a list, they can be pushed down into other scans."""
     return rows.agg(F.array_sort(F.collect_set(column))).first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import all_of, any_of, column, columns, filled, quoted, resolve
-from tallyflow.operators.skew import HOT_KEY_ROWS, hot_key_condition, lookup, repeat_rows, tiled_join
+from tallyflow.operators.skew import HOT_KEY_ROWS, hot_key_condition, key_hash_sql, lookup, repeat_rows, tiled_join
 from tallyflow.storage import checkpoint
 
 
@@ -118,12 +118,15 @@ def _versions(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], labels: ChangeLabels) -> DataFrame:
+    # With a short hash as its first column, the join's sort seldom has to compare whole keys.
+    hashed_keys = ["_hash", *keys]
+    key_hash = F.shiftrightunsigned(F.expr(key_hash_sql(old.unionByName(new), keys)), 40)
     # Partitioning by the key serves both the counting of copies and the join.
-    pairs = _versions(old.repartition(*columns(keys)), "old").join(
-        _versions(new.repartition(*columns(keys)), "new"),
-        all_of(column(f"old_{key}") == column(f"new_{key}") for key in keys),
-        "full",
+    olds, news = (
+        _versions(rows.withColumn("_hash", key_hash).repartition(*columns(hashed_keys)), side)
+        for rows, side in ((old, "old"), (new, "new"))
     )
+    pairs = olds.join(news, all_of(column(f"old_{key}") == column(f"new_{key}") for key in hashed_keys), "full")
     return _changes(pairs, old.columns, keys, labels, spread=False)
 
 

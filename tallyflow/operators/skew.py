@@ -29,9 +29,12 @@ def lookup(
     if not null_safe:
         table = table.where(filled(*keys))
     packed = F.struct(*columns(keys))
+    matches = packed == F.col("_lookup_key")
+    if all(rows.schema[key].dataType == table.schema[key].dataType for key in keys):
+        # A struct is slow to sort by, so its hash goes first.
+        matches = (F.xxhash64(packed) == F.xxhash64("_lookup_key")) & matches
     values = [name for name in table.columns if name not in keys]
-    table = table.select(packed.alias("_lookup_key"), *columns(values))
-    return rows.join(table, packed == F.col("_lookup_key"), how).drop("_lookup_key")
+    return rows.join(table.select(packed.alias("_lookup_key"), *columns(values)), matches, how).drop("_lookup_key")
 
 
 def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,8 +76,7 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_
     It comes from a sample of key hashes, so use it to choose between two exact plans and never to
     decide a result. Equal keys always get the same answer, also in datasets with narrower types.
     """
-    typed = [f"CAST({quoted(key)} AS {_ddl(rows, key)})" for key in keys]
-    fingerprint = f"xxhash64({', '.join(typed)})"
+    fingerprint = key_hash_sql(rows, keys)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     hottest = (
         rows.sample(fraction, seed=0)
@@ -89,8 +91,10 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_
     return F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in hottest)})")
 
 
-def _ddl(rows: DataFrame, name: str) -> str:
-    return rows.schema[name].dataType.simpleString()
+def key_hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the key. It casts to the types in `rows`, because an int and a bigint hash differently."""
+    typed = (f"CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(typed)})"
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1_000) -> DataFrame:

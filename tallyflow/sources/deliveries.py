@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.columns import any_of
-from tallyflow.functions.delimited import split_record, without_byte_order_mark
+from tallyflow.functions.columns import any_of, computed_once
+from tallyflow.functions.delimited import dialect, field_value, split_record, without_byte_order_mark
 from tallyflow.operators.skew import lookup
 
 DEFAULT_SEPARATOR = ";"
@@ -21,12 +21,16 @@ def read_headers(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """
     first_lines = lines.where("line_no = 1").select("delivery_id", F.col("line").alias("header"))
     sep = F.coalesce(F.nullif("sep", F.lit("")), F.lit(DEFAULT_SEPARATOR))
-    headers = manifest.withColumn("sep", sep).join(first_lines, "delivery_id")
-    return _with_split(headers, without_byte_order_mark(F.col("header")), "names")
+    written = split_record(without_byte_order_mark(F.col("header")), F.col("dialect"))
+    return (
+        manifest.withColumn("dialect", dialect(sep))
+        .join(first_lines, "delivery_id")
+        .withColumn("names", computed_once(F.transform(written, field_value)))
+    )
 
 
 def split_lines(headers: DataFrame, lines: DataFrame, wanted: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Each non-empty line after a header, with its delivery's columns, its `fields` and the `wanted` values.
+    """Each non-empty line after a header, with its delivery's columns, its written `fields` and `wanted` values.
 
     A wanted name is looked up in the header without regard to case, and its value is null if the
     header or the line lacks it. `lacks_wanted` marks such a header. `fields` is null if the line's
@@ -42,9 +46,9 @@ def split_lines(headers: DataFrame, lines: DataFrame, wanted: Sequence[str] = ()
     )
     # One file may hold a large share of all lines.
     located = lookup(lines.where("line_no > 1 AND line != ''"), headers, ["delivery_id"], how)
-    values = {name: F.get("fields", f"_place_of_{name}") for name in wanted}
+    values = {name: field_value(F.get("fields", f"_place_of_{name}")) for name in wanted}
     return (
-        _with_split(located, F.col("line"), "fields")
+        located.withColumn("fields", computed_once(split_record(F.col("line"), F.col("dialect"))))
         .withColumns(values)
         .drop(*(f"_place_of_{name}" for name in wanted))
     )
@@ -65,8 +69,3 @@ def rejection_reason() -> Column:
         .when(F.size("fields") < F.size("names"), "too_few_fields")
         .when(F.size("fields") > F.size("names"), "too_many_fields")
     )
-
-
-def _with_split(rows: DataFrame, line: Column, name: str) -> DataFrame:
-    # As a generator, the split is computed once per row instead of being copied into later filters.
-    return rows.withColumn(name, F.explode(F.array(split_record(line, F.col("sep")))))

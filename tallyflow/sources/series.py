@@ -6,32 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions import json_text as J
+from tallyflow.functions.columns import computed_once
 
 
 def parse_bodies(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add `document`, the token of each body that is a valid JSON object and null for the others."""
-    # As a generator, the parse is computed once per row instead of being copied into later filters.
-    return responses.withColumn("document", F.explode(F.array(J.object_token(F.col(body)))))
+    return responses.withColumn("document", computed_once(J.object_token(F.col(body))))
 
 
 def flatten_series(documents: DataFrame) -> DataFrame:
     """One row per element of each document's `datos`. A value of another type than declared is null."""
-    series = documents.select("fetch_id", J.pick(F.col("document"), "provincia", "municipio", "sexo", "datos").alias("s"))
-    points = series.select(
-        "fetch_id",
-        *(J.as_string(F.col("s")[name]).alias(name) for name in ("provincia", "municipio", "sexo")),
-        F.col("s.datos").alias("datos"),
-    ).select("*", F.posexplode(J.elements(F.col("datos"))).alias("position", "element"))
-    point = F.col("point")
-    return points.withColumn("point", J.pick(F.col("element"), "anio", "valor", "provisional")).select(
-        "fetch_id",
-        (F.col("position") + 1).alias("point_no"),
-        "provincia",
-        "municipio",
-        "sexo",
-        J.as_integer(point["anio"], "int").alias("yr"),
-        J.as_integer(point["valor"]).alias("population"),
-        J.as_boolean(point["provisional"]).alias("provisional"),
+    labels = ("provincia", "municipio", "sexo")
+    series, point = F.col("series"), F.col("point")
+    return (
+        documents.withColumn("series", computed_once(J.pick(F.col("document"), *labels, "datos")))
+        .select(
+            "fetch_id",
+            *(J.as_string(series[name]).alias(name) for name in labels),
+            F.posexplode(J.pick_each(series["datos"], "anio", "valor", "provisional")).alias("position", "point"),
+        )
+        .select(
+            "fetch_id",
+            (F.col("position") + 1).alias("point_no"),
+            *labels,
+            J.as_integer(point["anio"], "int").alias("yr"),
+            J.as_integer(point["valor"]).alias("population"),
+            J.as_boolean(point["provisional"]).alias("provisional"),
+        )
     )
 
 
@@ -39,15 +40,15 @@ def discover_fields(documents: DataFrame) -> DataFrame:
     """In how many documents each field occurs with each JSON type.
 
     Top-level fields are listed by name, and the fields of objects in a top-level list as `list[].field`.
+    A field written twice in one object is seen with both of its types.
     """
 
     def described(path: Column, token: Column) -> Column:
         return F.struct(path.alias("field_path"), J.json_type(token).alias("json_type"))
 
     def with_list_fields(field: Column) -> Column:
-        objects = F.filter(J.elements(field["token"]), lambda element: element.startswith("{"))
         inner = F.transform(
-            F.flatten(F.transform(objects, J.members)),
+            J.members_of_each(field["token"]),
             lambda member: described(F.concat(field["name"], F.lit("[]."), member["name"]), member["token"]),
         )
         return F.concat(F.array(described(field["name"], field["token"])), F.coalesce(inner, F.array()))

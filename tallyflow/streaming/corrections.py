@@ -21,7 +21,7 @@ from tallyflow.operators.ordered import running
 from tallyflow.operators.skew import lookup_in_large, thin_copies
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
-from tallyflow.storage import spill, spilled
+from tallyflow.storage import spill
 from tallyflow.streaming.feed import Feed
 
 FIGURE = ["yr", *FIGURE_KEY]
@@ -55,19 +55,20 @@ class CorrectionsArchive(_CorrectionsJob):
 
 
 class LatestCorrections(_CorrectionsJob):
-    """A table of each figure's latest-issued correction. Rows with a null in their key go to `set_aside`.
+    """A table of each figure's latest-issued correction. Those with a null in their key go to `set_aside`.
 
     The table itself is the state: a stored row gives way only to a later issue.
     """
 
     def start(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self._corrections(feed), self.output_dir, self._upsert)
+        return feed.start(self._corrections(feed), self.output_dir, self._upsert, stateful=False)
 
     def read(self) -> DataFrame:
         return self.table("latest").read()
 
     def _upsert(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.table("set_aside").append(batch.where(~filled(*FIGURE)), write_id)
+        unkeyed = batch.where(~filled(*FIGURE)).dropDuplicates(["correction_id"])
+        self.table("set_aside").merge(unkeyed, MergeRule(["correction_id"]), write_id)
         keyed = batch.where(filled(*FIGURE)).select(*FIGURE, "total", *ISSUE_ORDER)
         rule = MergeRule(FIGURE, newer_by=ISSUE_ORDER)
         self.table("latest").merge(latest_per_key(keyed, FIGURE, ISSUE_ORDER), rule, write_id)
@@ -112,13 +113,12 @@ class ChangeFeed(_CorrectionsJob):
     def read(self) -> DataFrame:
         return self.table("change_log").read()
 
-    def _log_changes(self, batch: DataFrame, write_id: WriteId) -> None:
+    def _log_changes(self, arrivals: DataFrame, write_id: WriteId) -> None:
         last_values = self.table("last_values")
-        with spilled(self.spark, batch) as arrivals:
-            # The log comes first: until it is written, a replay must find the earlier last values.
-            self.table("change_log").append(self._changes(arrivals, last_values), write_id)
-            latest = latest_per_key(arrivals, FIGURE, ARRIVAL_ORDER)
-            last_values.merge(latest.select(*FIGURE, "total"), FIGURE, write_id)
+        # The log comes first: until it is written, a replay must find the earlier last values.
+        self.table("change_log").append(self._changes(arrivals, last_values), write_id)
+        latest = latest_per_key(arrivals, FIGURE, ARRIVAL_ORDER)
+        last_values.merge(latest.select(*FIGURE, "total"), FIGURE, write_id)
 
     @staticmethod
     def _changes(arrivals: DataFrame, last_values: Table) -> DataFrame:
@@ -155,19 +155,19 @@ class LateCorrections(_CorrectionsJob):
     def read(self) -> DataFrame:
         return self.table("late").read().select("correction_id", "issued_at", "received_at", "high_mark")
 
-    def _route(self, batch: DataFrame, write_id: WriteId) -> None:
-        marks = self.table("high_marks")
-        with spilled(self.spark, batch) as arrivals:
-            # As text, the mark passes through Python without any time zone being applied.
-            stored = marks.read().agg(F.max("high_mark").cast("string")).first()[0] if marks.exists() else None
-            marked = running(arrivals, [], ARRIVAL_ORDER, "max", F.col("issued_at"), before="high_mark").withColumn(
-                "high_mark", F.greatest("high_mark", F.lit(stored).cast("timestamp_ntz"))
-            )
-            is_late = F.expr(f"(issued_at < high_mark - INTERVAL {self.allowed_hours} HOURS) IS TRUE")
-            self.table("late").append(marked.where(is_late), write_id)
-            self.table("on_time").append(marked.where(~is_late), write_id)
-            # The mark comes last: until both outputs are written, a replay must find the earlier one.
-            marks.append(arrivals.agg(F.max("issued_at").alias("high_mark")), write_id)
+    def _route(self, arrivals: DataFrame, write_id: WriteId) -> None:
+        mark = self.table("high_mark")
+        # As text, the mark passes through Python without any time zone being applied.
+        stored = mark.read().select(F.col("high_mark").cast("string")).first()[0] if mark.exists() else None
+        earlier = F.lit(stored).cast("timestamp_ntz")
+        marked = running(arrivals, [], ARRIVAL_ORDER, "max", F.col("issued_at"), before="high_mark").withColumn(
+            "high_mark", F.greatest("high_mark", earlier)
+        )
+        is_late = F.expr(f"(issued_at < high_mark - INTERVAL {self.allowed_hours} HOURS) IS TRUE")
+        self.table("late").append(marked.where(is_late), write_id)
+        self.table("on_time").append(marked.where(~is_late), write_id)
+        # The mark comes last: until both outputs are written, a replay must find the earlier one.
+        mark.overwrite(arrivals.agg(F.greatest(F.max("issued_at"), earlier).alias("high_mark")), write_id)
 
 
 @dataclass(frozen=True)
@@ -194,12 +194,11 @@ class CorrectionScreening(_CorrectionsJob):
             .otherwise("accepted")
         )
 
-        def screen(batch: DataFrame, write_id: WriteId) -> None:
-            with spilled(self.spark, batch) as arrivals:
-                screened = lookup_in_large(arrivals, baseline, FIGURE).select(
-                    "correction_id", corrected.alias("corrected"), "published", verdict.alias("verdict")
-                )
-                self.table("verdicts").append(screened, write_id)
+        def screen(arrivals: DataFrame, write_id: WriteId) -> None:
+            screened = lookup_in_large(arrivals, baseline, FIGURE).select(
+                "correction_id", corrected.alias("corrected"), "published", verdict.alias("verdict")
+            )
+            self.table("verdicts").append(screened, write_id)
 
         return feed.start(self._first_arrivals(feed, "correction_id", *FIGURE, "total"), self.output_dir, screen)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.sinks.table import WriteId
 from tallyflow.sources.files import FileSource
-from tallyflow.storage import Location
+from tallyflow.storage import Location, spilled
 
 
 @dataclass(frozen=True)
@@ -30,17 +31,25 @@ class Feed:
         return FileSource(self.path, self.format, {"maxFilesPerTrigger": str(self.max_files)}, schema).stream(spark)
 
     def start(
-        self, rows: DataFrame, output_dir: str, write: Callable[[DataFrame, WriteId], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        output_dir: str,
+        write: Callable[[DataFrame, WriteId], object],
+        mode: str = "append",
+        stateful: bool = True,
     ) -> StreamingQuery:
         """Call `write` for each micro-batch of `rows`, keeping the stream's progress in `output_dir`.
 
         After a failure Spark replays the last batch. It comes with the same id, so a table that
-        already took it skips it.
+        already took it skips it. A `stateful` batch is stored before `write` sees it: its state must
+        advance exactly once, whether `write` reads the batch several times or skips it.
         """
-        progress = Location(rows.sparkSession, f"{output_dir}/progress")
+        spark = rows.sparkSession
+        progress = Location(spark, f"{output_dir}/progress")
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            write(batch, WriteId((progress / "metadata").read_json()["id"], number))
+            with spilled(spark, batch) if stateful else nullcontext(batch) as ready:
+                write(ready, WriteId((progress / "metadata").read_json()["id"], number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress.uri)

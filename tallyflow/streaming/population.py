@@ -19,7 +19,7 @@ from tallyflow.plans.runner import run_dataflow
 from tallyflow.plans.steps import Dataflow
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
-from tallyflow.storage import Location, spilled
+from tallyflow.storage import Location
 from tallyflow.streaming.feed import Feed
 
 
@@ -35,7 +35,8 @@ class HistoryIngest:
     load_date: date | str | None = None
 
     def start(self, feed: Feed) -> StreamingQuery:
-        return feed.start(feed.read(self.spark, SCHEMAS["muni_population"]), self.output_dir, self._load)
+        arrivals = feed.read(self.spark, SCHEMAS["muni_population"])
+        return feed.start(arrivals, self.output_dir, self._load, stateful=False)
 
     def read(self) -> DataFrame:
         """The rows of both outputs, each under its `output_name`."""
@@ -80,5 +81,4 @@ class SexTotalMonitor:
         return self.findings.read()
 
     def _update(self, changed: DataFrame, write_id: WriteId) -> None:
-        with spilled(self.spark, changed) as groups:
-            self.findings.merge(groups, MergeRule(["yr", *PLACE], null_safe=True, delete_flag="sound"), write_id)
+        self.findings.merge(changed, MergeRule(["yr", *PLACE], null_safe=True, delete_flag="sound"), write_id)
