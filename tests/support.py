@@ -6,11 +6,14 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyflow.sources.reports import report_frame
 
 
 def data_dir(scale: str) -> str:
@@ -30,8 +33,34 @@ def query(folder: str, sql: str) -> list[tuple]:
     return database(folder).execute(sql).fetchall()
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return report_frame(spark, list(rows), schema)
+
+
+def write_text(path: Path, text: str, encoding: str = "utf-8") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode(encoding))
+    return str(path)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
 def number(text: str | None) -> int | None:
@@ -40,18 +69,18 @@ def number(text: str | None) -> int | None:
     return int(match[1]) if match and -(2**63) <= int(match[1]) < 2**63 else None
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order. Doubles may differ in their last digits."""
-    found, wanted = (Counter(map(_frozen, rows)) for rows in (rows_of(frame), expected))
+    found, wanted = (Counter(map(_frozen, rows)) for rows in (rows_of(result), expected))
     surplus, missing = (sorted(rest.elements(), key=_sort_key) for rest in (found - wanted, wanted - found))
     matched = len(surplus) == len(missing) and all(map(_close, surplus, missing))
     assert matched, f"{len(surplus)} surplus rows: {surplus[:5]}\n{len(missing)} missing rows: {missing[:5]}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    result = database(folder).execute(sql)
-    assert frame.columns == [column[0] for column in result.description]
-    assert_rows(frame, result.fetchall())
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    expected = database(folder).execute(sql)
+    assert result.columns == [column[0] for column in expected.description]
+    assert_rows(result, expected.fetchall())
 
 
 def _frozen(value):
