@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyflow").setLevel(logging.INFO)
     try:
-        return args.command(spark or build_session(args.master), args) or 0
+        return args.command(spark or build_session(args.master, dict(args.conf)), args) or 0
     except (TallyflowError, AnalysisException, OSError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
@@ -48,8 +48,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a metadata document for one year."""
+    # Documents written for Spark 3 count on a failed cast giving null.
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", args.ansi)
     run_document(
-        spark,
+        session,
         args.document,
         {**dict(args.param), "year": args.year},
         base_dir=args.base_dir,
@@ -132,11 +135,14 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__)
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
+    parser.add_argument("--conf", **assignments, help="a Spark setting, which overrides the recommended one")
     commands = parser.add_subparsers(required=True)
 
     def command(function: Callable, gives_rows: bool = False) -> Callable:
-        sub = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        name, purpose = function.__name__.replace("_", "-"), function.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(command=function)
         if gives_rows:
             sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -149,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     add("document", nargs="?", default=document("yearly_population"), help="by default the yearly population load")
     add("--year", required=True)
     add("--run-date", help="the load date, by default today")
-    add("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="another placeholder")
+    add("--param", **assignments, help="another placeholder")
+    add("--ansi", action="store_true", help="stop at a failed cast or an overflow in the document's SQL")
     add("--base-dir", default=".", help="where the document's paths start")
     add("--table-root", help="where tables lie, by default data/delta under the base directory")
     add("--run-id", help="keep progress under this name, and resume it if it exists")

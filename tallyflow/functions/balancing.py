@@ -22,8 +22,10 @@ def fit_to_margins(cells: Column, row_targets: Column, column_targets: Column, s
         zeros = F.transform(column_targets, lambda _: F.lit(0.0))
         return F.reduce(table, zeros, lambda totals, row: F.zip_with(totals, row, _plus), scaled)
 
-    half_sweeps = F.sequence(F.lit(1), F.lit(2 * sweeps))
-    return F.reduce(half_sweeps, cells, lambda table, n: F.when(n % 2 == 1, fit_rows(table)).otherwise(fit_columns(table)))
+    def half_sweep(table: Column, number: Column) -> Column:
+        return F.when(number % 2 == 1, fit_rows(table)).otherwise(fit_columns(table))
+
+    return F.reduce(F.sequence(F.lit(1), F.lit(2 * sweeps)), cells, half_sweep)
 
 
 def _plus(first: Column, second: Column) -> Column:

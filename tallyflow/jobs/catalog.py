@@ -23,6 +23,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         flows.explode_postal_codes,
         flows.format_conversion,
         flows.orders_dataflow_upsert,
+        flows.register_latest_entries,
         flows.register_nested_fields,
         flows.table_overwrite_in_place,
         flows.upsert_older_year_last,
@@ -38,6 +39,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         deliveries.current_delivery_versions,
         deliveries.delivery_control_counts,
         deliveries.delivery_ingest_to_table,
+        deliveries.delivery_total_verdicts,
         deliveries.resent_delivery_diff,
         series.json_schema_discovery,
         series.json_series_flatten,
@@ -47,6 +49,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         repairs.age_sex_balancing,
         repairs.repair_missing_figure,
         reports.column_profile,
+        reports.corrections_total_impact,
         reports.duplicate_key_report,
         reports.parse_grouped_totals,
         reports.register_coverage_check,

@@ -120,7 +120,8 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
         )
 
     old, tolerance = wide("old_population"), F.expr("old_population DIV 10")
-    gone = side("old", year - 1).withColumn("band", F.explode(F.sequence(_band(old - tolerance), _band(old + tolerance))))
+    bands_in_reach = F.sequence(_band(old - tolerance), _band(old + tolerance))
+    gone = side("old", year - 1).withColumn("band", F.explode(bands_in_reach))
     arrived = side("new", year).withColumn("band", _band(F.col("new_population")))
     # With a limit, the distance gives up early and returns -1.
     distance = F.expr("levenshtein(old_lower, new_lower, int(greatest(length(old_lower), length(new_lower)) DIV 2))")

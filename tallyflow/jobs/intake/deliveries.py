@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.columns import filled
 from tallyflow.functions.delimited import field_value
 from tallyflow.functions.numbers import grouped_integer
-from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, by_sex
+from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, PLACE, SEX_RULE, by_sex
 from tallyflow.operators.chains import follow_links
 from tallyflow.operators.diff import diff, with_single_keys
 from tallyflow.operators.merge import latest_per_key
@@ -103,6 +103,21 @@ def delivery_control_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_total_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sex total check of every delivered file, to decide which ones go back to their sender.
+
+    A file passes if it has readable lines and each of its municipalities is complete and adds up.
+    """
+    manifest, _ = _read(spark, data_dir)
+    scores = SEX_RULE.score(csv_delivery_scan(spark, data_dir), ["delivery_id"], PLACE)
+    return (
+        manifest.select("delivery_id", "sender")
+        .join(scores, "delivery_id", "left")
+        .fillna(0, scores.columns)
+        .withColumn("passed", F.expr("groups_checked > 0 AND incomplete = 0 AND unbalanced = 0"))
+    )
+
+
 def current_delivery_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each file back through its resends, and mark the latest received of each original as current.
 
@@ -127,9 +142,8 @@ def resent_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = headers.select(F.col("delivery_id").alias("replaces_id"))
     resends = headers.where(filled("replaces_id")).join(readable, "replaces_id", "left_semi")
     # A file plays one role in its own resend and another in each resend that replaces it.
-    roles = resends.select(
-        F.col("delivery_id").alias("resend_id"),
-        F.inline(F.expr("array(struct(delivery_id, TRUE AS is_new), struct(replaces_id AS delivery_id, FALSE AS is_new))")),
+    roles = resends.selectExpr(
+        "delivery_id AS resend_id", "stack(2, delivery_id, TRUE, replaces_id, FALSE) AS (delivery_id, is_new)"
     )
     involved = headers.join(roles, "delivery_id", "left_semi")
     records = split_lines(involved, lines, FILE_COLUMNS).where(is_record()).select("delivery_id", *FILE_COLUMNS)

@@ -32,6 +32,11 @@ def register_nested_fields(spark: SparkSession, data_dir: str, year: int = CURRE
     return _result(spark, "register_fields", data_dir, year)
 
 
+def register_latest_entries(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Each municipality's latest entry in the register up to `year`, with its change of name and of area."""
+    return _result(spark, "register_entries", data_dir, year)
+
+
 def explode_postal_codes(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """One row per five-digit postal code listed in the register."""
     return _result(spark, "postal_codes", data_dir, year)

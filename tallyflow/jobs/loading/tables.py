@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import all_of, filled
 from tallyflow.functions.numbers import grouped_integer, wide
-from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, PLACE, SEX_RULE, by_sex, figures, file_of
+from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, ISSUE_ORDER, PLACE, SEX_RULE, by_sex, figures, file_of
 from tallyflow.operators.diff import LABELS, diff, with_single_keys
 from tallyflow.operators.merge import MergeRule, latest_per_key, preview_merge
 from tallyflow.operators.skew import lookup
@@ -39,10 +39,9 @@ def apply_corrections(table: Table, corrections: DataFrame) -> None:
         F.when(~filled(*FIGURE_KEY), F.col("correction_id")).alias("unmatchable_id"),
         *FIGURE_KEY,
         "total",
-        "correction_id",
-        "issued_at",
+        *ISSUE_ORDER,
     )
-    latest = latest_per_key(batched, ["quarter", "unmatchable_id", *FIGURE_KEY], ["issued_at", "correction_id"])
+    latest = latest_per_key(batched, ["quarter", "unmatchable_id", *FIGURE_KEY], ISSUE_ORDER)
     latest, seen = measured(latest, quarters=F.collect_set("quarter"))
     latest = checkpoint(latest)
     for quarter in sorted(seen.get["quarters"]):

@@ -149,7 +149,10 @@ class YearlyLoad:
         return {output.name: output for output in dataflow.outputs}
 
 
-def read_legacy_file(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """A yearly file in the legacy layout: Latin-1, tab-separated, without header, `..` for null."""
-    (dataflow,) = read_document(document("legacy_file"), {"path": path, "multiline": multiline})
+def read_legacy_file(spark: SparkSession, path: str, multiline: bool = False, line_end: str = "\n") -> DataFrame:
+    """A yearly file in the legacy layout: Latin-1, tab-separated, without header, `..` for null.
+
+    The line end is declared because, with no header, Spark could take a quoted line break for it.
+    """
+    (dataflow,) = read_document(document("legacy_file"), {"path": path, "multiline": multiline, "line_end": line_end})
     return build_datasets(spark, dataflow)["published"]

@@ -19,6 +19,9 @@ PLACE = ["provincia", "municipio"]
 FIGURE_KEY = [*PLACE, "sexo"]
 SECTION = [*PLACE, "seccion"]
 
+# Of several corrections to a figure, the last in this order holds.
+ISSUE_ORDER = ["issued_at", "correction_id"]
+
 # The labels of the `sexo` and `edad` columns.
 BOTH_SEXES = "Ambos sexos"
 MEN = "Hombres"

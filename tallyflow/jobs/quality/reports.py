@@ -2,25 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import filled
-from tallyflow.functions.numbers import grouped_integer, is_regular_count
-from tallyflow.jobs.population import FIGURE_KEY, PLACE, SEX_RULE, years_in
+from tallyflow.functions.numbers import grouped_integer, is_regular_count, wide
+from tallyflow.jobs.population import FIGURE_KEY, ISSUE_ORDER, PLACE, SEX_RULE, figures, years_in
 from tallyflow.operators.chains import follow_links
+from tallyflow.operators.merge import latest_per_key
+from tallyflow.operators.reconcile import failure
 from tallyflow.sources.datasets import read_dataset
 
 
 def sex_total_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and province: municipalities checked, incomplete and unbalanced, and the share that passes."""
-    groups = SEX_RULE.assess(read_dataset(spark, data_dir, "muni_population"), ["yr", *PLACE])
-    reason = F.col("reason")
-    return groups.groupBy("yr", "provincia").agg(
-        F.count("*").alias("groups_checked"),
-        F.count_if(reason == "incomplete").alias("incomplete"),
-        F.count_if(reason == "unbalanced").alias("unbalanced"),
-        (F.count_if(reason.isNull()) / F.count("*")).alias("pass_rate"),
+    scores = SEX_RULE.score(read_dataset(spark, data_dir, "muni_population"), ["yr", "provincia"], ["municipio"])
+    return scores.withColumn("pass_rate", F.expr("(groups_checked - incomplete - unbalanced) / groups_checked"))
+
+
+def corrections_total_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipalities whose sex total verdict the corrections would change, with their corrected figures.
+
+    Revising one sex without the total breaks a sound municipality; other corrections mend one. Each
+    figure takes its latest-issued correction. Municipalities that were never published are left out.
+    """
+    place, figure = ["yr", *PLACE], ["yr", *FIGURE_KEY]
+    published = figures(read_dataset(spark, data_dir, "muni_population").where(filled(*place)), figure)
+    corrections = read_dataset(spark, data_dir, "corrections").where(filled(*figure))
+    latest = latest_per_key(corrections.select(*figure, "total", *ISSUE_ORDER), figure, ISSUE_ORDER)
+
+    corrected = F.when(filled("correction_id"), grouped_integer("total")).otherwise(F.col("population"))
+    before, after = SEX_RULE.figures(F.col("population")), SEX_RULE.figures(corrected)
+
+    def verdict(total: Column, *parts: Column) -> Column:
+        return F.coalesce(failure(total, sum(map(wide, parts))), F.lit("sound"))
+
+    return (
+        published.withColumn("is_published", F.lit(True))
+        .join(latest, figure, "full")
+        .groupBy(*place)
+        .agg(
+            F.bool_or("is_published").alias("is_published"),
+            verdict(*before).alias("published_verdict"),
+            verdict(*after).alias("corrected_verdict"),
+            *(value.alias(name) for name, value in zip(SEX_RULE.figure_columns, after)),
+        )
+        .where("is_published AND published_verdict != corrected_verdict")
+        .drop("is_published")
     )
 
 
@@ -116,6 +144,8 @@ def settlement_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("published") != F.col("leaf_sum"), "mismatch")
         .otherwise("ok")
     )
-    return rolled.withColumn(
-        "leaf_sum", F.when(F.col("unreadable_leaves") == 0, F.col("leaf_sum").try_cast("bigint"))
-    ).select("unit_id", "published", F.col("hops").cast("int").alias("depth"), "leaves", "leaf_sum", status.alias("status"))
+    leaf_sum = F.when(F.col("unreadable_leaves") == 0, F.col("leaf_sum").try_cast("bigint"))
+    depth = F.col("hops").cast("int")
+    return rolled.withColumn("leaf_sum", leaf_sum).select(
+        "unit_id", "published", depth.alias("depth"), "leaves", "leaf_sum", status.alias("status")
+    )

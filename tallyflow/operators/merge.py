@@ -52,7 +52,7 @@ def count_matches(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> Da
     return lookup(stored, incoming_keys, rule.keys, "inner", null_safe=rule.null_safe)
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule, *, small_batch: bool = False) -> DataFrame:
     """Every stored row and every inserted row, with `keep`, `update`, `delete` or `insert` in `ACTION`.
 
     An update takes the supplied columns, even their nulls, and keeps the others. Unmatched
@@ -60,6 +60,8 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataF
     but the delete flag, and no stored row may have several matches: see `count_matches`.
 
     A full outer join cannot split a hot key, so each side is looked up in the other side's keys.
+    For a `small_batch` the stored keys are first cut down to the incoming ones. If Spark finds the
+    batch small enough to broadcast, the stored rows are then never shuffled.
     """
     keys = list(rule.keys)
     change = F.col("_change")
@@ -82,7 +84,7 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataF
         .withColumn(ACTION, action.otherwise("update"))
         .select(*map(value, stored.columns), ACTION)
     )
-    stored_keys = stored.select(*columns(keys)).distinct()
+    stored_keys = (count_matches(stored, incoming, rule) if small_batch else stored).select(*columns(keys)).distinct()
     inserted = lookup(rule.without_deletions(incoming), stored_keys, keys, "left_anti", null_safe=rule.null_safe)
     return existing.unionByName(inserted.withColumn(ACTION, F.lit("insert")), allowMissingColumns=True)
 

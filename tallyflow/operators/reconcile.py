@@ -16,6 +16,11 @@ from tallyflow.functions.columns import column, columns, filled, resolve
 from tallyflow.functions.numbers import grouped_integer, wide
 
 
+def failure(total: Column, parts_sum: Column) -> Column:
+    """`incomplete` if a figure is absent or unreadable, `unbalanced` if the two differ, and otherwise null."""
+    return F.when(total.isNull() | parts_sum.isNull(), "incomplete").when(total != parts_sum, "unbalanced")
+
+
 @dataclass(frozen=True)
 class TotalRule:
     """The row labelled `total` in column `category` must equal the rows labelled `parts` together."""
@@ -38,26 +43,24 @@ class TotalRule:
         """The column that `pivot` gives each label, the total first: `Ambos sexos` becomes `ambos_sexos`."""
         return [re.sub(r"\W+", "_", label.lower()).strip("_") for label in self.labels]
 
+    def figures(self, number: Column) -> list[Column]:
+        """Aggregates: the largest `number` among the rows of each label, the total first."""
+        return [F.max(F.when(column(self.category) == label, number)) for label in self.labels]
+
     def pivot(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
         """One row per group with the largest value of each label, and any further aggregates.
 
         Text values are read as counts with dots between thousands; numbers are taken as they are.
         Null keys form groups, and a group with only unknown labels appears with null figures.
         """
-        *keys, category, value = resolve(rows, [*keys, self.category, self.value])
+        *keys, _, value = resolve(rows, [*keys, self.category, self.value])
         is_text = isinstance(rows.schema[value].dataType, StringType)
         number = grouped_integer(column(value)) if is_text else column(value)
-        figures = (
-            F.max(F.when(column(category) == label, number)).alias(name)
-            for label, name in zip(self.labels, self.figure_columns)
-        )
+        figures = (figure.alias(name) for figure, name in zip(self.figures(number), self.figure_columns))
         return rows.groupBy(*columns(keys)).agg(*figures, *aggregates)
 
     def assess(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`pivot` with the exact `parts_sum`, `missing_parts`, and the `reason` a group fails or null.
-
-        The reason is `incomplete` if a figure is absent or unreadable, else `unbalanced`.
-        """
+        """`pivot` with the exact `parts_sum`, `missing_parts`, and the group's `failure` as `reason`."""
         groups = self.pivot(rows, keys)
         total, *parts = self.figure_columns
         is_integer = isinstance(groups.schema[total].dataType, IntegralType)
@@ -66,10 +69,16 @@ class TotalRule:
             {
                 "parts_sum": parts_sum,
                 "missing_parts": reduce(operator.add, (part.isNull().cast("int") for part in columns(parts))),
-                "reason": F.when(~filled(total, *parts), "incomplete").when(column(total) != parts_sum, "unbalanced"),
+                "reason": failure(column(total), parts_sum),
             }
         )
 
     def violations(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The keys and figures of each group that is incomplete or unbalanced, with no tolerance."""
         return self.assess(rows, keys).where(filled("reason")).drop("parts_sum", "missing_parts", "reason")
+
+    def score(self, rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+        """For each value of `by`: how many groups of `keys` it has, and how many are incomplete and unbalanced."""
+        failures = (F.count_if(F.col("reason") == reason).alias(reason) for reason in ("incomplete", "unbalanced"))
+        groups = self.assess(rows, [*by, *keys])
+        return groups.groupBy(*columns(by)).agg(F.count("*").alias("groups_checked"), *failures)

@@ -43,7 +43,7 @@ def start_or_resume(
         first_parameters = {"run_date": date.today().isoformat(), **parameters}
         start.create_json({"writer": uuid.uuid4().hex, "parameters": first_parameters})
     run = start.read_json()
-    changed = [name for name, value in parameters.items() if name != "run_date" and run["parameters"].get(name) != value]
+    changed = [name for name in parameters if name != "run_date" and run["parameters"].get(name) != parameters[name]]
     if changed:
         raise DocumentError(f"the run in {folder.uri} was started with other values of {', '.join(changed)}")
     return Journal(folder, write_id or WriteId(run["writer"])), run["parameters"]

@@ -30,6 +30,9 @@ HISTORY_SCHEMA = """
     rows_updated bigint, rows_deleted bigint, row_count bigint, parameters map<string,string>
 """
 
+# A merge of fewer rows than this share of the table takes the plan for small batches.
+_SMALL_BATCH_SHARE = 0.05
+
 
 class WriteId(NamedTuple):
     """Makes a write safe to repeat: it is skipped if its writer has already reached this sequence."""
@@ -93,13 +96,8 @@ class Table:
 
         The library never deletes them. They may be removed while no reader or writer is at work.
         """
-        live = set(self._latest().parts)
-        partly_live = {part.split("/")[0] for part in live if "/" in part}
-        unused = []
-        for folder in self._data.names():
-            names = [f"{folder}/{name}" for name in (self._data / folder).data_files()] if folder in partly_live else [folder]
-            unused += [f"{self._data.uri}/{name}" for name in names if name not in live]
-        return unused
+        unused = self._parts_without(self._data.names(), self._latest().parts)
+        return [f"{self._data.uri}/{part}" for part in unused]
 
     def append(self, rows: DataFrame, once: WriteId | None = None) -> Version | None:
         """Add the rows and any new columns. Returns None if `once` was written before."""
@@ -136,7 +134,8 @@ class Table:
             touched = self._files_matching(stored, incoming, rule)
             if not touched and rule.delete_flag is None:
                 return self._commit(base, "MERGE", "merge", schema, [*base.parts, batch.name], once, batch_rows)
-            merged = merge_rows(self._scan(touched, schema), incoming, rule)
+            small_batch = batch_rows < base.row_count * _SMALL_BATCH_SHARE
+            merged = merge_rows(self._scan(touched, schema), incoming, rule, small_batch=small_batch)
             merged, actions = measured(
                 merged, **{name: F.count_if(F.col(ACTION) == name) for name in ("insert", "update", "delete")}
             )
@@ -167,9 +166,10 @@ class Table:
             raise MergeConflict(f"several incoming rows match one row of {self._root.uri}, for example on {example}")
         return [row["_file"] for row in files]
 
-    def _parts_without(self, parts: Sequence[str], files: Sequence[str]) -> Iterator[str]:
-        gone = set(files)
-        affected = {name.split("/")[0] for name in files}
+    def _parts_without(self, parts: Sequence[str], left_out: Sequence[str]) -> Iterator[str]:
+        """The parts that remain. A folder that loses some of its files is replaced by the others."""
+        gone = set(left_out)
+        affected = {name.split("/")[0] for name in gone if "/" in name}
         for part in parts:
             if part in affected:
                 listed = (f"{part}/{name}" for name in (self._data / part).data_files())
@@ -232,9 +232,17 @@ class Table:
             raise TableUnreadable(f"{file.uri} is damaged") from error
 
     def _latest(self) -> Version:
-        versions = [int(name[:-5]) for name in self._history.names() if name.endswith(".json")]
-        if versions:
-            return self._entry(max(versions))
+        # Versions have no gaps, so growing and shrinking steps find the last without listing a long history.
+        last, step = -1, 1
+        while step:
+            if self._entry_file(last + step).exists():
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        if last >= 0:
+            return self._entry(last)
+        if any(name.endswith(".json") for name in self._history.names()):
+            raise TableUnreadable(f"the history of {self._root.uri} lacks its first entry")
         if not self._history.exists() and self._root.names():
             raise TableUnreadable(f"{self._root.uri} holds files but no table history")
         return _BEFORE_FIRST

@@ -30,11 +30,17 @@ class FileSource:
         return self.format.lower() in _TEXT_FORMATS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.options(**self.options).load(self.path, self.format, self.schema)
+        return spark.read.options(**self._reader_options()).load(self.path, self.format, self.schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files as they arrive, oldest first. This needs a declared schema."""
-        return spark.readStream.options(**self.options).load(self.path, self.format, self.schema)
+        return spark.readStream.options(**self._reader_options()).load(self.path, self.format, self.schema)
+
+    def _reader_options(self) -> Mapping[str, str]:
+        if self.format.lower() == "csv" and self.options.get("escape") == '"':
+            # Where quotes are doubled, the parser would otherwise take NUL for an escape and drop it.
+            return {"charToEscapeQuoteEscaping": '"', **self.options}
+        return self.options
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ";", *, multiline: bool = False) -> DataFrame:

@@ -14,16 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallyflow.errors import OutputExists, TallyflowError
 
 
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
-
-
 class Location:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        raw = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
+        raw = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = raw.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(raw)
         self.uri: str = self._path.toString()
@@ -42,13 +38,8 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """Names of the folder's entries in ascending order; none if the folder is absent."""
-        if not self.exists():
-            return []
-        # One call per entry would be slow, so the JVM prints them all as `{folder/a,folder/b}`.
-        paths = _java(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        printed = _java(self._spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{printed[1:-1]}".split(f",{self.uri}/")[1:])
+        """Names of the folder's entries; none if the folder is absent."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
     def data_files(self) -> Iterator[str]:
         """Relative paths of the files below this folder, without markers such as `_SUCCESS`."""

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.columns import filled
 from tallyflow.functions.numbers import differs_materially, grouped_integer
-from tallyflow.jobs.population import FIGURE_KEY, figures
+from tallyflow.jobs.population import FIGURE_KEY, ISSUE_ORDER, figures
 from tallyflow.operators.diff import LABELS
 from tallyflow.operators.merge import MergeRule, latest_per_key
 from tallyflow.operators.ordered import running
@@ -26,7 +26,6 @@ from tallyflow.streaming.feed import Feed
 
 FIGURE = ["yr", *FIGURE_KEY]
 ARRIVAL_ORDER = ["received_at", "correction_id"]
-ISSUE_ORDER = ["issued_at", "correction_id"]
 
 
 @dataclass(frozen=True)

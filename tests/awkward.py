@@ -30,14 +30,16 @@ PROVINCES = ["Norte", "Río/Mar, El", "Sur"]
 ODD_PROVINCES = [None, "", "NORTE", "Norte ", "01", "a=b%41:c", "é" * 200]
 TOWNS = ["Álamo", "Brezo", "Cedro", "Cedros", "Duna", "Dunas del Sur", "Encina", "Fresno", "Haya", "Olmo"]
 ODD_TOWNS = [
-    None, "", " ", "..", "ÁLAMO", "A\N{COMBINING ACUTE ACCENT}lamo", "Ãlamo", " Brezo\N{NO-BREAK SPACE} ", 'La "Vega"; 2',
-    '"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "tab\there", "#hash", "🌲 pino", "￮", "municipio", "x" * 5_000,
+    None, "", " ", "..", "ÁLAMO", "A\N{COMBINING ACUTE ACCENT}lamo", "Ãlamo", " Brezo\N{NO-BREAK SPACE} ",
+    'La "Vega"; 2', '"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "tab\there", "#hash", "🌲 pino", "￮",
+    "municipio", "x" * 5_000,
 ]
 SEXES = ["Ambos sexos", "Hombres", "Mujeres"]
 ODD_SEXES = [None, "", "Total", "hombres", "Hombres ", "No consta"]
 ODD_TOTALS = [
-    None, "", "..", "n/d", "1234", " 12 ", "12,5", "12*", "-12", "+12", "012", "12.0", "1e3", "0", "-0", "3", "\t7\n", "+",
-    "9" * 20, "12\N{NO-BREAK SPACE}", "1.234\n", str(LARGEST), str(-LARGEST - 1), "9.223.372.036.854.775.806", "١٢",
+    None, "", "..", "n/d", "1234", " 12 ", "12,5", "12*", "-12", "+12", "012", "12.0", "1e3", "0", "-0", "3",
+    "\t7\n", "+", "9" * 20, "12\N{NO-BREAK SPACE}", "1.234\n", str(LARGEST), str(-LARGEST - 1),
+    "9.223.372.036.854.775.806", "١٢",
 ]
 ODD_BODIES = [
     None, "", "null", "[]", '[{"datos":[1]}]', "12", '"{}"', "{}", '{"error":"no disponible","estado":503}',
@@ -88,7 +90,8 @@ class _Maker:
         return self.mostly(self.rng.choice(PROVINCES), ODD_PROVINCES), self.mostly(self.rng.choice(TOWNS), ODD_TOWNS)
 
     def moment(self, days: int = 365) -> datetime:
-        return datetime(2025, 1, 1) + timedelta(days=self.rng.randrange(days), microseconds=self.rng.choice([0, 1, 123456]))
+        offset = timedelta(days=self.rng.randrange(days), microseconds=self.rng.choice([0, 1, 123456]))
+        return datetime(2025, 1, 1) + offset
 
     def figure_rows(self, *key) -> list[tuple]:
         men, women = self.rng.choice([(500, 505), (500, 505), (520, 505), (2, 4), (15_000, 16_000)])
@@ -115,7 +118,8 @@ class _Maker:
 
     def age_population(self) -> list[tuple]:
         rows = []
-        for section in [(*self.place(), self.mostly(f"{n % 9:02d}", [None, "", "1", "🌲", "￮"])) for n in range(60)]:
+        odd_sections = [None, "", "1", "🌲", "￮"]
+        for section in [(*self.place(), self.mostly(f"{n % 9:02d}", odd_sections)) for n in range(60)]:
             for year in (2024, 2025):
                 cells = {(sex, band): self.rng.randint(1, 30) for sex in SEXES[1:] for band in AGE_BANDS}
                 cells |= {(sex, ALL_AGES): sum(cells[sex, band] for band in AGE_BANDS) for sex in SEXES[1:]}
@@ -134,21 +138,24 @@ class _Maker:
             delay = self.rng.choice([0, 1, 24, 25, 168, 169, 2_000, -30])
             issued = self.mostly(received - timedelta(hours=delay), [None, datetime(1500, 2, 28, 1)], 0.06)
             figure = self.mostly(2025, [None, 2024]), *self.mostly(self.place(), [("Norte", "Olmo")], 0.4)
-            values = self.mostly(self.rng.choice(SEXES), ODD_SEXES), self.mostly("1.005", [None, "505", *ODD_TOTALS], 0.7)
-            rows.append((correction_id, issued, received, *figure, *values, self.mostly("web", ["", None]), self.place()[1]))
+            sex = self.mostly(self.rng.choice(SEXES), ODD_SEXES)
+            total = self.mostly("1.005", [None, "505", *ODD_TOTALS], 0.7)
+            channel, note = self.mostly("web", ["", None]), self.place()[1]
+            rows.append((correction_id, issued, received, *figure, sex, total, channel, note))
         return rows + self.rng.choices(rows, k=60) + [rows[0]] * 100
 
     def deliveries(self) -> list[tuple]:
         self.separators = {n: self.rng.choice([";", ",", "|", "\t", None, "", "^"]) for n in range(1, 61)}
-        loops_and_chains = {1: 1, 2: 3, 3: 2, 4: 3, 5: 999, **{n: n - 1 for n in range(7, 19)}, 19: 10, 20: 10, 40: 41}
+        replaced = {1: 1, 2: 3, 3: 2, 4: 3, 5: 999, **{n: n - 1 for n in range(7, 19)}, 19: 10, 20: 10, 40: 41}
         return [
-            (n, self.mostly(2025, [2024]), "office", sep, self.moment(4), self.mostly(12, [None, 0]), loops_and_chains.get(n))
+            (n, self.mostly(2025, [2024]), "office", sep, self.moment(4), self.mostly(12, [None, 0]), replaced.get(n))
             for n, sep in self.separators.items()
         ]
 
     def delivery_lines(self) -> list[tuple]:
         usual = ["provincia", "municipio", "sexo", "total"]
-        headers = [["SEXO", "total", "Provincia", "municipio", "total"], usual[:3], ["", *usual], ['"provincia', *usual[1:]]]
+        reordered = ["SEXO", "total", "Provincia", "municipio", "total"]
+        headers = [reordered, usual[:3], ["", *usual], ['"provincia', *usual[1:]]]
         rows = []
         for delivery_id in range(3, 64):
             sep = self.separators.get(delivery_id) or ";"
@@ -160,7 +167,8 @@ class _Maker:
                 province, town = self.mostly(("Sur", self.rng.choice(TOWNS)), [self.place()], 0.3)
                 values = dict(zip(usual, (province, town, self.rng.choice(SEXES), self.rng.choice(totals))))
                 fields = [self.field(values.get(name.lower()) or "", sep) for name in names]
-                odd = ["", header, " ", sep.join(fields[:-1]), sep.join([*fields, ""]), '"a"b' + sep, 'a"b', '"open' + sep, '""']
+                miscounted = [sep.join(fields[:-1]), sep.join([*fields, ""])]
+                odd = ["", header, " ", *miscounted, '"a"b' + sep, 'a"b', '"open' + sep, '""']
                 lines.append(self.mostly(sep.join(fields), odd, 0.2))
             rows += [(delivery_id, n, line) for n, line in enumerate(lines, 1) if n > 1 or delivery_id % 17]
         return rows
@@ -172,7 +180,8 @@ class _Maker:
 
     def muni_register(self) -> list[tuple]:
         centres = [None, (None, None, None), (3.0, 4.0, None), (float("nan"), 1.0, 2)]
-        codes = [None, [], [None], ["00002", "00001"], [" 00001 ", "00001", "", " ", "123456", "00003\n", "é", "🌲", "￮"]]
+        untidy = [" 00001 ", "00001", "", " ", "123456", "00003\n", "é", "🌲", "￮"]
+        codes = [None, [], [None], ["00002", "00001"], untidy]
         odd = [ODD_PROVINCES, ODD_TOWNS, [None, 0.0, float("nan")], [None, date(5, 1, 1)], centres, codes]
         rows = []
         for muni_id in range(120):
@@ -184,10 +193,11 @@ class _Maker:
 
     def name_changes(self) -> list[tuple]:
         kinds = ["renamed", "renamed", "merged", None]
-        return [
-            (change_id, self.mostly(self.rng.randint(2010, 2032), [None]), *self.place(), self.place()[1], self.rng.choice(kinds))
-            for change_id in self.rng.sample(range(-100, 900), 300)
-        ]
+        rows = []
+        for change_id in self.rng.sample(range(-100, 900), 300):
+            year = self.mostly(self.rng.randint(2010, 2032), [None])
+            rows.append((change_id, year, *self.place(), self.place()[1], self.rng.choice(kinds)))
+        return rows
 
     def settlements(self) -> list[tuple]:
         parents = {0: None, 1: 1, 2: 3, 3: 4, 4: 2, 5: 4, 6: 5, 7: 999, **{n: n - 1 for n in range(8, 45)}}
@@ -196,14 +206,13 @@ class _Maker:
 
     def series_docs(self) -> list[tuple]:
         points = [{"anio": 2024, "valor": 5}, {"anio": 2025, "valor": 6, "provisional": True}]
-        usual = [
-            json.dumps({"provincia": "Sur", "municipio": town, "unidad": {"escala": 1}, "datos": points}, ensure_ascii=n % 2)
-            for n, town in enumerate(ODD_TOWNS)
-        ]
+        series = [{"provincia": "Sur", "municipio": t, "unidad": {"escala": 1}, "datos": points} for t in ODD_TOWNS]
+        usual = [json.dumps(body, ensure_ascii=n % 2) for n, body in enumerate(series)]
         return [(n, self.moment(), body) for n, body in enumerate([*usual, *ODD_BODIES, REPEATED_FIELD_BODY])]
 
     def review_labels(self) -> list[tuple]:
-        return [(n, self.rng.randint(2019, 2025), *self.place(), self.rng.choice([0, 0, 1, None, 7])) for n in range(150)]
+        verdicts = [0, 0, 1, None, 7]
+        return [(n, self.rng.randint(2019, 2025), *self.place(), self.rng.choice(verdicts)) for n in range(150)]
 
     def provinces(self) -> list[tuple]:
         return [(name, f"{n:02d}", "Costa" if n else "Monte") for n, name in enumerate([*PROVINCES, "Vacía"])]

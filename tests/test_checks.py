@@ -42,14 +42,16 @@ def test_groups_fail_when_incomplete_or_unbalanced(spark):
         "overflow": [("Ambos sexos", "-2"), ("Hombres", str(LARGEST)), ("Mujeres", str(LARGEST))],
         None: [("hombres", "99")],
     }
-    rows = frame(spark, "k string, sexo string, total string", [(k, *row) for k, group in groups.items() for row in group])
+    keyed = [(k, *row) for k, group in groups.items() for row in group]
+    rows = frame(spark, "k string, sexo string, total string", keyed)
     expected = [("unreadable", 30, 10, None), ("no total", None, 10, 20), ("overflow", -2, LARGEST, LARGEST)]
     assert_rows(SEX_RULE.violations(rows, ["k"]), [*expected, (None, None, None, None)])
 
 
 def test_a_rule_takes_any_labels_and_leaves_numbers_as_they_are(spark):
     rule = TotalRule("part", "All", ("Part A", "Part B"), value="amount")
-    rows = [(1, "All", 2.0), (1, "Part A", 1.5), (1, "Part B", 0.5), (2, "All", 20.0), (2, "Part A", 1.5), (2, "Part B", 0.5)]
+    rows = [(1, "All", 2.0), (1, "Part A", 1.5), (1, "Part B", 0.5)]
+    rows += [(2, "All", 20.0), (2, "Part A", 1.5), (2, "Part B", 0.5)]
     violations = rule.violations(frame(spark, "k int, part string, amount double", rows), ["k"])
     assert violations.columns == ["k", "all", "part_a", "part_b"]
     assert_rows(violations, [(2, 20.0, 1.5, 0.5)])

@@ -1,3 +1,4 @@
+import json
 import shutil
 
 import pytest
@@ -6,7 +7,7 @@ from tallyflow import Table
 from tallyflow.cli import main
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER
 from tests.samples import FILE_2024, FILE_2025
-from tests.support import write_text
+from tests.support import assert_rows, write_text
 
 
 @pytest.fixture
@@ -30,6 +31,18 @@ def test_run_then_show_the_table_and_its_history(cli, tmp_path):
         cli("run")
 
 
+def test_a_failed_cast_in_a_document_gives_null_unless_ansi_is_asked_for(cli, spark, tmp_path):
+    write_text(tmp_path / "in.csv", "total\n7\nn/d\n")
+    rows = {"name": "rows", "config": {"path": "in.csv", "format": "csv"}, "spark_options": {"header": True}}
+    typed = {"name": "rows", "type": "select", "input": "rows", "config": {"columns": ["CAST(total AS INT) AS n"]}}
+    output = {"name": "out", "type": "delta", "input": "rows", "config": {"table": "t", "save_mode": "append"}}
+    dataflow = {"name": "flow", "inputs": [rows], "transformations": [typed], "outputs": [output]}
+    document = write_text(tmp_path / "document.json", json.dumps({"dataflows": [dataflow]}))
+    run = ("run", document, "--year", 2025, "--base-dir", tmp_path)
+    assert (cli(*run)[0], cli(*run, "--ansi")[0]) == (0, 2)
+    assert_rows(Table(spark, str(tmp_path / "data/delta/t")).read(), [(7,), (None,)])
+
+
 def test_check_exits_by_its_verdict(cli, tmp_path):
     old, new = write_text(tmp_path / "old.csv", FILE_2024), write_text(tmp_path / "new.csv", FILE_2025)
     check = ("check", "--export-dir", tmp_path)
@@ -39,9 +52,10 @@ def test_check_exits_by_its_verdict(cli, tmp_path):
 
 
 def test_a_report_is_saved(cli, spark, awkward_dir, tmp_path):
-    assert cli("report", "upsert_preview", "--data-dir", awkward_dir, "--year", 2025, "--save", tmp_path / "out")[0] == 0
+    options = ("--data-dir", awkward_dir, "--year", 2025)
+    assert cli("report", "upsert_preview", *options, "--save", tmp_path / "out")[0] == 0
     assert "action" in spark.read.parquet(str(tmp_path / "out")).columns
-    assert cli("report", "pivot_by_sex", "--data-dir", awkward_dir, "--year", 2025) == (2, "error: pivot_by_sex takes no year\n")
+    assert cli("report", "pivot_by_sex", *options) == (2, "error: pivot_by_sex takes no year\n")
 
 
 def test_a_stream_takes_what_has_landed(cli, spark, awkward_dir, tmp_path):

@@ -93,4 +93,5 @@ def test_own_labels_single_keys_and_changed_columns(spark):
     schema = "k int, a int, b array<int>"
     old, new = frame(spark, schema, [(1, 1, [1]), (2, 2, None)]), frame(spark, schema, [(1, 1, [2]), (3, 3, [])])
     changes = with_single_keys(diff(old, new, ["k"], ChangeLabels("change", "+", "-", "~")), ["k"])
-    assert_rows(changes.select("k", "change", changed_columns(["a", "b"])), [(1, "~", ["b"]), (2, "-", ["a"]), (3, "+", ["a", "b"])])
+    expected = [(1, "~", ["b"]), (2, "-", ["a"]), (3, "+", ["a", "b"])]
+    assert_rows(changes.select("k", "change", changed_columns(["a", "b"])), expected)

@@ -32,7 +32,8 @@ def to_file(source_name, path="/out", file_format="parquet", save_mode="overwrit
 
 
 def to_table(source_name, save_mode, kind="delta", **config):
-    return {"name": "table", "type": kind, "input": source_name, "config": {"table": "t", "save_mode": save_mode, **config}}
+    config = {"table": "t", "save_mode": save_mode, **config}
+    return {"name": "table", "type": kind, "input": source_name, "config": config}
 
 
 def flow(inputs=None, transformations=(), outputs=()):
@@ -75,7 +76,8 @@ def test_a_mistake_anywhere_is_found_before_the_first_write(run, tmp_path, mista
 def test_placeholders_paths_and_the_run_date(tmp_path):
     inputs = [source("/in/{{year}}-{{  year }}-{{ kind }}.csv"), source("s3a://bucket/{a,b}")]
     dated = fields("dated", "rows", ("a", "Current_Date( )"), ("b", "concat('current_date()', {{ year }})"))
-    document = {"parameters": {"kind": "final", "year": 1}, "dataflows": [flow(inputs, [dated], [to_table("dated", "append")])]}
+    dataflows = [flow(inputs, [dated], [to_table("dated", "append")])]
+    document = {"parameters": {"kind": "final", "year": 1}, "dataflows": dataflows}
     path = write_text(tmp_path / "document.json", json.dumps(document))
     (dataflow,) = read_document(path, {"year": 2025, "run_date": date(2026, 1, 15)}, base_dir="/base/")
     assert [part.source.path for part in dataflow.inputs] == ["/base/in/2025-2025-final.csv", "s3a://bucket/{a,b}"]
@@ -105,19 +107,22 @@ def test_fields_apply_in_order_and_may_be_windows_generators_or_group_aggregates
 def test_a_filter_after_fields_reaches_the_scan(spark, tmp_path):
     steps = [fields("tagged", "rows", ("domain", "'demography'")), keep("by_sex", "tagged", "sexo != 'Ambos sexos'")]
     (dataflow,) = read_document({"dataflows": [flow([source(write_text(tmp_path / "in.csv", FILE_2024))], steps)]})
-    assert "PushedFilters: [IsNotNull(sexo), Not(EqualTo(sexo,Ambos sexos))]" in plan_of(build_datasets(spark, dataflow)["by_sex"])
+    plan = plan_of(build_datasets(spark, dataflow)["by_sex"])
+    assert "PushedFilters: [IsNotNull(sexo), Not(EqualTo(sexo,Ambos sexos))]" in plan
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet", "xml"])
 def test_a_later_dataflow_reads_what_an_earlier_one_wrote(spark, run, file_format):
     options = {**CSV, "rowTag": "row"}
     first = flow(outputs=[{**to_file("rows", "/step", file_format, partition="sexo"), "spark_options": options}])
-    second = flow([{**source("/step", file_format), "spark_options": options}], [keep("men", "rows", "sexo = 'Hombres'")], [to_file("men")])
+    written = {**source("/step", file_format), "spark_options": options}
+    second = flow([written], [keep("men", "rows", "sexo = 'Hombres'")], [to_file("men")])
     assert_rows(run(first, second)[-1].read(spark).select("municipio"), [("Álamo",), ("Brezo",)])
 
 
 def test_text_files_and_declared_schemas(spark, run):
-    lines = flow([source(file_format="text")], [keep("short", "rows", "value LIKE '%;40'")], [to_file("short", file_format="text")])
+    short = keep("short", "rows", "value LIKE '%;40'")
+    lines = flow([source(file_format="text")], [short], [to_file("short", file_format="text")])
     typed = flow([source(schema="p string, m string, s string, n int")], outputs=[to_file("rows", "/typed")])
     text, numbers = (entry.read(spark) for entry in run(lines, typed))
     assert rows_of(text) == [("Norte;Brezo;Hombres;40",)]

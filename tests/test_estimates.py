@@ -39,20 +39,25 @@ def sketch_dir(request):
 
 def test_key_cardinalities_are_within_five_percent(spark, sketch_dir):
     sql = """
-        SELECT yr, provincia, count(*), count(DISTINCT [municipio, seccion, sexo, edad]), count(DISTINCT [municipio, seccion])
+        SELECT yr, provincia, count(*), count(DISTINCT [municipio, seccion, sexo, edad]),
+               count(DISTINCT [municipio, seccion])
         FROM age_population GROUP BY 1, 2
     """
     exact = {row[:2]: row[2:] for row in query(sketch_dir, sql)}
     found = {row[:2]: row[2:] for row in rows_of(approx_key_cardinality(spark, sketch_dir))}
     assert found.keys() == exact.keys()
     for group, (rows, keys, sections) in exact.items():
-        assert found[group][0] == rows and near(found[group][1], keys, keys) and near(found[group][2], sections, sections)
+        assert found[group][0] == rows
+        assert near(found[group][1], keys, keys) and near(found[group][2], sections, sections)
 
 
 def test_diff_sizes_are_within_five_percent_of_the_union(spark, sketch_dir):
     sql = """
         SELECT provincia, sum(olds), sum(news), count_if(news = 0), count_if(olds = 0), count(*)
-        FROM (SELECT * EXCLUDE (yr), count_if(yr = 2024) AS olds, count_if(yr = 2025) AS news FROM age_population GROUP BY ALL)
+        FROM (
+            SELECT * EXCLUDE (yr), count_if(yr = 2024) AS olds, count_if(yr = 2025) AS news
+            FROM age_population GROUP BY ALL
+        )
         GROUP BY 1
     """
     exact = {row[0]: row[1:] for row in query(sketch_dir, sql)}
@@ -79,9 +84,11 @@ def test_quantiles_are_ratios_of_about_the_right_rank(spark, sketch_dir):
 
 def test_forecasts_cover_the_right_municipalities(spark, dataset_dir):
     figures = positive_figures(dataset_dir)
-    known = {key[1:]: sum((year, *key[1:]) in figures for year in range(2000, 2025)) for key in figures if key[0] == 2024}
+    places = [key[1:] for key in figures if key[0] == 2024]
+    known = {place: sum((year, *place) in figures for year in range(2000, 2025)) for place in places}
     forecasts = population_forecast(spark, dataset_dir)
-    assert_rows(forecasts.drop("forecast"), [(*place, figures[2024, *place], n) for place, n in known.items() if n >= 3])
+    expected = [(*place, figures[(2024, *place)], n) for place, n in known.items() if n >= 3]
+    assert_rows(forecasts.drop("forecast"), expected)
     assert all(0 <= row[-1] < math.inf for row in rows_of(forecasts))
 
 
@@ -100,7 +107,8 @@ def test_suspect_scores_rank_held_out_verdicts_and_never_see_them(spark, tmp_pat
     scored = rows_of(suspect_figure_scores(spark, folder))
     scores = {row[:3]: row[3] for row in scored}
     verdicts = query(folder, "SELECT yr, provincia, municipio, is_error FROM review_labels")
-    right, wrong = (np.array([scores[v[:3]] for v in verdicts if v[:3] in scores and v[3] == label]) for label in (0, 1))
+    scored = [(scores[verdict[:3]], verdict[3]) for verdict in verdicts if verdict[:3] in scores]
+    right, wrong = (np.array([score for score, is_error in scored if is_error == label]) for label in (0, 1))
     assert (wrong[:, None] > right).mean() >= 0.85
 
     write_dataset(tmp_path, "muni_population", query(folder, "FROM muni_population"))
@@ -161,7 +169,8 @@ def renames_by_hand(folder):
         for year, other in ((2024, 2025), (2025, 2024))
     )
     for province, old, before in gone:
-        fitting = [(new, after) for place, new, after in arrived if place == province and abs(after - before) * 10 <= before]
+        nearby = [(new, after) for place, new, after in arrived if place == province]
+        fitting = [(new, after) for new, after in nearby if abs(after - before) * 10 <= before]
         scored = [(edit_distance(old.lower(), new.lower()), new, after) for new, after in fitting]
         if close := [pair for pair in scored if pair[0] * 2 <= max(len(old.lower()), len(pair[1].lower()))]:
             distance, new, after = min(close)
@@ -174,9 +183,10 @@ def test_renames_in_the_usual_tables_equal_brute_force(spark):
 
 def test_renames_among_crowded_and_odd_names_equal_brute_force(spark, tmp_path):
     rng = random.Random(7)
+    provinces = ["Sur", "Sur", "Norte", None]
     sizes = [1, 9, 10, 11, 89, 90, 100, 110, 111, 1_000, LARGEST, LARGEST - 10**17, 0, -5]
     rows = [
-        (year, rng.choice(["Sur", "Sur", "Norte", None]), "".join(rng.choices("aAbñÑ🌲 ", k=rng.randint(0, 9))), sex, total)
+        (year, rng.choice(provinces), "".join(rng.choices("aAbñÑ🌲 ", k=rng.randint(0, 9))), sex, total)
         for year in (2024, 2025)
         for sex, total in [(rng.choice(["Ambos sexos"] * 9 + [None]), str(rng.choice(sizes))) for _ in range(900)]
     ]

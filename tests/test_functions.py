@@ -30,7 +30,8 @@ def test_only_the_usual_spelling_is_regular(spark):
 
 
 def test_a_sum_is_null_only_if_its_final_value_does_not_fit(spark):
-    rows = frame(spark, "k string, n bigint", [("fits", LARGEST)] * 2 + [("fits", -LARGEST), ("over", LARGEST), ("over", 1)])
+    numbers = [("fits", LARGEST), ("fits", LARGEST), ("fits", -LARGEST), ("over", LARGEST), ("over", 1)]
+    rows = frame(spark, "k string, n bigint", numbers)
     assert_rows(rows.coalesce(1).groupBy("k").agg(exact_sum("n")), [("fits", LARGEST), ("over", None)])
 
 

@@ -31,7 +31,8 @@ def typed(fields, name, kind, bits=64):
 
 
 def test_series_flatten_as_with_a_strict_parser(spark, dataset_dir, tmp_path):
-    documents = {fetch_id: parse(body) for fetch_id, body in query(dataset_dir, "SELECT fetch_id, body FROM series_docs")}
+    bodies = query(dataset_dir, "SELECT fetch_id, body FROM series_docs")
+    documents = {fetch_id: parse(body) for fetch_id, body in bodies}
     expected = [
         (
             fetch_id,
@@ -53,7 +54,8 @@ def test_discovered_fields_are_those_a_strict_parser_sees(spark, dataset_dir):
     seen = Counter()
     for (body,) in query(dataset_dir, "SELECT body FROM series_docs"):
         found = list(parse(body) or [])
-        objects = [(name, item) for name, value in found if type(value) is list for item in value if type(item) is Fields]
+        lists = [(name, value) for name, value in found if type(value) is list]
+        objects = [(name, item) for name, items in lists for item in items if type(item) is Fields]
         found += [(f"{name}[].{inner}", value) for name, item in objects for inner, value in item]
         seen.update({(path, JSON_TYPES.get(type(value), "object")) for path, value in found})
     assert_rows(json_schema_discovery(spark, dataset_dir), [(*field, count) for field, count in seen.items()])
@@ -70,7 +72,8 @@ def test_every_judged_line_is_either_accepted_or_quarantined(spark, awkward_dir,
 def test_ingesting_again_changes_nothing(spark, awkward_dir, tmp_path):
     def ingest():
         table = delivery_ingest_to_table(spark, awkward_dir, str(tmp_path))
-        return Counter(rows_of(table)), Counter(rows_of(spark.read.parquet(str(tmp_path / "set_aside")).select("reason")))
+        reasons = spark.read.parquet(str(tmp_path / "set_aside")).select("reason")
+        return Counter(rows_of(table)), Counter(rows_of(reasons))
 
     table, reasons = ingest()
     assert set(reasons) == {("bad_quoting",), ("null_key",)}

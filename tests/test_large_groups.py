@@ -1,6 +1,7 @@
 """The operators that keep a hot key from landing in one task."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -49,7 +50,9 @@ def test_running_aggregates_equal_a_plain_window(spark, keys, fold):
 
 def test_with_next_finds_the_first_strictly_later_candidate(spark):
     seekers, candidates = keyed_rows(200, 2), keyed_rows(300, 3)
-    expected = [(k, n, v, min(((m,) for j, m, _ in candidates if j == k and m > n), default=None)) for k, n, v in seekers]
+    expected = [
+        (k, n, v, min(((m,) for j, m, _ in candidates if j == k and m > n), default=None)) for k, n, v in seekers
+    ]
     seekers, candidates = (frame(spark, "k string, n int, v int", rows) for rows in (seekers, candidates))
     with settings(spark, MANY_RANGES):
         assert_rows(with_next(seekers, candidates, ["k"], ["n"], "next"), expected)
@@ -72,6 +75,16 @@ def test_a_merge_splits_hot_keys_on_both_sides(spark, skewed):
     assert [actions.count(action) for action in ("keep", "update", "insert")] == [30_000, 30_000, 60_000]
 
 
+def test_a_small_batch_is_merged_by_broadcasts_alone(spark):
+    stored = spark.range(60_000).selectExpr("id AS k", "1L AS v")
+    incoming = frame(spark, "k bigint, v bigint", [(7, 0), (-1, 0), (-1, 0), (None, 0)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merged = merge_rows(stored, incoming, MergeRule(["k"]), small_batch=True)
+        changed = Counter(tuple(row) for row in merged.collect() if row[-1] != "keep")
+    assert changed == {(7, 0, "update"): 1, (-1, 0, "insert"): 2, (None, 0, "insert"): 1}
+    assert "SortMergeJoin" not in plan_of(merged).partition("Initial Plan")[0]
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     rows, table = frame(spark, "k int", [(1,), (None,)]), frame(spark, "k bigint, v string", [(1, "a"), (None, "b")])
     assert_rows(lookup(rows, table, ["k"]), [(1, "a"), (None, None)])
@@ -79,7 +92,8 @@ def test_lookup_matches_nulls_only_on_request(spark):
 
 
 def test_a_tiled_join_equals_a_plain_join(spark):
-    left, right = frame(spark, "k string, a int, b int", keyed_rows(80, 4) * 2), frame(spark, "k string, c int, d int", keyed_rows(50, 5))
+    left = frame(spark, "k string, a int, b int", keyed_rows(80, 4) * 2)
+    right = frame(spark, "k string, c int, d int", keyed_rows(50, 5))
     assert_rows(tiled_join(left, right, ["k"], tile_rows=7), rows_of(left.join(right, "k")))
 
 
@@ -96,7 +110,8 @@ def test_thinning_keeps_every_key_and_few_copies(skewed):
 
 
 def test_ranks_are_cut_before_the_shuffle(spark, awkward_dir):
-    assert "Partial" in next(line for line in reversed(plan_of(largest_municipalities(spark, awkward_dir)).splitlines()) if "WindowGroupLimit" in line)
+    plan = plan_of(largest_municipalities(spark, awkward_dir)).splitlines()
+    assert "Partial" in next(line for line in reversed(plan) if "WindowGroupLimit" in line)
 
 
 def test_links_are_followed_through_deep_chains_loops_and_dead_ends(spark):

@@ -144,7 +144,8 @@ def test_corrections_behind_the_high_mark_go_to_the_side(spark, corrections, tmp
 
 
 def test_corrections_are_screened_against_published_figures(spark, awkward_dir, corrections, tmp_path, replay):
-    published = {row[:4]: row[4] for row in query(awkward_dir, specification_sql("muni_figures")) if None not in row[:4]}
+    figures = query(awkward_dir, specification_sql("muni_figures"))
+    published = {row[:4]: row[4] for row in figures if None not in row[:4]}
 
     def screened(row):
         corrected, baseline = number(row[TOTAL]), published.get(row[FIGURE])

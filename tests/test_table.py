@@ -99,10 +99,11 @@ def test_a_failed_first_write_leaves_the_table_missing(spark, table):
 
 def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
     rows = frame(spark, KV, [(1, "a")])
-    # Both folders hold text that is made up to be damaged.
+    # These folders hold text that is made up to be damaged.
     write_text(tmp_path / "foreign" / "part.parquet", "not a table")
     write_text(tmp_path / "damaged" / "history" / "000000000000.json", '{"version": ')
-    for name in ("foreign", "damaged"):
+    write_text(tmp_path / "pruned" / "history" / "000000000007.json", "{}")
+    for name in ("foreign", "damaged", "pruned"):
         with pytest.raises(TableUnreadable):
             Table(spark, str(tmp_path / name)).merge(rows, ["k"])
 
@@ -122,8 +123,10 @@ def test_only_files_with_a_matching_key_are_rewritten(spark, table):
 def test_merge_rules_delete_order_and_match_nulls(spark, table):
     rule = MergeRule(["k"], null_safe=True, newer_by=["at"], delete_flag="gone")
     schema = "k int, at int, gone boolean"
-    table.merge(frame(spark, schema, [(None, 1, False), (1, 5, None), (2, 5, False), (3, None, False), (9, 1, True)]), rule)
-    version = table.merge(frame(spark, schema, [(None, 2, False), (1, 4, True), (2, 6, True), (3, 0, False), (8, 1, True)]), rule)
+    first = [(None, 1, False), (1, 5, None), (2, 5, False), (3, None, False), (9, 1, True)]
+    second = [(None, 2, False), (1, 4, True), (2, 6, True), (3, 0, False), (8, 1, True)]
+    table.merge(frame(spark, schema, first), rule)
+    version = table.merge(frame(spark, schema, second), rule)
     assert_rows(table.read(), [(None, 2), (1, 5), (3, 0)])
     assert (version.rows_inserted, version.rows_updated, version.rows_deleted) == (0, 2, 1)
     table.merge(frame(spark, schema, [(7, 1, True), (6, 1, False)]), rule)
@@ -148,6 +151,12 @@ def test_history_and_earlier_versions(spark, tmp_path):
         table.read(3)
 
 
+def test_the_latest_version_is_found_however_long_the_history(spark, table):
+    rows = frame(spark, KV, [(1, "a")])
+    assert [table.append(rows).version for _ in range(12)] == list(range(12))
+    assert table.row_count() == table.read().count() == 12
+
+
 def test_a_write_id_takes_effect_once(spark, table):
     rows = frame(spark, KV, [(None, "a")])
     for write_id in (WriteId("feed", 0), WriteId("feed", 0), WriteId("feed", 1), WriteId("other"), WriteId("feed", 0)):

@@ -124,3 +124,9 @@ def test_a_decade_pattern_reads_only_its_years(load, tmp_path):
 def test_a_legacy_file_is_decoded(spark, tmp_path):
     path = write_text(tmp_path / "legacy.tsv", 'Peñón\t" a\t""b"""\t..\t1.000\n\t""\tÁ \t..\n', "latin-1")
     assert_rows(read_legacy_file(spark, path), [("Peñón", ' a\t"b"', None, "1.000"), (None, None, "Á ", None)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_break_in_a_legacy_file_is_not_taken_for_its_line_end(spark, tmp_path, line_end):
+    path = write_text(tmp_path / "legacy.tsv", f'"a\rb"\tc\td\t1{line_end}e\tf\tg\t2{line_end}', "latin-1")
+    assert_rows(read_legacy_file(spark, path, True, line_end), [("a\rb", "c", "d", "1"), ("e", "f", "g", "2")])
