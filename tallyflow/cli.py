@@ -8,10 +8,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.errors import TallyflowError
+from tallyflow.errors import TableNotFound, TallyflowError
 from tallyflow.jobs.catalog import REPORTS
 from tallyflow.jobs.loading.documents import document
 from tallyflow.jobs.loading.yearly import YearlyLoad
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallyflow").setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(args.master, dict(args.conf)), args) or 0
-    except (TallyflowError, AnalysisException, OSError) as error:
+    except (TallyflowError, PySparkException, Py4JJavaError, OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
 
@@ -88,7 +89,10 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save a table's writes, newest first."""
-    _deliver(Table(spark, args.table).history().orderBy("version", ascending=False), args)
+    table = Table(spark, args.table)
+    if not table.exists():
+        raise TableNotFound(f"there is no table at {args.table}")
+    _deliver(table.history().orderBy("version", ascending=False), args)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -12,7 +12,7 @@ from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, PLACE, SEX_RULE,
 from tallyflow.operators.chains import follow_links
 from tallyflow.operators.diff import diff, with_single_keys
 from tallyflow.operators.merge import latest_per_key
-from tallyflow.operators.skew import lookup, with_group_fields
+from tallyflow.operators.skew import lookup, tiled_join, with_group_fields
 from tallyflow.sinks.files import FileSink
 from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import read_dataset
@@ -140,18 +140,16 @@ def resent_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest, lines = _read(spark, data_dir)
     headers = checkpoint(read_headers(manifest, lines).where(filled("names")))
     readable = headers.select(F.col("delivery_id").alias("replaces_id"))
-    resends = headers.where(filled("replaces_id")).join(readable, "replaces_id", "left_semi")
-    # A file plays one role in its own resend and another in each resend that replaces it.
-    roles = resends.selectExpr(
-        "delivery_id AS resend_id", "stack(2, delivery_id, TRUE, replaces_id, FALSE) AS (delivery_id, is_new)"
-    )
-    involved = headers.join(roles, "delivery_id", "left_semi")
-    records = split_lines(involved, lines, FILE_COLUMNS).where(is_record()).select("delivery_id", *FILE_COLUMNS)
-    sides = checkpoint(
-        records.join(roles, "delivery_id").select(F.col("resend_id").alias("delivery_id"), *FILE_COLUMNS, "is_new")
-    )
+    resends = headers.join(readable, "replaces_id", "left_semi").select("delivery_id", "replaces_id")
+    involved = resends.select(F.explode(F.array(*resends.columns)).alias("delivery_id")).distinct()
+    split = split_lines(headers.join(involved, "delivery_id", "left_semi"), lines, FILE_COLUMNS)
+    records = checkpoint(split.where(is_record()).select("delivery_id", *FILE_COLUMNS))
+
+    new = lookup(records, resends.drop("replaces_id"), ["delivery_id"], "left_semi")
+    # A file is needed once for each resend that replaces it, and one file may be both large and often replaced.
+    replaced = tiled_join(records.withColumnRenamed("delivery_id", "replaces_id"), resends, ["replaces_id"])
     keys = ["delivery_id", *FIGURE_KEY]
-    return with_single_keys(diff(sides.where("NOT is_new").drop("is_new"), sides.where("is_new"), keys), keys)
+    return with_single_keys(diff(checkpoint(replaced.select(*new.columns)), new, keys), keys)
 
 
 def delivery_ingest_to_table(

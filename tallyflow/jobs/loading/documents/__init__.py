@@ -1,7 +1,10 @@
 """The metadata documents that ship with the library."""
 
-from pathlib import Path
+import json
+from importlib import resources
+from typing import Any
 
 
-def document(name: str) -> Path:
-    return Path(__file__).with_name(f"{name}.json")
+def document(name: str) -> dict[str, Any]:
+    """The document `name.json`. It is read as a resource, so the package may be a zip file."""
+    return json.loads(resources.files(__name__).joinpath(f"{name}.json").read_text(encoding="utf-8"))

@@ -16,6 +16,8 @@ from tallyflow.storage import job_folder
 
 # Escaping can triple a name, and file systems allow 255 bytes per folder name.
 _MAX_FOLDER_VALUE_BYTES = 80
+# No path may hold NUL, and Spark reserves some folder names that have an underscore.
+_UNFIT_FOR_FOLDER = r"[\x00_]"
 
 
 def file_save_modes(
@@ -44,19 +46,20 @@ def file_save_modes(
 def publish_snapshot(cells: DataFrame, path: str) -> int:
     """Replace the whole snapshot of the detailed file, with one folder per year and province.
 
-    A province name too long for a folder is filed under its digest and kept in a column of its own.
+    A province name that cannot name a folder is filed under its digest and kept in a column of its own.
     """
-    too_long = F.octet_length("provincia") > _MAX_FOLDER_VALUE_BYTES
-    filed = cells.withColumn("long_provincia", F.when(too_long, F.col("provincia"))).withColumn(
-        "provincia", F.coalesce(F.sha2("long_provincia", 256), "provincia")
+    name = F.col("provincia")
+    unfit = (F.octet_length(name) > _MAX_FOLDER_VALUE_BYTES) | name.rlike(_UNFIT_FOR_FOLDER)
+    filed = cells.withColumn("true_provincia", F.when(unfit, name)).withColumn(
+        "provincia", F.coalesce(F.sha2("true_provincia", 256), name)
     )
     return FileSink(path, "parquet", "overwrite", ["yr", "provincia"], rebalance=True).write(filed)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The published snapshot. An empty province name comes back as null."""
-    filed = FileSource(path, "parquet", schema=f"{SCHEMAS['age_population']}, long_provincia string").read(spark)
-    return filed.withColumn("provincia", F.coalesce("long_provincia", "provincia")).drop("long_provincia")
+    filed = FileSource(path, "parquet", schema=f"{SCHEMAS['age_population']}, true_provincia string").read(spark)
+    return filed.withColumn("provincia", F.coalesce("true_provincia", "provincia")).drop("true_provincia")
 
 
 def partitioned_snapshot_overwrite(

@@ -130,6 +130,9 @@ class YearlyLoad:
 
     def decade_summary(self, decade: str) -> DataFrame:
         """Rows, total rows and their population in each input file of a decade such as `202`."""
+        if all(str(year)[:-1] != decade for year in self.years_on_file()):
+            # Spark refuses a pattern that matches nothing.
+            return report_frame(self.spark, [], "yr int, row_count bigint, total_rows bigint, population bigint")
         parameters = {"decade": decade, "multiline": self.multiline}
         (dataflow,) = read_document(document("decade_of_files"), parameters, self.base_dir)
         is_total = F.col("sexo") == BOTH_SEXES

@@ -37,13 +37,13 @@ def lookup(
     return rows.join(table.select(packed.alias("_lookup_key"), *columns(values)), matches, how).drop("_lookup_key")
 
 
-def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left `lookup` of a batch in a much larger table.
+def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
 
     A left join cannot broadcast its left side and would shuffle the whole table. Cutting the table
-    down to the batch's keys first lets Spark broadcast those instead, if they are small enough.
+    down like this first lets Spark broadcast the batch's keys instead, if they are small enough.
     """
-    return lookup(rows, table.join(rows.select(*columns(keys)).distinct(), list(keys), "left_semi"), keys)
+    return lookup(table, batch.select(*columns(keys)).distinct(), keys, "left_semi")
 
 
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:

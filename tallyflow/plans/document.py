@@ -27,6 +27,7 @@ from tallyflow.plans.steps import (
 )
 from tallyflow.sinks.files import SAVE_MODES, FileSink
 from tallyflow.sources.files import FileSource
+from tallyflow.storage import is_uri
 
 Document = Mapping[str, Any] | str | os.PathLike
 
@@ -36,7 +37,6 @@ TABLE_FOLDER = "data/delta"
 TABLE_SAVE_MODES = ("merge", "append", "overwrite")
 
 _PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
-_URI = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 _LITERAL_OR_TODAY = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(\bcurrent_date\s*\(\s*\))""", re.I)
 _REQUIRED = object()
 
@@ -192,7 +192,7 @@ class _Reader:
         return TableOutput(name, source, path, save_mode, primary_key, self.parameters)
 
     def path(self, path: str) -> str:
-        if self.base_dir is None or _URI.match(path):
+        if self.base_dir is None or is_uri(path):
             return path
         return f"{str(self.base_dir).rstrip('/')}/{path.lstrip('/')}"
 

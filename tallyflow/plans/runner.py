@@ -19,7 +19,7 @@ from tallyflow.plans.document import Document, as_parameters, read_document
 from tallyflow.plans.journal import Journal, start_or_resume
 from tallyflow.plans.steps import Dataflow, FileOutput, Output
 from tallyflow.sources.files import FileSource
-from tallyflow.storage import Location, checkpoint
+from tallyflow.storage import Location, checkpoint, is_uri
 
 RUNS_FOLDER = "data/runs"
 
@@ -66,7 +66,10 @@ def run_document(
     A plain run repeats its appends when it is run again. With a `run_id` the run keeps its progress
     under `base_dir`: calling it again continues where it stopped, with its first `run_date`, and
     every output takes the rows exactly once. `stop_after` ends the run after the named output.
+    The document itself may be given by a URI on shared storage.
     """
+    if isinstance(document, str) and is_uri(document):
+        document = Location(spark, document).read_json()
     parameters = as_parameters({**(parameters or {}), **({"run_date": run_date} if run_date else {})})
     dataflows = read_document(document, parameters, base_dir, table_root)
     journal = None
@@ -131,7 +134,7 @@ def _build(
 def _prepared(
     spark: SparkSession, dataflow: Dataflow, outputs: Sequence[Output], inputs: Mapping[str, DataFrame] | None
 ) -> Iterator[dict[str, DataFrame]]:
-    """The outputs' datasets, safe from the outputs' own overwrites and with text parsed only once."""
+    """The outputs' datasets, safe from the outputs' own writes and with text parsed only once."""
     plans, lineages = _build(spark, dataflow, inputs)
     datasets = {output.input: plans[lineages[output.input][-1]] for output in outputs}
     # Cached rows no longer know their file.
@@ -142,7 +145,7 @@ def _prepared(
             fed = [output.input for output in outputs if lineages[output.input][0] == position]
             if not isinstance(part.source, FileSource) or not fed:
                 continue
-            if any(_overwrites(spark, output, part.source) for output in outputs):
+            if any(_writes_into(spark, output, part.source) for output in outputs):
                 datasets.update({name: checkpoint(datasets[name]) for name in set(fed)})
             elif len(fed) > 1 and part.source.costly_to_rescan and cacheable:
                 last_shared_step = commonprefix([lineages[name] for name in fed])[-1]
@@ -153,9 +156,9 @@ def _prepared(
             rows.unpersist()
 
 
-def _overwrites(spark: SparkSession, output: Output, source: FileSource) -> bool:
-    """Whether the output may replace files that the source reads."""
-    if not isinstance(output, FileOutput) or output.sink.save_mode != "overwrite":
+def _writes_into(spark: SparkSession, output: Output, source: FileSource) -> bool:
+    """Whether the output may replace, or add to, the files that the source reads."""
+    if not isinstance(output, FileOutput):
         return False
     target = Location(spark, output.sink.path).uri + "/"
     before_pattern = re.split(r"[*?\[{]", Location(spark, source.path).uri + "/")[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallyflow.errors import OutputExists, TallyflowError
 
 
+def is_uri(path: str) -> bool:
+    """Whether the path names its own file system, as in `s3a://bucket/folder`."""
+    return re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path) is not None
+
+
 class Location:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
 

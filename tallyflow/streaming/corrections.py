@@ -18,10 +18,9 @@ from tallyflow.jobs.population import FIGURE_KEY, ISSUE_ORDER, figures
 from tallyflow.operators.diff import LABELS
 from tallyflow.operators.merge import MergeRule, latest_per_key
 from tallyflow.operators.ordered import running
-from tallyflow.operators.skew import lookup_in_large, thin_copies
+from tallyflow.operators.skew import lookup, thin_copies, with_keys_of
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
-from tallyflow.storage import spill
 from tallyflow.streaming.feed import Feed
 
 FIGURE = ["yr", *FIGURE_KEY]
@@ -121,8 +120,8 @@ class ChangeFeed(_CorrectionsJob):
 
     @staticmethod
     def _changes(arrivals: DataFrame, last_values: Table) -> DataFrame:
-        stored = last_values.read() if last_values.exists() else arrivals.limit(0)
-        arrivals = lookup_in_large(arrivals, stored.select(*FIGURE, F.col("total").alias("stored_total")), FIGURE)
+        stored = with_keys_of(last_values.read(), arrivals, FIGURE) if last_values.exists() else arrivals.limit(0)
+        arrivals = lookup(arrivals, stored.select(*FIGURE, F.col("total").alias("stored_total")), FIGURE)
         # One figure may get a large share of a batch.
         ordered = running(arrivals, FIGURE, ARRIVAL_ORDER, "max", F.struct(*ARRIVAL_ORDER, "total"), before="previous")
         old, new = F.col("old_total"), F.col("new_total")
@@ -180,26 +179,23 @@ class CorrectionScreening(_CorrectionsJob):
     population: DataFrame
 
     def start(self, feed: Feed) -> StreamingQuery:
-        # Reduced once per start, not once per micro-batch.
-        published = spill(figures(self.population, FIGURE).withColumnRenamed("population", "published"))
-        baseline = published.withColumn("known", F.lit(True))
-        corrected = grouped_integer("total")
+        return feed.start(self._first_arrivals(feed, "correction_id", *FIGURE, "total"), self.output_dir, self._screen)
+
+    def read(self) -> DataFrame:
+        return self.table("verdicts").read()
+
+    def _screen(self, arrivals: DataFrame, write_id: WriteId) -> None:
+        baseline = figures(with_keys_of(self.population, arrivals, FIGURE), FIGURE).withColumn("known", F.lit(True))
+        corrected, published = grouped_integer("total"), F.col("population")
         verdict = (
             F.when(F.col("known").isNull(), "unknown_key")
             .when(F.col("total").isNull(), "withdrawn")
             .when(corrected.isNull(), "unreadable")
-            .when(F.col("published").isNull(), "no_baseline")
-            .when(differs_materially(F.col("published"), corrected), "suspect")
+            .when(published.isNull(), "no_baseline")
+            .when(differs_materially(published, corrected), "suspect")
             .otherwise("accepted")
         )
-
-        def screen(arrivals: DataFrame, write_id: WriteId) -> None:
-            screened = lookup_in_large(arrivals, baseline, FIGURE).select(
-                "correction_id", corrected.alias("corrected"), "published", verdict.alias("verdict")
-            )
-            self.table("verdicts").append(screened, write_id)
-
-        return feed.start(self._first_arrivals(feed, "correction_id", *FIGURE, "total"), self.output_dir, screen)
-
-    def read(self) -> DataFrame:
-        return self.table("verdicts").read()
+        screened = lookup(arrivals, baseline, FIGURE).select(
+            "correction_id", corrected.alias("corrected"), published.alias("published"), verdict.alias("verdict")
+        )
+        self.table("verdicts").append(screened, write_id)

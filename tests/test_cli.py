@@ -25,7 +25,9 @@ def test_run_then_show_the_table_and_its_history(cli, tmp_path):
     assert cli("run", "--year", 2024, "--run-date", "2025-01-15", "--base-dir", tmp_path)[0] == 0
     assert "Brezo" in cli("show", tmp_path / "data/delta/merged")[1]
     assert "WRITE" in cli("history", tmp_path / "data/delta/raw")[1]
+    assert cli("history", tmp_path / "data/delta/absent")[0] == 2
     assert cli("run", "--year", 1999, "--base-dir", tmp_path)[0] == 2
+    assert cli("run", write_text(tmp_path / "cut_off.json", '{"dataflows": ['), "--year", 2024)[0] == 2
     assert cli("backfill", "--years", 1999, "--base-dir", tmp_path)[0] == 1
     with pytest.raises(SystemExit):
         cli("run")
@@ -38,7 +40,7 @@ def test_a_failed_cast_in_a_document_gives_null_unless_ansi_is_asked_for(cli, sp
     output = {"name": "out", "type": "delta", "input": "rows", "config": {"table": "t", "save_mode": "append"}}
     dataflow = {"name": "flow", "inputs": [rows], "transformations": [typed], "outputs": [output]}
     document = write_text(tmp_path / "document.json", json.dumps({"dataflows": [dataflow]}))
-    run = ("run", document, "--year", 2025, "--base-dir", tmp_path)
+    run = ("run", f"file://{document}", "--year", 2025, "--base-dir", tmp_path)
     assert (cli(*run)[0], cli(*run, "--ansi")[0]) == (0, 2)
     assert_rows(Table(spark, str(tmp_path / "data/delta/t")).read(), [(7,), (None,)])
 

@@ -156,6 +156,12 @@ def test_a_folder_can_be_overwritten_by_the_dataflow_that_reads_it(spark, run):
     assert (men.read(spark).count(), backup.read(spark).count()) == (2, 6)
 
 
+def test_later_outputs_do_not_see_what_an_earlier_one_added_to_the_input(run):
+    run(flow(outputs=[to_file("rows", file_format="json")]))
+    outputs = [to_file("rows", file_format="json", save_mode="append"), to_file("rows", "/copy")]
+    assert [entry.rows for entry in run(flow([source("/out", "json")], outputs=outputs))] == [6, 6]
+
+
 def test_shared_text_is_cached_only_during_the_run_and_keeps_its_file_name(spark, run):
     run(flow(outputs=[to_file("rows", "/a"), to_file("rows", "/b")]))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

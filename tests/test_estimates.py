@@ -95,7 +95,7 @@ def test_forecasts_cover_the_right_municipalities(spark, dataset_dir):
 def test_forecasts_beat_last_year_on_the_held_out_year_and_never_see_it(spark, tmp_path):
     folder = data_dir("sf0.01")
     figures, forecasts = positive_figures(folder), rows_of(population_forecast(spark, folder))
-    held_out = [(figures[2025, *row[:2]], row[2], row[4]) for row in forecasts if (2025, *row[:2]) in figures]
+    held_out = [(figures[(2025, *row[:2])], row[2], row[4]) for row in forecasts if (2025, *row[:2]) in figures]
     naive = statistics.median(abs(last - actual) / actual for actual, last, _ in held_out)
     assert statistics.median(abs(forecast - actual) / actual for actual, _, forecast in held_out) < 0.9 * naive
     write_dataset(tmp_path, "muni_population", query(folder, "FROM muni_population WHERE yr < 2025"))
@@ -107,8 +107,8 @@ def test_suspect_scores_rank_held_out_verdicts_and_never_see_them(spark, tmp_pat
     scored = rows_of(suspect_figure_scores(spark, folder))
     scores = {row[:3]: row[3] for row in scored}
     verdicts = query(folder, "SELECT yr, provincia, municipio, is_error FROM review_labels")
-    scored = [(scores[verdict[:3]], verdict[3]) for verdict in verdicts if verdict[:3] in scores]
-    right, wrong = (np.array([score for score, is_error in scored if is_error == label]) for label in (0, 1))
+    judged = [(scores[verdict[:3]], verdict[3]) for verdict in verdicts if verdict[:3] in scores]
+    right, wrong = (np.array([score for score, is_error in judged if is_error == label]) for label in (0, 1))
     assert (wrong[:, None] > right).mean() >= 0.85
 
     write_dataset(tmp_path, "muni_population", query(folder, "FROM muni_population"))

@@ -119,6 +119,7 @@ def test_a_date_range_opens_only_its_partitions(load, tmp_path):
 def test_a_decade_pattern_reads_only_its_years(load, tmp_path):
     write_text(tmp_path / INPUT_FOLDER / "yr=2019", FILE_2024)
     assert_rows(load.decade_summary("202"), [(2024, 6, 2, 2190), (2025, 8, 3, 2188)])
+    assert_rows(load.decade_summary("199"), [])
 
 
 def test_a_legacy_file_is_decoded(spark, tmp_path):
