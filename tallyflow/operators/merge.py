@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.columns import column, columns, filled
-from tallyflow.operators.skew import lookup
+from tallyflow.functions.columns import all_of, column, columns, filled
+from tallyflow.operators.skew import hot_key_condition, key_hash_sql, lookup
 
 ACTION = "_merge_action"
 
+# A merge pairs each row at most once, so a key needs many rows to hold up its task.
+HOT_KEY_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -52,41 +55,75 @@ def count_matches(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> Da
     return lookup(stored, incoming_keys, rule.keys, "inner", null_safe=rule.null_safe)
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, rule: MergeRule, *, small_batch: bool = False) -> DataFrame:
+def merge_rows(
+    stored: DataFrame, incoming: DataFrame, rule: MergeRule, *, small_batch: bool = False, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Every stored row and every inserted row, with `keep`, `update`, `delete` or `insert` in `ACTION`.
 
     An update takes the supplied columns, even their nulls, and keeps the others. Unmatched
     incoming rows are all inserted, repeats included. `stored` must have every incoming column
     but the delete flag, and no stored row may have several matches: see `count_matches`.
 
-    A full outer join cannot split a hot key, so each side is looked up in the other side's keys.
-    For a `small_batch` the stored keys are first cut down to the incoming ones. If Spark finds the
-    batch small enough to broadcast, the stored rows are then never shuffled.
+    Each side is shuffled once, for a full outer join. That join cannot split a hot key, so keys with
+    about `hot_rows` rows, found in a sample when this is called, are looked up by broadcast instead.
+    A `small_batch` is looked up as a whole, and Spark broadcasts it if its size allows.
     """
-    keys = list(rule.keys)
-    change = F.col("_change")
-    changes = incoming.groupBy(*columns(keys)).agg(F.first(F.struct(*columns(incoming.columns))).alias("_change"))
-
-    action = F.when(change.isNull(), "keep")
+    key_columns = columns(rule.keys)
+    all_keys = stored.select(*key_columns).union(incoming.select(*key_columns))
+    changes = incoming.select(*key_columns, F.struct(*columns(incoming.columns)).alias("_change"))
+    flagged = stored.withColumn("_stored", F.lit(True))
+    if small_batch:
+        return _apply_changes(_pair_by_lookups(flagged, changes, rule), rule)
+
+    key_hash = F.expr(key_hash_sql(all_keys, rule.keys))
+    hot = hot_key_condition(all_keys, rule.keys, hot_rows)
+    if hot is None:
+        return _apply_changes(_pair_by_join(flagged, changes, rule, key_hash), rule)
+    usual_pairs = _pair_by_join(flagged.where(~hot), changes.where(~hot), rule, key_hash)
+    # At most MAX_HOT_KEYS keys are hot, and a lookup table has one row per key.
+    hot_pairs = _pair_by_lookups(flagged.where(hot), changes.where(hot), rule, F.broadcast)
+    return _apply_changes(usual_pairs.unionByName(hot_pairs), rule)
+
+
+def _pair_by_join(stored: DataFrame, changes: DataFrame, rule: MergeRule, key_hash: Column) -> DataFrame:
+    sides = ((column(key), F.col("_change")[key]) for key in rule.keys)
+    same_key = all_of(ours.eqNullSafe(theirs) if rule.null_safe else ours == theirs for ours, theirs in sides)
+    # With a hash as its first column, the join's sort seldom has to compare whole keys.
+    hashed = changes.select(key_hash.alias("_hash"), "_change")
+    return stored.join(hashed, (key_hash == F.col("_hash")) & same_key, "full").drop("_hash")
+
+
+def _pair_by_lookups(
+    stored: DataFrame, changes: DataFrame, rule: MergeRule, hint: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    def look_up(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, hint(table), rule.keys, how, null_safe=rule.null_safe)
+
+    key_columns = columns(rule.keys)
+    # Repeated incoming keys match no stored row, so any one of their rows will do here.
+    one_per_key = changes.groupBy(*key_columns).agg(F.first("_change").alias("_change"))
+    matched_keys = look_up(stored.select(*key_columns), one_per_key.drop("_change"), "left_semi").distinct()
+    unmatched = look_up(changes, matched_keys, "left_anti").select("_change")
+    return look_up(stored, one_per_key, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _apply_changes(pairs: DataFrame, rule: MergeRule) -> DataFrame:
+    """Turn stored rows paired with a `_change`, either of which may be absent, into merged rows."""
+    change, is_new = F.col("_change"), F.col("_stored").isNull()
+    deletes = change[rule.delete_flag].eqNullSafe(True) if rule.delete_flag else F.lit(False)
+    action = F.when(is_new, "insert").when(change.isNull(), "keep")
     if rule.newer_by:
         theirs = F.struct(*(change[name].alias(name) for name in rule.newer_by))
         action = action.when(theirs <= F.struct(*columns(rule.newer_by)), "keep")
-    if rule.delete_flag:
-        action = action.when(change[rule.delete_flag], "delete")
-
-    def value(name: str) -> Column:
-        if name in keys or name not in incoming.columns:
-            return column(name)
-        return F.when(F.col(ACTION) == "update", change[name]).otherwise(column(name)).alias(name)
-
-    existing = (
-        lookup(stored, changes, keys, null_safe=rule.null_safe)
-        .withColumn(ACTION, action.otherwise("update"))
-        .select(*map(value, stored.columns), ACTION)
+    action = action.when(deletes, "delete").otherwise("update")
+
+    supplied = pairs.schema["_change"].dataType.names
+    takes_change = F.col(ACTION).isin("insert", "update")
+    values = (
+        F.when(takes_change, change[name]).otherwise(column(name)).alias(name) if name in supplied else column(name)
+        for name in pairs.drop("_stored", "_change").columns
     )
-    stored_keys = (count_matches(stored, incoming, rule) if small_batch else stored).select(*columns(keys)).distinct()
-    inserted = lookup(rule.without_deletions(incoming), stored_keys, keys, "left_anti", null_safe=rule.null_safe)
-    return existing.unionByName(inserted.withColumn(ACTION, F.lit("insert")), allowMissingColumns=True)
+    return pairs.where(~(is_new & deletes)).withColumn(ACTION, action).select(*values, ACTION)
 
 
 def preview_merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

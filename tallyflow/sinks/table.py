@@ -30,8 +30,8 @@ HISTORY_SCHEMA = """
     rows_updated bigint, rows_deleted bigint, row_count bigint, parameters map<string,string>
 """
 
-# A merge of fewer rows than this share of the table takes the plan for small batches.
-_SMALL_BATCH_SHARE = 0.05
+# A batch is small if it has at most this many rows and the table has ten times as many as the batch.
+_SMALL_BATCH_ROWS = 200_000
 
 
 class WriteId(NamedTuple):
@@ -134,7 +134,7 @@ class Table:
             touched = self._files_matching(stored, incoming, rule)
             if not touched and rule.delete_flag is None:
                 return self._commit(base, "MERGE", "merge", schema, [*base.parts, batch.name], once, batch_rows)
-            small_batch = batch_rows < base.row_count * _SMALL_BATCH_SHARE
+            small_batch = batch_rows <= min(_SMALL_BATCH_ROWS, base.row_count // 10)
             merged = merge_rows(self._scan(touched, schema), incoming, rule, small_batch=small_batch)
             merged, actions = measured(
                 merged, **{name: F.count_if(F.col(ACTION) == name) for name in ("insert", "update", "delete")}

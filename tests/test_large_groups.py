@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow import MergeRule
 from tallyflow.jobs.analysis.trends import largest_municipalities
 from tallyflow.operators.chains import follow_links
-from tallyflow.operators.merge import merge_rows
+from tallyflow.operators.merge import ACTION, merge_rows
 from tallyflow.operators.ordered import running, with_next
 from tallyflow.operators.skew import lookup, repeat_rows, thin_copies, tiled_join, with_group_fields
 from tests.support import assert_rows, frame, plan_of, rows_of, settings
@@ -66,13 +66,15 @@ def test_group_fields_split_a_hot_key(spark, skewed):
     assert (sizes[-1], sizes[1]) == (30_000, 60)
 
 
-def test_a_merge_splits_hot_keys_on_both_sides(spark, skewed):
+@pytest.mark.parametrize("plan", [{"hot_rows": 5_000}, {"small_batch": True}])
+def test_a_merge_splits_hot_keys_on_both_sides(spark, skewed, plan):
     incoming = skewed.select((F.col("k") - 5_000).alias("k"), "v").union(frame(spark, "k bigint, v bigint", [(-1, 0)]))
     with settings(spark, EAGER_SKEW_SPLITTING):
-        merged = merge_rows(skewed, incoming, MergeRule(["k"]))
-        actions = [row[-1] for row in merged.collect()]
-        assert plan_of(merged).count("skew=true") == 2
-    assert [actions.count(action) for action in ("keep", "update", "insert")] == [30_000, 30_000, 60_000]
+        merged = merge_rows(skewed, incoming, MergeRule(["k"]), **plan).withColumn("task", F.spark_partition_id())
+        rows = merged.collect()
+    assert Counter(row[ACTION] for row in rows) == {"keep": 30_000, "update": 30_000, "insert": 60_000}
+    for hot_key in (-1, -5_001):
+        assert max(Counter(row.task for row in rows if row.k == hot_key).values()) < 10_000
 
 
 def test_a_small_batch_is_merged_by_broadcasts_alone(spark):

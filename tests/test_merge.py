@@ -10,6 +10,7 @@ from tests.support import assert_rows, frame
 
 SCHEMA = "k1 string, k2 int, v string"
 KEYS = ["k1", "k2"]
+PLANS = [{}, {"hot_rows": 3}, {"small_batch": True}]
 
 rows = st.lists(st.tuples(*(st.sampled_from(values) for values in (["a", "b", None], [1, 2, None], ["x", "y", None]))))
 
@@ -27,11 +28,20 @@ def merge_by_hand(stored, incoming, null_safe):
 @pytest.mark.parametrize("null_safe", [False, True])
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(rows, rows)
-def test_both_plans_give_the_merge_done_by_hand(spark, null_safe, stored, incoming):
+def test_every_plan_gives_the_merge_done_by_hand(spark, null_safe, stored, incoming):
     incoming, expected = merge_by_hand(stored, incoming, null_safe)
     stored, incoming = frame(spark, SCHEMA, stored), frame(spark, SCHEMA, incoming)
-    for small_batch in (False, True):
-        assert_rows(merge_rows(stored, incoming, MergeRule(KEYS, null_safe), small_batch=small_batch), expected)
+    for plan in PLANS:
+        assert_rows(merge_rows(stored, incoming, MergeRule(KEYS, null_safe), **plan), expected)
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_every_plan_deletes_orders_and_keeps_unsupplied_columns(spark, plan):
+    stored = frame(spark, "k bigint, at int, own string", [(1, 5, "a"), (1, 7, "b"), (2, 5, "c"), (3, 5, "d")])
+    incoming = frame(spark, "k int, at int, gone boolean", [(1, 6, None), (2, 6, True), (8, 1, True), (9, 1, None)])
+    merged = merge_rows(stored, incoming, MergeRule(["k"], newer_by=["at"], delete_flag="gone"), **plan)
+    kept = [(1, 7, "b", "keep"), (3, 5, "d", "keep")]
+    assert_rows(merged, [*kept, (1, 6, "a", "update"), (2, 5, "c", "delete"), (9, 1, None, "insert")])
 
 
 def test_the_latest_row_wins_whole_and_null_is_earliest(spark):
