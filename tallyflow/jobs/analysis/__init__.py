@@ -1 +1 @@
-"""Trends, estimates and models that help to judge a new file."""
+"""Trends, estimates and models that help to assess a new file."""

@@ -119,11 +119,11 @@ def _versions(rows: DataFrame, side: str) -> DataFrame:
 
 def _diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], labels: ChangeLabels) -> DataFrame:
     # With a short hash as its first column, the join's sort seldom has to compare whole keys.
-    hashed_keys = ["_hash", *keys]
+    hashed_keys = ["_join_hash", *keys]
     key_hash = F.shiftrightunsigned(F.expr(key_hash_sql(old.unionByName(new), keys)), 40)
     # Partitioning by the key serves both the counting of copies and the join.
     olds, news = (
-        _versions(rows.withColumn("_hash", key_hash).repartition(*columns(hashed_keys)), side)
+        _versions(rows.withColumn("_join_hash", key_hash).repartition(*columns(hashed_keys)), side)
         for rows, side in ((old, "old"), (new, "new"))
     )
     pairs = olds.join(news, all_of(column(f"old_{key}") == column(f"new_{key}") for key in hashed_keys), "full")

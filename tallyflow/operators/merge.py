@@ -89,8 +89,8 @@ def _pair_by_join(stored: DataFrame, changes: DataFrame, rule: MergeRule, key_ha
     sides = ((column(key), F.col("_change")[key]) for key in rule.keys)
     same_key = all_of(ours.eqNullSafe(theirs) if rule.null_safe else ours == theirs for ours, theirs in sides)
     # With a hash as its first column, the join's sort seldom has to compare whole keys.
-    hashed = changes.select(key_hash.alias("_hash"), "_change")
-    return stored.join(hashed, (key_hash == F.col("_hash")) & same_key, "full").drop("_hash")
+    hashed = changes.select(key_hash.alias("_join_hash"), "_change")
+    return stored.join(hashed, (key_hash == F.col("_join_hash")) & same_key, "full").drop("_join_hash")
 
 
 def _pair_by_lookups(

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyflow import MergeRule
+from tallyflow import MergeRule, diff
 from tallyflow.operators.merge import latest_per_key, merge_rows
 from tests.support import assert_rows, frame
 
@@ -44,6 +44,12 @@ def test_every_plan_deletes_orders_and_keeps_unsupplied_columns(spark, plan):
     assert_rows(merged, [*kept, (1, 6, "a", "update"), (2, 5, "c", "delete"), (9, 1, None, "insert")])
 
 
+def test_a_column_named_hash_is_an_ordinary_one(spark):
+    old, new = (frame(spark, "k int, _hash string", [(1, value)]) for value in ("a", "b"))
+    assert_rows(merge_rows(old, new, MergeRule(["k"])), [(1, "b", "update")])
+    assert_rows(diff(old, new, ["k"]), [(1, "a", 1, "b", "MODIFICADO")])
+
+
 def test_the_latest_row_wins_whole_and_null_is_earliest(spark):
     versions = [("a", None, "x"), ("a", 2, None), ("a", 1, "y"), (None, None, "x"), (None, -5, "y"), ("b", None, "x")]
     latest = latest_per_key(frame(spark, SCHEMA, versions), ["k1"], ["k2"])
