@@ -9,8 +9,10 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import string
 from collections.abc import Sequence
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +24,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyflow.functions.columns import column
-from tallyflow.llm.arrays import Texts, list_column, offsets_of, ranges, run_sums
+from tallyflow.llm.arrays import Texts, list_column, offsets_of, ranges
 from tallyflow.llm.tasks import with_text_columns
 
 _NEVER = 1 << 30
 _LONG_WORD = 64
-_CACHE_BYTES = 8 << 20
+_CACHE_BYTES = 12 << 20
 _SLICE_BYTES = 2 << 20
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -193,7 +195,7 @@ class Merges:
 class BpeTokenizer:
     """A byte-level BPE tokenizer file of the `tokenizers` library, which here only normalises and splits words.
 
-    Texts are cut before each space that precedes a visible ASCII character or a Latin letter, and each
+    Texts are cut before a space that starts a word and between an ASCII letter and punctuation, and each
     distinct piece is encoded once per task. The file's word pattern must break there, as the usual ones do.
     Truncation, padding and post-processing are not applied. Added tokens in a text are recognised.
     """
@@ -227,6 +229,8 @@ class BpeTokenizer:
         for token, number in self.added.items():
             spelled[number] = token.encode()
         self.spellings, self.joiner = pa.array(spelled), b"" if decoder else b" "
+        self.closing = np.zeros(256, bool)
+        self.closing[[ord(sign) for sign in set(string.punctuation + "\n") - set("".join(self.added))]] = True
         bare = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self.splitter = Tokenizer.from_str(json.dumps(bare))
         self._cache: dict[bytes, bytes] = {}
@@ -237,6 +241,7 @@ class BpeTokenizer:
         cuts = np.zeros(len(data) + 1, bool)
         visible = ((following > 32) & (following < 127)) | ((following > 0xC2) & (following < 0xE0))
         cuts[: len(following)] = (data[:-1] == 32) & visible
+        cuts[1 : len(data)] |= ((data[:-1] | 32) - np.uint8(97) < 26) & self.closing[following]
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts)
         pieces = Texts(data, bounds).column().dictionary_encode()
@@ -258,17 +263,17 @@ class BpeTokenizer:
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Each piece's ids as packed 32-bit integers."""
-        normalizer, split = self.splitter.normalizer, self.splitter.pre_tokenizer.pre_tokenize_str
+        normalize = self.splitter.normalizer.normalize_str if self.splitter.normalizer else str
+        split = self.splitter.pre_tokenizer.pre_tokenize_str
         added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
-        words, counts = [], []
+        words, ends = [], [0]
         for piece in pieces:
-            known = len(words)
-            for place, part in enumerate(added.split(piece.decode(errors="replace"))):
-                if place % 2:
+            for part in added.split(piece.decode(errors="replace")):
+                if part in self.added:
                     words.append(self.added[part])
                 else:
-                    words += [word for word, _ in split(normalizer.normalize_str(part) if normalizer else part)]
-            counts.append(len(words) - known)
+                    words.extend(map(itemgetter(0), split(normalize(part))))
+            ends.append(len(words))
 
         codes, distinct = pd.factorize(np.array(words, object))
         spelled = ["!" if isinstance(word, int) else word for word in distinct]
@@ -282,8 +287,7 @@ class BpeTokenizer:
         tokens, offsets = self.merges.encode(symbols, offsets)
         sizes = np.diff(offsets)[codes]
         ids = tokens[ranges(offsets[codes], sizes)].astype(np.int32)
-        per_piece = run_sums(sizes, offsets_of(counts), np.int64)
-        return Texts(ids.view(np.uint8), 4 * offsets_of(per_piece)).column().to_numpy(zero_copy_only=False).tolist()
+        return Texts(ids.view(np.uint8), 4 * offsets_of(sizes)[ends]).column().to_numpy(zero_copy_only=False).tolist()
 
 
 def encode_documents(

@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.bpe import BpeTokenizer, encode_documents
+from tallyflow.llm.chunk_dedup import remove_repeated_chunks
+from tallyflow.llm.class_model import score_documents, train_class_model
+from tallyflow.llm.hamming import nearest_codes, sign_code
+from tallyflow.llm.jaccard import near_duplicates
 from tallyflow.llm.language import identify_languages, train_language_models
 from tallyflow.llm.mixing import cycled_weights, plan_mix
+from tallyflow.llm.suffix_dedup import remove_repeats
 from tallyflow.llm.warc import read_archive, write_archive
 from tallyflow.storage import job_folder
 
@@ -33,17 +38,52 @@ def weighted_plan(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, (3, 1, 2)), share=1.5, max_epochs=2)
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at a similarity of 0.85 on four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return weighted_plan(read_table(spark, data_dir, "documents"))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 400 bytes is removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=400, keep=["doc_id"]).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class trigram model that never saw the held-out tenth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(10) == 0
+    scores = score_documents(docs, train_class_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, with revisit records for repeated payloads, and list what the archive holds."""
     records = read_archive(write_archive(read_table(spark, data_dir, "pages"), job_folder(spark, output_dir)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings by their signs, for every embedding whose id is divisible by 50."""
+    codes = read_table(spark, data_dir, "embeddings").select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes.where(F.col("vec_id") % 50 == 0), codes, 10, id_col="vec_id")
+
+
+def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one, or it itself, already has."""
+    cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return cleaned.select("doc_id", "text", "n_bytes", "n_removed", F.size("removed_spans").cast("long").alias("n_spans"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of their decoding."""
     docs = read_table(spark, data_dir, "documents")
