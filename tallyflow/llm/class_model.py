@@ -55,11 +55,17 @@ def train_class_model(
     passes Spark counts the classes on both sides of every such word over the whole corpus, and words are
     then exchanged between classes on those counts, whose size does not depend on the corpus.
     """
-    if not (_RESERVED < n_classes and n_classes**order <= 1 << 24 and order >= 1 and max_clustered + _RESERVED <= 1 << 16):
+    if not (
+        _RESERVED < n_classes and n_classes**order <= 1 << 24 and order >= 1 and max_clustered + _RESERVED <= 1 << 16
+    ):
         raise ValueError("need 3 or more classes, at most 2^24 class n-grams, and at most 65,534 clustered words")
     texts = docs.select(column(text_col).alias("text"))
-    vocabulary = spill(map_slices(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")))
-    frequent = vocabulary.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(max_clustered).toArrow()
+    vocabulary = spill(
+        map_slices(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
+    )
+    frequent = vocabulary.where(
+        F.col("count") >= min_count
+    ).orderBy(F.desc("count"), "word").limit(max_clustered).toArrow()
     words = frequent["word"].to_numpy()
     size, number = len(words) + _RESERVED, _numbering(words)
 
@@ -67,7 +73,9 @@ def train_class_model(
         numbers, offsets, _ = number(batch)
         return [Texts(numbers.view(np.uint8), 2 * offsets).column()]
 
-    with spilled(docs.sparkSession, with_text_columns(texts, F.col("text"), numbered, "text binary", keep=[])) as corpus:
+    with spilled(
+        docs.sparkSession, with_text_columns(texts, F.col("text"), numbered, "text binary", keep=[])
+    ) as corpus:
         ends = corpus.count()
         total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         counts = frequent["count"].to_numpy()
@@ -81,7 +89,9 @@ def train_class_model(
             lambda batch: [_class_grams(classes[batch.data.view(np.uint16)], batch.offsets // 2, n_classes, order)],
             n_classes**order,
         )
-    transitions = _interpolated(cells.reshape((n_classes,) * order), _class_masses(counts, classes, distinct, n_classes))
+    transitions = _interpolated(
+        cells.reshape((n_classes,) * order), _class_masses(counts, classes, distinct, n_classes)
+    )
     return ClassModel(vocabulary, distinct + (ends > 0), words, counts, classes, transitions)
 
 
@@ -111,14 +121,19 @@ def score_documents(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id
         return [sizes, known, emitted - sizes * unit, emitted + chained, list_column(rare, offsets_of(rare_sizes))]
 
     schema = "n_tokens long, n_known long, base_score double, score double, rare array<bigint>"
-    rows = with_text_columns(docs.select(column(id_col).alias("id"), column(text_col).alias("text")), F.col("text"), score, schema, ["id"])
+    rows = with_text_columns(
+        docs.select(column(id_col).alias("id"), column(text_col).alias("text")), F.col("text"), score, schema, ["id"]
+    )
     rows = spill(rows.withColumn("row", F.monotonically_increasing_id()))
     gains = (
         rows.select("row", F.explode("rare").alias("word"))
         .join(model.vocabulary, "word")
         .groupBy("row")
         # Decimals add up to the same sum in any order.
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(16,13)")).alias("gain"))
+        .agg(
+            F.count("*").alias("found"),
+            F.sum(F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(16,13)")).alias("gain"),
+        )
     )
     gain = F.coalesce(F.col("gain").cast("double"), F.lit(0.0))
     return rows.join(gains, "row", "left").select(

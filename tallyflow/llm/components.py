@@ -15,7 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a logarithmic number of passes in practice. Neighbours are aggregated and joined, never listed.
     """
     while True:
-        edges = spill(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        edges = spill(
+            edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        )
         both = edges.toDF("node", "other").union(edges.select("b", "a"))
         around = spill(both.groupBy("node").agg(F.min("other").alias("low"), F.max("other").alias("high")))
         roots = around.select("node", F.least("node", "low").alias("root"))

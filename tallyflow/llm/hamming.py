@@ -27,14 +27,22 @@ def sign_code(vector: Column) -> Column:
         return F.aggregate(
             F.slice(vector, number * 64 + 1, 64),
             F.lit(0).cast("long"),
-            lambda bits, value: F.shiftleft(bits, 1).bitwiseOR(F.coalesce((value > 0) & ~F.isnan(value), F.lit(False)).cast("long")),
+            lambda bits, value: F.shiftleft(bits, 1).bitwiseOR(
+                F.coalesce((value > 0) & ~F.isnan(value), F.lit(False)).cast("long")
+            ),
         )
 
     return F.when(F.size(vector) > 0, F.transform(F.sequence(F.lit(0), F.shiftright(F.size(vector) - 1, 6)), word))
 
 
 def nearest_codes(
-    queries: DataFrame, rows: DataFrame, k: int = 10, *, block_rows: int = 1 << 18, id_col: str = "id", code_col: str = "code"
+    queries: DataFrame,
+    rows: DataFrame,
+    k: int = 10,
+    *,
+    block_rows: int = 1 << 18,
+    id_col: str = "id",
+    code_col: str = "code",
 ) -> DataFrame:
     """For each query its `k` nearest rows by Hamming distance: `query_id`, `rank` from 1, the id, `distance`.
 
@@ -49,7 +57,9 @@ def nearest_codes(
         raise ValueError("k must be at least 1")
 
     def usable(table: DataFrame) -> DataFrame:
-        named = table.select(column(id_col).cast("long").alias("id"), column(code_col).cast("array<bigint>").alias("code"))
+        named = table.select(
+            column(id_col).cast("long").alias("id"), column(code_col).cast("array<bigint>").alias("code")
+        )
         return named.where("id IS NOT NULL AND size(code) > 0 AND forall(code, word -> word IS NOT NULL)").distinct()
 
     # Of rows with one code, only the k smallest ids can be anyone's neighbours.

@@ -50,9 +50,13 @@ def near_duplicates(
     more = join.verify(join.candidate_pairs(clusters), clusters, every_link=False)
 
     shared_ids = join.classes.where("id != class").select("id", "class")
-    roots = connected_components(links.select("guest", "host").union(more.select("guest", "host")).union(shared_ids).toDF("a", "b"))
+    roots = connected_components(
+        links.select("guest", "host").union(more.select("guest", "host")).union(shared_ids).toDF("a", "b")
+    )
     return join.sets.join(roots, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")
+        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "id").alias(
+            "component_id"
+        )
     )
 
 
@@ -107,8 +111,12 @@ class _PrefixJoin:
         # Pairs of groups can only come from shingles that several classes hold, and most have just one.
         leaders = linkable.select(F.col("id").alias("group"), "prefix_digest", "prefix")
         indexed = leaders.join(groups, ["group", "prefix_digest"])
-        indexed = indexed.select("group", "size", "weight", "commonness", F.posexplode("prefix").alias("place", "token"))
-        shared = spill(indexed.groupBy("token").agg(F.sum("weight").alias("holders")).where("holders > 1").select("token"))
+        indexed = indexed.select(
+            "group", "size", "weight", "commonness", F.posexplode("prefix").alias("place", "token")
+        )
+        shared = spill(
+            indexed.groupBy("token").agg(F.sum("weight").alias("holders")).where("holders > 1").select("token")
+        )
         postings = spill(narrowed(indexed, shared, "token").join(shared, "token").drop("weight"))
         return cls(texts, sets, classes, members, postings, width, ratio)
 
@@ -119,7 +127,11 @@ class _PrefixJoin:
         size, other = F.col("size"), F.col("hub.size")
         votes = (
             self.postings.join(hubs, "token")
-            .where((F.col("group") != F.col("hub.group")) & self._may_link(size - F.col("place"), size, other - F.col("hub.place"), other))
+            .where(
+                (F.col("group") != F.col("hub.group")) & self._may_link(
+                    size - F.col("place"), size, other - F.col("hub.place"), other
+                )
+            )
             .groupBy(F.col("group").alias("guest"), F.col("hub.group").alias("host"))
             .agg(F.max("hub.commonness").alias("commonness"), F.count("*").alias("votes"))
             .where(F.col("votes") >= _SHARED)
@@ -135,15 +147,21 @@ class _PrefixJoin:
         first, second = entries.alias("a"), entries.alias("b")
         may_link = self._may_link(F.col("a.rest"), F.col("a.size"), F.col("b.rest"), F.col("b.size"))
         pairs = (
-            first.join(second, (F.col("a.token") == F.col("b.token")) & (F.col("a.cluster") < F.col("b.cluster")) & may_link)
+            first.join(
+                second, (F.col("a.token") == F.col("b.token")) & (F.col("a.cluster") < F.col("b.cluster")) & may_link
+            )
             .groupBy(F.col("a.cluster").alias("first"), F.col("b.cluster").alias("second"))
             .agg(F.count("*").alias("shared"), F.min(F.least("a.size", "b.size")).alias("size"))
             .where(F.col("shared") >= F.least(F.lit(_SHARED), F.col("size")))
         )
         loads = spill(clusters.groupBy("cluster").agg(F.sum("size").alias("load")))
-        pairs = pairs.join(loads.toDF("first", "first_load"), "first").join(loads.toDF("second", "second_load"), "second")
+        pairs = pairs.join(loads.toDF("first", "first_load"), "first").join(
+            loads.toDF("second", "second_load"), "second"
+        )
         swap = F.col("first_load") >= F.col("second_load")
-        guest, host = (F.when(swap, F.col(a)).otherwise(F.col(b)) for a, b in (("second", "first"), ("first", "second")))
+        guest, host = (
+            F.when(swap, F.col(a)).otherwise(F.col(b)) for a, b in (("second", "first"), ("first", "second"))
+        )
         return pairs.select(guest.alias("guest"), host.alias("host"))
 
     def _may_link(self, rest: Column, size: Column, other_rest: Column, other_size: Column) -> Column:
@@ -161,13 +179,17 @@ class _PrefixJoin:
         pairs, members = spill(pairs), clusters.select("cluster", "id", "size")
         guests = pairs.join(members.withColumnRenamed("cluster", "guest"), "guest").select("host", "id", "size")
         hosts = members.withColumnRenamed("cluster", "host").join(pairs.select("host").distinct(), "host")
-        sides = spill(guests.withColumn("visiting", F.lit(True)).unionByName(hosts.withColumn("visiting", F.lit(False))))
+        sides = spill(
+            guests.withColumn("visiting", F.lit(True)).unionByName(hosts.withColumn("visiting", F.lit(False)))
+        )
 
         def slices(side: Column) -> Column:
             return F.ceil(F.sum(F.when(side, F.col("size"))) / _TILE_SHINGLES)
 
         visiting = F.col("visiting")
-        counts = sides.groupBy("host").agg(slices(visiting).alias("guest_slices"), slices(~visiting).alias("host_slices"))
+        counts = sides.groupBy("host").agg(
+            slices(visiting).alias("guest_slices"), slices(~visiting).alias("host_slices")
+        )
         own, other = (
             F.when(side, F.col("guest_slices")).otherwise(F.col("host_slices")) for side in (visiting, ~visiting)
         )
@@ -177,7 +199,9 @@ class _PrefixJoin:
         tile = F.when(visiting, F.struct("host", F.col("own").alias("x"), F.col("other").alias("y"))).otherwise(
             F.struct("host", F.col("other").alias("x"), F.col("own").alias("y"))
         )
-        seated = seats.select(F.xxhash64(tile).alias("tile"), "visiting", "id").join(narrowed(self.texts, sides, "id"), "id")
+        seated = seats.select(F.xxhash64(tile).alias("tile"), "visiting", "id").join(
+            narrowed(self.texts, sides, "id"), "id"
+        )
         seated = seated.repartition(shuffle_partitions(seated), "tile").sortWithinPartitions("tile", "visiting")
         width, part, whole = self.width, self.ratio.numerator, self.ratio.denominator
 
@@ -197,7 +221,9 @@ class _PrefixJoin:
                     common = index.overlaps(own)
                     union = index.sizes + len(own) - common
                     linked = np.flatnonzero((common * whole >= union * part) & (common > 0))
-                    links += [(number, numbers[at], common[at] / union[at]) for at in (linked if every_link else linked[:1])]
+                    links += [
+                        (number, numbers[at], common[at] / union[at]) for at in (linked if every_link else linked[:1])
+                    ]
                 if links:
                     yield list(zip(*links))
 

@@ -18,6 +18,21 @@ from tallyflow.llm.suffix_dedup import remove_repeats
 from tallyflow.llm.warc import read_archive, write_archive
 from tallyflow.storage import job_folder
 
+# What an archive of `pages` must hold, in DuckDB's SQL.
+WARC_RECORDS_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+        FROM pages
+    ), marked AS (
+        SELECT *, CASE WHEN payload_bytes >= 100
+            THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+        FROM payloads
+    )
+    SELECT page_id, payload_bytes, payload_digest,
+        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM marked
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -69,7 +84,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, with revisit records for repeated payloads, and list what the archive holds."""
     records = read_archive(write_archive(read_table(spark, data_dir, "pages"), job_folder(spark, output_dir)))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +96,9 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier one, or it itself, already has."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents"), keep=["doc_id"])
-    return cleaned.select("doc_id", "text", "n_bytes", "n_removed", F.size("removed_spans").cast("long").alias("n_spans"))
+    return cleaned.select(
+        "doc_id", "text", "n_bytes", "n_removed", F.size("removed_spans").cast("long").alias("n_spans")
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

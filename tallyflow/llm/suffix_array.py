@@ -42,7 +42,7 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np
     irreducible = np.flatnonzero((np.roll(text, 1) != text[previous - 1]) | (text == 0))
     lengths = np.zeros(len(irreducible), np.int64)
     padded = np.concatenate([text, np.zeros(2 * len(text) + 8, text.dtype)])
-    open_pairs, width = np.arange(len(irreducible)), 8
+    open_pairs, width = np.arange(len(irreducible) - 1), 8
     while len(open_pairs):
         own, done, windows = irreducible[open_pairs], lengths[open_pairs], sliding_window_view(padded, width)
         differs = windows[own + done] != windows[previous[own] + done]

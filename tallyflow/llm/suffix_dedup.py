@@ -91,7 +91,9 @@ def _pieces(regions: DataFrame, length: int, anchor: int) -> DataFrame:
                 digests = [xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
                 shift = batch["start"].to_numpy()[row] - texts.offsets[row]
                 hashes = [keys.view(np.int64), np.array(digests, np.uint64).view(np.int64)]
-                yield [batch["id"].take(row), batch["version"].take(row), starts + shift, ends + shift, *hashes, periodic]
+                yield [
+                    batch["id"].take(row), batch["version"].take(row), starts + shift, ends + shift, *hashes, periodic
+                ]
 
     return map_slices(regions, cut, f"{_SPANS}, key long, digest long, periodic boolean", 16 * _STEP)
 
@@ -138,11 +140,15 @@ def _regions(docs: DataFrame, wanted: DataFrame, length: int, id_col: str, text_
                 if last != (last := (row["id"], row["version"])):
                     runs = []
                     for piece in row["own"]:
-                        if runs and runs[-1]["cell"] == piece["cell"] and runs[-1]["end"] - length + 1 == piece["start"]:
+                        if runs and runs[-1]["cell"] == piece["cell"] and runs[-1]["end"] - length + 1 == piece[
+                            "start"
+                        ]:
                             runs[-1]["end"] = piece["end"]
                         else:
                             runs.append(piece)
-                    regions += [(*last, run["start"], run["cell"], row["text"][run["start"] : run["end"]]) for run in runs]
+                    regions += [
+                        (*last, run["start"], run["cell"], row["text"][run["start"] : run["end"]]) for run in runs
+                    ]
             if regions:
                 yield list(zip(*regions))
 
@@ -179,4 +185,6 @@ def _repeats_in_shards(regions: DataFrame, length: int, shard_bytes: int) -> Dat
         if shard:
             yield search(shard)
 
-    return map_slices(regions.repartition(shuffle_partitions(regions), "cell").sortWithinPartitions("cell"), pack, _SPANS)
+    return map_slices(
+        regions.repartition(shuffle_partitions(regions), "cell").sortWithinPartitions("cell"), pack, _SPANS
+    )
