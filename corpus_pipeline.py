@@ -30,7 +30,9 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, per group of near copies. Rows without an id count as one group."""
     firsts = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return _restored(lookup(_shielded(docs).dropDuplicates(["doc_id"]), firsts, ["doc_id"], "left_semi", null_safe=True), docs)
+    return _restored(
+        lookup(_shielded(docs).dropDuplicates(["doc_id"]), firsts, ["doc_id"], "left_semi", null_safe=True), docs
+    )
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
