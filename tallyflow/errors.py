@@ -30,8 +30,12 @@ class OutputExists(WriteRefused):
 
 
 class TableNotFound(TallyflowError):
-    """The table has never been written, or has no such version."""
+    """The table has never been written."""
 
 
 class TableUnreadable(TallyflowError):
     """Something is stored at a table's path, but it is not a readable table."""
+
+
+class OutOfOrder(TallyflowError):
+    """A job that needs its rows in order got a new one that belongs before those it has processed."""

@@ -19,6 +19,7 @@ from tallyflow.plans.steps import (
     FileOutput,
     Filter,
     Input,
+    Latest,
     Output,
     Select,
     TableOutput,
@@ -154,19 +155,21 @@ class _Reader:
     def input(self, section: _Section) -> Input:
         name, config = section.get("name"), section.config()
         if section.choice("type", ("file", *TABLE_TYPES), "file") in TABLE_TYPES and "table" in config.content:
-            return Input(name, TableSource(self.table_path(config), config.get("version", int, None)))
+            return Input(name, _table_source(section, self.table_path(config)))
         path, file_format = self.path(config.get("path")), config.get("format")
         if file_format.lower() in TABLE_TYPES:
-            return Input(name, TableSource(path, config.get("version", int, None)))
+            return Input(name, _table_source(section, path))
         return Input(name, FileSource(path, file_format, section.options(), config.get("schema", str, None)))
 
     def transformation(self, section: _Section, source: str) -> Transformation:
-        kind = section.choice("type", ("add_fields", "filter", "select"))
+        kind = section.choice("type", ("add_fields", "filter", "select", "latest"))
         name, config = section.get("name"), section.config()
         if kind == "filter":
             return Filter(name, source, self.sql(config.get("filter")))
         if kind == "select":
             return Select(name, source, [self.sql(text) for text in config.names("columns")])
+        if kind == "latest":
+            return Latest(name, source, config.names("keys"), config.names("order"))
         fields = [
             Field(field.get("name"), self.sql(field.get("expression")), field.names("group_by", None) or None)
             for field in config.sections("fields")
@@ -189,7 +192,9 @@ class _Reader:
         path = self.path(config.get("path")) if kind == "file" else self.table_path(config)
         save_mode = config.choice("save_mode", TABLE_SAVE_MODES)
         primary_key = config.names("primary_key") if save_mode == "merge" else ()
-        return TableOutput(name, source, path, save_mode, primary_key, self.parameters)
+        if section.options():
+            raise section.error("a table output takes no spark_options")
+        return TableOutput(name, source, path, save_mode, primary_key, self.parameters, config.names("partition", ()))
 
     def path(self, path: str) -> str:
         if self.base_dir is None or is_uri(path):
@@ -204,6 +209,12 @@ class _Reader:
         return _LITERAL_OR_TODAY.sub(lambda match: today if match[1] else match[0], text)
 
 
+def _table_source(section: _Section, path: str) -> TableSource:
+    if section.options() or "version" in section.config().content:
+        raise section.error("a table is read as it is now, without a version or spark_options")
+    return TableSource(path)
+
+
 def _input_of(section: _Section, defined: set[str]) -> str:
     name = section.get("input")
     if name not in defined:

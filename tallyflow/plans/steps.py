@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.functions.columns import resolve
+from tallyflow.functions.columns import columns, resolve
+from tallyflow.operators.merge import latest_per_key
 from tallyflow.operators.skew import with_group_fields
 from tallyflow.sinks.files import FileSink
 from tallyflow.sinks.table import Table, WriteId
@@ -20,10 +21,9 @@ from tallyflow.storage import Location
 @dataclass(frozen=True)
 class TableSource:
     path: str
-    version: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return Table(spark, self.path).read(self.version)
+        return Table(spark, self.path).read()
 
 
 @dataclass(frozen=True)
@@ -92,6 +92,20 @@ class Select:
         return rows.selectExpr(*self.expressions)
 
 
+@dataclass(frozen=True)
+class Latest:
+    """Keeps each key's row that is greatest in the `order` columns, null being least. It prepares a merge."""
+
+    name: str
+    input: str
+    keys: Sequence[str]
+    order: Sequence[str]
+    expressions: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, resolve(rows, self.keys), resolve(rows, self.order)).select(*columns(rows.columns))
+
+
 @dataclass(frozen=True)
 class Once:
     """What an output needs to take effect exactly once, however often it is attempted."""
@@ -121,24 +135,25 @@ class TableOutput:
     save_mode: str
     primary_key: Sequence[str]
     parameters: Mapping[str, str]
+    partition_by: Sequence[str] = ()
 
     def write(self, spark: SparkSession, rows: DataFrame, once: Once | None) -> int:
-        table = Table(spark, self.path, self.parameters)
+        table = Table(spark, self.path, self.parameters, self.partition_by)
         write_id = once.write_id if once else None
         if self.save_mode == "merge":
-            version = table.merge(rows, self.primary_key, write_id)
+            done = table.merge(rows, self.primary_key, write_id)
         elif self.save_mode == "append":
-            version = table.append(rows, write_id)
+            done = table.append(rows, write_id)
         else:
-            version = table.overwrite(rows, write_id)
-        return version.rows_inserted + version.rows_updated if version else 0
+            done = table.overwrite(rows, write_id)
+        return done.rows_inserted + done.rows_updated if done else 0
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """A table knows its own schema, so `schema` is not needed."""
         return Table(spark, self.path).read()
 
 
-Transformation = AddFields | Filter | Select
+Transformation = AddFields | Filter | Select | Latest
 Output = FileOutput | TableOutput
 
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tallyflow.errors import SchemaConflict
+from tallyflow.functions.columns import any_of, column
 
 # Each type may become a later one of its row: Parquet reads the narrower as the wider without loss.
 _WIDENINGS = (
     (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
     (T.FloatType(), T.DoubleType()),
 )
+# Within each of these families, a column's values are converted to the stored type if they survive that.
+_CONVERTIBLE = (T.NumericType, (T.DateType, T.TimestampNTZType), (T.DateType, T.TimestampType))
 
 
 def evolve(stored: T.StructType, incoming: T.StructType, within: str = "") -> T.StructType:
     """The stored columns followed by the new ones, all nullable. Names match without regard to case.
 
-    Structs gain fields in the same way and numbers widen. Any other difference of type is refused,
-    where a union would silently cast one side.
+    Structs gain fields in the same way, and integers and floats widen. A column of another kind of
+    number, or of dates against timestamps, keeps its stored type: see `loses_value`. Any other
+    difference of type is refused, where a union would silently cast one side.
     """
     arriving = {field.name.lower(): field for field in incoming}
     if len(arriving) != len(incoming):
@@ -26,7 +30,9 @@ def evolve(stored: T.StructType, incoming: T.StructType, within: str = "") -> T.
     fields = []
     for field in stored:
         match = arriving.pop(field.name.lower(), field)
-        fields.append(T.StructField(field.name, _common_type(field.dataType, match.dataType, within + field.name)))
+        converted = not within and _is_converted(field.dataType, match.dataType)
+        common = field.dataType if converted else _common_type(field.dataType, match.dataType, within + field.name)
+        fields.append(T.StructField(field.name, common))
     for field in arriving.values():
         fields.append(T.StructField(field.name, _common_type(field.dataType, field.dataType, within + field.name)))
     return T.StructType(fields)
@@ -35,7 +41,30 @@ def evolve(stored: T.StructType, incoming: T.StructType, within: str = "") -> T.
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows' own columns in the spelling, order and types that `schema` gives them."""
     supplied = {name.lower() for name in rows.columns}
-    return rows.to(T.StructType([field for field in schema if field.name.lower() in supplied]))
+    converted = rows.withColumns(
+        {own.name: column(own.name).try_cast(stored) for own, stored in _conversions(rows, schema)}
+    )
+    return converted.to(T.StructType([field for field in schema if field.name.lower() in supplied]))
+
+
+def loses_value(rows: DataFrame, schema: T.StructType) -> Column:
+    """True for a row with a value that would not come back the same from the type that `schema` gives it."""
+    return any_of(
+        ~column(own.name).try_cast(stored).try_cast(own.dataType).eqNullSafe(column(own.name))
+        for own, stored in _conversions(rows, schema)
+    )
+
+
+def _conversions(rows: DataFrame, schema: T.StructType) -> list[tuple[T.StructField, T.DataType]]:
+    stored = {field.name.lower(): field.dataType for field in schema}
+    pairs = ((own, stored.get(own.name.lower(), own.dataType)) for own in rows.schema)
+    return [(own, target) for own, target in pairs if _is_converted(target, own.dataType)]
+
+
+def _is_converted(stored: T.DataType, incoming: T.DataType) -> bool:
+    if stored == incoming or any(stored in ladder and incoming in ladder for ladder in _WIDENINGS):
+        return False
+    return any(isinstance(stored, family) and isinstance(incoming, family) for family in _CONVERTIBLE)
 
 
 def _common_type(stored: T.DataType, incoming: T.DataType, name: str) -> T.DataType:

@@ -62,7 +62,8 @@ class FileSink:
         """Write so that repeating the call with the same `receipt`, after any failure, adds nothing twice.
 
         The files are first completed in a hidden folder beside the target, and the receipt records
-        that folder. Only then are they moved in; a repeated call moves whatever is left.
+        that folder. Only then are they moved in, by one rename per partition; a repeated call moves
+        whatever is left. Only an unpartitioned target that exists must take them file by file.
         An overwrite needs none of this, because it can simply be done again.
         """
         if self.save_mode == "overwrite":
@@ -71,7 +72,7 @@ class FileSink:
         target = Location(spark, self.path)
         if receipt.exists():
             staged = receipt.read_json()
-            _move_files(Location(spark, staged["folder"]), target)
+            _publish(Location(spark, staged["folder"]), target, len(self.partition_by))
             return staged["rows"]
         if self._leaves_existing(rows):
             return 0
@@ -83,7 +84,7 @@ class FileSink:
             staging.discard()
             raise
         receipt.create_json({"folder": staging.uri, "rows": count})
-        _move_files(staging, target)
+        _publish(staging, target, len(self.partition_by))
         staging.discard()
         return count
 
@@ -95,13 +96,20 @@ class FileSink:
         raise OutputExists(f"{self.path} exists and the save mode is {self.save_mode}")
 
 
-def _move_files(staging: Location, target: Location) -> None:
+def _publish(staging: Location, target: Location, depth: int) -> None:
+    if depth == 0 and target.exists():
+        for name in staging.names():
+            if not name.startswith(("_", ".")):
+                (staging / name).move_to(target / name)
+        return
+    for partition in staging.partitions(depth) if staging.exists() else ():
+        place = target / partition
+        # Spark reads a plain folder inside a partition as part of that partition.
+        (staging / partition).move_to(place / f"load-{staging.uri.rpartition('-')[2]}" if place.exists() else place)
     target.make_folder()
-    if staging.exists():
-        for name in list(staging.data_files()):
-            (staging / name).move_to(target / name)
 
 
-def write_csv(rows: DataFrame, path: str, sep: str = ";", partition_by: Sequence[str] = ()) -> int:
+def write_csv(rows: DataFrame, path: str, sep: str = ";", partition_by: Sequence[str] = (), escape: str = '"') -> int:
     """Replace `path` with CSV files that have a header and keep every value as it is."""
-    return FileSink(path, "csv", "overwrite", partition_by, {**EXACT_CSV, "header": "true", "sep": sep}).write(rows)
+    options = {**EXACT_CSV, "header": "true", "sep": sep, "escape": escape}
+    return FileSink(path, "csv", "overwrite", partition_by, options).write(rows)

@@ -1,29 +1,30 @@
 """Parquet tables that can be appended to, merged into and overwritten without ever being half-written.
 
-A write puts new Parquet files in a new folder under `data/`. It then adds one small entry to
-`history/`, which says what the write did and which files make up the table from now on. Until that
-entry exists readers see the previous version, so a failed write changes nothing. Files of earlier
-versions are left in place.
+A write puts its rows in a new folder under `data/`, with Spark's usual partition folders inside. It then
+replaces one small pointer, `current.json`, which names the folders that make up the table. Until then
+readers see the rows as they were, so a failed write changes nothing. Each write also adds a row to the
+dataset `audit/`, which no read of the rows depends on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from tallyflow.errors import MergeConflict, TableNotFound, TableUnreadable
-from tallyflow.functions.columns import columns, resolve
+from tallyflow.errors import MergeConflict, SchemaConflict, TableNotFound, TableUnreadable, WriteRefused
+from tallyflow.functions.columns import any_of, column, columns, resolve
 from tallyflow.operators.merge import ACTION, MergeRule, count_matches, merge_rows
-from tallyflow.sinks.evolution import conform, evolve
+from tallyflow.sinks.evolution import conform, evolve, loses_value
 from tallyflow.sources.reports import report_frame
-from tallyflow.storage import Location, OwnFolder, measured
+from tallyflow.storage import NULL_FOLDER_VALUE, Location, OwnFolder, measured
 
 HISTORY_SCHEMA = """
     version bigint, written_at timestamp, operation string, save_mode string, rows_inserted bigint,
@@ -32,6 +33,10 @@ HISTORY_SCHEMA = """
 
 # A batch is small if it has at most this many rows and the table has ten times as many as the batch.
 _SMALL_BATCH_ROWS = 200_000
+_PARTITION_TYPES = (T.IntegralType, T.StringType, T.DateType, T.BooleanType)
+
+# Per table, the folders that this process wrote. Only these are ever removed.
+_own_folders: dict[str, dict[str, OwnFolder]] = {}
 
 
 class WriteId(NamedTuple):
@@ -42,217 +47,273 @@ class WriteId(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Version:
-    """One entry of a table's history. `parts` are folders and files under `data/`."""
+class Write:
+    """What one write did: a row of the audit dataset. Writes are numbered from 0 by `version`."""
+
+    version: int = -1
+    written_at: str = ""
+    operation: str = ""
+    save_mode: str = ""
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    rows_deleted: int = 0
+    row_count: int = 0
+    parameters: dict[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Pointer:
+    """`folders` are paths under `data/`, each one partition of one write."""
 
-    version: int
-    written_at: str
-    operation: str
-    save_mode: str
-    rows_inserted: int
-    rows_updated: int
-    rows_deleted: int
-    row_count: int
-    parameters: dict[str, str]
-    schema: dict
-    parts: list[str]
-    writers: dict[str, int]
+    schema: T.StructType = field(default_factory=T.StructType)
+    partition_by: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    writers: Mapping[str, int] = field(default_factory=dict)
+    last: Write = field(default_factory=Write)
 
+    @property
+    def exists(self) -> bool:
+        return self.last.version >= 0
 
-_BEFORE_FIRST = Version(-1, "", "", "", 0, 0, 0, 0, {}, StructType().jsonValue(), [], {})
+    def has_written(self, once: WriteId | None) -> bool:
+        return once is not None and self.writers.get(once.writer, -1) >= once.sequence
 
 
 class Table:
-    """A table at `path`, for one writer at a time. `parameters` are recorded with each write."""
+    """A table at `path`, for one writer at a time. `parameters` are recorded with each write.
+
+    `partition_by` takes effect when the table is created or overwritten; other writes must then declare
+    the same columns or none. Partition by the first key columns, and a merge costs what it touches.
+
+    Replaced folders that this process wrote are removed one write later, so rows that were read before
+    a write stay readable until the next. Those of earlier processes are listed by `unused_paths`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, parameters: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        parameters: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._data = self._root / "data"
-        self._history = self._root / "history"
+        self._data, self._audit, self._pointer = (self._root / name for name in ("data", "audit", "current.json"))
         self._parameters = dict(parameters or {})
+        self._partition_by = list(partition_by)
 
     def exists(self) -> bool:
-        return self._latest() is not _BEFORE_FIRST
+        return self._current().exists
 
     def row_count(self) -> int:
-        return self._latest().row_count
+        return self._current().last.row_count
+
+    def has_written(self, once: WriteId) -> bool:
+        return self._current().has_written(once)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        entry = self._latest() if version is None else self._entry(version)
-        if entry is _BEFORE_FIRST:
+    def read(self) -> DataFrame:
+        current = self._current()
+        if not current.exists:
             raise TableNotFound(f"there is no table at {self._root.uri}")
-        return self._scan(entry.parts, StructType.fromJson(entry.schema))
+        return self._scan(current.folders, current.schema)
 
     def history(self) -> DataFrame:
-        """One row per completed write, with its time, operation, row counts and parameters."""
-        if not self.exists():
+        """The audit dataset: one row per completed write, with its time, operation, row counts and parameters."""
+        current = self._current()
+        if not current.exists:
             return report_frame(self._spark, [], HISTORY_SCHEMA)
-        return self._spark.read.json(self._history.uri, HISTORY_SCHEMA)
+        self._record(current.last)
+        return self._spark.read.json(self._audit.uri, HISTORY_SCHEMA)
 
     def unused_paths(self) -> list[str]:
-        """Folders and files that the current version does not need: earlier versions and interrupted writes.
-
-        The library never deletes them. They may be removed while no reader or writer is at work.
-        """
-        unused = self._parts_without(self._data.names(), self._latest().parts)
-        return [f"{self._data.uri}/{part}" for part in unused]
-
-    def append(self, rows: DataFrame, once: WriteId | None = None) -> Version | None:
+        """Folders of replaced rows and interrupted writes. They may be removed while nobody reads or writes."""
+        current = self._current()
+        used = {folder.partition("/")[0] for folder in current.folders}
+        unused = [name for name in self._data.names() if name not in used]
+        for name in used:
+            unused += set(self._folders_of(name, current.partition_by)) - set(current.folders)
+        return [f"{self._data.uri}/{name}" for name in sorted(unused)]
+
+    def append(self, rows: DataFrame, once: WriteId | None = None) -> Write | None:
         """Add the rows and any new columns. Returns None if `once` was written before."""
-        return self._write(self._latest(), rows, "append", once)
+        return self._add(self._current(), rows, "append", once)
 
-    def overwrite(self, rows: DataFrame, once: WriteId | None = None) -> Version | None:
+    def overwrite(self, rows: DataFrame, once: WriteId | None = None) -> Write | None:
         """Replace rows and schema. The rows may be derived from the table itself."""
-        return self._write(self._latest(), rows, "overwrite", once)
+        return self._add(self._current(), rows, "overwrite", once)
 
-    def merge(self, rows: DataFrame, rule: MergeRule | Sequence[str], once: WriteId | None = None) -> Version | None:
+    def merge(self, rows: DataFrame, rule: MergeRule | Sequence[str], once: WriteId | None = None) -> Write | None:
         """Upsert the rows by a rule or a list of key columns. A missing table takes them as they are.
 
-        Only files that hold a matching key are rewritten. If several incoming rows match one stored
+        Only folders that hold a matching key are rewritten. If several incoming rows match one stored
         row the merge is refused.
         """
         rule = rule if isinstance(rule, MergeRule) else MergeRule(rule)
         resolve(rows, [*rule.keys, *rule.newer_by], "the incoming dataset")
-        base = self._latest()
-        if base is _BEFORE_FIRST:
-            return self._write(base, rule.without_deletions(rows), "merge", once)
-        if _was_written(base, once):
+        base = self._current()
+        if not base.exists:
+            return self._add(base, rule.without_deletions(rows), "merge", once)
+        if base.has_written(once):
             return None
-
-        stored_schema = StructType.fromJson(base.schema)
-        schema = evolve(stored_schema, rule.without_deletions(rows).schema)
-        rows = conform(rows, evolve(schema, rows.schema))
-        stored = self._scan(base.parts, schema)
-        rule = replace(rule, keys=resolve(stored, rule.keys), newer_by=resolve(stored, rule.newer_by))
+        target = self._evolved(base, rule.without_deletions(rows))
+        shape = self._scan([], target.schema)
+        rule = replace(rule, keys=resolve(shape, rule.keys), newer_by=resolve(shape, rule.newer_by))
+        batch_layout = target.partition_by if set(target.partition_by) <= set(rule.keys) else ()
 
         # The batch is stored first: it is then computed once, and joins can go by its true size.
-        with self._new_part() as batch:
-            batch_rows = _write_counting(rows, batch)
-            incoming = self._scan([batch.name], rows.schema)
-            touched = self._files_matching(stored, incoming, rule)
-            if not touched and rule.delete_flag is None:
-                return self._commit(base, "MERGE", "merge", schema, [*base.parts, batch.name], once, batch_rows)
-            small_batch = batch_rows <= min(_SMALL_BATCH_ROWS, base.row_count // 10)
-            merged = merge_rows(self._scan(touched, schema), incoming, rule, small_batch=small_batch)
+        with self._new_folder() as batch:
+            batch_schema, batch_rows = self._store(rows, evolve(target.schema, rows.schema), batch_layout, batch)
+            arrived = self._folders_of(batch.name, batch_layout)
+            incoming = self._scan(arrived, batch_schema)
+            partitions = {folder.partition("/")[2] for folder in arrived}
+            in_reach = [name for name in base.folders if not batch_layout or name.partition("/")[2] in partitions]
+            touched = self._folders_matching(in_reach, target, incoming, rule)
+            if not touched and rule.delete_flag is None and batch_layout == target.partition_by:
+                return self._commit(base, target, batch, "MERGE", "merge", once, batch_rows)
+
+            small_batch = batch_rows <= min(_SMALL_BATCH_ROWS, base.last.row_count // 10)
+            merged = merge_rows(self._scan(touched, target.schema), incoming, rule, small_batch=small_batch)
             merged, actions = measured(
                 merged, **{name: F.count_if(F.col(ACTION) == name) for name in ("insert", "update", "delete")}
             )
-            with self._new_part() as rewritten:
-                merged.where(F.col(ACTION) != "delete").drop(ACTION).write.parquet(rewritten.uri)
+            with self._new_folder() as rewritten:
+                kept = merged.where(F.col(ACTION) != "delete").drop(ACTION)
+                self._store(kept, target.schema, target.partition_by, rewritten)
         batch.discard()
-        parts = [*self._parts_without(base.parts, touched), rewritten.name]
-        return self._commit(base, "MERGE", "merge", schema, parts, once, *actions.get.values())
+        target = replace(target, folders=sorted(set(base.folders) - set(touched)))
+        return self._commit(base, target, rewritten, "MERGE", "merge", once, *actions.get.values())
 
-    def _write(self, base: Version, rows: DataFrame, save_mode: str, once: WriteId | None) -> Version | None:
-        if _was_written(base, once):
+    def _add(self, base: _Pointer, rows: DataFrame, save_mode: str, once: WriteId | None) -> Write | None:
+        if base.has_written(once):
             return None
-        kept = _BEFORE_FIRST if save_mode == "overwrite" else base
-        schema = evolve(StructType.fromJson(kept.schema), rows.schema)
-        self._history.make_folder()
-        with self._new_part() as part:
-            inserted = _write_counting(conform(rows, schema), part)
-        dropped = base.row_count - kept.row_count
-        return self._commit(base, "WRITE", save_mode, schema, [*kept.parts, part.name], once, inserted, 0, dropped)
-
-    def _files_matching(self, stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> list[str]:
-        """Names of the files that hold an incoming key, from a scan of the key columns alone."""
-        file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -2)
-        matches = count_matches(stored.select(*columns(rule.keys), file.alias("_file")), incoming, rule)
-        files = matches.groupBy("_file").agg(F.max("_matches").alias("_matches")).collect()
-        if any(row["_matches"] > 1 for row in files):
+        if save_mode == "overwrite" or not base.exists:
+            layout = resolve(rows, self._partition_by or base.partition_by, "the incoming dataset")
+            target = replace(base, schema=evolve(T.StructType(), rows.schema), partition_by=layout, folders=())
+            if not all(isinstance(target.schema[name].dataType, _PARTITION_TYPES) for name in layout):
+                raise SchemaConflict("a table can be partitioned by integers, texts, dates and booleans only")
+        else:
+            target = self._evolved(base, rows)
+        self._audit.make_folder()
+        with self._new_folder() as folder:
+            _, inserted = self._store(rows, target.schema, target.partition_by, folder)
+        dropped = base.last.row_count if save_mode == "overwrite" else 0
+        return self._commit(base, target, folder, "WRITE", save_mode, once, inserted, 0, dropped)
+
+    def _evolved(self, base: _Pointer, rows: DataFrame) -> _Pointer:
+        declared, stored = ([name.lower() for name in names] for names in (self._partition_by, base.partition_by))
+        if declared and declared != stored:
+            raise SchemaConflict(f"{self._root.uri} is partitioned by {stored}, not by {declared}")
+        return replace(base, schema=evolve(base.schema, rows.schema))
+
+    def _store(
+        self, rows: DataFrame, schema: T.StructType, layout: Sequence[str], folder: Location
+    ) -> tuple[T.StructType, int]:
+        """Write the rows in the types of `schema`. Returns the schema and the number of the rows written."""
+        resolve(rows, layout, "the incoming dataset")
+        texts = (column(name) for name in layout if isinstance(schema[name].dataType, T.StringType))
+        rows, observation = measured(
+            rows,
+            rows=F.count("*"),
+            inexact=F.count_if(loses_value(rows, schema)),
+            unnamed=F.count_if(any_of(text.isin("", NULL_FOLDER_VALUE) for text in texts)),
+        )
+        rows = conform(rows, schema)
+        rows.write.parquet(folder.uri, partitionBy=list(layout) or None)
+        counts = observation.get
+        if counts["inexact"]:
+            raise SchemaConflict(f"{counts['inexact']} rows hold a value that {self._root.uri} cannot store exactly")
+        if counts["unnamed"]:
+            raise WriteRefused(f"an empty text in {', '.join(layout)} would come back from its folder as null")
+        return rows.schema, counts["rows"]
+
+    def _folders_matching(
+        self, folders: Sequence[str], target: _Pointer, incoming: DataFrame, rule: MergeRule
+    ) -> list[str]:
+        """Those of the folders that hold an incoming key, from a scan of the key columns alone."""
+        if not folders:
+            return []
+        stored, depth = self._scan(folders, target.schema), 1 + len(target.partition_by)
+        file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -depth - 1)
+        keys = stored.select(*columns(rule.keys), F.substring_index(file, "/", depth).alias("_folder"))
+        matches = count_matches(keys, incoming, rule)
+        found = matches.groupBy("_folder").agg(F.max("_matches").alias("_matches")).collect()
+        if any(row["_matches"] > 1 for row in found):
             example = matches.where("_matches > 1").select(*columns(rule.keys)).first().asDict()
             raise MergeConflict(f"several incoming rows match one row of {self._root.uri}, for example on {example}")
-        return [row["_file"] for row in files]
-
-    def _parts_without(self, parts: Sequence[str], left_out: Sequence[str]) -> Iterator[str]:
-        """The parts that remain. A folder that loses some of its files is replaced by the others."""
-        gone = set(left_out)
-        affected = {name.split("/")[0] for name in gone if "/" in name}
-        for part in parts:
-            if part in affected:
-                listed = (f"{part}/{name}" for name in (self._data / part).data_files())
-                yield from (name for name in listed if name not in gone)
-            elif part not in gone:
-                yield part
-
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._data.uri}/{part}" for part in parts))
+        return [unquote(row["_folder"]) for row in found]
+
+    def _folders_of(self, write: str, layout: Sequence[str]) -> list[str]:
+        return [f"{write}/{below}".rstrip("/") for below in (self._data / write).partitions(len(layout))]
+
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        reader = self._spark.read.schema(schema).option("basePath", self._data.uri).option("__globPaths__", "false")
+        return reader.parquet(*(f"{self._data.uri}/{folder}" for folder in folders)).select(*columns(schema.names))
 
     @contextmanager
-    def _new_part(self) -> Iterator[OwnFolder]:
-        part = OwnFolder(self._spark, self._data.uri, "write")
+    def _new_folder(self) -> Iterator[OwnFolder]:
+        # The name has the form of a partition, so that Spark reads the folders of many writes in one scan.
+        folder = OwnFolder(self._spark, self._data.uri, "_write=rows")
         try:
-            yield part
+            yield folder
         except Exception:
-            if not any(name.startswith(part.name) for name in self._latest().parts):
-                part.discard()
+            if not any(name.startswith(folder.name) for name in self._current().folders):
+                folder.discard()
             raise
 
     def _commit(
         self,
-        base: Version,
+        base: _Pointer,
+        target: _Pointer,
+        written: OwnFolder,
         operation: str,
         save_mode: str,
-        schema: StructType,
-        parts: list[str],
         once: WriteId | None,
         inserted: int,
         updated: int = 0,
         deleted: int = 0,
-    ) -> Version:
-        entry = Version(
-            version=base.version + 1,
-            written_at=datetime.now(timezone.utc).isoformat(),
-            operation=operation,
-            save_mode=save_mode,
-            rows_inserted=inserted,
-            rows_updated=updated,
-            rows_deleted=deleted,
-            row_count=base.row_count + inserted - deleted,
-            parameters=self._parameters,
-            schema=schema.jsonValue(),
-            parts=parts,
-            writers={**base.writers, once.writer: once.sequence} if once else base.writers,
+    ) -> Write:
+        if self._current().last != base.last:
+            raise WriteRefused(f"another writer changed {self._root.uri} meanwhile")
+        now, rows = datetime.now(timezone.utc).isoformat(), base.last.row_count + inserted - deleted
+        last = Write(
+            base.last.version + 1, now, operation, save_mode, inserted, updated, deleted, rows, self._parameters
         )
-        self._entry_file(entry.version).create_json(asdict(entry))
-        return entry
-
-    def _entry_file(self, version: int) -> Location:
-        return self._history / f"{version:012d}.json"
-
-    def _entry(self, version: int) -> Version:
-        file = self._entry_file(version)
-        if not file.exists():
-            raise TableNotFound(f"{self._root.uri} has no version {version}")
+        added = self._folders_of(written.name, target.partition_by)
+        pointer = {
+            "schema": target.schema.jsonValue(),
+            "partition_by": list(target.partition_by),
+            "folders": [*target.folders, *added],
+            "writers": {**base.writers, once.writer: once.sequence} if once else base.writers,
+            "last": asdict(last),
+        }
+        self._record(base.last)
+        self._pointer.replace_json(pointer)
+        self._record(last)
+
+        own = _own_folders.setdefault(self._root.uri, {})
+        own.update(dict.fromkeys(added, written))
+        for name in own.keys() - {*base.folders, *pointer["folders"]}:
+            folder = own.pop(name)
+            folder.discard(name.partition("/")[2] if folder in own.values() else "")
+        return last
+
+    def _record(self, write: Write) -> None:
+        """Add the write to the audit dataset, if a crash right after it or an earlier call has not left it there."""
+        entry = self._audit / f"{write.version:012d}.json"
+        if write.version >= 0 and not entry.exists():
+            entry.create_json(asdict(write))
+
+    def _current(self) -> _Pointer:
+        if not self._pointer.exists():
+            if any(name.endswith(".json") for name in self._audit.names()):
+                raise TableUnreadable(f"{self._root.uri} was written to but has lost its pointer")
+            if not self._audit.exists() and self._root.names():
+                raise TableUnreadable(f"{self._root.uri} holds files but no table")
+            return _Pointer()
         try:
-            return Version(**file.read_json())
-        except (ValueError, TypeError) as error:
-            raise TableUnreadable(f"{file.uri} is damaged") from error
-
-    def _latest(self) -> Version:
-        # Versions have no gaps, so growing and shrinking steps find the last without listing a long history.
-        last, step = -1, 1
-        while step:
-            if self._entry_file(last + step).exists():
-                last, step = last + step, step * 2
-            else:
-                step //= 2
-        if last >= 0:
-            return self._entry(last)
-        if any(name.endswith(".json") for name in self._history.names()):
-            raise TableUnreadable(f"the history of {self._root.uri} lacks its first entry")
-        if not self._history.exists() and self._root.names():
-            raise TableUnreadable(f"{self._root.uri} holds files but no table history")
-        return _BEFORE_FIRST
-
-
-def _was_written(base: Version, once: WriteId | None) -> bool:
-    return once is not None and base.writers.get(once.writer, -1) >= once.sequence
-
-
-def _write_counting(rows: DataFrame, folder: Location) -> int:
-    rows, observation = measured(rows, rows=F.count("*"))
-    rows.write.parquet(folder.uri)
-    return observation.get["rows"]
+            stored = self._pointer.read_json()
+            return _Pointer(
+                **stored | {"schema": T.StructType.fromJson(stored["schema"]), "last": Write(**stored["last"])}
+            )
+        except (ValueError, TypeError, KeyError) as error:
+            raise TableUnreadable(f"{self._pointer.uri} is damaged") from error

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyflow.errors import OutputExists, TallyflowError
 
+# What Spark calls the partition folder of a null or empty value.
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def is_uri(path: str) -> bool:
     """Whether the path names its own file system, as in `s3a://bucket/folder`."""
@@ -47,14 +50,12 @@ class Location:
         """Names of the folder's entries; none if the folder is absent."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def data_files(self) -> Iterator[str]:
-        """Relative paths of the files below this folder, without markers such as `_SUCCESS`."""
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
-            if status.isDirectory():
-                yield from (f"{name}/{below}" for below in (self / name).data_files())
-            elif not name.startswith(("_", ".")):
-                yield name
+    def partitions(self, depth: int) -> list[str]:
+        """Relative paths of the partition folders `depth` levels down; at depth 0, the empty path."""
+        if depth == 0:
+            return [""]
+        below = ((name, (self / name).partitions(depth - 1)) for name in sorted(self.names()) if "=" in name)
+        return [f"{name}/{rest}".rstrip("/") for name, rests in below for rest in rests]
 
     def move_to(self, target: Location) -> None:
         target.parent.make_folder()
@@ -70,13 +71,29 @@ class Location:
 
     def create_json(self, value: Any) -> None:
         """Create a small file that appears whole or not at all; an existing one is never replaced."""
+        self._draft(self._fs, value).move_to(self)
+
+    def replace_json(self, value: Any) -> None:
+        """Create or replace a small file in one step."""
+        # A local file's checksum would be a second file, renamed in a second step.
+        files = self._fs.getRawFileSystem() if self.uri.startswith("file:") else self._fs
+        draft = self._draft(files, value)
+        if not files.rename(draft._path, self._path):
+            hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+            options = gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(self._path.toUri(), files.getConf()).rename(
+                draft._path, self._path, options
+            )
+
+    def _draft(self, files: Any, value: Any) -> Location:
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
+        stream = files.create(draft._path, False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        return draft
 
 
 class OwnFolder(Location):
@@ -86,8 +103,9 @@ class OwnFolder(Location):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def discard(self) -> None:
-        self._fs.delete(self._path, True)
+    def discard(self, below: str = "") -> None:
+        """Remove the folder, or only the path `below` it."""
+        self._fs.delete((self / below)._path, True)
 
     def discard_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

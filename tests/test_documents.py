@@ -129,15 +129,17 @@ def test_text_files_and_declared_schemas(spark, run):
     assert_rows(numbers.select("n").dropna(), [(90,), (40,), (50,)])
 
 
-def test_tables_are_read_by_name_by_path_and_by_version(spark, run, tmp_path):
+def test_tables_are_read_by_name_and_by_path(spark, run, tmp_path):
     run(flow(outputs=[to_table("rows", "append"), to_table("rows", "append")]))
     inputs = [
         {"name": "named", "type": "table", "config": {"table": "t"}},
-        source("/data/delta/t", "delta", "first", version=0),
+        source("/data/delta/t", "delta", "first"),
     ]
     written = run(flow(inputs, outputs=[to_file("named", "/a"), to_file("first", "/b", "delta")]))
-    assert [entry.rows for entry in written] == [12, 6]
-    assert Table(spark, str(tmp_path / "b")).read().count() == 6
+    assert [entry.rows for entry in written] == [12, 12]
+    assert Table(spark, str(tmp_path / "b")).read().count() == 12
+    with pytest.raises(DocumentError, match="version"):
+        run(flow([source("/data/delta/t", "delta", "first", version=0)]))
 
 
 def test_a_failing_output_keeps_earlier_ones_and_stops_later_ones(run, tmp_path):

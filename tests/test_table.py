@@ -1,12 +1,14 @@
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyflow import MergeRule, Table, preview_merge
-from tallyflow.errors import MergeConflict, MissingColumns, OutputExists, SchemaConflict, TableNotFound, TableUnreadable
+from tallyflow.errors import MergeConflict, MissingColumns, SchemaConflict, TableNotFound, TableUnreadable, WriteRefused
 from tallyflow.sinks.table import WriteId
+from tallyflow.storage import Location
 from tests.support import assert_rows, frame, rows_of, write_text
 
 KV = "k int, v string"
@@ -101,23 +103,59 @@ def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
     rows = frame(spark, KV, [(1, "a")])
     # These folders hold text that is made up to be damaged.
     write_text(tmp_path / "foreign" / "part.parquet", "not a table")
-    write_text(tmp_path / "damaged" / "history" / "000000000000.json", '{"version": ')
-    write_text(tmp_path / "pruned" / "history" / "000000000007.json", "{}")
+    write_text(tmp_path / "damaged" / "current.json", '{"schema": ')
+    write_text(tmp_path / "pruned" / "audit" / "000000000007.json", "{}")
     for name in ("foreign", "damaged", "pruned"):
         with pytest.raises(TableUnreadable):
             Table(spark, str(tmp_path / name)).merge(rows, ["k"])
 
 
-def test_only_files_with_a_matching_key_are_rewritten(spark, table):
-    table.append(spark.range(0, 400, 1, 4).select(F.col("id").cast("int").alias("k"), F.lit("old").alias("v")))
-    for key in (5, 305):
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t [1]"), partition_by=["P"])
+    places = ["a/b", "50% é*", "01", None]
+    rows = [(place, k, "old") for place in places for k in range(3)]
+    table.append(frame(spark, f"p string, {KV}", rows))
+    for position, place in enumerate(places[:3]):
         before = set(table.read().inputFiles())
-        table.merge(frame(spark, KV, [(key, "new")]), ["k"])
-        assert len(before - set(table.read().inputFiles())) == 1
-    assert_rows(table.read(), [(k, "new" if k in (5, 305) else "old") for k in range(400)])
-    unused = {Path(path).name for path in table.unused_paths()}
-    assert len(unused) == 2
-    assert not unused & {Path(path).name for path in table.read().inputFiles()}
+        table.merge(frame(spark, f"p string, {KV}", [(place, 0, "new")]), ["p", "k"])
+        rows[3 * position] = (place, 0, "new")
+        assert len({file.rpartition("/")[0] for file in before - set(table.read().inputFiles())}) == 1
+    assert_rows(table.read(), rows)
+    assert "part-" not in (tmp_path / "t [1]" / "current.json").read_text()
+
+    # Without the partition column in the key, a row may move to another partition or keep its own.
+    table.overwrite(frame(spark, f"p string, {KV}", [("x", 1, "a"), ("x", 2, "b")]))
+    table.merge(frame(spark, "k int, p string", [(1, "y")]), ["k"])
+    table.merge(frame(spark, KV, [(2, "c"), (3, "d")]), ["k"])
+    assert_rows(table.read(), [("y", 1, "a"), ("x", 2, "c"), (None, 3, "d")])
+    with pytest.raises(WriteRefused, match="empty text"):
+        table.append(frame(spark, f"p string, {KV}", [("", 4, "e")]))
+    with pytest.raises(SchemaConflict, match="partitioned"):
+        Table(spark, str(tmp_path / "t [1]"), partition_by=["k"]).append(table.read())
+    assert table.read().count() == 3
+
+
+def test_disk_use_stays_bounded_over_many_merges(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["p"])
+    table.append(spark.range(1_000).selectExpr("id % 2 AS p", "id AS k", "0 AS v"))
+    for step in range(10):
+        table.merge(spark.sql(f"SELECT {step % 2}L AS p, {step}L AS k, 1 AS v"), ["p", "k"])
+        assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "data")).count() <= 1_500
+    assert table.read().groupBy().sum("v").first()[0] == 10
+    assert [Path(path).name[:7] for path in table.unused_paths()] == ["_write="]
+
+
+def test_values_take_the_stored_types_only_without_loss(spark, table):
+    stored = "k bigint, x double, d decimal(10,2), t timestamp_ntz"
+    table.append(frame(spark, stored, [(1, 0.5, Decimal("1.25"), None)]))
+    table.merge(
+        frame(spark, "k int, x int, d decimal(5,1), t date", [(1, 7, Decimal("2.5"), date(2025, 3, 30))]), ["k"]
+    )
+    for inexact in ("2.5 AS k", f"2 AS k, {2**53 + 1} AS x", "2 AS k, 0.125 AS d", "2 AS k, 1e9 AS d"):
+        with pytest.raises(SchemaConflict, match="exactly"):
+            table.merge(spark.sql(f"SELECT {inexact}"), ["k"])
+    assert table.read().dtypes == frame(spark, stored, []).dtypes
+    assert_rows(table.read(), [(1, 7.0, Decimal("2.50"), datetime(2025, 3, 30))])
 
 
 def test_merge_rules_delete_order_and_match_nulls(spark, table):
@@ -133,7 +171,7 @@ def test_merge_rules_delete_order_and_match_nulls(spark, table):
     assert_rows(table.read(), [(None, 2), (1, 5), (3, 0), (6, 1)])
 
 
-def test_history_and_earlier_versions(spark, tmp_path):
+def test_the_audit_dataset_lists_the_writes_and_reads_do_without_it(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), {"year": "2025"})
     table.merge(frame(spark, KV, [(1, "a"), (2, "b")]), ["k"])
     table.merge(frame(spark, KV, [(2, "c")]), ["k"])
@@ -145,16 +183,18 @@ def test_history_and_earlier_versions(spark, tmp_path):
         (2, "WRITE", "overwrite", 1, 0, 2, 1),
     ]
     assert all(isinstance(row.written_at, datetime) and row.parameters == {"year": "2025"} for row in history.collect())
+    (tmp_path / "table" / "audit").rename(tmp_path / "elsewhere")
     assert_rows(table.read(), [(2,)])
-    assert_rows(table.read(0), [(1, "a"), (2, "b")])
-    with pytest.raises(TableNotFound):
-        table.read(3)
 
 
-def test_the_latest_version_is_found_however_long_the_history(spark, table):
+def test_a_crash_after_the_switch_loses_no_audit_row(spark, table, monkeypatch):
     rows = frame(spark, KV, [(1, "a")])
-    assert [table.append(rows).version for _ in range(12)] == list(range(12))
-    assert table.row_count() == table.read().count() == 12
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "create_json", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.append(rows)
+    table.append(rows)
+    assert_rows(table.history().select("version", "row_count"), [(0, 1), (1, 2)])
 
 
 def test_a_write_id_takes_effect_once(spark, table):
@@ -164,12 +204,10 @@ def test_a_write_id_takes_effect_once(spark, table):
     assert table.read().count() == 3
 
 
-def test_the_slower_of_two_writers_is_refused(spark, table, monkeypatch):
+def test_the_slower_of_two_writers_is_refused(spark, table):
     table.append(frame(spark, KV, [(1, "a")]))
-    stale = table._latest()
+    stale = table._current()
     table.append(frame(spark, KV, [(2, "b")]))
-    with monkeypatch.context() as patch:
-        patch.setattr(table, "_latest", lambda: stale)
-        with pytest.raises(OutputExists):
-            table.append(frame(spark, KV, [(3, "c")]))
+    with pytest.raises(WriteRefused, match="another writer"):
+        table._add(stale, frame(spark, KV, [(3, "c")]), "append", None)
     assert_rows(table.read(), [(1, "a"), (2, "b")])
