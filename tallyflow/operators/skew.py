@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
 _SAMPLE_HITS = 20
 _COPIES_PER_CHUNK = 100_000
+_STREAM_SALTS = 1_024
 
 
 def lookup(
@@ -46,17 +45,14 @@ def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(table, batch.select(*columns(keys)).distinct(), keys, "left_semi")
 
 
-def thin_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose `key` occurred just before in the same task, ahead of an exact de-duplication.
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each `key` of a stream whose rows with one key are copies.
 
     On a stream `dropDuplicates` has no partial step, so all copies of a row would meet in one task.
+    They are thinned under a salted key first, and at most one per salt reaches the exact step.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS).dropDuplicates([key, "_salt"])
+    return salted.drop("_salt").dropDuplicates([key])
 
 
 def with_group_fields(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

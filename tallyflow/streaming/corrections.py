@@ -1,30 +1,33 @@
 """The corrections feed, which delivers at least once and may be very late.
 
 No job here drops a row for being late, so none uses a watermark. Jobs that must count a correction
-once remember its id in the stream's state, which is one small entry per correction.
+once remember its id in the stream's state, in two small entries per correction.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.errors import OutOfOrder
 from tallyflow.functions.columns import filled
 from tallyflow.functions.numbers import differs_materially, grouped_integer
 from tallyflow.jobs.population import FIGURE_KEY, ISSUE_ORDER, figures
 from tallyflow.operators.diff import LABELS
 from tallyflow.operators.merge import MergeRule, latest_per_key
 from tallyflow.operators.ordered import running
-from tallyflow.operators.skew import lookup, thin_copies, with_keys_of
+from tallyflow.operators.skew import first_copies, lookup, with_keys_of
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.streaming.feed import Feed
 
 FIGURE = ["yr", *FIGURE_KEY]
 ARRIVAL_ORDER = ["received_at", "correction_id"]
+_BASELINE_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -32,14 +35,40 @@ class _CorrectionsJob:
     spark: SparkSession
     output_dir: str
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output_dir}/{name}")
+    def table(self, name: str, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.output_dir}/{name}", partition_by=partition_by)
 
     def _corrections(self, feed: Feed) -> DataFrame:
         return feed.read(self.spark, SCHEMAS["corrections"])
 
     def _first_arrivals(self, feed: Feed, *columns: str) -> DataFrame:
-        return thin_copies(self._corrections(feed).select(*columns), "correction_id").dropDuplicates(["correction_id"])
+        return first_copies(self._corrections(feed).select(*columns), "correction_id")
+
+    def _start_in_order(
+        self, feed: Feed, arrivals: DataFrame, write: Callable[[DataFrame, WriteId], None]
+    ) -> StreamingQuery:
+        """Run a job that needs its files in order of receipt. A batch that breaks the order fails unwritten.
+
+        Copies never get this far, so they may come at any time.
+        """
+        position, place = self.table("position"), F.struct(*ARRIVAL_ORDER).alias("place")
+
+        def checked(batch: DataFrame, write_id: WriteId) -> None:
+            if position.has_written(write_id):
+                return
+            places = batch.select(place, F.lit(True).alias("new"))
+            if position.exists():
+                places = places.union(position.read().select(place, F.lit(False)))
+                first_new, last_old = F.min(F.when(F.col("new"), F.col("place"))), F.max(
+                    F.when(~F.col("new"), F.col("place"))
+                )
+                if places.agg(first_new < last_old).first()[0]:
+                    raise OutOfOrder("a new correction was received before others that are already processed")
+            write(batch, write_id)
+            # The position comes last: until all is written, a replay must pass the check again.
+            position.overwrite(places.agg(F.max("place").alias("place")).select("place.*"), write_id)
+
+        return feed.start(arrivals, self.output_dir, checked)
 
 
 class CorrectionsArchive(_CorrectionsJob):
@@ -69,7 +98,7 @@ class LatestCorrections(_CorrectionsJob):
         self.table("set_aside").merge(unkeyed, MergeRule(["correction_id"]), write_id)
         keyed = batch.where(filled(*FIGURE)).select(*FIGURE, "total", *ISSUE_ORDER)
         rule = MergeRule(FIGURE, newer_by=ISSUE_ORDER)
-        self.table("latest").merge(latest_per_key(keyed, FIGURE, ISSUE_ORDER), rule, write_id)
+        self.table("latest", "yr").merge(latest_per_key(keyed, FIGURE, ISSUE_ORDER), rule, write_id)
 
 
 class DailyCorrections(_CorrectionsJob):
@@ -101,18 +130,19 @@ class DailyCorrections(_CorrectionsJob):
 class ChangeFeed(_CorrectionsJob):
     """A log of new, modified and withdrawn figures, without the corrections that change nothing.
 
-    Files must land in order of receipt. Each figure's last value is kept in the `last_values` table.
+    Files must land in order of receipt, or their batch fails. Each figure's last value is kept in the
+    `last_values` table.
     """
 
     def start(self, feed: Feed) -> StreamingQuery:
         arrivals = self._first_arrivals(feed, *ARRIVAL_ORDER, *FIGURE, "total").where(filled(*FIGURE))
-        return feed.start(arrivals, self.output_dir, self._log_changes)
+        return self._start_in_order(feed, arrivals, self._log_changes)
 
     def read(self) -> DataFrame:
         return self.table("change_log").read()
 
     def _log_changes(self, arrivals: DataFrame, write_id: WriteId) -> None:
-        last_values = self.table("last_values")
+        last_values = self.table("last_values", "yr")
         # The log comes first: until it is written, a replay must find the earlier last values.
         self.table("change_log").append(self._changes(arrivals, last_values), write_id)
         latest = latest_per_key(arrivals, FIGURE, ARRIVAL_ORDER)
@@ -142,13 +172,14 @@ class LateCorrections(_CorrectionsJob):
     """Routes corrections issued over `allowed_hours` before the feed's high mark to `late`, the rest to `on_time`.
 
     The high mark is the latest issue time among all earlier arrivals. Unlike a watermark it moves
-    with every row, so the result does not depend on the micro-batches. Files must land in order of receipt.
+    with every row, so the result does not depend on the micro-batches. Files must land in order
+    of receipt, or their batch fails.
     """
 
     allowed_hours: int = 168
 
     def start(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self._first_arrivals(feed, "*"), self.output_dir, self._route)
+        return self._start_in_order(feed, self._first_arrivals(feed, "*"), self._route)
 
     def read(self) -> DataFrame:
         return self.table("late").read().select("correction_id", "issued_at", "received_at", "high_mark")
@@ -173,19 +204,33 @@ class CorrectionScreening(_CorrectionsJob):
     """A verdict on each correction against the published figures in `population`.
 
     It is the first that applies of `unknown_key`, `withdrawn`, `unreadable`, `no_baseline`,
-    `suspect` (off by over 5 and over a tenth) and `accepted`.
+    `suspect` (off by over 5 and over a tenth) and `accepted`. The figures are stored once, partitioned
+    by a hash of year and province, and a batch reads only the partitions of its corrections.
     """
 
     population: DataFrame
 
     def start(self, feed: Feed) -> StreamingQuery:
+        if not self.table("baseline").exists():
+            self.refresh_baseline()
         return feed.start(self._first_arrivals(feed, "correction_id", *FIGURE, "total"), self.output_dir, self._screen)
 
+    def refresh_baseline(self) -> None:
+        """Store the figures anew, as after a new yearly file."""
+        baseline = figures(self.population.where(filled(*FIGURE)), FIGURE).withColumn("part", _baseline_part())
+        self.table("baseline", "part").overwrite(baseline.hint("rebalance", "part"))
+
+    def baseline_for(self, arrivals: DataFrame) -> DataFrame:
+        parts = arrivals.agg(F.collect_set(_baseline_part())).first()[0]
+        return with_keys_of(
+            self.table("baseline").read().where(F.col("part").isin(parts)).drop("part"), arrivals, FIGURE
+        )
+
     def read(self) -> DataFrame:
         return self.table("verdicts").read()
 
     def _screen(self, arrivals: DataFrame, write_id: WriteId) -> None:
-        baseline = figures(with_keys_of(self.population, arrivals, FIGURE), FIGURE).withColumn("known", F.lit(True))
+        baseline = self.baseline_for(arrivals).withColumn("known", F.lit(True))
         corrected, published = grouped_integer("total"), F.col("population")
         verdict = (
             F.when(F.col("known").isNull(), "unknown_key")
@@ -199,3 +244,7 @@ class CorrectionScreening(_CorrectionsJob):
             "correction_id", corrected.alias("corrected"), published.alias("published"), verdict.alias("verdict")
         )
         self.table("verdicts").append(screened, write_id)
+
+
+def _baseline_part() -> Column:
+    return F.pmod(F.hash(F.col("yr").cast("int"), "provincia"), _BASELINE_PARTS)

@@ -70,7 +70,7 @@ class SexTotalMonitor:
 
     @property
     def findings(self) -> Table:
-        return Table(self.spark, f"{self.output_dir}/findings")
+        return Table(self.spark, f"{self.output_dir}/findings", partition_by=["yr"])
 
     def start(self, feed: Feed) -> StreamingQuery:
         groups = SEX_RULE.assess(feed.read(self.spark, SCHEMAS["muni_population"]), ["yr", *PLACE])

@@ -12,7 +12,7 @@ from tallyflow.jobs.analysis.trends import largest_municipalities
 from tallyflow.operators.chains import follow_links
 from tallyflow.operators.merge import ACTION, merge_rows
 from tallyflow.operators.ordered import running, with_next
-from tallyflow.operators.skew import lookup, repeat_rows, thin_copies, tiled_join, with_group_fields
+from tallyflow.operators.skew import first_copies, lookup, repeat_rows, tiled_join, with_group_fields
 from tests.support import assert_rows, frame, plan_of, rows_of, settings
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
@@ -105,10 +105,10 @@ def test_rows_repeat_across_chunk_borders(spark):
     assert_rows(repeated.groupBy("n").count(), [(n, n) for (n,) in counts])
 
 
-def test_thinning_keeps_every_key_and_few_copies(skewed):
-    counts = dict(rows_of(thin_copies(skewed, "k").groupBy("k").count()))
+def test_first_copies_keeps_each_key_once(skewed):
+    counts = dict(rows_of(first_copies(skewed, "k").groupBy("k").count()))
     assert len(counts) == 501
-    assert counts[-1] <= 8
+    assert set(counts.values()) == {1}
 
 
 def test_ranks_are_cut_before_the_shuffle(spark, awkward_dir):

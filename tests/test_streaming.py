@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -22,7 +23,7 @@ from tallyflow.streaming.corrections import (
 )
 from tallyflow.streaming.population import HistoryIngest, SexTotalMonitor
 from tests.awkward import write_dataset
-from tests.support import assert_rows, number, query
+from tests.support import assert_rows, number, plan_of, query, rows_of
 
 ID, ISSUED, RECEIVED, FIGURE, PROVINCE, TOTAL = 0, 1, 2, slice(3, 7), 4, 7
 
@@ -33,17 +34,20 @@ def corrections(awkward_dir):
     return query(awkward_dir, "SELECT DISTINCT * FROM corrections ORDER BY received_at, correction_id")
 
 
+def land(landing, dataset, files):
+    landing.mkdir()
+    for position, rows in enumerate(files):
+        write_dataset(landing, dataset, rows)
+        os.utime((landing / f"{dataset}.parquet").rename(landing / f"{position}.parquet"), (position + 1,) * 2)
+    return landing
+
+
 @pytest.fixture
 def replay(tmp_path, monkeypatch):
     """Feeds three files. In the second batch, the job dies once after each of its table writes."""
 
     def run(job, dataset, files):
-        landing = tmp_path / "landing"
-        landing.mkdir()
-        for position, rows in enumerate(files):
-            write_dataset(landing, dataset, rows)
-            os.utime((landing / f"{dataset}.parquet").rename(landing / f"{position}.parquet"), (position + 1,) * 2)
-
+        landing = land(tmp_path / "landing", dataset, files)
         commit, crashes = Table._commit, []
 
         def commit_and_crash(table, *arguments):
@@ -161,3 +165,19 @@ def test_corrections_are_screened_against_published_figures(spark, awkward_dir,
 
     job = CorrectionScreening(spark, str(tmp_path / "out"), read_dataset(spark, awkward_dir, "muni_population"))
     assert_rows(replay(job, "corrections", with_late_copies(in_any_order(corrections))), map(screened, corrections))
+    one_correction = read_dataset(spark, awkward_dir, "corrections").where(f"correction_id = {corrections[0][ID]}")
+    assert re.search(r"PartitionFilters: \[[^]]*part#", plan_of(job.baseline_for(one_correction)))
+
+
+@pytest.mark.parametrize("kind", [ChangeFeed, LateCorrections])
+def test_ordered_jobs_ignore_how_files_are_batched_and_refuse_disorder(spark, corrections, tmp_path, kind):
+    def run(name, files, max_files):
+        job = kind(spark, str(tmp_path / name))
+        stream = job.start(Feed(str(land(tmp_path / f"{name}-landing", "corrections", files)), max_files=max_files))
+        stream.awaitTermination()
+        assert not re.search("Arrow|Python|Pandas", stream._jsq.explainInternal(False))
+        return job.read()
+
+    assert_rows(run("in pairs", in_order(corrections), 2), rows_of(run("at once", in_order(corrections), 1_000)))
+    with pytest.raises(StreamingQueryException, match="received before"):
+        run("swapped", [corrections[200:], corrections[:200]], 1)
