@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,11 @@ from tallyflow.operators.chains import follow_links
 from tallyflow.operators.ordered import with_next
 from tallyflow.operators.skew import tiled_join, with_group_fields
 from tallyflow.sources.datasets import read_dataset
-from tallyflow.storage import checkpoint
+from tallyflow.storage import checkpoint, spill
 
 # Population bands are about 2.5% wide.
 _BANDS_PER_LOG_UNIT = 40
+_ROUND_LIMITS = (1, 2, 4)
 
 
 def standardize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +103,11 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     """For each name that left the files, the most similar new name of its province that could be the same place.
 
     The populations must be within a tenth of the old one, and the edit distance at most half the
-    longer name. Names meet only inside the narrow population bands that this allows, and a crowded
-    band is spread over many tasks. No candidate is ever left out.
+    longer name. Names meet only inside the narrow population bands that this allows.
+
+    The smallest distance wins, so the search widens in exact rounds. Each finds all pairs up to a distance
+    through parts that such names must share, and settles the old names that have one. Only the rest
+    meet every new name of their bands, spread over many tasks. No candidate is ever left out.
     """
     rows = read_dataset(spark, data_dir, "muni_population").where(F.col("yr").isin(year - 1, year) & filled(*PLACE))
     population = F.max(F.when(F.col("sexo") == BOTH_SEXES, grouped_integer("total")))
@@ -123,16 +129,68 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     bands_in_reach = F.sequence(_band(old - tolerance), _band(old + tolerance))
     gone = side("old", year - 1).withColumn("band", F.explode(bands_in_reach))
     arrived = side("new", year).withColumn("band", _band(F.col("new_population")))
-    # With a limit, the distance gives up early and returns -1.
-    distance = F.expr("levenshtein(old_lower, new_lower, int(greatest(length(old_lower), length(new_lower)) DIV 2))")
+
+    settled = []
+    for limit in (*_ROUND_LIMITS, None):
+        # With a limit, the distance gives up early and returns -1.
+        half = "int(greatest(length(old_lower), length(new_lower)) DIV 2)"
+        best = (
+            pairs_within(gone, arrived, limit)
+            .where(F.abs(F.col("new_population") - F.col("old_population")) <= tolerance)
+            .withColumn("distance", F.expr(f"levenshtein(old_lower, new_lower, least({half}, {limit or 'NULL'}))"))
+            .where("distance >= 0")
+            .groupBy("provincia", "old_name", "old_population")
+            .agg(F.min(F.struct("distance", "new_name", "new_population")).alias("best"))
+            .select("provincia", "old_name", "best.new_name", "old_population", "best.new_population", "best.distance")
+        )
+        settled.append(best if limit is None else spill(best))
+        gone = gone.join(settled[-1], ["provincia", "old_name"], "left_anti")
+    return reduce(DataFrame.unionByName, settled)
+
+
+def pairs_within(gone: DataFrame, arrived: DataFrame, limit: int | None) -> DataFrame:
+    """Pairs of one province and band, including all whose `old_lower` and `new_lower` are within `limit` edits."""
+    keys = ["provincia", "band"]
+    if limit is None:
+        return tiled_join(gone, arrived, keys)
+    old, new = F.col("old_lower"), F.col("new_lower")
+    old_parts, new_parts = (_deletions(old), _deletions(new)) if limit == 1 else _segments(old, new, limit)
+    sides = (
+        rows.withColumn("part", F.explode(F.array_distinct(parts)))
+        for rows, parts in ((gone, old_parts), (arrived, new_parts))
+    )
+    return tiled_join(*sides, [*keys, "part"])
+
+
+def _deletions(name: Column) -> Column:
+    """Hashes of the name and of it without any one character. Names one edit apart share one."""
+    return F.transform(
+        F.sequence(F.lit(0), F.length(name)), lambda at: F.xxhash64(F.concat(F.left(name, at), F.substr(name, at + 2)))
+    )
+
+
+def _segments(old: Column, new: Column, limit: int) -> tuple[Column, Column]:
+    """Hashes of the old name's `limit + 1` segments, and of the new name's stretches that could be one of them.
+
+    Some segment `i` is untouched, with at most `i` edits before it and the others after it.
+    """
+
+    def segment(name: Column, length: Column, number: Column, shift: Column) -> Column:
+        start, end = (F.floor(length * border / (limit + 1)).cast("int") for border in (number, number + 1))
+        return F.xxhash64(length, number, F.substr(name, start + shift + 1, end - start))
+
+    places = [
+        F.struct(
+            *(F.lit(value).alias(name) for name, value in (("growth", growth), ("number", number), ("shift", shift)))
+        )
+        for growth in range(-limit, limit + 1)
+        for number in range(limit + 1)
+        for shift in range(-number, number + 1)
+        if abs(growth - shift) <= limit - number
+    ]
     return (
-        tiled_join(gone, arrived, ["provincia", "band"])
-        .where(F.abs(F.col("new_population") - F.col("old_population")) <= tolerance)
-        .withColumn("distance", distance)
-        .where("distance >= 0")
-        .groupBy("provincia", "old_name", "old_population")
-        .agg(F.min(F.struct("distance", "new_name", "new_population")).alias("best"))
-        .select("provincia", "old_name", "best.new_name", "old_population", "best.new_population", "best.distance")
+        F.transform(F.sequence(F.lit(0), F.lit(limit)), lambda number: segment(old, F.length(old), number, F.lit(0))),
+        F.transform(F.array(*places), lambda at: segment(new, F.length(new) - at["growth"], at["number"], at["shift"])),
     )
 
 

@@ -8,12 +8,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.jobs.analysis.estimates import approx_change_quantiles, approx_diff_size, approx_key_cardinality
 from tallyflow.jobs.analysis.forecast import population_forecast
 from tallyflow.jobs.analysis.profiles import age_profile_clusters
 from tallyflow.jobs.analysis.suspects import suspect_figure_scores
-from tallyflow.jobs.changes.names import rename_candidates
+from tallyflow.jobs.changes.names import pairs_within, rename_candidates
 from tallyflow.jobs.population import AGE_BANDS
 from tallyflow.jobs.specification import specification_sql
 from tallyflow.operators.clustering import cluster
@@ -194,3 +195,20 @@ def test_renames_among_crowded_and_odd_names_equal_brute_force(spark, tmp_path):
     expected = list(renames_by_hand(str(tmp_path)))
     assert len(expected) > 100
     assert_rows(rename_candidates(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("limit", [1, 2, 4])
+def test_a_round_of_the_rename_search_compares_about_one_pair_per_name(spark, limit):
+    def compared(count: int) -> int:
+        # One edit apart, names may share all but their number; further apart, they need parts of their own.
+        name = "concat('villa ', id * 7919)" if limit == 1 else "left(md5(string(id)), 20)"
+        names = spark.range(count).selectExpr("'Sur' AS provincia", "1 AS band", f"{name} AS name")
+        gone = names.withColumnRenamed("name", "old_lower")
+        arrived = names.selectExpr("provincia", "band", f"concat(name, repeat('x', {limit})) AS new_lower")
+        pairs = pairs_within(gone, arrived, limit).select("old_lower", "new_lower").distinct()
+        near = F.count_if(F.col("new_lower") == F.concat("old_lower", F.lit("x" * limit)))
+        total, found = pairs.agg(F.count("*"), near).first()
+        assert found == count
+        return total
+
+    assert compared(4_000) <= 2.5 * compared(2_000) <= 2.5 * 2 * 2_000
