@@ -8,6 +8,7 @@ JSON null is SQL null. Everything runs on Spark's own JSON parser.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,20 +20,18 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _INTEGER = r"\A-?[0-9]+\z"
 _ANY_OBJECT = MapType(StringType(), StringType())
 
-# The text goes into a list, and the field after it is reached only if nothing follows the document.
-_ENVELOPE = "documents array<string>, complete boolean"
-
 
 def object_token(text: Column) -> Column:
     """The token of a text that is exactly one valid JSON object; null for any other text."""
-    marked = F.regexp_replace(text, _STRING, r'"\\"$1"')
-    envelope = F.from_json(F.concat(F.lit('{"documents":['), marked, F.lit('],"complete":true}')), _ENVELOPE, _STRICT)
-    return F.get(F.transform(F.array(envelope), _enclosed_object), 0)
+    # The text goes into a list before a mark that it cannot know, so it cannot close the list itself.
+    mark = uuid.uuid4().hex
+    listed = F.concat(F.lit("["), F.regexp_replace(text, _STRING, r'"\\"$1"'), F.lit(f',"{mark}"]'))
 
+    def only_object(elements: Column) -> Column:
+        first = F.get(elements, 0)
+        return F.when((F.size(elements) == 2) & (F.get(elements, 1) == mark) & first.startswith("{"), first)
 
-def _enclosed_object(envelope: Column) -> Column:
-    first = F.get(envelope["documents"], 0)
-    return F.when(envelope["complete"] & (F.size(envelope["documents"]) == 1) & first.startswith("{"), first)
+    return F.get(F.transform(F.array(F.from_json(listed, "array<string>", _STRICT)), only_object), 0)
 
 
 def pick(token: Column, *names: str) -> Column:

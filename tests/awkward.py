@@ -51,12 +51,14 @@ ODD_BODIES = [
     '{"datos":[{"anio":-0,"valor":9223372036854775808,"provisional":false},{"valor":1e999,"anio":2.5,"x":{"y":1}}]}',
     '{"provincia":"a\\"b\\\\","municipio":"\\u00c1\\n\\ud83c\\udf32","sexo":"","d\\u0061tos":[{"valor":-5,"a.b":[]}]}',
     '{"provincia":"{","municipio":["x"],"sexo":true,"datos":[{"anio":1}],"otros":[{"n":null},{"n":"null"}]}',
+    '{"datos":[{"anio":2020,"valor":1}]}],"x":[1', '{"datos":[1]}],"complete":true} junk', '{"datos":[1]},"x"] junk',
 ]
 REPEATED_FIELD_BODY = '{"sexo":"H","sexo":1,"datos":[1],"datos":[{"valor":1,"valor":"x","anio":null,"anio":2021}]}'
 ODD_PROPS = [
     None, "", "{}", '{"k": "7"}', '{"k": 7.0}', '{"k": 1e2}', '{"k": -7}', '{"k": 9223372036854775808}', '{"k": null}',
     '{"K": 1}', '{"x": {"k": 1}}', '{"k": 1', '{"k": 1} x', '[{"k": 1}]', "{'k': 1}", '{"k": 1},{"k": 2}', '{"k": [1]}',
-    '{"k": 1, "x": }', ' {"x": "}", "k": 5} ', '{"k": true}',
+    '{"k": 1, "x": }', ' {"x": "}", "k": 5} ', '{"k": true}', '{"k":2}],"x":[1', '{"k":3}],"complete":true} junk',
+    '{"k": 4},{"closing": "x"}] junk', '{"k": 6, "closing": {}}',
 ]
 
 
