@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +17,8 @@ from tallyflow.errors import TableNotFound, TallyflowError
 from tallyflow.jobs.catalog import REPORTS
 from tallyflow.jobs.loading.documents import document
 from tallyflow.jobs.loading.yearly import YearlyLoad
-from tallyflow.jobs.quality.checks import SuiteResult, run_detail_suite, run_suite
+from tallyflow.jobs.quality.audit import audit_outputs
+from tallyflow.jobs.quality.checks import Outcome, SuiteResult, run_detail_suite, run_suite
 from tallyflow.plans import run_document
 from tallyflow.session import build_session
 from tallyflow.sinks.files import FileSink
@@ -71,10 +73,22 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one yearly load out of all four outputs again."""
+    YearlyLoad(spark, args.base_dir).withdraw(args.load_date)
+
+
+def audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check that the four outputs of the yearly load agree with each other."""
+    result = audit_outputs(YearlyLoad(spark, args.base_dir), f"{args.export_dir}/output_audit").check
+    return _verdict(SuiteResult([Outcome("outputs", result)]))
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Diff two CSV files, check one file's sex totals, or both."""
     files = {"old_csv": args.csv1, "new_csv": args.csv2, "key_columns": args.key_cols, "csv": args.csv}
-    return _verdict(run_suite(spark, args.export_dir, **files, sep=args.sep, multiline=args.multiline))
+    dialect = {"sep": args.sep, "multiline": args.multiline, "escape": args.escape}
+    return _verdict(run_suite(spark, args.export_dir, **files, **dialect))
 
 
 def check_detail(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -84,7 +98,7 @@ def check_detail(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save a table's rows."""
-    _deliver(Table(spark, args.table).read(args.version), args)
+    _deliver(Table(spark, args.table).read(), args)
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,12 +186,21 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-date")
     add("--multiline", **multiline)
 
+    add = command(withdraw)
+    add("load_date", type=date.fromisoformat, help="the load date of the run to withdraw")
+    add("--base-dir", default=".")
+
+    add = command(audit)
+    add("--base-dir", default=".")
+    add("--export-dir", default=".", help="where the findings go")
+
     add = command(check)
     add("--csv1", help="the old file of the diff")
     add("--csv2", help="the new file of the diff")
     add("--key-cols", help="the diff's key columns, separated by commas")
     add("--csv", help="the file whose sex totals are checked")
     add("--sep", default=";")
+    add("--escape", default='"', help="what precedes a quote inside a quoted value, by default another quote")
     add("--multiline", **multiline)
     add("--export-dir", default=".", help="where the findings go")
 
@@ -187,7 +210,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(show, gives_rows=True)
     add("table", help="the table's path")
-    add("--version", type=int, help="an earlier version")
 
     add = command(history, gives_rows=True)
     add("table", help="the table's path")

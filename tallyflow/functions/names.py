@@ -21,10 +21,9 @@ def fold(name: Column | str) -> Column:
     @F.pandas_udf("string")
     def unaccented_lower(names: pd.Series) -> pd.Series:
         def plain(text: str) -> str:
-            if not text.isascii():
-                text = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
-            return text.lower()
+            return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn").lower()
 
         return names.map(plain, na_action="ignore")
 
-    return F.trim(F.regexp_replace(unaccented_lower(name), r"\p{IsWhite_Space}+", " "))
+    accented = F.when(F.octet_length(name) > F.length(name), F.col(name) if isinstance(name, str) else name)
+    return F.trim(F.regexp_replace(F.coalesce(unaccented_lower(accented), F.lower(name)), r"\p{IsWhite_Space}+", " "))

@@ -23,6 +23,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         flows.explode_postal_codes,
         flows.format_conversion,
         flows.orders_dataflow_upsert,
+        flows.partitioned_table_output,
         flows.register_latest_entries,
         flows.register_nested_fields,
         flows.table_overwrite_in_place,
@@ -32,6 +33,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         tables.corrections_upsert,
         tables.diff_sync_table,
         tables.gated_yearly_load,
+        tables.table_version_diff,
         tables.upsert_preview,
         deliveries.csv_delivery_scan,
         deliveries.csv_malformed_quarantine,

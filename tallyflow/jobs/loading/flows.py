@@ -17,6 +17,7 @@ from tallyflow.plans import OutputFailed, Written, build_datasets, read_document
 from tallyflow.plans.document import TABLE_FOLDER, Document
 from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import read_dataset
+from tallyflow.sources.reports import report_frame
 from tallyflow.storage import Location, job_folder
 
 log = logging.getLogger(__name__)
@@ -104,6 +105,13 @@ def table_overwrite_in_place(
     return table.read()
 
 
+def partitioned_table_output(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR - 1
+) -> DataFrame:
+    """A table partitioned by year: created up to `year`, extended by the rest, and corrected in `year` alone."""
+    return _run(spark, document("yearly_partitions"), data_dir, output_dir, year=year)[-1].read(spark)
+
+
 def custom_dataflow_run(
     spark: SparkSession,
     data_dir: str,
@@ -113,6 +121,8 @@ def custom_dataflow_run(
 ) -> DataFrame:
     """Run any document, by default the open-data release. Reports the rows each output took and now holds."""
     written = _run(spark, metadata or document("open_data_release"), data_dir, output_dir, **(parameters or {}))
+    if not written:
+        return report_frame(spark, [], "dataflow string, output_name string, rows_written bigint, rows_stored bigint")
     summaries = (
         entry.read(spark).agg(
             F.lit(entry.dataflow).alias("dataflow"),

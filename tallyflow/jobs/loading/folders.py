@@ -6,18 +6,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.errors import OutputExists
 from tallyflow.jobs.population import CURRENT_YEAR
 from tallyflow.sinks.files import SAVE_MODES, FileSink
 from tallyflow.sources.datasets import SCHEMAS, read_dataset
 from tallyflow.sources.files import FileSource
-from tallyflow.storage import job_folder
+from tallyflow.storage import NULL_FOLDER_VALUE, job_folder
 
-# Escaping can triple a name, and file systems allow 255 bytes per folder name.
-_MAX_FOLDER_VALUE_BYTES = 80
-# No path may hold NUL, and Spark reserves some folder names that have an underscore.
-_UNFIT_FOR_FOLDER = r"[\x00_]"
+# File systems allow 255 bytes per name, of which `provincia=` takes ten.
+_MAX_FOLDER_VALUE_BYTES = 245
+# The characters that Spark writes as three in a folder's name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+# No path may hold NUL, and Spark skips unfinished copies and takes one name for null.
+_UNFIT_FOR_FOLDER = rf"\x00|\._COPYING_\z|\A{NULL_FOLDER_VALUE}\z"
 
 
 def file_save_modes(
@@ -46,20 +49,21 @@ def file_save_modes(
 def publish_snapshot(cells: DataFrame, path: str) -> int:
     """Replace the whole snapshot of the detailed file, with one folder per year and province.
 
-    A province name that cannot name a folder is filed under its digest and kept in a column of its own.
+    Every row keeps its exact province in the column `true_provincia`. The folder has the same name,
+    unless no folder can have it; then it is called by the name's digest.
     """
     name = F.col("provincia")
-    unfit = (F.octet_length(name) > _MAX_FOLDER_VALUE_BYTES) | name.rlike(_UNFIT_FOR_FOLDER)
-    filed = cells.withColumn("true_provincia", F.when(unfit, name)).withColumn(
-        "provincia", F.coalesce(F.sha2("true_provincia", 256), name)
-    )
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
+    unfit = (escaped_bytes > _MAX_FOLDER_VALUE_BYTES) | name.rlike(_UNFIT_FOR_FOLDER)
+    filed = cells.withColumns({"true_provincia": name, "provincia": F.when(unfit, F.sha2(name, 256)).otherwise(name)})
     return FileSink(path, "parquet", "overwrite", ["yr", "provincia"], rebalance=True).write(filed)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The published snapshot. An empty province name comes back as null."""
     filed = FileSource(path, "parquet", schema=f"{SCHEMAS['age_population']}, true_provincia string").read(spark)
-    return filed.withColumn("provincia", F.coalesce("true_provincia", "provincia")).drop("true_provincia")
+    exact = filed.withColumn("provincia", F.nullif("true_provincia", F.lit("")))
+    return exact.select(*StructType.fromDDL(SCHEMAS["age_population"]).names)
 
 
 def partitioned_snapshot_overwrite(

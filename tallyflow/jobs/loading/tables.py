@@ -8,15 +8,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.errors import MergeConflict
 from tallyflow.functions.columns import all_of, filled
 from tallyflow.functions.numbers import grouped_integer, wide
-from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, ISSUE_ORDER, PLACE, SEX_RULE, by_sex, figures, file_of
+from tallyflow.jobs.population import (
+    CURRENT_YEAR,
+    FIGURE_KEY,
+    ISSUE_ORDER,
+    PLACE,
+    SEX_RULE,
+    by_sex,
+    figures,
+    file_of,
+    years_in,
+)
 from tallyflow.operators.diff import LABELS, diff, with_single_keys
 from tallyflow.operators.merge import MergeRule, latest_per_key, preview_merge
-from tallyflow.operators.skew import lookup
+from tallyflow.operators.skew import lookup, repeat_rows, with_group_fields
 from tallyflow.sinks.files import FileSink
-from tallyflow.sinks.table import Table, Version
+from tallyflow.sinks.table import Table, Write
 from tallyflow.sources.datasets import read_dataset
+from tallyflow.sources.reports import report_frame
 from tallyflow.storage import checkpoint, job_folder, measured
 
 log = logging.getLogger(__name__)
@@ -87,8 +99,8 @@ def load_validated(table: Table, rows: DataFrame, year: int, quarantine_dir: str
     accepted = judged.where(F.col("reason").isNull() & F.col("sexo").isin(*SEX_RULE.parts)).select(
         *FIGURE_KEY, grouped_integer("total").alias("population"), F.lit(year).alias("source_yr")
     )
-    version = table.merge(accepted, FIGURE_KEY)
-    result = GatedLoad(year, version.rows_inserted + version.rows_updated, quarantined)
+    done = table.merge(accepted, FIGURE_KEY)
+    result = GatedLoad(year, done.rows_inserted + done.rows_updated, quarantined)
     log.info("year %d: %d rows accepted, %d quarantined", year, result.accepted_rows, result.quarantined_rows)
     return result
 
@@ -114,7 +126,7 @@ def write_change_set(table: Table, snapshot: DataFrame, year: int, path: str) ->
     return FileSink(path, "parquet", "overwrite").write_and_read(change_set)
 
 
-def apply_change_set(table: Table, change_set: DataFrame) -> Version:
+def apply_change_set(table: Table, change_set: DataFrame) -> Write:
     """Insert, update and delete in one write. Applying the same changes again alters no row."""
     flagged = change_set.withColumn("deleted", F.col(LABELS.column) == LABELS.deleted).drop(LABELS.column)
     return table.merge(flagged, MergeRule(FIGURE_KEY, delete_flag="deleted"))
@@ -132,3 +144,41 @@ def diff_sync_table(
     snapshot = figures(file_of(keyed, year), FIGURE_KEY)
     apply_change_set(table, write_change_set(table, snapshot, year, f"{output_dir}/change_sets/{year}"))
     return table.read()
+
+
+def merge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that a merge by figure inserted or gave another total, from the table before and after it.
+
+    Rows are counted per key and total, so a repeated key forms no pairs. A key that lost a total was
+    overwritten with the one total that it gained, and what any other key gained was inserted.
+    """
+    signed = before.withColumn("gain", F.lit(-1)).unionByName(after.withColumn("gain", F.lit(1)))
+    changed = signed.groupBy(*FIGURE_KEY, "total").agg(F.sum("gain").alias("gain")).where("gain != 0")
+    lost, gained = F.col("gain") < 0, F.max(F.when(F.col("gain") > 0, F.col("total")))
+    judged = with_group_fields(changed, FIGURE_KEY, {"overwritten": F.bool_or(lost), "gained": gained})
+    return repeat_rows(judged.where(lost | ~F.col("overwritten")), F.abs("gain")).select(
+        *FIGURE_KEY,
+        F.when(lost, F.col("total")).alias("old_total"),
+        F.when(lost, F.col("gained")).otherwise(F.col("total")).alias("new_total"),
+        LABELS.classify(lost, F.lit(True), F.lit(True)),
+    )
+
+
+def table_version_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge every year in turn and log what each write changed. A refused write changes nothing and stops no other."""
+    output_dir = job_folder(spark, output_dir)
+    rows = read_dataset(spark, data_dir, "muni_population")
+    rows = by_sex(rows.select("yr", *(F.nullif(name, F.lit("")).alias(name) for name in (*FIGURE_KEY, "total"))))
+    table, change_log = (Table(spark, f"{output_dir}/{name}") for name in ("merged", "changes"))
+    nothing = report_frame(spark, [], "provincia string, municipio string, sexo string, total string")
+    table.overwrite(nothing)
+    change_log.overwrite(merge_changes(nothing, nothing).select(F.lit(0).alias("yr"), "*"))
+    for year in years_in(rows):
+        before = table.read()
+        try:
+            table.merge(file_of(rows, year), FIGURE_KEY)
+        except MergeConflict as conflict:
+            log.warning("year %d was refused: %s", year, conflict)
+        else:
+            change_log.append(merge_changes(before, table.read()).withColumn("yr", F.lit(year)))
+    return change_log.read()

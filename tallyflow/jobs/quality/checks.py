@@ -49,23 +49,24 @@ def check_snapshots(
     export_path: str,
     sep: str = ";",
     multiline: bool = False,
+    escape: str = '"',
 ) -> CheckResult:
     """Fail if two CSV datasets differ, matching rows by the comma-separated `key_columns`.
 
     Values are compared as text, so `1.000` differs from `1000`. Changes are counted per label.
     """
     keys = [name.strip() for name in key_columns.split(",")]
-    old, new = (read_csv(spark, path, sep, multiline=multiline) for path in (old_csv, new_csv))
+    old, new = (read_csv(spark, path, sep, multiline=multiline, escape=escape) for path in (old_csv, new_csv))
     kinds = {label: column(LABELS.column) == label for label in LABELS.kinds}
-    return gate(diff(old, new, keys), export_path, sep, kinds=kinds)
+    return gate(diff(old, new, keys), export_path, sep, escape=escape, kinds=kinds)
 
 
 def check_sex_totals(
-    spark: SparkSession, csv: str, export_path: str, sep: str = ";", multiline: bool = False
+    spark: SparkSession, csv: str, export_path: str, sep: str = ";", multiline: bool = False, escape: str = '"'
 ) -> CheckResult:
     """Fail if, for any municipality of a CSV dataset, both sexes is not men plus women or one is missing."""
-    violations = SEX_RULE.violations(read_csv(spark, csv, sep, multiline=multiline), PLACE)
-    return gate(violations, export_path, sep, sample_by=PLACE)
+    violations = SEX_RULE.violations(read_csv(spark, csv, sep, multiline=multiline, escape=escape), PLACE)
+    return gate(violations, export_path, sep, escape=escape, sample_by=PLACE)
 
 
 @dataclass(frozen=True)
@@ -108,13 +109,14 @@ def run_suite(
     csv: str | None = None,
     sep: str = ";",
     multiline: bool = False,
+    escape: str = '"',
 ) -> SuiteResult:
     """Run the snapshot diff and the sex total check, each only if its arguments are given."""
 
     def attempt(name: str, check: Callable[..., CheckResult], folder: str, *arguments: str | None) -> Outcome:
         if not all(arguments):
             return Outcome(name)
-        return _attempt(name, lambda: check(spark, *arguments, f"{export_dir}/{folder}", sep, multiline))
+        return _attempt(name, lambda: check(spark, *arguments, f"{export_dir}/{folder}", sep, multiline, escape))
 
     return SuiteResult(
         [

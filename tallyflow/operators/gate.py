@@ -53,6 +53,7 @@ def gate(
     export_path: str,
     sep: str = ";",
     *,
+    escape: str = '"',
     kinds: Mapping[str, Column] | None = None,
     sample_by: Sequence[str] = (),
 ) -> CheckResult:
@@ -68,7 +69,7 @@ def gate(
     findings = checkpoint(findings)
     total, *counts = observation.get.values()
 
-    write_csv(findings.coalesce(math.ceil(total / ROWS_PER_EXPORT_FILE) or 1), export_path, sep)
+    write_csv(findings.coalesce(math.ceil(total / ROWS_PER_EXPORT_FILE) or 1), export_path, sep, escape=escape)
     sample = first_findings(findings, sample_by).collect() if sample_by and total else []
     result = CheckResult(findings, total, {kind: n for kind, n in zip(kinds, counts) if n}, sample, export_path)
     log.info("check %s: %s", "passed" if result.passed else "failed", result.describe())

@@ -23,16 +23,20 @@ def failure(total: Column, parts_sum: Column) -> Column:
 
 @dataclass(frozen=True)
 class TotalRule:
-    """The row labelled `total` in column `category` must equal the rows labelled `parts` together."""
+    """The row labelled `total` in column `category` must equal the rows labelled `parts` together.
+
+    Labels may be any distinct texts. `names` may name their columns in the results, the total first.
+    """
 
     category: str
     total: str
     parts: tuple[str, ...]
     value: str = "total"
+    names: tuple[str, ...] = ()
 
     def __post_init__(self):
-        if not self.parts or len(set(self.figure_columns)) != len(self.labels):
-            raise ValueError(f"a total rule needs parts, and labels that differ in a letter or digit: {self.labels}")
+        if not self.parts or not len(set(self.labels)) == len(set(self.figure_columns)) == len(self.labels):
+            raise ValueError(f"a total rule needs parts, and distinct labels with a name each: {self.labels}")
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -40,8 +44,13 @@ class TotalRule:
 
     @property
     def figure_columns(self) -> list[str]:
-        """The column that `pivot` gives each label, the total first: `Ambos sexos` becomes `ambos_sexos`."""
-        return [re.sub(r"\W+", "_", label.lower()).strip("_") for label in self.labels]
+        """The column that `pivot` gives each label, the total first: by default, `Ambos sexos` becomes `ambos_sexos`.
+
+        If that would leave a label without a name of its own, all are named by position: `figure_0` and so on.
+        """
+        plain = [re.sub(r"\W+", "_", label.lower()).strip("_") for label in self.labels]
+        usable = len(set(plain) - {"", "parts_sum", "missing_parts", "reason"}) == len(plain)
+        return list(self.names) or (plain if usable else [f"figure_{place}" for place in range(len(plain))])
 
     def figures(self, number: Column) -> list[Column]:
         """Aggregates: the largest `number` among the rows of each label, the total first."""

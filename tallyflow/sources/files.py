@@ -43,13 +43,17 @@ class FileSource:
         return self.options
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ";", *, multiline: bool = False) -> DataFrame:
-    """A CSV dataset with a header and RFC 4180 quoting. All columns are text and empty text is null.
+def read_csv(
+    spark: SparkSession, path: str, sep: str = ";", *, multiline: bool = False, escape: str = '"'
+) -> DataFrame:
+    """A CSV dataset with a header. All columns are text and empty text is null.
 
+    Quotes inside a value are doubled as in RFC 4180, unless `escape` names another character, such as a
+    backslash. A file whose header differs from the others' fails the read instead of being read by position.
     Use `multiline` only if quoted values hold line breaks: each file is then read by a single task.
     """
-    options = {"header": "true", "sep": sep, "escape": '"', "multiLine": str(multiline).lower()}
-    return FileSource(path, "csv", options).read(spark)
+    options = {"header": "true", "enforceSchema": "false", "sep": sep, "escape": escape}
+    return FileSource(path, "csv", {**options, "multiLine": str(multiline).lower()}).read(spark)
 
 
 def read_date_range(spark: SparkSession, history: FileSource, partition: str, first: date, last: date) -> DataFrame:

@@ -11,12 +11,15 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.sources.reports import report_frame
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -56,7 +56,14 @@ def test_a_rule_takes_any_labels_and_leaves_numbers_as_they_are(spark):
     assert violations.columns == ["k", "all", "part_a", "part_b"]
     assert_rows(violations, [(2, 20.0, 1.5, 0.5)])
     with pytest.raises(ValueError, match="labels"):
-        TotalRule("part", "a+", ("a-",))
+        TotalRule("part", "a", ("a",))
+
+
+def test_labels_may_differ_in_signs_only(spark):
+    rows = frame(spark, "k int, part string, total int", [(1, "*", 4), (1, "<65", 1), (1, "65+", 2)])
+    assert_rows(TotalRule("part", "*", ("<65", "65+")).violations(rows, ["k"]), [(1, 4, 1, 2)])
+    named = TotalRule("part", "*", ("<65", "65+"), names=("everyone", "young", "old"))
+    assert named.violations(rows, ["k"]).columns == ["k", "everyone", "young", "old"]
 
 
 def test_the_diff_check_counts_exports_and_fails(spark, files, tmp_path):

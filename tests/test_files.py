@@ -1,14 +1,46 @@
 from itertools import product
 
-from tallyflow.sinks.files import write_csv
+import pytest
+
+from tallyflow.jobs.loading.folders import publish_snapshot, read_snapshot
+from tallyflow.sinks.files import FileSink, write_csv
+from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.files import read_csv
-from tests.support import assert_rows, frame
+from tallyflow.storage import Location
+from tests.support import assert_rows, frame, write_text
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, escape):
     # The values are made up of the characters that a CSV parser may treat specially.
     marks = ["\r", "\n", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "#", '"', "\\", ";", " ", "a"]
     values = ["".join(characters) for length in (1, 2, 3) for characters in product(marks, repeat=length)]
     rows = [*((value, None) for value in values), *((None, value) for value in values), (None, None), ("a", "b")]
-    write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"))
-    assert_rows(read_csv(spark, str(tmp_path / "out"), multiline=True), rows)
+    write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"), escape=escape)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), multiline=True, escape=escape), rows)
+
+
+def test_files_with_different_column_orders_are_not_read_by_position(spark, tmp_path):
+    write_text(tmp_path / "1.csv", "a;b\n1;2\n")
+    write_text(tmp_path / "2.csv", "b;a\n2;1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_province_names_its_folder_whenever_a_folder_can_hold_it(spark, tmp_path):
+    fitting, unfit = ["A_B", "a/b: c", "x" * 245, "/" * 81], ["x" * 246, "/" * 82, "a\0", "__HIVE_DEFAULT_PARTITION__"]
+    rows = [(2025, name, "m", "1", "s", "e", "1") for name in fitting + unfit]
+    publish_snapshot(frame(spark, SCHEMAS["age_population"], rows), str(tmp_path))
+    assert_rows(read_snapshot(spark, str(tmp_path)), rows)
+    plain = spark.read.parquet(str(tmp_path)).where("provincia = true_provincia")
+    assert_rows(plain.select("provincia"), [(name,) for name in fitting])
+
+
+def test_a_staged_append_is_published_by_folder_and_only_once(spark, tmp_path, monkeypatch):
+    sink, moves, move = FileSink(str(tmp_path / "out"), "json", "append", ["p"]), [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda source, target: moves.append(target.uri) or move(source, target))
+    rows = spark.range(0, 40, 1, 8).selectExpr("id", "int(id % 2) AS p")
+    for receipt in ("first", "second", "second"):
+        assert sink.write_once(rows, Location(spark, str(tmp_path / receipt))) == 40
+    assert_rows(spark.read.json(sink.path), [(number, number % 2) for number in range(40)] * 2)
+    assert sum("/out/" in target for target in moves) == 4
