@@ -144,15 +144,20 @@ class _PrefixJoin:
         homes = spill(clusters.select("group", "cluster").distinct())
         entries = self.postings.join(homes, "group").groupBy("token", "cluster")
         entries = spill(entries.agg(F.max(F.col("size") - F.col("place")).alias("rest"), F.min("size").alias("size")))
-        first, second = entries.alias("a"), entries.alias("b")
+        # In the smaller set of a pair, the shared shingles lie so early that it could link with its own size.
+        # Few postings of a common passage do, which keeps the passage's documents from meeting each other.
+        rest, size = F.col("rest"), F.col("size")
+        entries = entries.withColumn("early", self._may_link(rest, size, rest, size))
+        own, other = F.col("a.cluster"), F.col("b.cluster")
+        meet = (F.col("a.token") == F.col("b.token")) & (own != other) & ((own < other) | ~F.col("a.early"))
         may_link = self._may_link(F.col("a.rest"), F.col("a.size"), F.col("b.rest"), F.col("b.size"))
+        least_overlap = F.ceil(size.cast("long") * self.ratio.numerator / self.ratio.denominator)
         pairs = (
-            first.join(
-                second, (F.col("a.token") == F.col("b.token")) & (F.col("a.cluster") < F.col("b.cluster")) & may_link
-            )
-            .groupBy(F.col("a.cluster").alias("first"), F.col("b.cluster").alias("second"))
+            entries.alias("a")
+            .join(entries.where("early").alias("b"), meet & may_link)
+            .groupBy(F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
             .agg(F.count("*").alias("shared"), F.min(F.least("a.size", "b.size")).alias("size"))
-            .where(F.col("shared") >= F.least(F.lit(_SHARED), F.col("size")))
+            .where(F.col("shared") >= F.least(F.lit(_SHARED), least_overlap))
         )
         loads = spill(clusters.groupBy("cluster").agg(F.sum("size").alias("load")))
         pairs = pairs.join(loads.toDF("first", "first_load"), "first").join(
@@ -216,6 +221,7 @@ class _PrefixJoin:
                     if not visiting:
                         numbers.append(number)
                         sets.append(own)
+                    if not (visiting and sets):
                         continue
                     index = index or _TileIndex(sets)
                     common = index.overlaps(own)

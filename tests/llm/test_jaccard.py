@@ -31,11 +31,12 @@ def corpus() -> list:
     texts += [f"{prose(seed, 3 + seed % 12)} {passage}" for seed in range(100, 160)]
     texts += [" ".join(chain[at : at + 100]) for at in range(290, 0, -7)]
     texts += [prose(seed, 1 + seed % 9, "ab")[: 4 * (seed % 9) + 1] for seed in range(60)]
+    texts += [prose(4, 30_000), edited(prose(4, 30_000), 0, 50)]
     # Seventeen of twenty shingles lie exactly on a threshold of 0.85.
-    return [*texts, " ".join(chain[:23]), " ".join(chain[:20]), *ODD_TEXTS, *ODD_TEXTS, prose(4, 30_000)]
+    return [*texts, " ".join(chain[:23]), " ".join(chain[:20]), *ODD_TEXTS, *ODD_TEXTS]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (2, 30)])
 def test_components_equal_brute_force_when_clusters_span_many_tiles(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard, "_TILE_SHINGLES", 2_000)
     texts = corpus()
