@@ -23,8 +23,11 @@ _CORE = ("doc_id", "text")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the labelled languages; with no labels, all."""
-    return _restored(identify_languages(_shielded(docs), train_language_models(docs)).where("NOT rejected"), docs)
+    """Drop texts without letters and those that fit none of the labelled languages. Without labels, keep all."""
+    models = train_language_models(docs)
+    if not models.languages:
+        return docs
+    return _restored(identify_languages(_shielded(docs), models).where("NOT rejected"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
