@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns
-from tallyflow.llm.arrays import ODD, Texts, scramble
+from tallyflow.llm.arrays import ODD, Texts, scramble, sorted_distinct
 from tallyflow.llm.spans import DOCUMENT, identified, remove_spans
 from tallyflow.llm.tasks import Slices, map_slices, narrowed
 from tallyflow.storage import spill
@@ -28,7 +28,8 @@ def chunk_bounds(texts: Texts, radius: int) -> np.ndarray:
 
     The gear hash `h = 2 h + gear[byte]` in 16 bits covers the last 16 bytes. A border lies where
     it is the smallest within `radius` bytes on both sides. Word starts beat all other places,
-    so words stay whole unless they are very long, and characters always do.
+    so words stay whole unless they are very long, and characters always do. Ties all count, so a
+    text that repeats itself every few bytes is cut at every repeat.
     """
     gap = _GEAR_BYTES + 2 * radius
     spaced = Texts(np.frombuffer((b" " * gap).join([b"", *texts.column().to_pylist(), b""]), np.uint8), texts.offsets)
@@ -46,12 +47,13 @@ def chunk_bounds(texts: Texts, radius: int) -> np.ndarray:
         shift = min(covered, radius - covered)
         least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
     middle = rank[radius:-radius]
-    cuts = np.flatnonzero((middle < least[: len(middle)]) & (middle <= least[radius + 1 :])) + radius
+    lowest = (middle <= least[: len(middle)]) & (middle <= least[radius + 1 :]) & ~inside_character[radius:-radius]
+    cuts = np.flatnonzero(lowest) + radius
 
     starts = texts.offsets + gap * np.arange(1, len(texts.offsets) + 1)
     row = np.searchsorted(starts, cuts, "right") - 1
     inner = (row >= 0) & (cuts < starts[row + 1] - gap)
-    return np.unique(np.concatenate([cuts[inner] - gap * (row[inner] + 1), texts.offsets]))
+    return sorted_distinct(np.concatenate([cuts[inner] - gap * (row[inner] + 1), texts.offsets]))
 
 
 def remove_repeated_chunks(
@@ -81,8 +83,11 @@ def remove_repeated_chunks(
             row = np.searchsorted(texts.offsets, bounds[:-1], "right") - 1
             digests = texts.span_hashes(bounds[:-1], bounds[1:])
             again = pd.Index(digests + row.view(np.uint64) * ODD).duplicated()
-            place = [batch["id"].take(row), batch["version"].take(row), bounds[:-1] - texts.offsets[row]]
-            yield [*place, np.diff(bounds), again, digests.view(np.int64)]
+            # Chunks that repeat within their text need no comparing, so a run of them travels as one row.
+            first = np.flatnonzero(~(again & np.roll(again, 1)))
+            row, starts = row[first], bounds[first]
+            place = [batch["id"].take(row), batch["version"].take(row), starts - texts.offsets[row]]
+            yield [*place, np.diff(starts, append=bounds[-1]), again[first], digests[first].view(np.int64)]
 
     schema = "id long, version int, start int, size int, again boolean, digest long"
     chunks = spill(map_slices(docs.select(*identified(id_col, text_col)), chunk, schema))

@@ -102,6 +102,11 @@ def test_repeated_chunks_equal_brute_force(spark):
     ] and not any(changed[-5:])
 
 
+def test_a_text_of_one_repeated_word_is_cut_down(spark):
+    found = remove_repeated_chunks(documents(spark, ["Echo " * 2_000, "é" * 9_000]))
+    assert all(0 < len(text) < 120 for (text,) in rows_of(found.select("text")))
+
+
 def test_rows_with_one_id_are_not_held_against_each_other(spark):
     text = prose(1, 80)
     found = remove_repeated_chunks(documents(spark, [text] * 3, [4, 4, None]), keep=["doc_id"])
