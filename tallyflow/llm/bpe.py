@@ -155,7 +155,7 @@ class Merges:
         return np.array(list(edges), np.int64), token_at
 
     def _merge_together(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, found: np.ndarray) -> None:
-        """Exact merging of short words: each round applies every word's best rule, leftmost first."""
+        """Exact merging of short words: each pass applies every word's best rule, leftmost first."""
         places = ranges(starts, lengths)
         tokens = symbols[places]
         while len(lengths):

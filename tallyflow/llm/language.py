@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import column
@@ -90,7 +90,7 @@ def train_language_models(
     """Count the character n-grams of all rows with a language, and fit one model per language.
 
     Texts are read in lower case, with every run of non-letters as one space. The models keep the
-    `max_ngrams` n-grams that rank highest within their language, which bounds what the driver holds.
+    `max_ngrams` n-grams with the largest share of their language, which bounds what is collected.
 
     One text in 16, chosen by its hash so that copies stay together, is not counted. Up to
     `max_calibration_docs` of these set the limit that rejects about `rejection_rate` of texts like
@@ -110,13 +110,10 @@ def train_language_models(
 
     counts = map_slices(rows, count, "lang string, aside boolean, gram binary, n long", 2 * _SLICE_BYTES)
     counts = spill(counts.groupBy("lang", "aside", "gram").agg(F.sum("n").alias("n")))
-    language = Window.partitionBy("lang")
-    ranked = counts.select(
-        "*",
-        F.min("aside").over(language).alias("only_aside"),
-        F.row_number().over(language.orderBy("aside", F.desc("n"), "gram")).alias("rank"),
-    )
-    kept = ranked.where("aside = only_aside").orderBy("rank", "lang").limit(max_ngrams).toArrow()
+    totals = counts.groupBy("lang", "aside").agg(F.sum("n").alias("total")).groupBy("lang")
+    totals = spill(totals.agg(F.min("aside").alias("aside"), F.min_by("total", "aside").alias("total")))
+    by_share = counts.join(totals, ["lang", "aside"]).orderBy(-F.col("n") / F.col("total"), "lang", "gram")
+    kept = by_share.limit(max_ngrams).select("lang", "gram", "n").toArrow()
 
     languages = sorted(kept["lang"].unique().to_pylist())
     tables = []

@@ -79,7 +79,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[[Texts], Iterable[np.ndarray
     """How often `cells_of` names each cell of a table of fixed size, over the `text` column of all rows.
 
     Every task counts into its own table. Stripes of the tables are added up on the executors,
-    so the driver receives `size` numbers however large the input is.
+    so only `size` numbers are collected however large the input is.
     """
 
     def stripe_columns(stripes: dict[int, np.ndarray]) -> list[list]:
