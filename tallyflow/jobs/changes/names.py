@@ -19,7 +19,7 @@ from tallyflow.storage import checkpoint, spill
 
 # Population bands are about 2.5% wide.
 _BANDS_PER_LOG_UNIT = 40
-_ROUND_LIMITS = (1, 2, 4)
+_STEP_LIMITS = (1, 2, 4)
 
 
 def standardize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     The populations must be within a tenth of the old one, and the edit distance at most half the
     longer name. Names meet only inside the narrow population bands that this allows.
 
-    The smallest distance wins, so the search widens in exact rounds. Each finds all pairs up to a distance
+    The smallest distance wins, so the search widens in exact steps. Each finds all pairs up to a distance
     through parts that such names must share, and settles the old names that have one. Only the rest
     meet every new name of their bands, spread over many tasks. No candidate is ever left out.
     """
@@ -131,7 +131,7 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     arrived = side("new", year).withColumn("band", _band(F.col("new_population")))
 
     settled = []
-    for limit in (*_ROUND_LIMITS, None):
+    for limit in (*_STEP_LIMITS, None):
         # With a limit, the distance gives up early and returns -1.
         half = "int(greatest(length(old_lower), length(new_lower)) DIV 2)"
         best = (
@@ -179,18 +179,18 @@ def _segments(old: Column, new: Column, limit: int) -> tuple[Column, Column]:
         start, end = (F.floor(length * border / (limit + 1)).cast("int") for border in (number, number + 1))
         return F.xxhash64(length, number, F.substr(name, start + shift + 1, end - start))
 
-    places = [
-        F.struct(
-            *(F.lit(value).alias(name) for name, value in (("growth", growth), ("number", number), ("shift", shift)))
-        )
+    places = ", ".join(
+        f"named_struct('growth', {growth}, 'number', {number}, 'shift', {shift})"
         for growth in range(-limit, limit + 1)
         for number in range(limit + 1)
         for shift in range(-number, number + 1)
         if abs(growth - shift) <= limit - number
-    ]
+    )
     return (
         F.transform(F.sequence(F.lit(0), F.lit(limit)), lambda number: segment(old, F.length(old), number, F.lit(0))),
-        F.transform(F.array(*places), lambda at: segment(new, F.length(new) - at["growth"], at["number"], at["shift"])),
+        F.transform(
+            F.expr(f"array({places})"), lambda at: segment(new, F.length(new) - at["growth"], at["number"], at["shift"])
+        ),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallyflow.errors import DocumentError, TallyflowError
 from tallyflow.plans.document import Document, as_parameters, read_document
 from tallyflow.plans.journal import Journal, start_or_resume
-from tallyflow.plans.steps import Dataflow, FileOutput, Output
+from tallyflow.plans.steps import Dataflow, FileOutput, Output, TableOutput, TableSource
 from tallyflow.sources.files import FileSource
 from tallyflow.storage import Location, checkpoint, is_uri
 
@@ -143,11 +143,9 @@ def _prepared(
     try:
         for position, part in enumerate(dataflow.inputs):
             fed = [output.input for output in outputs if lineages[output.input][0] == position]
-            if not isinstance(part.source, FileSource) or not fed:
-                continue
-            if any(_writes_into(spark, output, part.source) for output in outputs):
+            if _is_disturbed(spark, part.source, outputs):
                 datasets.update({name: checkpoint(datasets[name]) for name in set(fed)})
-            elif len(fed) > 1 and part.source.costly_to_rescan and cacheable:
+            elif len(fed) > 1 and isinstance(part.source, FileSource) and part.source.costly_to_rescan and cacheable:
                 last_shared_step = commonprefix([lineages[name] for name in fed])[-1]
                 cached.append(plans[last_shared_step].persist())
         yield datasets
@@ -156,6 +154,14 @@ def _prepared(
             rows.unpersist()
 
 
+def _is_disturbed(spark: SparkSession, source: FileSource | TableSource, outputs: Sequence[Output]) -> bool:
+    """Whether the outputs may change what a later one reads from the source. A table's rows outlast one write."""
+    if isinstance(source, FileSource):
+        return any(_writes_into(spark, output, source) for output in outputs)
+    written = [Location(spark, output.path).uri for output in outputs if isinstance(output, TableOutput)]
+    return written.count(Location(spark, source.path).uri) > 1
+
+
 def _writes_into(spark: SparkSession, output: Output, source: FileSource) -> bool:
     """Whether the output may replace, or add to, the files that the source reads."""
     if not isinstance(output, FileOutput):

@@ -290,6 +290,8 @@ class Table:
         self._pointer.replace_json(pointer)
         self._record(last)
 
+        if not added:
+            written.discard()
         own = _own_folders.setdefault(self._root.uri, {})
         own.update(dict.fromkeys(added, written))
         for name in own.keys() - {*base.folders, *pointer["folders"]}:

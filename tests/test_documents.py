@@ -184,3 +184,10 @@ def test_the_open_data_release_stores_all_that_it_writes(spark, awkward_dir):
     report = custom_dataflow_run(spark, awkward_dir).collect()
     assert len(report) == 5
     assert all(row.rows_written == row.rows_stored > 0 for row in report)
+
+
+def test_a_table_input_stays_as_it_was_while_the_dataflow_rewrites_the_table(spark, run, tmp_path):
+    run(flow(outputs=[to_table("rows", "append")]))
+    inputs = [{"name": "stored", "type": "table", "config": {"table": "t"}}]
+    outputs = [*[to_table("stored", "overwrite")] * 3, to_file("stored", "/copy")]
+    assert [entry.rows for entry in run(flow(inputs, outputs=outputs))] == [6] * 4

@@ -198,7 +198,7 @@ def test_renames_among_crowded_and_odd_names_equal_brute_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize("limit", [1, 2, 4])
-def test_a_round_of_the_rename_search_compares_about_one_pair_per_name(spark, limit):
+def test_a_step_of_the_rename_search_compares_about_one_pair_per_name(spark, limit):
     def compared(count: int) -> int:
         # One edit apart, names may share all but their number; further apart, they need parts of their own.
         name = "concat('villa ', id * 7919)" if limit == 1 else "left(md5(string(id)), 20)"
