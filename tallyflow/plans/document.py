@@ -210,8 +210,9 @@ class _Reader:
 
 
 def _table_source(section: _Section, path: str) -> TableSource:
-    if section.options() or "version" in section.config().content:
-        raise section.error("a table is read as it is now, without a version or spark_options")
+    asked = {name.lower() for name in (*section.options(), *section.config().content)}
+    if asked & {"version", "versionasof", "timestampasof"}:
+        raise section.error("a table can be read only as it is now, not in an earlier version")
     return TableSource(path)
 
 

@@ -25,6 +25,9 @@ def test_run_then_show_the_table_and_its_history(cli, tmp_path):
     assert cli("run", "--year", 2024, "--run-date", "2025-01-15", "--base-dir", tmp_path)[0] == 0
     assert "Brezo" in cli("show", tmp_path / "data/delta/merged")[1]
     assert "WRITE" in cli("history", tmp_path / "data/delta/raw")[1]
+    assert cli("audit", "--base-dir", tmp_path, "--export-dir", tmp_path) == (0, "outputs: passed\n")
+    assert cli("withdraw", "2025-01-15", "--base-dir", tmp_path)[0] == 0
+    assert "Brezo" not in cli("show", tmp_path / "data/delta/merged")[1]
     assert cli("history", tmp_path / "data/delta/absent")[0] == 2
     assert cli("run", "--year", 1999, "--base-dir", tmp_path)[0] == 2
     assert cli("run", write_text(tmp_path / "cut_off.json", '{"dataflows": ['), "--year", 2024)[0] == 2

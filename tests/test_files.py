@@ -44,3 +44,22 @@ def test_a_staged_append_is_published_by_folder_and_only_once(spark, tmp_path, m
         assert sink.write_once(rows, Location(spark, str(tmp_path / receipt))) == 40
     assert_rows(spark.read.json(sink.path), [(number, number % 2) for number in range(40)] * 2)
     assert sum("/out/" in target for target in moves) == 4
+
+
+@pytest.mark.parametrize("partition_by", [[], ["p"]])
+def test_a_crash_in_the_middle_of_publishing_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, partition_by):
+    sink, moves, move = FileSink(str(tmp_path / "out"), "json", "append", partition_by), [], Location.move_to
+    rows = spark.range(0, 6, 1, 3).selectExpr("id", "int(id % 3) AS p")
+    sink.write(rows)
+
+    def crash_at_the_second(source, target):
+        moves.extend([target] if "/out/" in target.uri else [])
+        if len(moves) == 2:
+            raise SystemError("made to crash")
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", crash_at_the_second)
+    with pytest.raises(SystemError):
+        sink.write_once(rows, Location(spark, str(tmp_path / "receipt")))
+    sink.write_once(rows, Location(spark, str(tmp_path / "receipt")))
+    assert_rows(spark.read.json(sink.path), [(number, number % 3) for number in range(6)] * 2)

@@ -75,7 +75,7 @@ def test_a_resumed_run_keeps_its_date_and_its_year(load):
 
 
 def test_a_crash_at_every_step_loses_and_doubles_nothing(load, tmp_path, monkeypatch):
-    """Each attempt dies at one file move or progress mark that no earlier attempt died at."""
+    """Each attempt dies at one move or progress mark that no earlier attempt died at."""
     write_text(tmp_path / INPUT_FOLDER / "yr=2030" / "a.csv", FILE_2025 + UNMATCHABLE_ROW)
     write_text(tmp_path / INPUT_FOLDER / "yr=2030" / "b.csv", "provincia;municipio;sexo;total\n" + UNMATCHABLE_ROW)
     load.run(2024)
@@ -95,7 +95,7 @@ def test_a_crash_at_every_step_loses_and_doubles_nothing(load, tmp_path, monkeyp
             break
         except Crash:
             continue
-    assert sum("load_date=2026-01-15" in point for point in crashed) == 2
+    assert sum("load_date=2026-01-15" in point for point in crashed) == 1
     assert sizes(load) == [10, 16, 9, 11]
 
 
