@@ -20,7 +20,7 @@ from tallyflow.functions.columns import column
 from tallyflow.llm.arrays import Texts, hash_lists, ranges
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.tasks import Slices, count_cells, map_slices, narrowed, with_text_columns
-from tallyflow.operators.skew import lookup, shuffle_partitions
+from tallyflow.operators.skew import lookup, shuffle_partitions, with_keys_of
 from tallyflow.storage import spill
 
 _COUNTERS = 1 << 21
@@ -183,7 +183,7 @@ class _PrefixJoin:
         """
         pairs, members = spill(pairs), clusters.select("cluster", "id", "size")
         guests = pairs.join(members.withColumnRenamed("cluster", "guest"), "guest").select("host", "id", "size")
-        hosts = members.withColumnRenamed("cluster", "host").join(pairs.select("host").distinct(), "host")
+        hosts = with_keys_of(members.withColumnRenamed("cluster", "host"), pairs, ["host"])
         sides = spill(
             guests.withColumn("visiting", F.lit(True)).unionByName(hosts.withColumn("visiting", F.lit(False)))
         )
