@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -41,22 +42,17 @@ def near_duplicates(
     clusters. Then only different clusters are compared, so no work is quadratic in a cluster's size.
     """
     join = _PrefixJoin.of(docs, shingle_words, threshold, id_col, text_col)
-    members = join.members.select("id", "size")
-    guesses = join.likely_links()
-    singles = members.withColumn("cluster", F.col("id"))
-    links = spill(join.verify(guesses, singles, every_link=False))
+    singles = join.members.withColumn("cluster", F.col("id"))
+    links = spill(join.verify(join.likely_links(), singles, every_link=False))
     hubs = links.groupBy(F.col("guest").alias("id")).agg(F.min("host").alias("hub"))
     clusters = spill(join.members.join(hubs, "id", "left").withColumn("cluster", F.coalesce("hub", "id")))
     more = join.verify(join.candidate_pairs(clusters), clusters, every_link=False)
 
-    shared_ids = join.classes.where("id != class").select("id", "class")
-    roots = connected_components(
-        links.select("guest", "host").union(more.select("guest", "host")).union(shared_ids).toDF("a", "b")
-    )
-    return join.sets.join(roots, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "id").alias(
-            "component_id"
-        )
+    edges = links.union(more).select("guest", "host").union(join.classes).toDF("a", "b")
+    return join.sets.join(connected_components(edges), F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias(id_col),
+        F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("root", "id").alias("component_id"),
     )
 
 
@@ -110,13 +106,11 @@ class _PrefixJoin:
 
         # Pairs of groups can only come from shingles that several classes hold, and most have just one.
         leaders = linkable.select(F.col("id").alias("group"), "prefix_digest", "prefix")
+        tokens = F.posexplode("prefix").alias("place", "token")
         indexed = leaders.join(groups, ["group", "prefix_digest"])
-        indexed = indexed.select(
-            "group", "size", "weight", "commonness", F.posexplode("prefix").alias("place", "token")
-        )
-        shared = spill(
-            indexed.groupBy("token").agg(F.sum("weight").alias("holders")).where("holders > 1").select("token")
-        )
+        indexed = indexed.select("group", "size", "weight", "commonness", tokens)
+        holders = indexed.groupBy("token").agg(F.sum("weight").alias("holders"))
+        shared = spill(holders.where("holders > 1").select("token"))
         postings = spill(narrowed(indexed, shared, "token").join(shared, "token").drop("weight"))
         return cls(texts, sets, classes, members, postings, width, ratio)
 
@@ -125,13 +119,10 @@ class _PrefixJoin:
         hub = F.struct("commonness", (-1 - F.col("group")).alias("order"), "group", "size", "place")
         hubs = spill(self.postings.groupBy("token").agg(F.max(hub).alias("hub")))
         size, other = F.col("size"), F.col("hub.size")
+        may_link = self._may_link(size - F.col("place"), size, other - F.col("hub.place"), other)
         votes = (
             self.postings.join(hubs, "token")
-            .where(
-                (F.col("group") != F.col("hub.group")) & self._may_link(
-                    size - F.col("place"), size, other - F.col("hub.place"), other
-                )
-            )
+            .where((F.col("group") != F.col("hub.group")) & may_link)
             .groupBy(F.col("group").alias("guest"), F.col("hub.group").alias("host"))
             .agg(F.max("hub.commonness").alias("commonness"), F.count("*").alias("votes"))
             .where(F.col("votes") >= _SHARED)
@@ -160,14 +151,11 @@ class _PrefixJoin:
             .where(F.col("shared") >= F.least(F.lit(_SHARED), least_overlap))
         )
         loads = spill(clusters.groupBy("cluster").agg(F.sum("size").alias("load")))
-        pairs = pairs.join(loads.toDF("first", "first_load"), "first").join(
-            loads.toDF("second", "second_load"), "second"
-        )
-        swap = F.col("first_load") >= F.col("second_load")
-        guest, host = (
-            F.when(swap, F.col(a)).otherwise(F.col(b)) for a, b in (("second", "first"), ("first", "second"))
-        )
-        return pairs.select(guest.alias("guest"), host.alias("host"))
+        for side in ("first", "second"):
+            pairs = pairs.join(loads.toDF(side, f"{side}_load"), side)
+        in_order = F.when(F.col("first_load") < F.col("second_load"), F.array("first", "second"))
+        in_order = in_order.otherwise(F.array("second", "first"))
+        return pairs.select(in_order[0].alias("guest"), in_order[1].alias("host"))
 
     def _may_link(self, rest: Column, size: Column, other_rest: Column, other_size: Column) -> Column:
         """Whether enough shingles follow a shared one in both sets. This implies the length filter."""
@@ -187,53 +175,51 @@ class _PrefixJoin:
         sides = spill(
             guests.withColumn("visiting", F.lit(True)).unionByName(hosts.withColumn("visiting", F.lit(False)))
         )
+        seated = _in_tiles(sides).join(narrowed(self.texts, sides, "id"), "id")
+        seated = seated.repartition(shuffle_partitions(seated), "tile").sortWithinPartitions("tile", "visiting")
+        compare = partial(_compare, width=self.width, ratio=self.ratio, every_link=every_link)
+        return map_slices(seated, compare, "guest long, host long, similarity double")
 
-        def slices(side: Column) -> Column:
-            return F.ceil(F.sum(F.when(side, F.col("size"))) / _TILE_SHINGLES)
 
-        visiting = F.col("visiting")
-        counts = sides.groupBy("host").agg(
-            slices(visiting).alias("guest_slices"), slices(~visiting).alias("host_slices")
-        )
-        own, other = (
-            F.when(side, F.col("guest_slices")).otherwise(F.col("host_slices")) for side in (visiting, ~visiting)
-        )
-        seats = lookup(sides, counts, ["host"], "inner").select(
-            "*", F.pmod(F.xxhash64("id"), own).alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other")
-        )
-        tile = F.when(visiting, F.struct("host", F.col("own").alias("x"), F.col("other").alias("y"))).otherwise(
-            F.struct("host", F.col("other").alias("x"), F.col("own").alias("y"))
-        )
-        seated = seats.select(F.xxhash64(tile).alias("tile"), "visiting", "id").join(
-            narrowed(self.texts, sides, "id"), "id"
-        )
-        seated = seated.repartition(shuffle_partitions(seated), "tile").sortWithinPartitions("tile", "visiting")
-        width, part, whole = self.width, self.ratio.numerator, self.ratio.denominator
-
-        def compare(batches: Slices) -> Iterator[list]:
-            current = None
-            for batch in batches:
-                links = []
-                rows = zip(*(batch[name].to_pylist() for name in ("tile", "visiting", "id")))
-                for (tile, visiting, number), own in zip(rows, Texts.of(batch["text"]).shingle_sets(width)):
-                    if tile != current:
-                        current, numbers, sets, index = tile, [], [], None
-                    if not visiting:
-                        numbers.append(number)
-                        sets.append(own)
-                    if not (visiting and sets):
-                        continue
-                    index = index or _TileIndex(sets)
-                    common = index.overlaps(own)
-                    union = index.sizes + len(own) - common
-                    linked = np.flatnonzero((common * whole >= union * part) & (common > 0))
-                    links += [
-                        (number, numbers[at], common[at] / union[at]) for at in (linked if every_link else linked[:1])
-                    ]
-                if links:
-                    yield list(zip(*links))
+def _in_tiles(sides: DataFrame) -> DataFrame:
+    """Each (`visiting`, `id`) once for every `tile` that pairs its own slice with one of the other side."""
+    visiting = F.col("visiting")
+    counts = sides.groupBy("host").agg(
+        *(F.ceil(F.sum(F.when(side, F.col("size"))) / _TILE_SHINGLES) for side in (visiting, ~visiting))
+    )
 
-        return map_slices(seated, compare, "guest long, host long, similarity double")
+    def slices(side: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
+        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    return (
+        lookup(sides, counts.toDF("host", "guest_slices", "host_slices"), ["host"], "inner")
+        .withColumn("guest_slice", slices(visiting, "guest_slices"))
+        .withColumn("host_slice", slices(~visiting, "host_slices"))
+        .select(F.xxhash64("host", "guest_slice", "host_slice").alias("tile"), "visiting", "id")
+    )
+
+
+def _compare(batches: Slices, width: int, ratio: Fraction, every_link: bool) -> Iterator[list]:
+    """Links within each tile. Its hosts come first and are indexed, and its guests stream past them."""
+    current = None
+    for batch in batches:
+        links = []
+        rows = zip(*(batch[name].to_pylist() for name in ("tile", "visiting", "id")))
+        for (tile, visiting, number), own in zip(rows, Texts.of(batch["text"]).shingle_sets(width)):
+            if tile != current:
+                current, hosts, sets, index = tile, [], [], None
+            if not visiting:
+                hosts.append(number)
+                sets.append(own)
+            elif hosts:
+                index = index or _TileIndex(sets)
+                common = index.overlaps(own)
+                union = index.sizes + len(own) - common
+                linked = np.flatnonzero((common * ratio.denominator >= union * ratio.numerator) & (common > 0))
+                links += [(number, hosts[at], common[at] / union[at]) for at in linked[: None if every_link else 1]]
+        if links:
+            yield list(zip(*links))
 
 
 class _TileIndex:

@@ -91,9 +91,8 @@ def _pieces(regions: DataFrame, length: int, anchor: int) -> DataFrame:
                 digests = [xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
                 shift = batch["start"].to_numpy()[row] - texts.offsets[row]
                 hashes = [keys.view(np.int64), np.array(digests, np.uint64).view(np.int64)]
-                yield [
-                    batch["id"].take(row), batch["version"].take(row), starts + shift, ends + shift, *hashes, periodic
-                ]
+                document = [batch[name].take(row) for name in DOCUMENT]
+                yield [*document, starts + shift, ends + shift, *hashes, periodic]
 
     return map_slices(regions, cut, f"{_SPANS}, key long, digest long, periodic boolean", 16 * _STEP)
 
@@ -131,24 +130,24 @@ def _regions(docs: DataFrame, wanted: DataFrame, length: int, id_col: str, text_
     listed = wanted.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end", "cell"))).alias("own"))
     texts = narrowed(docs.select(*identified(id_col, text_col)), wanted, "id")
 
+    def joined(pieces: list[dict]) -> Iterator[tuple[int, int, int | None]]:
+        start, end, cell = pieces[0].values()
+        for piece in pieces[1:]:
+            if (piece["start"], piece["cell"]) != (end - length + 1, cell):
+                yield start, end, cell
+                start, cell = piece["start"], piece["cell"]
+            end = piece["end"]
+        yield start, end, cell
+
     def extract(batches: Slices) -> Iterator[list]:
         last = None
         for batch in batches:
             regions = []
             for row in batch.to_pylist():
                 # Repeated rows arrive together, and only one of them stands for all.
-                if last != (last := (row["id"], row["version"])):
-                    runs = []
-                    for piece in row["own"]:
-                        if runs and runs[-1]["cell"] == piece["cell"] and runs[-1]["end"] - length + 1 == piece[
-                            "start"
-                        ]:
-                            runs[-1]["end"] = piece["end"]
-                        else:
-                            runs.append(piece)
-                    regions += [
-                        (*last, run["start"], run["cell"], row["text"][run["start"] : run["end"]]) for run in runs
-                    ]
+                if (row["id"], row["version"]) != last:
+                    last = row["id"], row["version"]
+                    regions += [(*last, start, cell, row["text"][start:end]) for start, end, cell in joined(row["own"])]
             if regions:
                 yield list(zip(*regions))
 
