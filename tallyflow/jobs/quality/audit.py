@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -40,11 +41,13 @@ def audit_outputs(load: YearlyLoad, export_path: str) -> Audit:
         "merged": (newest.where("newest IS NULL OR newest = load_date"), merged),
     }
 
-    names, tagged = historic.columns, None
-    for name, sides in pairs.items():
-        for is_stored, rows in enumerate(sides):
-            rows = rows.select(F.lit(name).alias("output_name"), *names, F.lit(bool(is_stored)).alias("stored"))
-            tagged = rows if tagged is None else tagged.unionByName(rows)
+    names = historic.columns
+    sides = (
+        rows.select(F.lit(name).alias("output_name"), *names, F.lit(is_stored).alias("stored"))
+        for name, pair in pairs.items()
+        for rows, is_stored in zip(pair, (False, True))
+    )
+    tagged = reduce(DataFrame.unionByName, sides)
     stored, expected = F.count_if("stored"), F.count_if(~F.col("stored"))
     excess = F.when(F.col("output_name") == "merged", F.least(stored, F.lit(1)) - F.least(expected, F.lit(1)))
     counted = spill(tagged.groupBy("output_name", *names).agg(F.coalesce(excess, stored - expected).alias("excess")))

@@ -59,9 +59,8 @@ class _CorrectionsJob:
             places = batch.select(place, F.lit(True).alias("new"))
             if position.exists():
                 places = places.union(position.read().select(place, F.lit(False)))
-                first_new, last_old = F.min(F.when(F.col("new"), F.col("place"))), F.max(
-                    F.when(~F.col("new"), F.col("place"))
-                )
+                first_new = F.min(F.when(F.col("new"), F.col("place")))
+                last_old = F.max(F.when(~F.col("new"), F.col("place")))
                 if places.agg(first_new < last_old).first()[0]:
                     raise OutOfOrder("a new correction was received before others that are already processed")
             write(batch, write_id)
