@@ -169,3 +169,154 @@ def test_events_json_dataflow(run):
     events = [(number, late, 7, "view", text) for number, text in enumerate(props)]
     events += [(8, late, 7, "error", props[0]), (9, None, 7, "view", props[0])]
     assert_rows(run("events_json_dataflow", events=events), [(0, 7, "view", date(2024, 3, 1), 23, -4)])
+
+
+def totals(*figures):
+    """Rows for both sexes from (year, town, total)."""
+    return [row for year, name, total in figures for row in town(year, name, total, None, None)]
+
+
+def sections(*figures):
+    return [(2025, "P", name, section, BOTH, ALL_AGES, total) for name, section, total in figures]
+
+
+def test_year_over_year_change(run):
+    published = totals((2020, "A", "0"), (2021, "A", "10"), (2022, "A", "5"), (2022, "A", "20"), (2024, "A", "30"))
+    assert_rows(
+        run("year_over_year_change", muni_population=published).drop("provincia", "municipio", "sexo"),
+        [
+            (2020, 0, None, None, None, 0.0),
+            (2021, 10, 0, 10, None, 5.0),
+            (2022, 20, 10, 10, 1.0, 10.0),
+            (2024, 30, None, None, None, 25.0),
+        ],
+    )
+
+
+def test_largest_municipalities(run):
+    sizes = [*range(20, 11, -1), 5, 5, 4]
+    published = totals(*((2025, f"T{place}", str(size)) for place, size in enumerate(sizes)))
+    found = run("largest_municipalities", muni_population=published).select("population", "size_rank")
+    assert_rows(found, [*zip(range(20, 11, -1), range(1, 10)), (5, 10), (5, 10)])
+
+
+def test_section_running_share(run):
+    cells = sections(("A", "10", "1"), ("A", "9", "3"), ("A", "9", "2"), ("A", "02", ".."), ("B", "1", "0"))
+    assert_rows(
+        run("section_running_share", age_population=cells).drop("provincia"),
+        [("A", "10", 1, 1, 4, 0.25), ("A", "9", 3, 4, 4, 0.75), ("B", "1", 0, 0, 0, None)],
+    )
+
+
+def test_territorial_totals(run):
+    published = [*town(2025, "A", "99", "1", "2"), *town(2025, "B", None, "10", "20"), *town(2025, "C", "5", "5", None)]
+    found = run("territorial_totals", muni_population=published, provinces=[("P", "01", "R"), ("Q", "02", "R")])
+    areas = [("provincia", "R", "P"), ("comunidad", "R", None), ("country", None, None)]
+    assert_rows(found, [(2025, *area, 2, 11, 22, 33) for area in areas])
+
+
+def test_table_state_as_of(run):
+    published = [*town(2020, "A", "3", "1", "2"), *town(2023, "A", None, "..", None), *town(2024, "A", None, "7", "8")]
+    assert_rows(
+        run("table_state_as_of", muni_population=published).drop("provincia", "municipio"),
+        [(MEN, None, 2020, 2023, 2), (WOMEN, 2, 2020, 2020, 1)],
+    )
+
+
+def test_stale_key_report(run):
+    published = totals((2020, "A", "1"), (2021, "A", "1"), (2020, "B", "1"), (2020, "C", "1"), (2025, "C", "1"))
+    changes = [(1, 2021, "P", "A", "Early", "renamed"), (3, 2022, "P", "A", "Late", "renamed")]
+    changes += [(2, 2022, "P", "A", "C", "merged")]
+    assert_rows(
+        run("stale_key_report", muni_population=published, name_changes=changes).drop("provincia"),
+        [("A", 2021, "merged", "C"), ("B", 2020, None, None)],
+    )
+
+
+def test_duplicate_key_report(run):
+    figures = [("A", "1.000"), ("A", "1000"), ("B", "1"), ("B", "1"), (None, "1"), ("", "1")]
+    found = run("duplicate_key_report", muni_population=totals(*((2025, *figure) for figure in figures)))
+    assert_rows(
+        found.drop("yr", "provincia", "sexo"),
+        [("A", 2, 2, "conflicting"), ("B", 2, 1, "repeated"), (None, 1, 1, "null_key")],
+    )
+
+
+def test_repair_missing_figure(run):
+    figures = [("A", None, "1", "2"), ("B", "5", "n/d", "2"), ("C", "1", "2", None), ("D", "5", None, None)]
+    published = [row for figure in figures for row in town(2025, *figure)]
+    found = run("repair_missing_figure", muni_population=published).drop("yr", "provincia")
+    assert_rows(found, [("A", BOTH, 3, False), ("B", MEN, 3, True)])
+
+
+def test_successor_names(run):
+    changes = [(1, 2000, "P", "A", "B", "renamed"), (2, 2001, "P", "B", "A", "merged"), (3, 2002, "P", "A", "C", None)]
+    assert_rows(
+        run("successor_names", name_changes=[*changes, (4, None, "P", "C", "D", "merged")]).drop("provincia"),
+        [(1, "A", "C", 3, True), (2, "B", "C", 2, True), (3, "A", "C", 1, False)],
+    )
+
+
+def test_current_delivery_versions(run):
+    found = run("current_delivery_versions", **files(*[[]] * 6, replaces={1: 0, 2: 1, 3: 99, 4: 5, 5: 4}))
+    looping = [(4, None, None, False), (5, None, None, False)]
+    assert_rows(found, [(0, 0, 0, False), (1, 0, 1, False), (2, 0, 2, True), (3, 3, 0, True), *looping])
+
+
+def test_material_change_diff(run):
+    pairs = [("A", "100", "110"), ("B", "100", "111"), ("C", "10", "15"), ("D", "1", ".."), ("E", "1", None)]
+    published = totals(
+        *((2024, name, old) for name, old, _ in pairs), *((2025, f" {name}", new) for name, _, new in pairs)
+    )
+    assert_rows(
+        run("material_change_diff", muni_population=published).drop("provincia", "sexo"),
+        [("b", 100, 111, "MODIFICADO"), ("d", 1, None, "MODIFICADO"), ("e", 1, None, "ELIMINADO")],
+    )
+
+
+def test_diff_summary_by_year(run):
+    old = [(2020, "A", "1"), (2020, "A", "2"), (2020, None, "1"), (2020, "B", "1")]
+    published = totals(*old, (2021, "A", "2"), (2021, "A", "3"), (2021, None, "1"), (2023, "A", "1"))
+    found = run("diff_summary_by_year", muni_population=published)
+    assert_rows(found, [(2021, "MODIFICADO", 3), (2021, "NUEVO", 1), (2021, "ELIMINADO", 2)])
+
+
+def test_delivery_control_counts(run):
+    delivered = files(*[[HEADER, "a", "", HEADER, "a"]] * 4, [], [HEADER])
+    declared = [2, 3, 1, None, 0]
+    delivered["deliveries"] = [(*row[:5], count, None) for row, count in zip(delivered["deliveries"], declared)]
+    assert_rows(
+        run("delivery_control_counts", **delivered).select("delivery_id", "data_lines", "status"),
+        [
+            (0, 2, "ok"),
+            (1, 2, "short"),
+            (2, 2, "long"),
+            (3, 2, "undeclared"),
+            (4, 0, "no_lines"),
+            (5, 0, "no_manifest"),
+        ],
+    )
+
+
+def test_sex_total_scorecard(run):
+    figures = [("A", "3", "1", "2"), (None, "3", "1", "2"), ("C", "4", "1", "2"), ("D", "3", "1", None)]
+    published = [row for figure in figures for row in town(2025, *figure)]
+    assert_rows(run("sex_total_scorecard", muni_population=published), [(2025, "P", 4, 1, 1, 0.5)])
+
+
+def test_register_coverage_check(run):
+    register = [(number, 2025, "P", name, *[None] * 4) for number, name in enumerate(["A", "B", "B", "C"])]
+    published = totals((2025, "A", "1"), (2025, "B", "1"), (2025, "D", "1"), (2024, "E", "1"))
+    assert_rows(
+        run("register_coverage_check", muni_population=published, muni_register=register).drop("yr", "provincia"),
+        [("B", 1, 2, "ambiguous"), ("C", 0, 1, "not_in_file"), ("D", 1, 0, "not_in_register")],
+    )
+
+
+def test_section_sum_check(run):
+    published = totals((2025, "A", "3"), (2025, "B", "3"), (2025, "C", "3"), (2025, "D", "3"), (2024, "A", "9"))
+    cells = sections(("A", "1", "1"), ("A", None, "2"), ("B", "1", "4"), ("C", "1", "3"), ("C", "2", ".."))
+    assert_rows(
+        run("section_sum_check", muni_population=published, age_population=cells).drop("yr", "provincia", "sexo"),
+        [("B", 3, 4, 1), ("C", 3, None, 2), ("D", 3, None, 0)],
+    )
