@@ -29,8 +29,8 @@ from tallyflow.llm.tasks import with_text_columns
 
 _NEVER = 1 << 30
 _LONG_WORD = 64
-_CACHE_BYTES = 12 << 20
-_SLICE_BYTES = 2 << 20
+_CACHE_BYTES = 6 << 20
+_SLICE_BYTES = 1 << 19
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 # The byte-level alphabet: printable Latin-1 bytes stand for themselves, and the rest follow from U+0100.

@@ -21,7 +21,7 @@ from tallyflow.storage import spill
 UNDETERMINED = "und"
 _SPACE = 32
 _LETTERS = 150_000  # Roughly those of Unicode; the lowest order backs off to a uniform choice among them.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 3 << 18
 _CALIBRATION_FOLDS = 16
 _LEAST_LIMIT = 8.0
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"

@@ -30,6 +30,8 @@ def slices(batches: Slices, slice_bytes: int = SLICE_BYTES) -> Slices:
         starts = run_starts((np.cumsum(lengths) - lengths) // slice_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep what they freed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(
