@@ -16,7 +16,6 @@ from tallyflow.llm.jaccard import near_duplicates
 from tallyflow.llm.language import identify_languages, train_language_models
 from tallyflow.llm.mixing import apply_mix
 from tallyflow.llm.queries import read_table, weighted_plan, word_tokenizer
-from tallyflow.operators.skew import lookup
 from tallyflow.storage import spill
 
 _CORE = ("doc_id", "text")
@@ -32,10 +31,9 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, per group of near copies. Rows without an id count as one group."""
-    firsts = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return _restored(
-        lookup(_shielded(docs).dropDuplicates(["doc_id"]), firsts, ["doc_id"], "left_semi", null_safe=True), docs
-    )
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    # Both steps go by the id, so the texts are shuffled once.
+    return _restored(_shielded(docs).dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
