@@ -1,7 +1,8 @@
 """Substring de-duplication by content-defined chunks.
 
 Chunk borders depend only on the bytes around them, so a passage is cut alike wherever it stands
-and an insertion disturbs just the chunks next to it.
+and an insertion disturbs just the chunks next to it. A chunk alone is a phrase that a large corpus
+repeats by chance, so its digest also covers the few chunks that follow it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tallyflow.llm.tasks import Slices, map_slices, narrowed
 from tallyflow.storage import spill
 
 _GEAR_BYTES = 16
+_ODD_INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 _MEASURES = ["n_bytes", "n_removed", "removed_spans"]
 
 
@@ -56,38 +58,55 @@ def chunk_bounds(texts: Texts, radius: int) -> np.ndarray:
     return sorted_distinct(np.concatenate([cuts[inner] - gap * (row[inner] + 1), texts.offsets]))
 
 
+def _chunk_runs(texts: Texts, radius: int, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Row, start, end and digest of the shortest run of `min_bytes` from each chunk, and of one to each text's end."""
+    bounds = chunk_bounds(texts, radius)
+    row = np.searchsorted(texts.offsets, bounds[:-1], "right") - 1
+    first = np.flatnonzero(bounds[:-1] + min_bytes <= texts.offsets[row + 1])
+    after = np.searchsorted(bounds, bounds[first] + min_bytes)
+    last = np.flatnonzero(np.diff(row[first], append=-1))
+    closing = np.searchsorted(bounds, texts.offsets[row[first[last]] + 1])
+    last, closing = last[after[last] < closing], closing[after[last] < closing]
+    first, after = np.insert(first, last + 1, first[last]), np.insert(after, last + 1, closing)
+
+    # A polynomial in the chunks' digests, which prefix sums give for all runs at once.
+    powers, inverses = (np.cumprod(np.full(len(row), base)) for base in (ODD, _ODD_INVERSE))
+    sums = np.insert(np.cumsum(texts.span_hashes(bounds[:-1], bounds[1:]) * powers), 0, 0)
+    return row[first], bounds[first], bounds[after], (sums[after] - sums[first]) * inverses[first]
+
+
 def remove_repeated_chunks(
     docs: DataFrame,
     *,
-    radius: int = 24,
-    min_run_bytes: int = 160,
+    radius: int = 16,
+    min_run_bytes: int = 128,
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep the first occurrence of every repeated passage and cut the later ones.
 
-    A chunk is repeated if its digest occurs earlier in its document or in one with a smaller id. Only
-    runs of at least `min_run_bytes` of repeated chunks are cut, so common phrases stay. Up to about
-    a chunk of each end of a passage stays too, because those chunks reach into its surroundings.
+    A run of chunks of at least `min_run_bytes` is cut if the same run occurs earlier in its document or
+    in one with a smaller id. So common phrases stay, even several in a row, however large the corpus is.
+    About a chunk of each end of a passage stays too, because those chunks reach into its surroundings.
 
     Returns the columns `keep`, by default all, with the cleaned text and `n_bytes`, `n_removed` and
     `removed_spans` in UTF-8 bytes of the original. A null text becomes empty. Rows that share an id
     are not held against each other, and rows without an id count as coming last.
     """
+    if radius < 1 or min_run_bytes < 1:
+        raise ValueError("radius and min_run_bytes must be at least 1")
 
     def chunk(batches: Slices) -> Iterator[list]:
         for batch in batches:
             texts = Texts.of(batch["text"])
-            bounds = chunk_bounds(texts, radius)
-            row = np.searchsorted(texts.offsets, bounds[:-1], "right") - 1
-            digests = texts.span_hashes(bounds[:-1], bounds[1:])
+            row, starts, ends, digests = _chunk_runs(texts, radius, min_run_bytes)
             again = pd.Index(digests + row.view(np.uint64) * ODD).duplicated()
-            # Chunks that repeat within their text need no comparing, so a run of them travels as one row.
-            first = np.flatnonzero(~(again & np.roll(again, 1)))
-            row, starts = row[first], bounds[first]
+            # Runs that repeat within their text need no comparing, so neighbouring ones travel as one row.
+            opens = ~(again & np.roll(again, 1))
+            row, starts, ends = row[opens], starts[opens], ends[np.roll(opens, -1)]
             place = [batch["id"].take(row), batch["version"].take(row), starts - texts.offsets[row]]
-            yield [*place, np.diff(starts, append=bounds[-1]), again[first], digests[first].view(np.int64)]
+            yield [*place, ends - starts, again[opens], digests[opens].view(np.int64)]
 
     schema = "id long, version int, start int, size int, again boolean, digest long"
     chunks = spill(map_slices(docs.select(*identified(id_col, text_col)), chunk, schema))
@@ -102,6 +121,6 @@ def remove_repeated_chunks(
     others = [name for name in kept if name != text_col]
     aliases = [f"column_{place}" for place in range(len(others))]
     named = docs.select(*columns([id_col, text_col, *others])).toDF("id", "text", *aliases)
-    cut = remove_spans(named, spans, "id", "text", aliases, min_run_bytes)
+    cut = remove_spans(named, spans, "id", "text", aliases)
     cut = cut.select(*aliases, F.col("kept").cast("string"), *_MEASURES).toDF(*others, text_col, *_MEASURES)
     return cut.select(*columns([*kept, *([] if text_col in kept else [text_col]), *_MEASURES]))

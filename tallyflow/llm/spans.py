@@ -39,9 +39,9 @@ def united(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray | None = No
 
 
 def remove_spans(
-    docs: DataFrame, spans: DataFrame, id_col: str, text_col: str, keep: Sequence[str] | None, min_bytes: int = 1
+    docs: DataFrame, spans: DataFrame, id_col: str, text_col: str, keep: Sequence[str] | None
 ) -> DataFrame:
-    """Cut the maximal runs of at least `min_bytes` that `spans` (`id`, `version`, `start`, `end`) cover.
+    """Cut the maximal runs that `spans` (`id`, `version`, `start`, `end`) cover.
 
     Returns the columns `keep`, by default all, with `n_bytes`, `n_removed`, `removed_spans` and the bytes `kept`.
     """
@@ -61,7 +61,6 @@ def remove_spans(
             counts = own.value_lengths().fill_null(0).to_numpy()
             base, packed = np.repeat(texts.offsets[:-1], counts), own.flatten().to_numpy()
             starts, ends = united(base + (packed >> 32), base + (packed & 0xFFFFFFFF), texts.offsets)
-            starts, ends = starts[ends - starts >= min_bytes], ends[ends - starts >= min_bytes]
 
             firsts = np.searchsorted(starts, texts.offsets)
             removed = offsets_of(ends - starts)[firsts]

@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter
-from itertools import groupby
+from bisect import bisect_left
+from itertools import accumulate, groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -73,7 +74,7 @@ def test_the_query_equals_brute_force(spark):
 
 def chunks_of(*texts: str) -> list[str]:
     batch = Texts.of(pa.array(texts))
-    return [chunk.decode() for chunk in Texts(batch.data, chunk_bounds(batch, 24)).column().to_pylist()]
+    return [chunk.decode() for chunk in Texts(batch.data, chunk_bounds(batch, 16)).column().to_pylist()]
 
 
 def test_chunks_resist_shifts_and_ignore_their_neighbours():
@@ -91,15 +92,34 @@ def test_repeated_chunks_equal_brute_force(spark):
     texts += [f"{prose(seed, 50)} {prose(5, 12)}" for seed in range(600, 605)]
     seen, expected = set(), []
     for number, text in enumerate(texts):
-        marked = [(chunk, chunk in seen, seen.add(chunk)) for chunk in chunks_of(text or "")]
-        runs = [(again, "".join(mark[0] for mark in run)) for again, run in groupby(marked, lambda mark: mark[1])]
-        expected.append((number, "".join(run for again, run in runs if not again or len(run.encode()) < 160), "mine"))
+        chunks, gone = chunks_of(text or ""), set()
+        bounds = [0, *accumulate(len(chunk.encode()) for chunk in chunks)]
+        runs = [(at, bisect_left(bounds, start + 128)) for at, start in enumerate(bounds) if start + 128 <= bounds[-1]]
+        runs += [(first, len(chunks)) for first, after in runs[-1:] if after < len(chunks)]
+        for first, after in runs:
+            gone.update(range(first, after) if tuple(chunks[first:after]) in seen else ())
+            seen.add(tuple(chunks[first:after]))
+        expected.append((number, "".join(chunk for at, chunk in enumerate(chunks) if at not in gone), "mine"))
     assert_rows(remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text", "kept"), expected)
 
     changed = [text != (kept or "") for (_, text, _), kept in zip(expected, texts)]
-    assert not changed[0] and all(changed[1:30]) and changed[30:34] == [
-        False, True, True, False
-    ] and not any(changed[-5:])
+    assert changed[:34] == [False, *[True] * 29, False, True, True, False] and not any(changed[-5:])
+
+
+def test_every_passage_of_just_over_fifty_words_is_cut_and_a_copy_goes_whole(spark):
+    passages = [prose(seed, 51) for seed in range(300)]
+    firsts = [f"{prose(at + 1_000, 30)} {passage} {prose(at + 2_000, 30)}" for at, passage in enumerate(passages)]
+    seconds = [f"{prose(at + 3_000, 30)} {passage} {prose(at + 4_000, 30)}" for at, passage in enumerate(passages)]
+    found = remove_repeated_chunks(documents(spark, firsts + seconds + firsts)).orderBy("doc_id")
+    kept = [text for (text,) in rows_of(found.select("text"))]
+    assert kept[:300] == firsts and not any(kept[600:])
+    assert not any(passage in text for passage, text in zip(passages, kept[300:]))
+
+
+def test_a_text_stays_whose_phrases_all_occur_elsewhere_but_apart(spark):
+    text = prose(1, 200)
+    texts = [*(text[max(at, 0) : at + 125] for at in range(-120, len(text), 5)), text]
+    assert remove_repeated_chunks(documents(spark, texts)).where("n_removed > 0").isEmpty()
 
 
 def test_a_text_of_one_repeated_word_is_cut_down(spark):
