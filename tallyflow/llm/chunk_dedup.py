@@ -78,8 +78,8 @@ def _chunk_runs(texts: Texts, radius: int, min_bytes: int) -> tuple[np.ndarray,
 def remove_repeated_chunks(
     docs: DataFrame,
     *,
-    radius: int = 16,
-    min_run_bytes: int = 128,
+    radius: int = 24,
+    min_run_bytes: int = 96,
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: Sequence[str] | None = None,

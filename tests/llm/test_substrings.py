@@ -74,7 +74,7 @@ def test_the_query_equals_brute_force(spark):
 
 def chunks_of(*texts: str) -> list[str]:
     batch = Texts.of(pa.array(texts))
-    return [chunk.decode() for chunk in Texts(batch.data, chunk_bounds(batch, 16)).column().to_pylist()]
+    return [chunk.decode() for chunk in Texts(batch.data, chunk_bounds(batch, 24)).column().to_pylist()]
 
 
 def test_chunks_resist_shifts_and_ignore_their_neighbours():
@@ -94,7 +94,7 @@ def test_repeated_chunks_equal_brute_force(spark):
     for number, text in enumerate(texts):
         chunks, gone = chunks_of(text or ""), set()
         bounds = [0, *accumulate(len(chunk.encode()) for chunk in chunks)]
-        runs = [(at, bisect_left(bounds, start + 128)) for at, start in enumerate(bounds) if start + 128 <= bounds[-1]]
+        runs = [(at, bisect_left(bounds, start + 96)) for at, start in enumerate(bounds) if start + 96 <= bounds[-1]]
         runs += [(first, len(chunks)) for first, after in runs[-1:] if after < len(chunks)]
         for first, after in runs:
             gone.update(range(first, after) if tuple(chunks[first:after]) in seen else ())
@@ -118,7 +118,7 @@ def test_every_passage_of_just_over_fifty_words_is_cut_and_a_copy_goes_whole(spa
 
 def test_a_text_stays_whose_phrases_all_occur_elsewhere_but_apart(spark):
     text = prose(1, 200)
-    texts = [*(text[max(at, 0) : at + 125] for at in range(-120, len(text), 5)), text]
+    texts = [*(text[max(at, 0) : at + 95] for at in range(-94, len(text))), text]
     assert remove_repeated_chunks(documents(spark, texts)).where("n_removed > 0").isEmpty()
 
 
