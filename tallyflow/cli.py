@@ -22,7 +22,7 @@ from tallyflow.jobs.quality.checks import Outcome, SuiteResult, run_detail_suite
 from tallyflow.plans import run_document
 from tallyflow.session import build_session
 from tallyflow.sinks.files import FileSink
-from tallyflow.sinks.table import Table
+from tallyflow.sinks.table import SMALL_FOLDER_BYTES, Table
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.streaming import Feed, corrections, population
 
@@ -109,6 +109,12 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(table.history().orderBy("version", ascending=False), args)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack the small folders that appends have left in a table."""
+    done = Table(spark, args.table).compact(args.small_mb << 20)
+    print("nothing to pack" if done is None else f"packed as write {done.version}")
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report over the raw datasets."""
     job = REPORTS[args.name]
@@ -214,6 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     add = command(history, gives_rows=True)
     add("table", help="the table's path")
 
+    add = command(compact)
+    add("table", help="the table's path")
+    add("--small-mb", type=int, default=SMALL_FOLDER_BYTES >> 20, help="folders of this size or more stay as they are")
+
     add = command(report, gives_rows=True)
     add("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
     add("--data-dir", required=True, help="the folder with the raw datasets")

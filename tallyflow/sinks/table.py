@@ -8,6 +8,7 @@ dataset `audit/`, which no read of the rows depends on.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -31,6 +32,8 @@ HISTORY_SCHEMA = """
     rows_updated bigint, rows_deleted bigint, row_count bigint, parameters map<string,string>
 """
 
+SMALL_FOLDER_BYTES = 128 << 20
+
 # A batch is small if it has at most this many rows and the table has ten times as many as the batch.
 _SMALL_BATCH_ROWS = 200_000
 _PARTITION_TYPES = (T.IntegralType, T.StringType, T.DateType, T.BooleanType)
@@ -112,9 +115,7 @@ class Table:
         return self._current().has_written(once)
 
     def read(self) -> DataFrame:
-        current = self._current()
-        if not current.exists:
-            raise TableNotFound(f"there is no table at {self._root.uri}")
+        current = self._existing()
         return self._scan(current.folders, current.schema)
 
     def history(self) -> DataFrame:
@@ -183,6 +184,25 @@ class Table:
         target = replace(target, folders=sorted(set(base.folders) - set(touched)))
         return self._commit(base, target, rewritten, "MERGE", "merge", once, *actions.get.values())
 
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> Write | None:
+        """Pack each partition's folders of under `small_bytes` into one. Rows and write ids stay as they are.
+
+        Larger folders, and a partition's only small one, are not read. So the cost follows what was appended
+        since the last call, not the size of the table. Returns None if there is nothing to pack.
+        """
+        base = self._existing()
+        small = _sharing_a_partition(
+            [name for name in _sharing_a_partition(base.folders) if (self._data / name).size() < small_bytes]
+        )
+        if not small:
+            return None
+        # Unlike a repartition, this lets Spark split a partition that holds most of the rows.
+        rows = self._scan(small, base.schema).hint("rebalance", *columns(base.partition_by))
+        with self._new_folder() as packed:
+            self._store(rows, base.schema, base.partition_by, packed)
+        target = replace(base, folders=sorted(set(base.folders) - set(small)))
+        return self._commit(base, target, packed, "COMPACT", "compact", None, 0)
+
     def _add(self, base: _Pointer, rows: DataFrame, save_mode: str, once: WriteId | None) -> Write | None:
         if base.has_written(once):
             return None
@@ -305,6 +325,12 @@ class Table:
         if write.version >= 0 and not entry.exists():
             entry.create_json(asdict(write))
 
+    def _existing(self) -> _Pointer:
+        current = self._current()
+        if not current.exists:
+            raise TableNotFound(f"there is no table at {self._root.uri}")
+        return current
+
     def _current(self) -> _Pointer:
         if not self._pointer.exists():
             if any(name.endswith(".json") for name in self._audit.names()):
@@ -319,3 +345,9 @@ class Table:
             )
         except (ValueError, TypeError, KeyError) as error:
             raise TableUnreadable(f"{self._pointer.uri} is damaged") from error
+
+
+def _sharing_a_partition(folders: Sequence[str]) -> list[str]:
+    """Those of the folders whose partition another of them has too."""
+    counts = Counter(name.partition("/")[2] for name in folders)
+    return [name for name in folders if counts[name.partition("/")[2]] > 1]

@@ -29,6 +29,8 @@ def test_run_then_show_the_table_and_its_history(cli, tmp_path):
     assert cli("withdraw", "2025-01-15", "--base-dir", tmp_path)[0] == 0
     assert "Brezo" not in cli("show", tmp_path / "data/delta/merged")[1]
     assert cli("history", tmp_path / "data/delta/absent")[0] == 2
+    assert cli("compact", tmp_path / "data/delta/raw") == (0, "nothing to pack\n")
+    assert cli("compact", tmp_path / "data/delta/absent")[0] == 2
     assert cli("run", "--year", 1999, "--base-dir", tmp_path)[0] == 2
     assert cli("run", write_text(tmp_path / "cut_off.json", '{"dataflows": ['), "--year", 2024)[0] == 2
     assert cli("backfill", "--years", 1999, "--base-dir", tmp_path)[0] == 1

@@ -145,6 +145,44 @@ def test_disk_use_stays_bounded_over_many_merges(spark, tmp_path):
     assert [Path(path).name[:7] for path in table.unused_paths()] == ["_write="]
 
 
+def test_compaction_packs_small_folders_and_leaves_the_others_unwritten(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["p.q"])
+    table.append(spark.range(5_000).selectExpr("'a/b' AS `p.q`", "int(id) AS k", "sha(string(id)) AS v"))
+    table.append(frame(spark, f"`p.q` string, {KV}", [("alone", 1, "a")]))
+    settled = set(table.read().inputFiles())
+    batch = frame(spark, f"`p.q` string, {KV}", [("a/b", 1, "a"), (None, None, None)])
+    for step in range(3):
+        table.append(batch.withColumn("later", F.lit(step)) if step else batch, WriteId("feed", step))
+    rows = rows_of(table.read())
+
+    done = table.compact(small_bytes=50_000)
+    assert (done.operation, done.rows_inserted, done.rows_deleted, done.row_count) == ("COMPACT", 0, 0, len(rows))
+    assert_rows(table.read(), rows)
+    files = set(table.read().inputFiles())
+    assert settled < files and len(files - settled) == 2
+    assert table.compact(small_bytes=50_000) is None
+    assert table.append(batch, WriteId("feed", 2)) is None
+
+
+def test_compaction_without_partitions_or_rows(spark, table, monkeypatch):
+    with pytest.raises(TableNotFound):
+        table.compact()
+    for _ in range(2):
+        table.append(frame(spark, KV, []))
+    table.compact()
+    assert_rows(table.read(), [])
+    for _ in range(2):
+        table.append(frame(spark, KV, [(1, "a")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "replace_json", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.compact()
+    assert_rows(table.read(), [(1, "a"), (1, "a")])
+    table.compact()
+    assert_rows(table.read(), [(1, "a"), (1, "a")])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_values_take_the_stored_types_only_without_loss(spark, table):
     stored = "k bigint, x double, d decimal(10,2), t timestamp_ntz"
     table.append(frame(spark, stored, [(1, 0.5, Decimal("1.25"), None)]))
