@@ -1,78 +1,173 @@
-"""Substring de-duplication by content-defined chunks.
+"""Substring de-duplication by content-defined chunks, exact to the ends of each passage.
 
-Chunk borders depend only on the bytes around them, so a passage is cut alike wherever it stands
-and an insertion disturbs just the chunks next to it. A chunk alone is a phrase that a large corpus
-repeats by chance, so its digest also covers the few chunks that follow it.
+A window is a string of the shortest length worth cutting. Every window holds a border that depends
+only on its own bytes, and consecutive windows with one border form a chunk. So a passage is chunked
+alike wherever it stands, and equal windows always share the bytes around their border, the seed.
+
+Most seeds occur once and need no more work. A chunk that an earlier document has is cut whole.
+Chunks that share a seed but differ, as at the ends of a passage, are compared window by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns
-from tallyflow.llm.arrays import ODD, Texts, scramble, sorted_distinct
-from tallyflow.llm.spans import DOCUMENT, identified, remove_spans
+from tallyflow.llm.arrays import ODD, Texts, ranges, run_starts, scramble, sorted_distinct
+from tallyflow.llm.spans import DOCUMENT, identified, remove_spans, united
 from tallyflow.llm.tasks import Slices, map_slices, narrowed
 from tallyflow.storage import spill
 
+_GEAR = scramble(np.arange(1, 257, dtype=np.uint64))
 _GEAR_BYTES = 16
+_SLICE_BYTES = 1 << 17
 _ODD_INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 _MEASURES = ["n_bytes", "n_removed", "removed_spans"]
+_PLACE = "id long, version int, start int, size int"
 
 
 def chunk_bounds(texts: Texts, radius: int) -> np.ndarray:
-    """All chunk borders, the texts' own included. Chunks have about `2 * radius` bytes.
+    """All chunk borders, the texts' own included. Inner ones lie about `radius` bytes apart, and twice that at most."""
+    _, _, _, borders = _window_runs(texts, 2 * radius, _GEAR_BYTES + 2 * radius)
+    return sorted_distinct(np.concatenate([borders, texts.offsets]))
+
 
-    The gear hash `h = 2 h + gear[byte]` in 16 bits covers the last 16 bytes. A border lies where
-    it is the smallest within `radius` bytes on both sides. Word starts beat all other places,
-    so words stay whole unless they are very long, and characters always do. Ties all count, so a
-    text that repeats itself every few bytes is cut at every repeat.
+def _window_runs(texts: Texts, stretch: int, length: int) -> tuple[np.ndarray, ...]:
+    """Row, start, end and border of each run of windows of `length` bytes that have one border.
+
+    The gear hash `h = 2 h + gear[byte]` in 16 bits covers the last 16 bytes. A window's border is the
+    first place where it is the smallest, of the `stretch` places after the window's first 16 bytes.
+    Word starts beat all other places, and starts of characters beat their insides.
     """
-    gap = _GEAR_BYTES + 2 * radius
-    spaced = Texts(np.frombuffer((b" " * gap).join([b"", *texts.column().to_pylist(), b""]), np.uint8), texts.offsets)
-    gear = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)[spaced.data]
+    data = np.concatenate([texts.data, np.zeros(_GEAR_BYTES + stretch, np.uint8)])
+    gear = _GEAR.astype(np.uint16)[data]
     for covered in (1, 2, 4, 8):
         gear[covered:] += gear[:-covered] << covered
+    blank = Texts(data, texts.offsets).blanks()
+    rank = gear[:-1] >> 1 | (blank[1:] | ~blank[:-1]).astype(np.uint16) << 15
+    rank[(data[1:] & 0xC0) == 0x80] = 0xFFFF
 
-    blank = spaced.blanks()
-    rank = np.zeros(len(gear), np.uint16)
-    rank[1:] = gear[:-1] >> 1 | (blank[1:] | ~blank[:-1]).astype(np.uint16) << 15
-    inside_character = (spaced.data & 0xC0) == 0x80
-    rank[inside_character] = 0xFFFF
-    least, covered = rank, 1
-    while covered < radius:
-        shift = min(covered, radius - covered)
+    least, covered = (rank.astype(np.int64) << 32 | np.arange(1, len(data)))[_GEAR_BYTES - 1 :], 1
+    while covered < stretch:
+        shift = min(covered, stretch - covered)
         least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
-    middle = rank[radius:-radius]
-    lowest = (middle <= least[: len(middle)]) & (middle <= least[radius + 1 :]) & ~inside_character[radius:-radius]
-    cuts = np.flatnonzero(lowest) + radius
+    limits = np.maximum(texts.offsets - length + 1, 0)
+    edges = sorted_distinct(np.concatenate([run_starts(least), texts.offsets, limits]))
+    starts, ends = edges[:-1], edges[1:] + length - 1
+    row = np.searchsorted(texts.offsets, starts, "right") - 1
+    inside = ends <= texts.offsets[row + 1]
+    return row[inside], starts[inside], ends[inside], least[starts[inside]] & 0xFFFFFFFF
+
+
+class _Digests:
+    """Polynomials in the bytes of spans, which prefix sums give at a cost that does not depend on their length."""
+
+    def __init__(self, data: np.ndarray):
+        powers, self._inverses = (np.cumprod(np.full(len(data), base)) for base in (ODD, _ODD_INVERSE))
+        self._sums = np.insert(np.cumsum(_GEAR[data] * powers), 0, 0)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
+def _chunks(texts: Texts, digests: _Digests, radius: int, length: int) -> tuple[np.ndarray, ...]:
+    """Row, start and end of each chunk, and the digest of its seed: the bytes that any window of its border holds."""
+    stretch = max(min(2 * radius, length - _GEAR_BYTES), 1)
+    row, starts, ends, borders = _window_runs(texts, stretch, length)
+    seeds = borders - _GEAR_BYTES
+    return row, starts, ends, digests.of(seeds, seeds + length - stretch + 1)
+
+
+def _again(row: np.ndarray, digests: np.ndarray, keep: str | bool = "first") -> np.ndarray:
+    return pd.Index(digests + row.view(np.uint64) * ODD).duplicated(keep)
+
+
+def _completed(texts: Texts, starts: np.ndarray, ends: np.ndarray, radius: int, length: int) -> tuple[np.ndarray, ...]:
+    """The given spans and each text's repeats of itself, as maximal runs that split no character and no short word."""
+    digests = _Digests(texts.data)
+    row, firsts, lasts, seeds = _chunks(texts, digests, radius, length)
+    counts = (lasts - firsts - length + 1) * _again(row, seeds, keep=False)
+    windows = ranges(firsts, counts)
+    windows = windows[_again(np.repeat(row, counts), digests.of(windows, windows + length))]
+    starts, ends = united(np.append(starts, windows), np.append(ends, windows + length), texts.offsets)
+
+    blank = np.concatenate([[True], texts.blanks(), [True]])
+    opening, closing, whole = blank[:-1].copy(), blank[:-1] | blank[1:], np.append((texts.data & 0xC0) != 0x80, True)
+    opening[texts.offsets] = closing[texts.offsets] = whole[texts.offsets] = True
+
+    def moved(places: np.ndarray, way: int, between_words: np.ndarray) -> np.ndarray:
+        near = np.clip(places[:, None] + way * np.arange(max(radius, 4)), 0, len(texts.data))
+        fit = 2 * between_words[near] + whole[near]
+        return near[np.arange(len(near)), fit.argmax(axis=1)]
 
-    starts = texts.offsets + gap * np.arange(1, len(texts.offsets) + 1)
-    row = np.searchsorted(starts, cuts, "right") - 1
-    inner = (row >= 0) & (cuts < starts[row + 1] - gap)
-    return sorted_distinct(np.concatenate([cuts[inner] - gap * (row[inner] + 1), texts.offsets]))
+    starts, ends = moved(starts, 1, opening), moved(ends, -1, closing)
+    return starts[starts < ends], ends[starts < ends]
 
 
-def _chunk_runs(texts: Texts, radius: int, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """Row, start, end and digest of the shortest run of `min_bytes` from each chunk, and of one to each text's end."""
-    bounds = chunk_bounds(texts, radius)
-    row = np.searchsorted(texts.offsets, bounds[:-1], "right") - 1
-    first = np.flatnonzero(bounds[:-1] + min_bytes <= texts.offsets[row + 1])
-    after = np.searchsorted(bounds, bounds[first] + min_bytes)
-    last = np.flatnonzero(np.diff(row[first], append=-1))
-    closing = np.searchsorted(bounds, texts.offsets[row[first[last]] + 1])
-    last, closing = last[after[last] < closing], closing[after[last] < closing]
-    first, after = np.insert(first, last + 1, first[last]), np.insert(after, last + 1, closing)
+def _owners(places: DataFrame, *keys: str) -> DataFrame:
+    return places.groupBy(*keys).agg(F.min("id").alias("owner"), F.max("id").alias("last"))
 
-    # A polynomial in the chunks' digests, which prefix sums give for all runs at once.
-    powers, inverses = (np.cumprod(np.full(len(row), base)) for base in (ODD, _ODD_INVERSE))
-    sums = np.insert(np.cumsum(texts.span_hashes(bounds[:-1], bounds[1:]) * powers), 0, 0)
-    return row[first], bounds[first], bounds[after], (sums[after] - sums[first]) * inverses[first]
+
+def _repeats_across(rows: DataFrame, radius: int, length: int) -> DataFrame:
+    """Spans that cover the windows which a row of a smaller id has, leaving out a row's repeats of its own chunks."""
+
+    def seed(batches: Slices) -> Iterator[list]:
+        for batch in batches:
+            texts = Texts.of(batch["text"])
+            row, _, _, seeds = _chunks(texts, _Digests(texts.data), radius, length)
+            yield [seeds[~_again(row, seeds)].view(np.int64)]
+
+    def located(batch: pa.RecordBatch, texts: Texts, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:
+        return [batch["id"].take(row), batch["version"].take(row), starts - texts.offsets[row], ends - starts]
+
+    def chunk(batches: Slices) -> Iterator[list]:
+        for batch in batches:
+            texts = Texts.of(batch["text"])
+            digests = _Digests(texts.data)
+            row, starts, ends, seeds = _chunks(texts, digests, radius, length)
+            own = digests.of(starts, ends)
+            fresh = ~_again(row, own)
+            place = located(batch, texts, row[fresh], starts[fresh], ends[fresh])
+            yield [*place, seeds[fresh].view(np.int64), own[fresh].view(np.int64)]
+
+    def unfold(batches: Slices) -> Iterator[list]:
+        for batch in batches:
+            texts, listed = Texts.of(batch["text"]), batch["chunks"]
+            row = np.repeat(np.arange(len(batch)), listed.value_lengths().to_numpy())
+            starts, sizes = (field.to_numpy().astype(np.int64) for field in listed.flatten().flatten())
+            counts = sizes - length + 1
+            windows, row = ranges(texts.offsets[row] + starts, counts), np.repeat(row, counts)
+            own = _Digests(texts.data).of(windows, windows + length)
+            yield [*located(batch, texts, row, windows, windows + length), own.view(np.int64)]
+
+    # Chunking twice is cheaper than storing the chunks of the many seeds that occur once.
+    seeds = map_slices(rows, seed, "seed long", _SLICE_BYTES)
+    shared = spill(seeds.groupBy("seed").count().where("count > 1").select("seed"))
+    chunks = map_slices(rows, chunk, f"{_PLACE}, seed long, digest long", _SLICE_BYTES)
+    chunks = spill(narrowed(chunks, shared, "seed"))
+
+    variants = spill(_owners(chunks, "seed", "digest"))
+    contested = variants.groupBy("seed").agg((F.min("owner") < F.max("owner")).alias("contested")).where("contested")
+    known = variants.join(spill(contested), "seed", "left").where("contested OR owner < last")
+    matched = chunks.drop("seed").join(known.select("digest", "owner", "contested"), "digest")
+    matched = spill(matched.where("contested OR id > owner").select(*DOCUMENT, "start", "size", "owner"))
+
+    # The first holder of a chunk stands for all its copies.
+    firsts = matched.where("id = owner")
+    listed = firsts.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("chunks"))
+    holders = narrowed(rows, firsts, "id").join(listed.hint("merge"), DOCUMENT)
+    windows = spill(map_slices(holders, unfold, f"{_PLACE}, digest long", _SLICE_BYTES))
+    owners = spill(_owners(windows, "digest").where("owner < last").drop("last"))
+    repeated = narrowed(windows, owners, "digest").join(owners, "digest").drop("digest")
+    later = matched.unionByName(repeated).where("id > owner")
+    return later.select(*DOCUMENT, "start", (F.col("start") + F.col("size")).alias("end"))
 
 
 def remove_repeated_chunks(
@@ -86,9 +181,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep the first occurrence of every repeated passage and cut the later ones.
 
-    A run of chunks of at least `min_run_bytes` is cut if the same run occurs earlier in its document or
-    in one with a smaller id. So common phrases stay, even several in a row, however large the corpus is.
-    About a chunk of each end of a passage stays too, because those chunks reach into its surroundings.
+    Every string of `min_run_bytes` is cut that occurs earlier in its document or in one with a smaller id.
+    By default that covers any passage of over 50 words, however short they are, while common phrases stay,
+    even several in a row. A cut spares a word that it covers only in part, unless it covers `radius` bytes
+    of it or more, and never splits a character. Otherwise `radius` only sets the size of the chunks.
 
     Returns the columns `keep`, by default all, with the cleaned text and `n_bytes`, `n_removed` and
     `removed_spans` in UTF-8 bytes of the original. A null text becomes empty. Rows that share an id
@@ -96,31 +192,13 @@ def remove_repeated_chunks(
     """
     if radius < 1 or min_run_bytes < 1:
         raise ValueError("radius and min_run_bytes must be at least 1")
-
-    def chunk(batches: Slices) -> Iterator[list]:
-        for batch in batches:
-            texts = Texts.of(batch["text"])
-            row, starts, ends, digests = _chunk_runs(texts, radius, min_run_bytes)
-            again = pd.Index(digests + row.view(np.uint64) * ODD).duplicated()
-            # Runs that repeat within their text need no comparing, so neighbouring ones travel as one row.
-            opens = ~(again & np.roll(again, 1))
-            row, starts, ends = row[opens], starts[opens], ends[np.roll(opens, -1)]
-            place = [batch["id"].take(row), batch["version"].take(row), starts - texts.offsets[row]]
-            yield [*place, ends - starts, again[opens], digests[opens].view(np.int64)]
-
-    schema = "id long, version int, start int, size int, again boolean, digest long"
-    chunks = spill(map_slices(docs.select(*identified(id_col, text_col)), chunk, schema))
-    fresh = chunks.where("NOT again")
-    owners = fresh.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
-    owners = spill(owners.where("owner < last").drop("last"))
-    later = narrowed(fresh, owners, "digest").join(owners, "digest").where("id > owner")
-    span = [*DOCUMENT, "start", (F.col("start") + F.col("size")).alias("end")]
-    spans = later.select(*span).unionByName(chunks.where("again").select(*span))
+    spans = _repeats_across(docs.select(*identified(id_col, text_col)), radius, min_run_bytes)
 
     kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in _MEASURES]
     others = [name for name in kept if name != text_col]
     aliases = [f"column_{place}" for place in range(len(others))]
     named = docs.select(*columns([id_col, text_col, *others])).toDF("id", "text", *aliases)
-    cut = remove_spans(named, spans, "id", "text", aliases)
+    adjust = partial(_completed, radius=radius, length=min_run_bytes)
+    cut = remove_spans(named, spans, "id", "text", aliases, adjust, _SLICE_BYTES)
     cut = cut.select(*aliases, F.col("kept").cast("string"), *_MEASURES).toDF(*others, text_col, *_MEASURES)
     return cut.select(*columns([*kept, *([] if text_col in kept else [text_col]), *_MEASURES]))

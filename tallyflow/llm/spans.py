@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.columns import column, columns
 from tallyflow.llm.arrays import Texts, list_column, offsets_of
-from tallyflow.llm.tasks import Slices, slices
+from tallyflow.llm.tasks import SLICE_BYTES, Slices, slices
 from tallyflow.storage import spill
 
 DOCUMENT = ["id", "version"]
@@ -39,9 +39,15 @@ def united(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray | None = No
 
 
 def remove_spans(
-    docs: DataFrame, spans: DataFrame, id_col: str, text_col: str, keep: Sequence[str] | None
+    docs: DataFrame,
+    spans: DataFrame,
+    id_col: str,
+    text_col: str,
+    keep: Sequence[str] | None,
+    adjust: Callable[[Texts, np.ndarray, np.ndarray], tuple[np.ndarray, ...]] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Cut the maximal runs that `spans` (`id`, `version`, `start`, `end`) cover.
+    """Cut the maximal runs that `spans` (`id`, `version`, `start`, `end`) cover, or those that `adjust` makes of them.
 
     Returns the columns `keep`, by default all, with `n_bytes`, `n_removed`, `removed_spans` and the bytes `kept`.
     """
@@ -56,11 +62,13 @@ def remove_spans(
     names, width = result.names, len(kept)
 
     def cut(batches: Slices) -> Slices:
-        for batch in slices(batches):
+        for batch in slices(batches, slice_bytes):
             texts, own = Texts.of(batch["text"]), batch["spans"]
             counts = own.value_lengths().fill_null(0).to_numpy()
             base, packed = np.repeat(texts.offsets[:-1], counts), own.flatten().to_numpy()
             starts, ends = united(base + (packed >> 32), base + (packed & 0xFFFFFFFF), texts.offsets)
+            if adjust is not None:
+                starts, ends = adjust(texts, starts, ends)
 
             firsts = np.searchsorted(starts, texts.offsets)
             removed = offsets_of(ends - starts)[firsts]

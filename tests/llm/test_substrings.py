@@ -1,7 +1,7 @@
 import hashlib
+import random
 from collections import Counter
-from bisect import bisect_left
-from itertools import accumulate, groupby
+from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -85,21 +85,32 @@ def test_chunks_resist_shifts_and_ignore_their_neighbours():
     assert len(set(alone) - set(chunks_of(f"x{text[:5000]} inserted {text[5000:]}"))) <= 6
 
 
+def without_later_repeats(texts: list, length: int = 96) -> list[str]:
+    """The texts without every window seen before, sparing partly covered words and characters."""
+    seen, results = set(), []
+    for own in ((text or "").encode() for text in texts):
+        covered, gone, end = np.zeros(len(own), bool), np.zeros(len(own), bool), 0
+        for at in range(len(own) - length + 1):
+            covered[at : at + length] |= own[at : at + length] in seen
+            seen.add(own[at : at + length])
+        whole = {at for at in range(len(own)) if own[at] & 0xC0 != 0x80} | {len(own)}
+        opening = {at + 1 for at in range(len(own)) if own[at : at + 1].isspace()} | {0, len(own)}
+        closing = opening | {at for at in range(len(own)) if own[at : at + 1].isspace()}
+        for repeated, run in groupby(covered.tolist()):
+            start, end = end, end + len(list(run))
+            if repeated:
+                first, last = set(range(start, start + 24)), set(range(end, end - 24, -1))
+                gone[min(first & opening or first & whole) : max(last & closing or last & whole)] = True
+        results.append(np.frombuffer(own, np.uint8)[~gone].tobytes().decode())
+    return results
+
+
 def test_repeated_chunks_equal_brute_force(spark):
     passage = prose(1, 55)
     texts = [f"{prose(seed, 40)} {passage} {prose(seed + 500, 30)}" for seed in range(10, 40)]
     texts += [prose(2, 100), prose(2, 100), f"{prose(3, 90)} {prose(3, 90)}", prose(4, 50_000), *ODD_TEXTS]
     texts += [f"{prose(seed, 50)} {prose(5, 12)}" for seed in range(600, 605)]
-    seen, expected = set(), []
-    for number, text in enumerate(texts):
-        chunks, gone = chunks_of(text or ""), set()
-        bounds = [0, *accumulate(len(chunk.encode()) for chunk in chunks)]
-        runs = [(at, bisect_left(bounds, start + 96)) for at, start in enumerate(bounds) if start + 96 <= bounds[-1]]
-        runs += [(first, len(chunks)) for first, after in runs[-1:] if after < len(chunks)]
-        for first, after in runs:
-            gone.update(range(first, after) if tuple(chunks[first:after]) in seen else ())
-            seen.add(tuple(chunks[first:after]))
-        expected.append((number, "".join(chunk for at, chunk in enumerate(chunks) if at not in gone), "mine"))
+    expected = [(number, text, "mine") for number, text in enumerate(without_later_repeats(texts))]
     assert_rows(remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text", "kept"), expected)
 
     changed = [text != (kept or "") for (_, text, _), kept in zip(expected, texts)]
@@ -116,6 +127,27 @@ def test_every_passage_of_just_over_fifty_words_is_cut_and_a_copy_goes_whole(spa
     assert not any(passage in text for passage, text in zip(passages, kept[300:]))
 
 
+def test_passages_of_the_shortest_words_are_cut_to_their_ends(spark):
+    draw = random.Random(1)
+    passages = [" ".join(prose(draw.random(), 1)[: 1 + at % 3] for _ in range(51)) for at in range(300)]
+    firsts = [f"{prose(at + 1_000, 30)}1 {passage} 1{prose(at + 2_000, 30)}" for at, passage in enumerate(passages)]
+    around = [(f"{prose(at + 3_000, 30)}2", f"2{prose(at + 4_000, 30)}") for at in range(300)]
+    seconds = [f"{before} {passage} {after}" for (before, after), passage in zip(around, passages)]
+    found = remove_repeated_chunks(documents(spark, firsts + seconds)).select("doc_id", "text")
+    assert_rows(found, list(enumerate(firsts + [" ".join(pair) for pair in around])))
+
+
+@pytest.mark.parametrize("length", [96, 30])
+def test_overlapping_excerpts_and_near_copies_equal_brute_force(spark, length):
+    draw, sources = random.Random(2), [prose(1, 400, "abé漢"), prose(2, 300, "é漢😀").replace(" ", ""), "ab c " * 300]
+    texts = [edited(sources[0], seed, 6) for seed in range(5)]
+    for _ in range(120):
+        excerpts = [(draw.choice(sources), draw.randrange(1_200), draw.randrange(20, 130)) for _ in range(3)]
+        texts.append("".join(source[at : at + size] for source, at, size in excerpts))
+    found = remove_repeated_chunks(documents(spark, texts), min_run_bytes=length).select("doc_id", "text")
+    assert_rows(found, list(enumerate(without_later_repeats(texts, length))))
+
+
 def test_a_text_stays_whose_phrases_all_occur_elsewhere_but_apart(spark):
     text = prose(1, 200)
     texts = [*(text[max(at, 0) : at + 95] for at in range(-94, len(text))), text]
