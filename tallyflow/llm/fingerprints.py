@@ -6,6 +6,7 @@ much of a short text lies in a long one, which sketches of a fixed size cannot.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -56,10 +57,36 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity. Equal sketches give 1, even empty ones."""
+def resemblance(
+    first: Column, second: Column, texts: tuple[Column, Column] | None = None, *, shingle_words: int = 5
+) -> Column:
+    """The estimated Jaccard similarity of two sketches.
+
+    Two empty sketches, as short texts often have, say nothing about it. Their `texts` are then compared
+    exactly, where two without words are alike; if they are not given, the result is null.
+    """
+    estimate = _jaccard(first, second)
+    if texts is None:
+        return estimate
+    return F.coalesce(estimate, _jaccard(*(_shingles(text, shingle_words) for text in texts)), F.lit(1.0))
+
+
+def _jaccard(first: Column, second: Column) -> Column:
     union = F.size(F.array_union(first, second))
-    return F.coalesce(F.try_divide(F.size(first) + F.size(second) - union, union), F.lit(1.0))
+    return F.try_divide(F.size(first) + F.size(second) - union, union)
+
+
+def _shingles(text: Column, width: int) -> Column:
+    """The distinct shingles that `sketch` samples from, as strings."""
+
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+
+    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lower, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    # As the argument of a function, the words are split once and not again for each shingle.
+    return F.array_remove(F.array_distinct(F.transform(F.array(words), of_words)[0]), "")
 
 
 def merge_sketches(rows: DataFrame, keys: Sequence[str], sketch_col: str) -> DataFrame:

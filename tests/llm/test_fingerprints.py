@@ -23,6 +23,20 @@ def test_estimates_follow_the_true_sets_even_for_very_unequal_texts(spark):
         assert size == pytest.approx(len(second) / 8, rel=0.05)
 
 
+def test_texts_with_empty_sketches_are_only_as_alike_as_their_shingles(spark):
+    pairs = [(prose(seed, 9), other) for seed in range(40) for other in (prose(seed + 99, 9), prose(seed, 7).upper())]
+    pairs += [(first, second) for first in ODD_TEXTS for second in ODD_TEXTS]
+    texts = F.col("a"), F.col("b")
+    a, b = map(sketch, texts)
+    rows = frame(spark, "a string, b string", pairs).where(F.size(a) + F.size(b) == 0)
+    assert rows.where(resemblance(a, b).isNotNull()).isEmpty()
+    found = rows_of(rows.select(*texts, resemblance(a, b, texts)))
+    assert {0, 0.6, 1} <= {alike for _, _, alike in found}
+    for *pair, alike in found:
+        first, second = (shingles(text, 5) for text in pair)
+        assert alike == pytest.approx(len(first & second) / len(first | second) if first | second else 1)
+
+
 def test_sketches_merge_into_the_sketch_of_the_whole(spark):
     own = prose(1, 900).split()
     rows = frame(
@@ -40,8 +54,8 @@ def test_containment_in_a_merged_corpus(spark):
 def test_equal_texts_have_equal_fingerprints_and_wordless_ones_empty_ones(spark):
     own = sketch(F.col("text"), scale=2)
     rows = documents(spark, ODD_TEXTS * 2).select(
-        "text", sketch_text(own).alias("print"), resemblance(own, own).alias("same")
+        "text", sketch_text(own).alias("print"), resemblance(own, own, (F.col("text"),) * 2).alias("same")
     )
-    assert rows.distinct().count() == len(ODD_TEXTS) and rows.where("same != 1").isEmpty()
+    assert rows.distinct().count() == len(ODD_TEXTS) and rows.where("same IS DISTINCT FROM 1").isEmpty()
     assert rows.where("(text IS NULL OR text = '') AND print != ''").isEmpty()
     assert documents(spark, []).select(own).count() == 0
