@@ -34,6 +34,8 @@ class _Table(NamedTuple):
     values: np.ndarray
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), default)
         places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[places] == keys, self.values[places], default)
 
@@ -89,8 +91,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Count the character n-grams of all rows with a language, and fit one model per language.
 
-    Texts are read in lower case, with every run of non-letters as one space. The models keep the
-    `max_ngrams` n-grams with the largest share of their language, which bounds what is collected.
+    Texts are read in lower case, with every run of non-letters as one space. The models are fitted
+    to all n-grams. Of each order they then keep the `max_ngrams` with the largest share of their language,
+    which bounds what is collected; the probability of the others goes to their contexts' back-off weights.
 
     One text in 16, chosen by its hash so that copies stay together, is not counted. Up to
     `max_calibration_docs` of these set the limit that rejects about `rejection_rate` of texts like
@@ -110,17 +113,17 @@ def train_language_models(
 
     counts = map_slices(rows, count, "lang string, aside boolean, gram binary, n long", 2 * _SLICE_BYTES)
     counts = spill(counts.groupBy("lang", "aside", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang", "aside").agg(F.sum("n").alias("total")).groupBy("lang")
-    totals = spill(totals.agg(F.min("aside").alias("aside"), F.min_by("total", "aside").alias("total")))
-    by_share = counts.join(totals, ["lang", "aside"]).orderBy(-F.col("n") / F.col("total"), "lang", "gram")
-    kept = by_share.limit(max_ngrams).select("lang", "gram", "n").toArrow()
-
-    languages = sorted(kept["lang"].unique().to_pylist())
-    tables = []
-    for name in languages:
-        own = kept.filter(pc.equal(kept["lang"], name))
-        grams = Texts.of(own["gram"].combine_chunks()).data.view(np.uint32).reshape(-1, order)
-        tables.append(_kneser_ney(grams, own["n"].to_numpy()))
+    totals = counts.groupBy("lang", "aside").agg(F.count("*").alias("distinct")).groupBy("lang")
+    totals = spill(totals.agg(F.min("aside").alias("aside"), F.min_by("distinct", "aside").alias("distinct")))
+    counts = counts.join(totals, ["lang", "aside"]).select("lang", "gram", "n")
+
+    sizes = dict(totals.select("lang", "distinct").collect())
+    languages = sorted(sizes)
+    if sum(sizes.values()) <= max_ngrams:
+        whole = counts.toArrow()
+        tables = [_kneser_ney(*_of_language(whole, name, order, "n")) for name in languages]
+    else:
+        tables = _pruned_kneser_ney(counts, languages, order, max_ngrams)
     models = LanguageModels(languages, order, tables, np.zeros(len(languages)))
     return _calibrated(models, rows.where("aside"), rejection_rate, max_calibration_docs) if languages else models
 
@@ -176,19 +179,58 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[tuple[_Table, _Ta
     """Tables from order 1 upwards. Below the top, an n-gram counts the distinct symbols that precede it."""
     tables = []
     while grams.shape[1]:
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-        contexts, context, followers = np.unique(_hashes(grams[:, :-1]), return_inverse=True, return_counts=True)
-        totals = np.bincount(context, counts)
-        keys = _hashes(grams)
-        by_key = np.argsort(keys)
-        seen = _Table(keys[by_key], ((counts - discount) / totals[context])[by_key])
-        tables.append((seen, _Table(contexts, discount * followers / totals)))
+        _, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+        discount = _discount((counts == 1).sum(), (counts == 2).sum())
+        tables.append(_order_tables(grams, counts, np.bincount(context, counts)[context], discount))
         _, sample, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[sample, 1:]
     return tables[::-1]
 
 
+def _pruned_kneser_ney(
+    counts: DataFrame, languages: list[str], order: int, max_ngrams: int
+) -> list[list[tuple[_Table, _Table]]]:
+    """Each language's `_kneser_ney`, fitted on the executors, with only `max_ngrams` of each order collected."""
+    tables = [[] for _ in languages]
+    for size in range(order, 0, -1):
+        counts = spill(counts)
+        rare = (F.count_if(F.col("n") == times) for times in (1, 2))
+        summary = counts.groupBy("lang").agg(F.sum("n"), *rare).toDF("lang", "mass", "once", "twice")
+        summary = spill(summary)
+        discounts = {row.lang: _discount(row.once, row.twice) for row in summary.collect()}
+
+        placed = counts.withColumn("context", F.substring("gram", 1, 4 * (size - 1)))
+        totals = spill(placed.groupBy("lang", "context").agg(F.sum("n").alias("total")))
+        placed = placed.join(totals, ["lang", "context"]).join(F.broadcast(summary), "lang")
+        by_share = placed.orderBy(-F.col("n") / F.col("mass"), "lang", "gram")
+        kept = by_share.limit(max_ngrams).select("lang", "gram", "n", "total").toArrow()
+        for name, orders in zip(languages, tables):
+            orders.insert(0, _order_tables(*_of_language(kept, name, size, "n", "total"), discounts[name]))
+        counts = counts.groupBy("lang", F.substring("gram", 5, 4 * size).alias("gram")).agg(F.count("*").alias("n"))
+    return tables
+
+
+def _of_language(rows: pa.Table, name: str, size: int, *numbers: str) -> tuple[np.ndarray, ...]:
+    """One language's n-grams as rows of code points, followed by its columns `numbers`."""
+    own = rows.filter(pc.equal(rows["lang"], name))
+    grams = Texts.of(own["gram"].combine_chunks()).data.view(np.uint32).reshape(-1, size)
+    return grams, *(own[number].to_numpy() for number in numbers)
+
+
+def _discount(once: int, twice: int) -> float:
+    return np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+
+
+def _order_tables(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float) -> tuple[_Table, _Table]:
+    """Probabilities and back-off weights. What the n-grams leave of their contexts' `totals` backs off too."""
+    contexts, sample, context = np.unique(_hashes(grams[:, :-1]), return_index=True, return_inverse=True)
+    pruned = totals[sample] - np.bincount(context, counts)
+    keys = _hashes(grams)
+    by_key = np.argsort(keys)
+    seen = _Table(keys[by_key], ((counts - discount) / totals)[by_key])
+    return seen, _Table(contexts, (discount * np.bincount(context) + pruned) / totals[sample])
+
+
 def _bits_per_symbol(log_likelihood: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return -log_likelihood / np.log(2) / np.maximum(symbols, 1)
 

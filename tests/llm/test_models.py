@@ -1,4 +1,5 @@
 import math
+import string
 import zlib
 from collections import Counter
 
@@ -83,6 +84,23 @@ def test_kneser_ney_gives_a_distribution_in_any_context():
         assert chance[:4].sum() + chance[4] * (_LETTERS - 4) == pytest.approx(1)
 
 
+def test_pruning_keeps_the_probabilities_of_the_whole_model_and_backs_off_the_rest(spark):
+    texts = [(prose(seed, 40, letters), name) for name, letters in (("x", "aaabcd"), ("y", "céf")) for seed in range(9)]
+    labelled = frame(spark, "text string, lang string", [*texts, (prose(1, 400), "z")])
+    whole, pruned = (train_language_models(labelled, order=3, max_ngrams=most) for most in (10_000, 40))
+    assert pruned.languages == whole.languages == ["x", "y", "z"]
+    assert sum(len(orders[-1][0].keys) for orders in pruned.tables) == 40
+    for all_orders, kept_orders in zip(whole.tables, pruned.tables):
+        for (seen, _), (kept, _) in zip(all_orders, kept_orders):
+            assert kept.values == pytest.approx(seen.get(kept.keys, 0.0))
+        for context in ("aa", "a ", "cé", "zz"):
+            asked = np.array([[*map(ord, context + sign)] for sign in f"{string.ascii_lowercase}é 漢"], np.uint32)
+            chance = np.full(len(asked), 1 / _LETTERS)
+            for size, (seen, backoff) in enumerate(kept_orders, 1):
+                chance = seen.get(_hashes(asked[:, -size:]), 0) + backoff.get(_hashes(asked[:, -size:-1]), 1) * chance
+            assert chance[:-1].sum() + chance[-1] * (_LETTERS - len(asked) + 1) == pytest.approx(1)
+
+
 def test_held_out_documents_get_their_language_and_are_kept(spark):
     truth = dict(query(data_dir("sf0.01"), "SELECT doc_id, lang FROM documents"))
     rows = language_id(spark, data_dir("sf0.01")).where("held_out").collect()
