@@ -6,7 +6,7 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import column, columns
@@ -30,10 +30,16 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, per group of near copies. Rows without an id count as one group."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    # Both steps go by the id, so the texts are shuffled once.
-    return _restored(_shielded(docs).dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti"), docs)
+    """Keep one row, of the smallest id, per group of near copies. Rows without an id come last in their group.
+
+    Only the texts decide what is a copy: different ones stay, even if they share an id or have none.
+    """
+    rows = _shielded(docs).withColumn("row_key", _row_key(docs))
+    groups = near_duplicates(rows, id_col="row_key").join(rows.select("row_key", "doc_id").distinct(), "row_key")
+    first = F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
+    firsts = spill(groups.groupBy("component_id").agg(first.alias("row_key")).select("row_key"))
+    # Both steps go by the key, so the texts are shuffled once.
+    return _restored(rows.dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document appears once for each epoch that takes it."""
-    return _restored(apply_mix(_shielded(docs), weighted_plan(docs)), docs)
+    key = _row_key(docs)
+    plan = weighted_plan(docs.withColumn("doc_id", key)).withColumnRenamed("doc_id", "row_key")
+    return _restored(apply_mix(_shielded(docs).withColumn("row_key", key), plan, id_col="row_key"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """What tells documents apart: the id if every row has its own, and else a digest of the id and the text."""
+    unique = docs.select(F.count_distinct("doc_id") == F.count("*")).first()[0]
+    return F.col("doc_id") if unique else F.xxhash64("doc_id", "text")
+
+
 def _shield(name: str) -> str:
     return name if name in _CORE else f"given_{name}"
 

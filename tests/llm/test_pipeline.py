@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tallyflow.storage import spill
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, edited, prose, words
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -46,6 +46,17 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert corpus_pipeline.encode_tokens(spark, docs, "").where("n_tokens > 0").count() == len(results["source_mix"])
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    ids = [1, 2, 2, 3, *[None] * 8]
+    clean = [(number, prose(seed, 100 + seed)) for seed, number in enumerate(ids)]
+    copies = [clean[0], clean[4], (3, edited(clean[0][1], 0, 1)), (None, clean[1][1]), (9, clean[2][1])]
+    docs = frame(spark, DOCUMENTS, [(number, text, "x", "s", len(text)) for number, text in clean + copies])
+    distinct = spill(corpus_pipeline.drop_near_duplicates(spark, docs, ""))
+    assert_rows(distinct.select("doc_id", "text"), clean)
+    mixed = rows_of(corpus_pipeline.mix_sources(spark, distinct, "").select("text"))
+    assert sum(len(words(text)) for (text,) in mixed) == 1.5 * sum(len(words(text)) for _, text in clean)
+
+
 def test_an_empty_table(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
