@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -61,6 +62,11 @@ def hash_lists(lists: list[np.ndarray]) -> pa.Array:
     return list_column(np.concatenate(lists).view(np.int64), offsets_of([len(hashes) for hashes in lists]))
 
 
+def joined(pieces: pa.Array, offsets: np.ndarray, separator: bytes = b" ") -> pa.Array:
+    """The byte strings between each two offsets as one, with the separator between them."""
+    return pc.binary_join(list_column(pieces, offsets), pa.scalar(separator, pieces.type))
+
+
 class Texts(NamedTuple):
     """Byte strings end to end: text `i` is `data[offsets[i]:offsets[i + 1]]`."""
 
@@ -93,6 +99,10 @@ class Texts(NamedTuple):
         starts, ends = np.flatnonzero(border & ~blank[1:]), np.flatnonzero(border & ~blank[:-1])
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def word_column(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """All words as byte strings, given their starts and ends."""
+        return Texts(self.data[~self.blanks()], offsets_of(ends - starts)).column()
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each span of bytes, read eight at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
