@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyflow.llm.bpe import BpeTokenizer, encode_documents
 from tallyflow.llm.chunk_dedup import remove_repeated_chunks
 from tallyflow.llm.class_model import score_documents, train_class_model
+from tallyflow.llm.collocations import collocations
 from tallyflow.llm.hamming import nearest_codes, sign_code
 from tallyflow.llm.jaccard import near_duplicates
 from tallyflow.llm.language import identify_languages, train_language_models
 from tallyflow.llm.mixing import cycled_weights, plan_mix
+from tallyflow.llm.quality import score_quality, train_quality_model
 from tallyflow.llm.suffix_dedup import remove_repeats
 from tallyflow.llm.warc import read_archive, write_archive
 from tallyflow.storage import job_folder
@@ -116,3 +118,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that never saw the held-out third."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold(3) == 1)
     return identify_languages(docs, train_language_models(docs.where("NOT held_out")), keep=["doc_id", "held_out"])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur at least ten times."""
+    return collocations(read_table(spark, data_dir, "documents"), min_count=10, max_words=3, top=2_000)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the vote of labelled neighbours, none of them from the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs.withColumn("held_out", held_out), model, threshold=0.3, keep=["doc_id", "held_out"])
