@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.errors import MissingColumns
 
@@ -46,10 +47,29 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def resolve(rows: DataFrame, names: Sequence[str], role: str = "the dataset") -> list[str]:
-    """The dataset's own spelling of each name, matched without regard to case."""
-    spelling = {name.lower(): name for name in rows.columns}
+def resolve(rows: DataFrame | T.StructType, names: Sequence[str], role: str = "the dataset") -> list[str]:
+    """The dataset's or schema's own spelling of each name, matched without regard to case."""
+    own = rows.names if isinstance(rows, T.StructType) else rows.columns
+    spelling = {name.lower(): name for name in own}
     missing = [name for name in names if name.lower() not in spelling]
     if missing:
-        raise MissingColumns(f"{role} has no column {', '.join(missing)}; it has {', '.join(rows.columns)}")
+        raise MissingColumns(f"{role} has no column {', '.join(missing)}; it has {', '.join(own)}")
     return [spelling[name.lower()] for name in names]
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes, erring on the high side. Compressed files say little about that."""
+
+    def size(value: str, kind: T.DataType) -> str:
+        if isinstance(kind, T.StructType):
+            return " + ".join(["16L", *(size(f"{value}.{quoted(own.name)}", own.dataType) for own in kind)])
+        if isinstance(kind, T.ArrayType):
+            return f"nvl(aggregate({value}, 16L, (total, item) -> total + {size('item', kind.elementType)}), 0)"
+        if isinstance(kind, T.MapType):
+            keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+            return f"{size(f'map_keys({value})', keys)} + {size(f'map_values({value})', values)}"
+        if isinstance(kind, (T.StringType, T.BinaryType, T.VariantType)):
+            return f"16L + nvl(octet_length(CAST({value} AS string)), 0)"
+        return "16L"
+
+    return F.expr(" + ".join(size(quoted(own.name), own.dataType) for own in rows.schema))

@@ -1,23 +1,116 @@
-"""Running aggregates over groups too large for one task."""
+"""Aggregates along an order, over groups too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns
 from tallyflow.operators.skew import lookup
+from tallyflow.sources.reports import report_frame
 from tallyflow.storage import checkpoint
 
 
+class Frame(NamedTuple):
+    """An aggregate `function` of `value`, from `start` to `end` around the current row. None is the group's end."""
+
+    function: str
+    value: Column
+    start: int | None
+    end: int | None
+
+
 def _add(first: Column, second: Column) -> Column:
     return F.coalesce(first + second, first, second)
 
 
-# How each fold aggregates rows, and how it combines two partial results that may be null.
-_FOLDS = {"sum": (F.sum, _add), "max": (F.max, F.greatest), "min": (F.min, F.least)}
+# How two partial results of a fold are combined, either of which may be null.
+_COMBINED = {"sum": _add, "max": F.greatest, "min": F.least}
+
+
+def with_row_frames(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], frames: Mapping[str, Frame]
+) -> DataFrame:
+    """Add a column per frame, along `order` within each group of `keys`. With no keys, all rows form one group.
+
+    A plain window sorts each group in one task. Here rows are cut into ranges of key and order, and each range
+    runs its own window. Rows near a border also visit the ranges whose frames reach them. A frame that reaches
+    to the group's end gets just the totals of the other ranges, so it must be a sum, min or max, and must also
+    reach the current row or its neighbour. Rows that tie are put in some order, the same for all frames.
+    """
+    slots = {f"_value_{place}": frame for place, frame in enumerate(frames.values())}
+    ordered = [*columns(keys), *order]
+    # Even rows that all tie spread over the ranges, by the task that they come from.
+    valued = rows.withColumns({"_range": F.spark_partition_id(), **{slot: own.value for slot, own in slots.items()}})
+    ranges = valued.repartitionByRange(*ordered, "_range").sortWithinPartitions(*ordered)
+    # Range bounds come from a sample, so they are fixed before several plans depend on them.
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = checkpoint(ranges.withColumns(places))
+
+    offsets = [offset or 0 for frame in frames.values() for offset in (frame.start, frame.end, 0)]
+    placed = ranges.withColumn("_home", F.col("_range"))
+    if any(offsets):
+        placed = _with_visitors(placed, -min(offsets), max(offsets))
+    if folds := {slot: frame.function for slot, frame in slots.items() if None in (frame.start, frame.end)}:
+        placed = lookup(placed, F.broadcast(_carried(ranges, keys, folds)), ["_range", *keys], null_safe=True)
+    results = {name: _over_range(slot, frame, keys) for name, (slot, frame) in zip(frames, slots.items())}
+    helpers = [name for name in placed.columns if name not in rows.columns]
+    return placed.withColumns(results).where("_home = _range").drop(*helpers)
+
+
+def _with_visitors(ranges: DataFrame, behind: int, ahead: int) -> DataFrame:
+    """Each row once for every `_range` with a row that sees it, when rows look so far `behind` and `ahead`."""
+    sizes = sorted(ranges.groupBy("_home").agg(F.min("_place"), F.count("*")).collect())
+    starts = [0, *accumulate(size for *_, size in sizes)]
+    visits = []
+    for (home, first_place, size), start in zip(sizes, starts):
+        hosts = range(max(bisect_right(starts, start - ahead) - 1, 0), bisect_left(starts[:-1], start + size + behind))
+        shift = first_place - start
+        visits += [(home, sizes[at][0], starts[at] - behind + shift, starts[at + 1] + ahead + shift) for at in hosts]
+    # A range visits its neighbours only, so this is a few rows per shuffle partition.
+    visits = F.broadcast(report_frame(ranges.sparkSession, visits, "_home int, _range int, _from long, _until long"))
+    return ranges.drop("_range").join(visits, "_home").where("_place >= _from AND _place < _until")
+
+
+def _carried(ranges: DataFrame, keys: Sequence[str], folds: Mapping[str, str]) -> DataFrame:
+    """For a range's first and last group, the only ones that can extend beyond it, the folds of its other ranges."""
+    folded = (F.call_function(fold, F.col(slot)).alias(slot) for slot, fold in folds.items())
+    totals = ranges.groupBy("_range", *columns(keys)).agg(F.min("_place").alias("_place"), *folded)
+    total = F.struct("_place", *columns(keys), *folds)
+    ends = totals.groupBy("_range").agg(F.array_distinct(F.array(F.min(total), F.max(total))).alias("_ends"))
+    group = Window.partitionBy(*columns(keys)).rowsBetween(Window.unboundedPreceding, -1)
+    others = (
+        F.call_function(fold, F.col(slot)).over(group.orderBy(way("_range"))).alias(f"{slot}_{side}")
+        for slot, fold in folds.items()
+        for side, way in (("earlier", F.asc), ("later", F.desc))
+    )
+    return ends.select("_range", F.inline("_ends")).select("_range", *columns(keys), *others)
+
+
+def _over_range(slot: str, frame: Frame, keys: Sequence[str]) -> Column:
+    def over(counted: str, order: Column, start: int, end: int) -> Column:
+        piece = Window.partitionBy("_range", *columns(keys)).orderBy(order).rowsBetween(start, end)
+        return F.call_function(frame.function, F.when(F.expr(counted), F.col(slot))).over(piece)
+
+    # The totals of the other ranges already count the visitors from there.
+    forward, first, last = F.asc("_place"), Window.unboundedPreceding, Window.unboundedFollowing
+    match frame.start, frame.end:
+        case None, None:
+            own, sides = over("_home = _range", forward, first, last), ("earlier", "later")
+        case None, end:
+            own, sides = over("_home >= _range", forward, first, end), ("earlier",)
+        case start, None:
+            # Spark would fold a frame that ends with its group anew for every row, so it is run backwards.
+            own, sides = over("_home <= _range", F.desc("_place"), first, -start), ("later",)
+        case start, end:
+            return over("true", forward, start, end)
+    return reduce(_COMBINED[frame.function], (F.col(f"{slot}_{side}") for side in sides), own)
 
 
 def running(
@@ -35,52 +128,11 @@ def running(
 
     `before`, `through` and `overall` name the columns for the rows ahead of the current one, for
     those and the current one, and for the whole group. The `max` of a struct that starts with
-    the order columns is the previous row. With no keys, all rows form one group.
-
-    A plain window sorts each group in one task. Here rows are cut into ranges of key and order,
-    each range runs its own window, and only range totals travel between the ranges of a group.
+    the order columns is the previous row. See `with_row_frames`.
     """
-    aggregate, combine = _FOLDS[fold]
-    # Range bounds come from a sample, so they are fixed before two plans depend on them.
-    ranges = checkpoint(
-        rows.repartitionByRange(*columns(keys), *order).withColumns({"_range": F.spark_partition_id(), "_value": value})
-    )
-
-    group = Window.partitionBy(*columns(keys))
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    later_ranges = group.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    # Only a range's first and last group can extend beyond it: two rows per range at most.
-    total = F.struct(*columns(keys), "_total")
-    carried = (
-        ranges.groupBy("_range", *columns(keys))
-        .agg(aggregate("_value").alias("_total"))
-        .groupBy("_range")
-        .agg(F.array_distinct(F.array(F.min(total), F.max(total))).alias("_ends"))
-        .select("_range", F.inline("_ends"))
-        .select(
-            "_range",
-            *columns(keys),
-            aggregate("_total").over(earlier_ranges).alias("_earlier"),
-            aggregate("_total").over(later_ranges).alias("_later"),
-        )
-        .where("_earlier IS NOT NULL OR _later IS NOT NULL")
-    )
-
-    piece = Window.partitionBy("_range", *columns(keys)).orderBy(*order)
-
-    def up_to(end: int) -> Column:
-        return combine(F.col("_earlier"), aggregate("_value").over(piece.rowsBetween(Window.unboundedPreceding, end)))
-
-    results = {
-        before: up_to(-1),
-        through: up_to(Window.currentRow),
-        overall: combine(up_to(Window.unboundedFollowing), F.col("_later")),
-    }
-    return (
-        lookup(ranges, F.broadcast(carried), ["_range", *keys], null_safe=True)
-        .withColumns({name: result for name, result in results.items() if name})
-        .drop("_range", "_value", "_earlier", "_later")
-    )
+    ends = {before: -1, through: 0, overall: None}
+    frames = {name: Frame(fold, value, None, end) for name, end in ends.items() if name}
+    return with_row_frames(rows, keys, order, frames)
 
 
 def with_next(

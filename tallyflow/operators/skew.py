@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns, filled, quoted
 
+# Rows that are measured to take at most this much memory may be broadcast.
+BROADCAST_BYTES = 32 << 20
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
 _SAMPLE_HITS = 20

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyflow.session import build_session
 from tests.awkward import write_awkward_datasets
-from tests.support import data_dir
+from tests.support import data_dir, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +22,23 @@ def awkward_dir(spark, tmp_path_factory):
 def dataset_dir(request):
     """Runs a test on the awkward rows and on the usual tables."""
     return request.getfixturevalue("awkward_dir") if request.param == "awkward" else data_dir(request.param)
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all rows that the test writes or checkpoints, which is where most jobs do their work."""
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("save", "parquet"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans

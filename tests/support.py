@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -62,6 +63,39 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@dataclass
+class Work:
+    """The rows that some jobs read from files and sent through shuffles."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    most_shuffled_to_a_task: int = 0
+
+
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Work]:
+    """What the jobs of a block did, by the session's own task metrics. It is filled when the block ends."""
+    context, work, group = spark.sparkContext, Work(), os.urandom(8).hex()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(place).taskMetrics().get() for place in range(tasks.size())):
+            work.rows_read += metrics.inputMetrics().recordsRead()
+            work.rows_shuffled += metrics.shuffleWriteMetrics().recordsWritten()
+            received = metrics.shuffleReadMetrics().recordsRead()
+            work.most_shuffled_to_a_task = max(work.most_shuffled_to_a_task, received)
+
+
+def files_under(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 

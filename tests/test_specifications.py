@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyflow import jobs
 from tallyflow.jobs.catalog import REPORTS
@@ -24,26 +23,6 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def stored_plans(spark, monkeypatch):
-    """The plans of all rows that the test writes or checkpoints, which is where most jobs do their work."""
-    plans = []
-
-    def record(owner, method, rows_of):
-        original = getattr(owner, method)
-
-        def recording(self, *arguments, **options):
-            plans.append(plan_of(rows_of(self)))
-            return original(self, *arguments, **options)
-
-        monkeypatch.setattr(owner, method, recording)
-
-    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
-    for method in ("save", "parquet"):
-        record(DataFrameWriter, method, lambda writer: writer._df)
-    return plans
-
-
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_report_matches_its_sql(spark, dataset_dir, stored_plans, name):
     result = REPORTS[name](spark, dataset_dir)
