@@ -10,6 +10,7 @@ from tallyflow.functions.names import tidy
 from tallyflow.functions.numbers import differs_materially, grouped_integer
 from tallyflow.jobs.population import CURRENT_YEAR, FIGURE_KEY, SECTION, file_of, years_in
 from tallyflow.operators.diff import LABELS, changed_columns, count_changes, diff, with_single_keys
+from tallyflow.operators.digests import digest_diff
 from tallyflow.sources.datasets import read_dataset
 
 
@@ -43,6 +44,19 @@ def register_typed_diff(spark: SparkSession, data_dir: str, year: int = CURRENT_
     )
 
 
+def register_boundary_changes(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """The municipalities that came, went, or changed their area, centre or postal codes, and so need new maps.
+
+    Few do from one edition to the next, so digests are compared first.
+    """
+    register = read_dataset(spark, data_dir, "muni_register")
+    geography = ["area_km2", "centre", "postal_codes"]
+    old, new = (register.where(F.col("edition") == own).select("muni_id", *geography) for own in (year - 1, year))
+    changes = with_single_keys(digest_diff(old, new, ["muni_id"], unique_keys=True), ["muni_id"])
+    changed = F.array_join(changed_columns(geography), ",").alias("changed_columns")
+    return changes.select("muni_id", LABELS.column, "old_area_km2", "new_area_km2", changed)
+
+
 def material_change_diff(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Only the changes worth a look: keys that come or go, and figures that move by over 5 and over a tenth.
 

@@ -52,7 +52,7 @@ def diff(
     side is shuffled once. A sample of the keys, taken when this is called, sends hot keys through
     a plan that spreads them over many tasks. For keys known to be unique, `hot_rows=None` saves it.
     """
-    old, new, keys = _align(old, new, keys)
+    old, new, keys = align(old, new, keys)
     hot = hot_key_condition(old.unionByName(new), keys, hot_rows) if hot_rows else None
     if hot is None:
         return _diff_by_key(old, new, keys, labels)
@@ -68,7 +68,7 @@ def count_changes(
 
     `by` is a part of the key. Labels without changes are absent.
     """
-    old, new, keys = _align(old, new, keys)
+    old, new, keys = align(old, new, keys)
     sides = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
     versions = sides.groupBy(*columns(old.columns)).agg(
         F.count_if("_old").alias("_olds"), F.count_if(~F.col("_old")).alias("_news")
@@ -100,7 +100,8 @@ def changed_columns(names: Sequence[str]) -> Column:
     return F.array_compact(F.array(*(F.when(_differs(name), name) for name in names)))
 
 
-def _align(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def align(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the old side's columns, and the keys in its spelling."""
     if not keys:
         raise ValueError("a diff needs at least one key column")
     theirs = resolve(new, old.columns, "the new dataset")
