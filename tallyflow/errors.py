@@ -39,3 +39,11 @@ class TableUnreadable(TallyflowError):
 
 class OutOfOrder(TallyflowError):
     """A job that needs its rows in order got a new one that belongs before those it has processed."""
+
+
+class UnreadableInput(TallyflowError):
+    """An input file cannot be read without altering or losing some of its text."""
+
+
+class AmbiguousLoad(TallyflowError):
+    """Several runs share a load date, so the rows of one cannot be told from those of another."""

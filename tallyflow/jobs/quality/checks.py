@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,6 +28,7 @@ from tallyflow.jobs.population import (
     years_in,
 )
 from tallyflow.operators.diff import LABELS, diff
+from tallyflow.operators.digests import digest_diff
 from tallyflow.operators.gate import CheckResult, first_findings, gate
 from tallyflow.operators.reconcile import TotalRule
 from tallyflow.sources.datasets import read_dataset
@@ -48,24 +50,27 @@ def check_snapshots(
     key_columns: str,
     export_path: str,
     sep: str = ";",
-    multiline: bool = False,
+    *,
     escape: str = '"',
+    digest_first: bool = False,
+    **reading: str | bool,
 ) -> CheckResult:
     """Fail if two CSV datasets differ, matching rows by the comma-separated `key_columns`.
 
-    Values are compared as text, so `1.000` differs from `1000`. Changes are counted per label.
+    Values are compared as text, so `1.000` differs from `1000`. Changes are counted per label. `digest_first`
+    finds the same changes with less shuffling if they are few. The `reading` options go to `read_csv`.
     """
     keys = [name.strip() for name in key_columns.split(",")]
-    old, new = (read_csv(spark, path, sep, multiline=multiline, escape=escape) for path in (old_csv, new_csv))
+    old, new = (read_csv(spark, path, sep, escape=escape, **reading) for path in (old_csv, new_csv))
     kinds = {label: column(LABELS.column) == label for label in LABELS.kinds}
-    return gate(diff(old, new, keys), export_path, sep, escape=escape, kinds=kinds)
+    return gate((digest_diff if digest_first else diff)(old, new, keys), export_path, sep, escape=escape, kinds=kinds)
 
 
 def check_sex_totals(
-    spark: SparkSession, csv: str, export_path: str, sep: str = ";", multiline: bool = False, escape: str = '"'
+    spark: SparkSession, csv: str, export_path: str, sep: str = ";", *, escape: str = '"', **reading: str | bool
 ) -> CheckResult:
     """Fail if, for any municipality of a CSV dataset, both sexes is not men plus women or one is missing."""
-    violations = SEX_RULE.violations(read_csv(spark, csv, sep, multiline=multiline, escape=escape), PLACE)
+    violations = SEX_RULE.violations(read_csv(spark, csv, sep, escape=escape, **reading), PLACE)
     return gate(violations, export_path, sep, escape=escape, sample_by=PLACE)
 
 
@@ -107,20 +112,20 @@ def run_suite(
     new_csv: str | None = None,
     key_columns: str | None = None,
     csv: str | None = None,
-    sep: str = ";",
-    multiline: bool = False,
-    escape: str = '"',
+    digest_first: bool = False,
+    **dialect: str | bool,
 ) -> SuiteResult:
-    """Run the snapshot diff and the sex total check, each only if its arguments are given."""
+    """Run the snapshot diff and the sex total check on files of one `dialect`, each only if its arguments are given."""
 
     def attempt(name: str, check: Callable[..., CheckResult], folder: str, *arguments: str | None) -> Outcome:
         if not all(arguments):
             return Outcome(name)
-        return _attempt(name, lambda: check(spark, *arguments, f"{export_dir}/{folder}", sep, multiline, escape))
+        return _attempt(name, lambda: check(spark, *arguments, f"{export_dir}/{folder}", **dialect))
 
+    check_changes = partial(check_snapshots, digest_first=digest_first)
     return SuiteResult(
         [
-            attempt("diff", check_snapshots, DIFF_EXPORT, old_csv, new_csv, key_columns),
+            attempt("diff", check_changes, DIFF_EXPORT, old_csv, new_csv, key_columns),
             attempt("sex_total", check_sex_totals, SEX_TOTAL_EXPORT, csv),
         ]
     )

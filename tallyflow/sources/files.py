@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.columns import column
+from tallyflow.sources.encoded_csv import EncodedCsv
+from tallyflow.sources.split_csv import SplitCsv
 
+CSV_READERS = {"split": SplitCsv, "detect_encoding": EncodedCsv}
 _TEXT_FORMATS = ("csv", "json", "xml")
 
 
@@ -43,17 +46,30 @@ class FileSource:
         return self.options
 
 
+Files = FileSource | SplitCsv | EncodedCsv
+
+
 def read_csv(
-    spark: SparkSession, path: str, sep: str = ";", *, multiline: bool = False, escape: str = '"'
+    spark: SparkSession,
+    path: str,
+    sep: str = ";",
+    *,
+    multiline: bool = False,
+    escape: str = '"',
+    encoding: str = "UTF-8",
+    reader: str = "spark",
 ) -> DataFrame:
     """A CSV dataset with a header. All columns are text and empty text is null.
 
     Quotes inside a value are doubled as in RFC 4180, unless `escape` names another character, such as a
     backslash. A file whose header differs from the others' fails the read instead of being read by position.
-    Use `multiline` only if quoted values hold line breaks: each file is then read by a single task.
+    Spark's own reader needs `multiline` if quoted values hold line breaks, and then reads each file in a single
+    task. The other `CSV_READERS` always allow them.
     """
-    options = {"header": "true", "enforceSchema": "false", "sep": sep, "escape": escape}
-    return FileSource(path, "csv", {**options, "multiLine": str(multiline).lower()}).read(spark)
+    options = {"header": "true", "enforceSchema": "false", "sep": sep, "escape": escape, "encoding": encoding}
+    if reader == "spark":
+        return FileSource(path, "csv", {**options, "multiLine": str(multiline).lower()}).read(spark)
+    return CSV_READERS[reader](path, options).read(spark)
 
 
 def read_date_range(spark: SparkSession, history: FileSource, partition: str, first: date, last: date) -> DataFrame:
