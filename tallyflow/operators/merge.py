@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,16 +25,20 @@ class MergeRule:
     null_safe: whether null equals null in a key. By default a key holding a null never matches.
     newer_by: if given, a stored row gives way only to a row that is greater in these columns.
     delete_flag: a boolean column of the incoming rows. Where true, the row removes its matches.
+    whole_keys: whether all stored rows of an incoming key give way to all its incoming rows, however many.
     """
 
     keys: Sequence[str]
     null_safe: bool = False
     newer_by: Sequence[str] = ()
     delete_flag: str | None = None
+    whole_keys: bool = False
 
     def __post_init__(self):
         if isinstance(self.keys, str) or not self.keys:
             raise ValueError("a merge needs a list of at least one key column")
+        if self.whole_keys and self.newer_by:
+            raise ValueError("whole keys are replaced whatever their order")
 
     def without_deletions(self, incoming: DataFrame) -> DataFrame:
         if self.delete_flag is None:
@@ -49,9 +53,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*columns(keys)).agg(latest.alias("_latest")).select(*columns(keys), "_latest.*")
 
 
-def count_matches(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+def count_matches(stored: DataFrame, incoming: DataFrame, rule: MergeRule, *, small_batch: bool = False) -> DataFrame:
     """The stored rows that have a match, with the number of incoming rows that match as `_matches`."""
     incoming_keys = incoming.groupBy(*columns(rule.keys)).agg(F.count("*").alias("_matches"))
+    incoming_keys = F.broadcast(incoming_keys) if small_batch else incoming_keys
     return lookup(stored, incoming_keys, rule.keys, "inner", null_safe=rule.null_safe)
 
 
@@ -66,25 +71,35 @@ def merge_rows(
 
     Each side is shuffled once, for a full outer join. That join cannot split a hot key, so keys with
     about `hot_rows` rows, found in a sample when this is called, are looked up by broadcast instead.
-    A `small_batch` is looked up as a whole, and Spark broadcasts it if its size allows.
+    A `small_batch`, whose size the caller has checked, is broadcast as a whole, and no stored row is shuffled.
     """
+    if rule.whole_keys:
+        return _replace_keys(stored, incoming, rule, small_batch)
     key_columns = columns(rule.keys)
-    all_keys = stored.select(*key_columns).union(incoming.select(*key_columns))
     changes = incoming.select(*key_columns, F.struct(*columns(incoming.columns)).alias("_change"))
     flagged = stored.withColumn("_stored", F.lit(True))
     if small_batch:
-        return _apply_changes(_pair_by_lookups(flagged, changes, rule), rule)
+        return _apply_changes(_pair_by_broadcast(flagged, changes, changes, rule), rule)
 
+    all_keys = stored.select(*key_columns).union(incoming.select(*key_columns))
     key_hash = F.expr(key_hash_sql(all_keys, rule.keys))
     hot = hot_key_condition(all_keys, rule.keys, hot_rows)
     if hot is None:
         return _apply_changes(_pair_by_join(flagged, changes, rule, key_hash), rule)
     usual_pairs = _pair_by_join(flagged.where(~hot), changes.where(~hot), rule, key_hash)
-    # At most MAX_HOT_KEYS keys are hot, and a lookup table has one row per key.
-    hot_pairs = _pair_by_lookups(flagged.where(hot), changes.where(hot), rule, F.broadcast)
+    # At most MAX_HOT_KEYS keys are hot. Repeated incoming keys match no stored row, so any one of their rows will do.
+    one_per_key = changes.where(hot).groupBy(*key_columns).agg(F.first("_change").alias("_change"))
+    hot_pairs = _pair_by_broadcast(flagged.where(hot), changes.where(hot), one_per_key, rule)
     return _apply_changes(usual_pairs.unionByName(hot_pairs), rule)
 
 
+def _replace_keys(stored: DataFrame, incoming: DataFrame, rule: MergeRule, small_batch: bool) -> DataFrame:
+    replaced = incoming.select(*columns(rule.keys)).distinct().withColumn(ACTION, F.lit("delete"))
+    old = lookup(stored, F.broadcast(replaced) if small_batch else replaced, rule.keys, null_safe=rule.null_safe)
+    new = rule.without_deletions(incoming).withColumn(ACTION, F.lit("insert"))
+    return old.withColumn(ACTION, F.nvl(ACTION, F.lit("keep"))).unionByName(new, allowMissingColumns=True)
+
+
 def _pair_by_join(stored: DataFrame, changes: DataFrame, rule: MergeRule, key_hash: Column) -> DataFrame:
     sides = ((column(key), F.col("_change")[key]) for key in rule.keys)
     same_key = all_of(ours.eqNullSafe(theirs) if rule.null_safe else ours == theirs for ours, theirs in sides)
@@ -93,18 +108,15 @@ def _pair_by_join(stored: DataFrame, changes: DataFrame, rule: MergeRule, key_ha
     return stored.join(hashed, (key_hash == F.col("_join_hash")) & same_key, "full").drop("_join_hash")
 
 
-def _pair_by_lookups(
-    stored: DataFrame, changes: DataFrame, rule: MergeRule, hint: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
+def _pair_by_broadcast(stored: DataFrame, changes: DataFrame, offered: DataFrame, rule: MergeRule) -> DataFrame:
+    """Pair without moving a stored row. `offered` is small and has a row for every key of `changes`."""
+
     def look_up(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, hint(table), rule.keys, how, null_safe=rule.null_safe)
+        return lookup(rows, F.broadcast(table), rule.keys, how, null_safe=rule.null_safe)
 
-    key_columns = columns(rule.keys)
-    # Repeated incoming keys match no stored row, so any one of their rows will do here.
-    one_per_key = changes.groupBy(*key_columns).agg(F.first("_change").alias("_change"))
-    matched_keys = look_up(stored.select(*key_columns), one_per_key.drop("_change"), "left_semi").distinct()
+    matched_keys = look_up(stored.select(*columns(rule.keys)), offered.drop("_change"), "left_semi").distinct()
     unmatched = look_up(changes, matched_keys, "left_anti").select("_change")
-    return look_up(stored, one_per_key, "left").unionByName(unmatched, allowMissingColumns=True)
+    return look_up(stored, offered, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
 def _apply_changes(pairs: DataFrame, rule: MergeRule) -> DataFrame:

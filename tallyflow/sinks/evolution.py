@@ -15,44 +15,54 @@ _WIDENINGS = (
 )
 # Within each of these families, a column's values are converted to the stored type if they survive that.
 _CONVERTIBLE = (T.NumericType, (T.DateType, T.TimestampNTZType), (T.DateType, T.TimestampType))
+# The largest value of an integer type, where a floating type rounds it up and the cast back hides that.
+_ROUNDED_UP = {
+    (T.IntegerType(), T.FloatType()): 2**31 - 1,
+    (T.LongType(), T.FloatType()): 2**63 - 1,
+    (T.LongType(), T.DoubleType()): 2**63 - 1,
+}
 
 
-def evolve(stored: T.StructType, incoming: T.StructType, within: str = "") -> T.StructType:
+def evolve(stored: T.StructType, incoming: T.StructType, widen: bool = False, within: str = "") -> T.StructType:
     """The stored columns followed by the new ones, all nullable. Names match without regard to case.
 
-    Structs gain fields in the same way, and integers and floats widen. A column of another kind of
-    number, or of dates against timestamps, keeps its stored type: see `loses_value`. Any other
-    difference of type is refused, where a union would silently cast one side.
+    Structs gain fields in the same way. With `widen`, integers and floats grow to the incoming width.
+    Otherwise a column of another kind of number, or of dates against timestamps, keeps its stored type:
+    see `loses_value`. Any other difference of type is refused, where a union would silently cast one side.
     """
     arriving = {field.name.lower(): field for field in incoming}
     if len(arriving) != len(incoming):
         raise SchemaConflict(f"column names differ only in case: {', '.join(within + n for n in incoming.names)}")
+    pairs = [(field, arriving.pop(field.name.lower(), field)) for field in stored]
     fields = []
-    for field in stored:
-        match = arriving.pop(field.name.lower(), field)
-        converted = not within and _is_converted(field.dataType, match.dataType)
-        common = field.dataType if converted else _common_type(field.dataType, match.dataType, within + field.name)
-        fields.append(T.StructField(field.name, common))
-    for field in arriving.values():
-        fields.append(T.StructField(field.name, _common_type(field.dataType, field.dataType, within + field.name)))
+    for field, match in (*pairs, *((new, new) for new in arriving.values())):
+        own, other = field.dataType, match.dataType
+        stays = not within and _is_converted(own, other) and not (widen and _fits(own, other))
+        fields.append(T.StructField(field.name, own if stays else _common_type(own, other, widen, within + field.name)))
     return T.StructType(fields)
 
 
+def converted(name: str, schema: T.StructType) -> Column:
+    return column(name).try_cast(schema[name].dataType)
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows' own columns in the spelling, order and types that `schema` gives them."""
     supplied = {name.lower() for name in rows.columns}
-    converted = rows.withColumns(
-        {own.name: column(own.name).try_cast(stored) for own, stored in _conversions(rows, schema)}
-    )
-    return converted.to(T.StructType([field for field in schema if field.name.lower() in supplied]))
+    if conversions := _conversions(rows, schema):
+        rows = rows.withColumns({own.name: column(own.name).try_cast(stored) for own, stored in conversions})
+    return rows.to(T.StructType([field for field in schema if field.name.lower() in supplied]))
 
 
 def loses_value(rows: DataFrame, schema: T.StructType) -> Column:
     """True for a row with a value that would not come back the same from the type that `schema` gives it."""
-    return any_of(
-        ~column(own.name).try_cast(stored).try_cast(own.dataType).eqNullSafe(column(own.name))
-        for own, stored in _conversions(rows, schema)
-    )
+    losses = []
+    for own, stored in _conversions(rows, schema):
+        value = column(own.name)
+        losses.append(~value.try_cast(stored).try_cast(own.dataType).eqNullSafe(value))
+        for pair in {(own.dataType, stored), (stored, own.dataType)} & _ROUNDED_UP.keys():
+            losses.append(value.try_cast(pair[0]).eqNullSafe(_ROUNDED_UP[pair]))
+    return any_of(losses)
 
 
 def _conversions(rows: DataFrame, schema: T.StructType) -> list[tuple[T.StructField, T.DataType]]:
@@ -61,27 +71,29 @@ def _conversions(rows: DataFrame, schema: T.StructType) -> list[tuple[T.StructFi
     return [(own, target) for own, target in pairs if _is_converted(target, own.dataType)]
 
 
+def _fits(narrow: T.DataType, wide: T.DataType) -> bool:
+    return narrow == wide or any(narrow in ladder and wide in ladder[ladder.index(narrow) :] for ladder in _WIDENINGS)
+
+
 def _is_converted(stored: T.DataType, incoming: T.DataType) -> bool:
-    if stored == incoming or any(stored in ladder and incoming in ladder for ladder in _WIDENINGS):
-        return False
-    return any(isinstance(stored, family) and isinstance(incoming, family) for family in _CONVERTIBLE)
+    related = any(isinstance(stored, family) and isinstance(incoming, family) for family in _CONVERTIBLE)
+    return related and not _fits(incoming, stored)
 
 
-def _common_type(stored: T.DataType, incoming: T.DataType, name: str) -> T.DataType:
+def _common_type(stored: T.DataType, incoming: T.DataType, widen: bool, name: str) -> T.DataType:
     match stored, incoming:
         case T.NullType(), T.NullType():
             raise SchemaConflict(f"column {name} has no type; cast its nulls to one")
         case _, T.NullType():
             return stored
         case T.StructType(), T.StructType():
-            return evolve(stored, incoming, f"{name}.")
+            return evolve(stored, incoming, widen, f"{name}.")
         case T.ArrayType(), T.ArrayType():
-            return T.ArrayType(_common_type(stored.elementType, incoming.elementType, f"{name}[]"))
+            return T.ArrayType(_common_type(stored.elementType, incoming.elementType, widen, f"{name}[]"))
         case T.MapType(), T.MapType() if stored.keyType == incoming.keyType:
-            return T.MapType(stored.keyType, _common_type(stored.valueType, incoming.valueType, f"{name}[]"))
-    if stored == incoming:
+            return T.MapType(stored.keyType, _common_type(stored.valueType, incoming.valueType, widen, f"{name}[]"))
+    if _fits(incoming, stored):
         return stored
-    for ladder in _WIDENINGS:
-        if stored in ladder and incoming in ladder:
-            return max(stored, incoming, key=ladder.index)
+    if widen and _fits(stored, incoming):
+        return incoming
     raise SchemaConflict(f"column {name} is stored as {stored.simpleString()} but arrives as {incoming.simpleString()}")

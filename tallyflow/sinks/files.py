@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.errors import OutputExists
 from tallyflow.functions.columns import columns
+from tallyflow.sinks.layout import Partition, in_partitions
 from tallyflow.sources.files import FileSource
 from tallyflow.storage import Location, OwnFolder, measured
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
+FILE_SAVE_MODES = (*SAVE_MODES, "overwrite_partitions")
+_PARALLEL_MOVES = 16
 
 # RFC 4180 quoting, and no trimming, which Spark's CSV writer would otherwise do.
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -24,7 +28,8 @@ EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 class FileSink:
     """A folder in any Spark format and save mode.
 
-    Overwriting a partitioned folder removes every earlier partition. `rebalance` adds a shuffle
+    `overwrite` replaces every earlier partition. `overwrite_partitions` is Spark's dynamic overwrite: it replaces
+    those for which there are rows and leaves the files of the others untouched. `rebalance` adds a shuffle
     that gives each partition a few well-sized files and splits a large one over many tasks.
     """
 
@@ -36,8 +41,10 @@ class FileSink:
     rebalance: bool = False
 
     def __post_init__(self):
-        if self.save_mode not in SAVE_MODES:
-            raise ValueError(f"unknown save mode {self.save_mode!r}; use one of {', '.join(SAVE_MODES)}")
+        if self.save_mode not in FILE_SAVE_MODES:
+            raise ValueError(f"unknown save mode {self.save_mode!r}; use one of {', '.join(FILE_SAVE_MODES)}")
+        if self.save_mode == "overwrite_partitions" and not self.partition_by:
+            raise ValueError("overwrite_partitions needs partition columns")
 
     def write(self, rows: DataFrame) -> int:
         """Write the rows and return how many were written."""
@@ -46,8 +53,9 @@ class FileSink:
         if self.rebalance:
             rows = rows.hint("rebalance", *columns(self.partition_by))
         rows, observation = measured(rows, rows=F.count("*"))
-        writer = rows.write.option("partitionOverwriteMode", "static").options(**self.options)
-        writer.save(self.path, self.format, self.save_mode, list(self.partition_by) or None)
+        dynamic = self.save_mode == "overwrite_partitions"
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static").options(**self.options)
+        writer.save(self.path, self.format, "overwrite" if dynamic else self.save_mode, list(self.partition_by) or None)
         return observation.get["rows"]
 
     def source(self, schema: StructType | str | None = None) -> FileSource:
@@ -62,11 +70,11 @@ class FileSink:
         """Write so that repeating the call with the same `receipt`, after any failure, adds nothing twice.
 
         The files are first completed in a hidden folder beside the target, and the receipt records
-        that folder. Only then are they moved in, by one rename per partition; a repeated call moves
-        whatever is left. Only an unpartitioned target that exists must take them file by file.
+        that folder. Only then are they moved in: a new partition by one rename, and the files for an existing
+        one side by side, so that the layout is that of a plain append. A repeated call moves whatever is left.
         An overwrite needs none of this, because it can simply be done again.
         """
-        if self.save_mode == "overwrite":
+        if self.save_mode.startswith("overwrite"):
             return self.write(rows)
         spark = rows.sparkSession
         target = Location(spark, self.path)
@@ -88,8 +96,21 @@ class FileSink:
         staging.discard()
         return count
 
+    def drop_partitions(self, spark: SparkSession, *partitions: Partition) -> str | None:
+        """Take whole partitions out of the folder, each in one step and without touching the others.
+
+        Nothing is deleted. They are kept in a new folder beside this one, from where they can be moved back.
+        Returns that folder, or None if none of the partitions exists.
+        """
+        target = Location(spark, self.path)
+        dropped = in_partitions(target.partitions(len(self.partition_by)), self.partition_by, partitions)
+        kept = OwnFolder(spark, target.parent.uri, "_dropped")
+        for partition in dropped:
+            (target / partition).move_to(kept / partition)
+        return kept.uri if dropped else None
+
     def _leaves_existing(self, rows: DataFrame) -> bool:
-        if self.save_mode in ("overwrite", "append") or not Location(rows.sparkSession, self.path).exists():
+        if self.save_mode.startswith(("overwrite", "append")) or not Location(rows.sparkSession, self.path).exists():
             return False
         if self.save_mode == "ignore":
             return True
@@ -97,15 +118,14 @@ class FileSink:
 
 
 def _publish(staging: Location, target: Location, depth: int) -> None:
-    if depth == 0 and target.exists():
-        for name in staging.names():
-            if not name.startswith(("_", ".")):
-                (staging / name).move_to(target / name)
-        return
+    paths = []
     for partition in staging.partitions(depth) if staging.exists() else ():
-        place = target / partition
-        # Spark reads a plain folder inside a partition as part of that partition.
-        (staging / partition).move_to(place / f"load-{staging.uri.rpartition('-')[2]}" if place.exists() else place)
+        if (target / partition).exists():
+            paths += [f"{partition}/{name}" for name in (staging / partition).data_files()]
+        else:
+            paths.append(partition)
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as movers:
+        list(movers.map(lambda path: (staging / path).move_to(target / path), paths))
     target.make_folder()
 
 

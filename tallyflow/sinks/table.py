@@ -8,22 +8,25 @@ dataset `audit/`, which no read of the rows depends on.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timezone
-from typing import NamedTuple
-from urllib.parse import unquote
+from datetime import datetime, timedelta, timezone
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.errors import MergeConflict, SchemaConflict, TableNotFound, TableUnreadable, WriteRefused
-from tallyflow.functions.columns import any_of, column, columns, resolve
+from tallyflow.functions.columns import any_of, column, columns, resolve, row_bytes
 from tallyflow.operators.merge import ACTION, MergeRule, count_matches, merge_rows
-from tallyflow.sinks.evolution import conform, evolve, loses_value
+from tallyflow.operators.skew import BROADCAST_BYTES
+from tallyflow.sinks.evolution import conform, converted, evolve, loses_value
+from tallyflow.sinks.layout import BUCKET, Buckets, Layout, Partition, can_bucket, in_partitions, within_reach
+from tallyflow.sinks.packing import TARGET_FILE_BYTES, Packed, dealt_to_files, plan_packing
 from tallyflow.sources.reports import report_frame
 from tallyflow.storage import NULL_FOLDER_VALUE, Location, OwnFolder, measured
 
@@ -32,10 +35,10 @@ HISTORY_SCHEMA = """
     rows_updated bigint, rows_deleted bigint, row_count bigint, parameters map<string,string>
 """
 
-SMALL_FOLDER_BYTES = 128 << 20
+# A hidden column: the version of the write that inserted or last updated the row.
+WRITTEN_IN = "_written_in"
+RETENTION = timedelta(hours=1)
 
-# A batch is small if it has at most this many rows and the table has ten times as many as the batch.
-_SMALL_BATCH_ROWS = 200_000
 _PARTITION_TYPES = (T.IntegralType, T.StringType, T.DateType, T.BooleanType)
 
 # Per table, the folders that this process wrote. Only these are ever removed.
@@ -53,43 +56,68 @@ class WriteId(NamedTuple):
 class Write:
     """What one write did: a row of the audit dataset. Writes are numbered from 0 by `version`."""
 
-    version: int = -1
-    written_at: str = ""
     operation: str = ""
     save_mode: str = ""
     rows_inserted: int = 0
     rows_updated: int = 0
     rows_deleted: int = 0
     row_count: int = 0
+    version: int = -1
+    written_at: str = ""
     parameters: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class _Pointer:
-    """`folders` are paths under `data/`, each one partition of one write."""
+    """`folders` are paths under `data/`, each one place of one write. Replaced ones are `kept_until` a Unix time."""
 
     schema: T.StructType = field(default_factory=T.StructType)
-    partition_by: Sequence[str] = ()
+    layout: Layout = Layout()
     folders: Sequence[str] = ()
+    kept_until: Mapping[str, float] = field(default_factory=dict)
     writers: Mapping[str, int] = field(default_factory=dict)
     last: Write = field(default_factory=Write)
 
+    @classmethod
+    def from_json(cls, stored: dict[str, Any]) -> _Pointer:
+        buckets = stored.pop("buckets", None)
+        layout = Layout(stored.pop("partition_by"), buckets and Buckets(**buckets))
+        return cls(T.StructType.fromJson(stored.pop("schema")), layout, last=Write(**stored.pop("last")), **stored)
+
+    def to_json(self) -> dict[str, Any]:
+        stored = asdict(replace(self, schema=self.schema.jsonValue()))
+        return stored.pop("layout") | stored
+
     @property
     def exists(self) -> bool:
         return self.last.version >= 0
 
+    @property
+    def retained(self) -> dict[str, float]:
+        return {name: until for name, until in self.kept_until.items() if until > time.time()}
+
     def has_written(self, once: WriteId | None) -> bool:
         return once is not None and self.writers.get(once.writer, -1) >= once.sequence
 
+    def without(self, folders: Collection[str]) -> _Pointer:
+        return replace(self, folders=sorted(set(self.folders) - set(folders)))
+
+    def with_room_for(self, rows: int, partitions: int = 1) -> _Pointer:
+        """With enough buckets for so many rows, in its own partitions or in `partitions` if that is more."""
+        partitions = max(len(set(map(self.layout.partition_of, self.folders))), partitions, 1)
+        return replace(self, layout=self.layout.grown_for(rows // partitions))
+
 
 class Table:
     """A table at `path`, for one writer at a time. `parameters` are recorded with each write.
 
-    `partition_by` takes effect when the table is created or overwritten; other writes must then declare
-    the same columns or none. Partition by the first key columns, and a merge costs what it touches.
+    `partition_by` and `buckets` take effect when the table is created or overwritten; other writes must then
+    declare the same partition columns or none. A table that a merge creates is bucketed by that merge's key
+    unless told otherwise. Stored types never change, unless `widen` lets integers and floats grow.
 
-    Replaced folders that this process wrote are removed one write later, so rows that were read before
-    a write stay readable until the next. Those of earlier processes are listed by `unused_paths`.
+    Folders that a write replaces are kept for `retain`, so that a read which was opened before stays valid that
+    long. A later write, or `clean_up`, then removes those that this process wrote. It never removes what
+    another process wrote: `unused_paths` lists that.
     """
 
     def __init__(
@@ -98,12 +126,18 @@ class Table:
         path: str,
         parameters: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        *,
+        buckets: Buckets | None = None,
+        retain: timedelta = RETENTION,
+        widen: bool = False,
     ):
         self._spark = spark
         self._root = Location(spark, path)
         self._data, self._audit, self._pointer = (self._root / name for name in ("data", "audit", "current.json"))
         self._parameters = dict(parameters or {})
-        self._partition_by = list(partition_by)
+        self._declared = Layout(list(partition_by), buckets)
+        self._retain = retain
+        self._widen = widen
 
     def exists(self) -> bool:
         return self._current().exists
@@ -114,9 +148,11 @@ class Table:
     def has_written(self, once: WriteId) -> bool:
         return self._current().has_written(once)
 
-    def read(self) -> DataFrame:
+    def read(self, *, written_in: bool = False) -> DataFrame:
+        """The rows as they are now, whatever is written later; on request with the column `WRITTEN_IN`."""
         current = self._existing()
-        return self._scan(current.folders, current.schema)
+        rows = self._scan(current.folders, current.schema)
+        return rows if written_in else rows.drop(WRITTEN_IN)
 
     def history(self) -> DataFrame:
         """The audit dataset: one row per completed write, with its time, operation, row counts and parameters."""
@@ -126,15 +162,6 @@ class Table:
         self._record(current.last)
         return self._spark.read.json(self._audit.uri, HISTORY_SCHEMA)
 
-    def unused_paths(self) -> list[str]:
-        """Folders of replaced rows and interrupted writes. They may be removed while nobody reads or writes."""
-        current = self._current()
-        used = {folder.partition("/")[0] for folder in current.folders}
-        unused = [name for name in self._data.names() if name not in used]
-        for name in used:
-            unused += set(self._folders_of(name, current.partition_by)) - set(current.folders)
-        return [f"{self._data.uri}/{name}" for name in sorted(unused)]
-
     def append(self, rows: DataFrame, once: WriteId | None = None) -> Write | None:
         """Add the rows and any new columns. Returns None if `once` was written before."""
         return self._add(self._current(), rows, "append", once)
@@ -143,129 +170,224 @@ class Table:
         """Replace rows and schema. The rows may be derived from the table itself."""
         return self._add(self._current(), rows, "overwrite", once)
 
+    def overwrite_partitions(self, rows: DataFrame, once: WriteId | None = None) -> Write | None:
+        """Replace every partition for which there are rows. The others are neither read nor written."""
+        base = self._current()
+        if not (base.layout if base.exists else self._declared).partition_by:
+            raise WriteRefused(f"{self._root.uri} has no partitions to overwrite")
+        return self._add(base, rows, "overwrite_partitions", once)
+
+    def drop_partitions(self, *partitions: Partition) -> Write:
+        """Take whole partitions out of the table, without touching the others. They need not exist."""
+        base = self._existing()
+        dropped = in_partitions(base.folders, base.layout.partition_by, partitions)
+        done = Write("DELETE", "drop_partitions", rows_deleted=self._count(dropped, base))
+        return self._commit(base, base.without(dropped), None, done)
+
     def merge(self, rows: DataFrame, rule: MergeRule | Sequence[str], once: WriteId | None = None) -> Write | None:
         """Upsert the rows by a rule or a list of key columns. A missing table takes them as they are.
 
-        Only folders that hold a matching key are rewritten. If several incoming rows match one stored
-        row the merge is refused.
+        Only the partitions and buckets of the incoming keys are read, and of those only the folders that
+        hold a matching key are rewritten. A batch of up to `BROADCAST_BYTES` is broadcast, so that no stored
+        row is shuffled. If several incoming rows match one stored row the merge is refused.
         """
         rule = rule if isinstance(rule, MergeRule) else MergeRule(rule)
         resolve(rows, [*rule.keys, *rule.newer_by], "the incoming dataset")
         base = self._current()
         if not base.exists:
-            return self._add(base, rule.without_deletions(rows), "merge", once)
+            return self._add(base, rule.without_deletions(rows), "merge", once, rule.keys)
         if base.has_written(once):
             return None
         target = self._evolved(base, rule.without_deletions(rows))
-        shape = self._scan([], target.schema)
-        rule = replace(rule, keys=resolve(shape, rule.keys), newer_by=resolve(shape, rule.newer_by))
-        batch_layout = target.partition_by if set(target.partition_by) <= set(rule.keys) else ()
-
-        # The batch is stored first: it is then computed once, and joins can go by its true size.
-        with self._new_folder() as batch:
-            batch_schema, batch_rows = self._store(rows, evolve(target.schema, rows.schema), batch_layout, batch)
-            arrived = self._folders_of(batch.name, batch_layout)
-            incoming = self._scan(arrived, batch_schema)
-            partitions = {folder.partition("/")[2] for folder in arrived}
-            in_reach = [name for name in base.folders if not batch_layout or name.partition("/")[2] in partitions]
-            touched = self._folders_matching(in_reach, target, incoming, rule)
-            if not touched and rule.delete_flag is None and batch_layout == target.partition_by:
-                return self._commit(base, target, batch, "MERGE", "merge", once, batch_rows)
-
-            small_batch = batch_rows <= min(_SMALL_BATCH_ROWS, base.last.row_count // 10)
-            merged = merge_rows(self._scan(touched, target.schema), incoming, rule, small_batch=small_batch)
-            merged, actions = measured(
-                merged, **{name: F.count_if(F.col(ACTION) == name) for name in ("insert", "update", "delete")}
-            )
+        rule = replace(rule, keys=resolve(target.schema, rule.keys), newer_by=resolve(target.schema, rule.newer_by))
+
+        with self._staged(rows, target, rule.keys) as (incoming, size, in_reach):
+            if not size["rows"]:
+                return self._commit(base, target, None, Write("MERGE", "merge"), once)
+            small = size["bytes"] <= BROADCAST_BYTES
+            # As one task, a small batch needs no shuffle to be grouped and adds one file per bucket at most.
+            incoming = incoming.coalesce(1) if small else incoming
+            touched, matched = self._folders_matching(in_reach, target, incoming, rule, small)
+            merged = merge_rows(self._scan(touched, target.schema), incoming, rule, small_batch=small)
+            target = target.with_room_for(base.last.row_count + size["rows"] - matched).without(touched)
             with self._new_folder() as rewritten:
-                kept = merged.where(F.col(ACTION) != "delete").drop(ACTION)
-                self._store(kept, target.schema, target.partition_by, rewritten)
-        batch.discard()
-        target = replace(target, folders=sorted(set(base.folders) - set(touched)))
-        return self._commit(base, target, rewritten, "MERGE", "merge", once, *actions.get.values())
-
-    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> Write | None:
-        """Pack each partition's folders of under `small_bytes` into one. Rows and write ids stay as they are.
-
-        Larger folders, and a partition's only small one, are not read. So the cost follows what was appended
-        since the last call, not the size of the table. Returns None if there is nothing to pack.
+                merged, actions = measured(
+                    self._placed(merged, target, gather=not small),
+                    **{name: F.expr(f"count_if({ACTION} = '{name}')") for name in ("insert", "update", "delete")},
+                )
+                self._store(merged.where(f"{ACTION} != 'delete'").drop(ACTION), target, rewritten)
+        return self._commit(base, target, rewritten, Write("MERGE", "merge", *actions.get.values()), once)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, partitions: Sequence[Partition] = ({},)) -> list[Packed]:
+        """Pack the small files of some partitions, by default all, into as few of about `target_bytes` as they need.
+
+        Rows and write ids stay as they are, and so do the files of a partition that is packed already.
+        Returns the files and bytes of each chosen partition before and after.
         """
         base = self._existing()
-        small = _sharing_a_partition(
-            [name for name in _sharing_a_partition(base.folders) if (self._data / name).size() < small_bytes]
-        )
-        if not small:
-            return None
-        # Unlike a repartition, this lets Spark split a partition that holds most of the rows.
-        rows = self._scan(small, base.schema).hint("rebalance", *columns(base.partition_by))
-        with self._new_folder() as packed:
-            self._store(rows, base.schema, base.partition_by, packed)
-        target = replace(base, folders=sorted(set(base.folders) - set(small)))
-        return self._commit(base, target, packed, "COMPACT", "compact", None, 0)
-
-    def _add(self, base: _Pointer, rows: DataFrame, save_mode: str, once: WriteId | None) -> Write | None:
+        before = after = self._file_sizes(base, partitions)
+        # Tiny files are mostly footer, so packing them may show that still fewer are enough.
+        while moves := plan_packing(after, target_bytes):
+            folders = [move.folder for move in moves]
+            rows = self._scan(folders, base.schema)
+            file = rows.metadataColumn("_metadata")
+            draw = F.xxhash64(file.file_name, file.row_index)
+            rows = rows.withColumns({"_folder": _folder(file.file_path, base.layout), "_draw": draw})
+            with self._new_folder() as packed:
+                # Rows keep the bucket of their folder, also if the table has grown since.
+                rows = rows.withColumn(BUCKET, F.substring_index("_folder", "=", -1).try_cast("int"))
+                self._store(dealt_to_files(rows, moves), base, packed)
+            self._commit(base, base.without(folders), packed, Write("COMPACT", "compact"))
+            base = self._existing()
+            after = self._file_sizes(base, partitions)
+
+        totals = defaultdict(lambda: ([], []))
+        for moment, sizes in enumerate((before, after)):
+            for folder, files in sizes.items():
+                totals[base.layout.partition_of(folder)][moment].extend(files)
+        return [Packed(name, len(old), sum(old), len(new), sum(new)) for name, (old, new) in sorted(totals.items())]
+
+    def clean_up(self) -> list[str]:
+        """Remove the replaced folders that this process wrote and that need no longer be kept.
+
+        Returns the `unused_paths` that remain because another process wrote them.
+        """
+        current = self._current()
+        self._remove_own_except({*current.folders, *current.retained})
+        return self.unused_paths()
+
+    def unused_paths(self) -> list[str]:
+        """Replaced folders past their retention, and those of interrupted writes. They may go while nobody writes."""
+        current = self._current()
+        needed = {*current.folders, *current.retained}
+        writes = {folder.partition("/")[0] for folder in needed}
+        unused = [name for name in self._data.names() if name not in writes]
+        for write, depth in {(name.partition("/")[0], name.count("/")) for name in needed}:
+            unused += set(self._folders_of(write, depth)) - needed
+        return [f"{self._data.uri}/{name}" for name in sorted(unused)]
+
+    def _add(
+        self, base: _Pointer, rows: DataFrame, save_mode: str, once: WriteId | None, keys: Sequence[str] = ()
+    ) -> Write | None:
         if base.has_written(once):
             return None
-        if save_mode == "overwrite" or not base.exists:
-            layout = resolve(rows, self._partition_by or base.partition_by, "the incoming dataset")
-            target = replace(base, schema=evolve(T.StructType(), rows.schema), partition_by=layout, folders=())
-            if not all(isinstance(target.schema[name].dataType, _PARTITION_TYPES) for name in layout):
-                raise SchemaConflict("a table can be partitioned by integers, texts, dates and booleans only")
-        else:
-            target = self._evolved(base, rows)
+        anew = save_mode == "overwrite" or not base.exists
+        target = self._created(base, rows, keys) if anew else self._evolved(base, rows)
+        deleted = base.last.row_count if anew else 0
+        partition = columns(resolve(rows, target.layout.partition_by, "the incoming dataset"))
+        if target.layout.buckets:
+            count, partitions = rows.agg(F.count("*"), F.approx_count_distinct(F.hash(F.lit(0), *partition))).first()
+            target = target.with_room_for(base.last.row_count - deleted + count, partitions)
+
         self._audit.make_folder()
         with self._new_folder() as folder:
-            _, inserted = self._store(rows, target.schema, target.partition_by, folder)
-        dropped = base.last.row_count if save_mode == "overwrite" else 0
-        return self._commit(base, target, folder, "WRITE", save_mode, once, inserted, 0, dropped)
+            inserted = self._store(self._placed(_stamped(rows, base), target, gather=True), target, folder)["rows"]
+            if save_mode == "overwrite_partitions":
+                partition_of = target.layout.partition_of
+                arrived = set(map(partition_of, self._folders_of(folder.name, len(partition))))
+                replaced = [name for name in target.folders if partition_of(name) in arrived]
+                target, deleted = target.without(replaced), self._count(replaced, base)
+        return self._commit(base, target, folder, Write("WRITE", save_mode, inserted, 0, deleted), once)
+
+    def _created(self, base: _Pointer, rows: DataFrame, keys: Sequence[str]) -> _Pointer:
+        schema = evolve(T.StructType(), _own_schema(rows))
+        partition_by = resolve(schema, self._declared.partition_by or base.layout.partition_by, "the incoming dataset")
+        if not all(isinstance(schema[name].dataType, _PARTITION_TYPES) for name in partition_by):
+            raise SchemaConflict("a table can be partitioned by integers, texts, dates and booleans only")
+        if buckets := self._declared.buckets:
+            keys = resolve(schema, buckets.keys, "the incoming dataset")
+        elif buckets := base.layout.buckets:
+            keys = buckets.keys
+        wanted = {name.lower() for name in keys} - {name.lower() for name in partition_by}
+        hashed = [own.name for own in schema if own.name.lower() in wanted and can_bucket(own.dataType)]
+        buckets = replace(buckets or Buckets(hashed), keys=hashed) if hashed else None
+        return replace(base, schema=schema, layout=Layout(partition_by, buckets), folders=())
 
     def _evolved(self, base: _Pointer, rows: DataFrame) -> _Pointer:
-        declared, stored = ([name.lower() for name in names] for names in (self._partition_by, base.partition_by))
+        declared, stored = ([name.lower() for name in own.partition_by] for own in (self._declared, base.layout))
         if declared and declared != stored:
             raise SchemaConflict(f"{self._root.uri} is partitioned by {stored}, not by {declared}")
-        return replace(base, schema=evolve(base.schema, rows.schema))
-
-    def _store(
-        self, rows: DataFrame, schema: T.StructType, layout: Sequence[str], folder: Location
-    ) -> tuple[T.StructType, int]:
-        """Write the rows in the types of `schema`. Returns the schema and the number of the rows written."""
-        resolve(rows, layout, "the incoming dataset")
-        texts = (column(name) for name in layout if isinstance(schema[name].dataType, T.StringType))
+        return replace(base, schema=evolve(base.schema, _own_schema(rows), self._widen))
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, target: _Pointer, keys: Sequence[str]
+    ) -> Iterator[tuple[DataFrame, dict[str, Any], list[str]]]:
+        """A batch stored in the table's types, so that it is computed once; its size; and the folders it can match."""
+        schema, levels = evolve(target.schema, _own_schema(rows)), target.layout.levels_fixed_by(keys)
+        bucket = target.layout.buckets and target.layout.buckets.number(rows, schema)
+        place = F.array(*((bucket if name == BUCKET else converted(name, schema)).cast("string") for name in levels))
+        supplied = {name.lower() for name in rows.columns}
+        folder = OwnFolder(self._spark, self._data.uri, "_write=batch")
+        try:
+            rows, flat = _stamped(rows, target), replace(target, schema=schema, layout=Layout())
+            size = self._store(rows, flat, folder, bytes=F.sum(row_bytes(rows)), places=F.collect_set(place))
+            batch = self._scan([folder.name], T.StructType([own for own in schema if own.name.lower() in supplied]))
+            yield batch, size, within_reach(target.folders, levels, size["places"])
+        finally:
+            folder.discard()
+
+    @staticmethod
+    def _placed(rows: DataFrame, target: _Pointer, gather: bool) -> DataFrame:
+        """The rows with their bucket. To `gather` them costs a shuffle but spares each bucket a file per task."""
+        buckets = target.layout.buckets
+        if buckets is None:
+            return rows
+        rows = rows.withColumn(BUCKET, buckets.number(rows, target.schema))
+        # Unlike a repartition, this lets Spark split a bucket that holds most of the rows.
+        return rows.hint("rebalance", *columns(target.layout.levels)) if gather and buckets.count > 1 else rows
+
+    def _store(self, rows: DataFrame, target: _Pointer, folder: Location, **measures: Column) -> dict[str, Any]:
+        """Write the rows in the target's types and layout. Returns their number as `rows`, and the `measures`."""
+        schema, layout = target.schema, target.layout
+        texts = (column(name) for name in layout.partition_by if isinstance(schema[name].dataType, T.StringType))
         rows, observation = measured(
             rows,
             rows=F.count("*"),
             inexact=F.count_if(loses_value(rows, schema)),
             unnamed=F.count_if(any_of(text.isin("", NULL_FOLDER_VALUE) for text in texts)),
+            **measures,
         )
-        rows = conform(rows, schema)
-        rows.write.parquet(folder.uri, partitionBy=list(layout) or None)
-        counts = observation.get
-        if counts["inexact"]:
-            raise SchemaConflict(f"{counts['inexact']} rows hold a value that {self._root.uri} cannot store exactly")
-        if counts["unnamed"]:
-            raise WriteRefused(f"an empty text in {', '.join(layout)} would come back from its folder as null")
-        return rows.schema, counts["rows"]
+        stored = _with_version(schema).add(BUCKET, T.IntegerType()) if layout.buckets else _with_version(schema)
+        conform(rows, stored).write.parquet(folder.uri, partitionBy=layout.levels or None)
+        found = observation.get
+        if found["inexact"]:
+            raise SchemaConflict(f"{found['inexact']} rows hold a value that {self._root.uri} cannot store exactly")
+        if found["unnamed"]:
+            raise WriteRefused(f"an empty text in {', '.join(layout.partition_by)} would come back as null")
+        return found
 
     def _folders_matching(
-        self, folders: Sequence[str], target: _Pointer, incoming: DataFrame, rule: MergeRule
-    ) -> list[str]:
-        """Those of the folders that hold an incoming key, from a scan of the key columns alone."""
+        self, folders: Sequence[str], target: _Pointer, incoming: DataFrame, rule: MergeRule, small_batch: bool
+    ) -> tuple[list[str], int]:
+        """Those of the folders that hold an incoming key, and in how many rows, from a scan of the keys alone."""
         if not folders:
-            return []
-        stored, depth = self._scan(folders, target.schema), 1 + len(target.partition_by)
-        file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -depth - 1)
-        keys = stored.select(*columns(rule.keys), F.substring_index(file, "/", depth).alias("_folder"))
-        matches = count_matches(keys, incoming, rule)
-        found = matches.groupBy("_folder").agg(F.max("_matches").alias("_matches")).collect()
-        if any(row["_matches"] > 1 for row in found):
+            return [], 0
+        stored = self._scan(folders, target.schema)
+        keys = stored.select(*columns(rule.keys), stored.metadataColumn("_metadata").file_path.alias("_path"))
+        matches = count_matches(keys, incoming, rule, small_batch=small_batch)
+        per_file = matches.groupBy("_path").agg(F.max("_matches").alias("most"), F.count("*").alias("rows"))
+        folder = _folder(F.col("_path"), target.layout)
+        per_file, found = measured(per_file, folders=F.collect_set(folder), most=F.max("most"), rows=F.sum("rows"))
+        per_file.write.save(format="noop", mode="append")
+        touched, most, rows = found.get.values()
+        if touched and most > 1 and not rule.whole_keys:
             example = matches.where("_matches > 1").select(*columns(rule.keys)).first().asDict()
             raise MergeConflict(f"several incoming rows match one row of {self._root.uri}, for example on {example}")
-        return [unquote(row["_folder"]) for row in found]
+        return touched, rows or 0
 
-    def _folders_of(self, write: str, layout: Sequence[str]) -> list[str]:
-        return [f"{write}/{below}".rstrip("/") for below in (self._data / write).partitions(len(layout))]
+    def _count(self, folders: Sequence[str], pointer: _Pointer) -> int:
+        return self._scan(folders, pointer.schema).count() if folders else 0
+
+    def _file_sizes(self, pointer: _Pointer, partitions: Sequence[Partition]) -> dict[str, list[int]]:
+        chosen = in_partitions(pointer.folders, pointer.layout.partition_by, partitions)
+        return {name: list((self._data / name).data_files().values()) for name in chosen}
+
+    def _folders_of(self, write: str, depth: int) -> list[str]:
+        return [f"{write}/{below}".rstrip("/") for below in (self._data / write).partitions(depth)]
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        schema = _with_version(schema)
         reader = self._spark.read.schema(schema).option("basePath", self._data.uri).option("__globPaths__", "false")
         return reader.parquet(*(f"{self._data.uri}/{folder}" for folder in folders)).select(*columns(schema.names))
 
@@ -276,48 +398,45 @@ class Table:
         try:
             yield folder
         except Exception:
-            if not any(name.startswith(folder.name) for name in self._current().folders):
-                folder.discard()
+            folder.discard()
             raise
 
     def _commit(
-        self,
-        base: _Pointer,
-        target: _Pointer,
-        written: OwnFolder,
-        operation: str,
-        save_mode: str,
-        once: WriteId | None,
-        inserted: int,
-        updated: int = 0,
-        deleted: int = 0,
+        self, base: _Pointer, target: _Pointer, written: OwnFolder | None, done: Write, once: WriteId | None = None
     ) -> Write:
         if self._current().last != base.last:
             raise WriteRefused(f"another writer changed {self._root.uri} meanwhile")
-        now, rows = datetime.now(timezone.utc).isoformat(), base.last.row_count + inserted - deleted
-        last = Write(
-            base.last.version + 1, now, operation, save_mode, inserted, updated, deleted, rows, self._parameters
+        done = replace(
+            done,
+            row_count=base.last.row_count + done.rows_inserted - done.rows_deleted,
+            version=base.last.version + 1,
+            written_at=datetime.now(timezone.utc).isoformat(),
+            parameters=self._parameters,
+        )
+        added = self._folders_of(written.name, len(target.layout.levels)) if written else []
+        replaced = set(base.folders) - set(target.folders)
+        target = replace(
+            target,
+            folders=[*target.folders, *added],
+            kept_until=base.retained | dict.fromkeys(replaced, time.time() + self._retain.total_seconds()),
+            writers={**base.writers, once.writer: once.sequence} if once else base.writers,
+            last=done,
         )
-        added = self._folders_of(written.name, target.partition_by)
-        pointer = {
-            "schema": target.schema.jsonValue(),
-            "partition_by": list(target.partition_by),
-            "folders": [*target.folders, *added],
-            "writers": {**base.writers, once.writer: once.sequence} if once else base.writers,
-            "last": asdict(last),
-        }
         self._record(base.last)
-        self._pointer.replace_json(pointer)
-        self._record(last)
+        self._pointer.replace_json(target.to_json())
+        self._record(done)
 
-        if not added:
+        if written and not added:
             written.discard()
-        own = _own_folders.setdefault(self._root.uri, {})
-        own.update(dict.fromkeys(added, written))
-        for name in own.keys() - {*base.folders, *pointer["folders"]}:
+        _own_folders.setdefault(self._root.uri, {}).update(dict.fromkeys(added, written))
+        self._remove_own_except({*target.folders, *target.kept_until})
+        return done
+
+    def _remove_own_except(self, needed: set[str]) -> None:
+        own = _own_folders.get(self._root.uri, {})
+        for name in own.keys() - needed:
             folder = own.pop(name)
             folder.discard(name.partition("/")[2] if folder in own.values() else "")
-        return last
 
     def _record(self, write: Write) -> None:
         """Add the write to the audit dataset, if a crash right after it or an earlier call has not left it there."""
@@ -339,15 +458,27 @@ class Table:
                 raise TableUnreadable(f"{self._root.uri} holds files but no table")
             return _Pointer()
         try:
-            stored = self._pointer.read_json()
-            return _Pointer(
-                **stored | {"schema": T.StructType.fromJson(stored["schema"]), "last": Write(**stored["last"])}
-            )
-        except (ValueError, TypeError, KeyError) as error:
+            return _Pointer.from_json(self._pointer.read_json())
+        except (ValueError, TypeError, KeyError, AttributeError) as error:
             raise TableUnreadable(f"{self._pointer.uri} is damaged") from error
 
 
-def _sharing_a_partition(folders: Sequence[str]) -> list[str]:
-    """Those of the folders whose partition another of them has too."""
-    counts = Counter(name.partition("/")[2] for name in folders)
-    return [name for name in folders if counts[name.partition("/")[2]] > 1]
+def _own_schema(rows: DataFrame) -> T.StructType:
+    if BUCKET in (name.lower() for name in rows.columns):
+        raise SchemaConflict(f"a table cannot have a column called {BUCKET}")
+    return T.StructType([own for own in rows.schema if own.name.lower() != WRITTEN_IN])
+
+
+def _with_version(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField(WRITTEN_IN, T.LongType())])
+
+
+def _stamped(rows: DataFrame, base: _Pointer) -> DataFrame:
+    return rows.withColumn(WRITTEN_IN, F.expr(f"{base.last.version + 1}L"))
+
+
+def _folder(file: Column, layout: Layout) -> Column:
+    """The path under `data/` of the folder that holds a file, from the file's URI."""
+    depth = 1 + len(layout.levels)
+    escaped = F.substring_index(F.substring_index(file, "/", -depth - 1), "/", depth)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

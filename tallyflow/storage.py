@@ -6,8 +6,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,9 @@ from tallyflow.errors import OutputExists, TallyflowError
 # What Spark calls the partition folder of a null or empty value.
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# The spills that the innermost `settled` will remove.
+_passing_spills: ContextVar[list[OwnFolder]] = ContextVar("passing_spills")
+
 
 def is_uri(path: str) -> bool:
     """Whether the path names its own file system, as in `s3a://bucket/folder`."""
@@ -43,9 +47,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes of the file, or of all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each file that Spark would read directly in this folder, by name."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry.getLen() for name, entry in named if not name.startswith(("_", ".")) and entry.isFile()}
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -143,11 +149,24 @@ def spill(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later plans know the true size and can prune columns."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "spill")
+    _passing_spills.get([]).append(folder)
     rows.write.parquet(folder.uri)
     folder.discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def settled(build: Callable[[], DataFrame]) -> DataFrame:
+    """`spill` what `build` returns, and remove the spills that it made on the way there."""
+    passing: list[OwnFolder] = []
+    try:
+        context = copy_context()
+        context.run(_passing_spills.set, passing)
+        return spill(context.run(build))
+    finally:
+        for folder in passing:
+            folder.discard()
+
+
 @contextmanager
 def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`spill` for the length of a block, read back through `spark` whichever session made the rows."""

@@ -1,4 +1,4 @@
-from itertools import product
+from itertools import count, product
 
 import pytest
 
@@ -11,13 +11,14 @@ from tests.support import assert_rows, frame, write_text
 
 
 @pytest.mark.parametrize("escape", ['"', "\\"])
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path, escape):
+@pytest.mark.parametrize("reader", ["spark", "split", "detect_encoding"])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, escape, reader):
     # The values are made up of the characters that a CSV parser may treat specially.
     marks = ["\r", "\n", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "#", '"', "\\", ";", " ", "a"]
     values = ["".join(characters) for length in (1, 2, 3) for characters in product(marks, repeat=length)]
     rows = [*((value, None) for value in values), *((None, value) for value in values), (None, None), ("a", "b")]
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"), escape=escape)
-    assert_rows(read_csv(spark, str(tmp_path / "out"), multiline=True, escape=escape), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), multiline=True, escape=escape, reader=reader), rows)
 
 
 def test_files_with_different_column_orders_are_not_read_by_position(spark, tmp_path):
@@ -36,25 +37,26 @@ def test_a_province_names_its_folder_whenever_a_folder_can_hold_it(spark, tmp_pa
     assert_rows(plain.select("provincia"), [(name,) for name in fitting])
 
 
-def test_a_staged_append_is_published_by_folder_and_only_once(spark, tmp_path, monkeypatch):
+def test_a_staged_append_is_published_once_and_straight_into_its_partitions(spark, tmp_path, monkeypatch):
     sink, moves, move = FileSink(str(tmp_path / "out"), "json", "append", ["p"]), [], Location.move_to
     monkeypatch.setattr(Location, "move_to", lambda source, target: moves.append(target.uri) or move(source, target))
     rows = spark.range(0, 40, 1, 8).selectExpr("id", "int(id % 2) AS p")
     for receipt in ("first", "second", "second"):
         assert sink.write_once(rows, Location(spark, str(tmp_path / receipt))) == 40
     assert_rows(spark.read.json(sink.path), [(number, number % 2) for number in range(40)] * 2)
-    assert sum("/out/" in target for target in moves) == 4
+    assert_rows(spark.read.json(f"{sink.path}/p=1"), [(number,) for number in range(1, 40, 2)] * 2)
+    # The two new partitions move whole, and then the eight further files of each.
+    assert sum("/out/" in target for target in moves) == 2 + 16
 
 
 @pytest.mark.parametrize("partition_by", [[], ["p"]])
 def test_a_crash_in_the_middle_of_publishing_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, partition_by):
-    sink, moves, move = FileSink(str(tmp_path / "out"), "json", "append", partition_by), [], Location.move_to
+    sink, moves, move = FileSink(str(tmp_path / "out"), "json", "append", partition_by), count(1), Location.move_to
     rows = spark.range(0, 6, 1, 3).selectExpr("id", "int(id % 3) AS p")
     sink.write(rows)
 
     def crash_at_the_second(source, target):
-        moves.extend([target] if "/out/" in target.uri else [])
-        if len(moves) == 2:
+        if "/out/" in target.uri and next(moves) == 2:
             raise SystemError("made to crash")
         move(source, target)
 

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyflow.errors import TallyflowError
-from tallyflow.storage import Location, checkpoint, job_folder, shared_folder, spill, spilled
+from tallyflow.storage import Location, checkpoint, job_folder, settled, shared_folder, spill, spilled
 from tests.support import assert_rows
 
 
@@ -50,3 +50,14 @@ def test_rows_spilled_for_a_block_are_removed_after_it(spark):
         assert rows.count() == 3
     assert not folder.exists()
     assert folder.parent.exists()
+
+
+def test_settled_rows_stay_and_the_spills_on_the_way_to_them_go(spark):
+    earlier, steps = spill(spark.range(3)), []
+
+    def build():
+        steps.append(settled(lambda: spill(earlier.where("id > 0"))))
+        return steps[0].where("id < 2")
+
+    assert_rows(settled(build), [(1,)])
+    assert earlier.count() == 3 and not Path(urlparse(steps[0].inputFiles()[0]).path).exists()

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -59,7 +59,8 @@ def test_merge_adds_new_columns_and_keeps_those_the_batch_lacks(spark, table):
     assert_rows(table.read(), [(1, "a", None), (2, "b", "x"), (3, None, "y")])
 
 
-def test_append_widens_numbers_and_adds_nested_fields(spark, table):
+def test_append_widens_numbers_on_request_and_adds_nested_fields(spark, tmp_path):
+    table = Table(spark, str(tmp_path), widen=True)
     table.append(frame(spark, "n int, s array<struct<a: float>>", [(1, [(0.5,)])]))
     table.append(frame(spark, "S array<struct<b: string, A: double>>, N bigint", [([("x", 0.1)], 2**40)]))
     table.append(spark.sql("SELECT 3Y AS n, NULL AS s"))
@@ -112,7 +113,7 @@ def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t [1]"), partition_by=["P"])
-    places = ["a/b", "50% é*", "01", None]
+    places = ["a/b", "50% é*+", "01", None]
     rows = [(place, k, "old") for place in places for k in range(3)]
     table.append(frame(spark, f"p string, {KV}", rows))
     for position, place in enumerate(places[:3]):
@@ -136,7 +137,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
 
 
 def test_disk_use_stays_bounded_over_many_merges(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by=["p"])
+    table = Table(spark, str(tmp_path), partition_by=["p"], retain=timedelta(0))
     table.append(spark.range(1_000).selectExpr("id % 2 AS p", "id AS k", "0 AS v"))
     for step in range(10):
         table.merge(spark.sql(f"SELECT {step % 2}L AS p, {step}L AS k, 1 AS v"), ["p", "k"])
@@ -147,7 +148,7 @@ def test_disk_use_stays_bounded_over_many_merges(spark, tmp_path):
 
 def test_compaction_packs_small_folders_and_leaves_the_others_unwritten(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["p.q"])
-    table.append(spark.range(5_000).selectExpr("'a/b' AS `p.q`", "int(id) AS k", "sha(string(id)) AS v"))
+    table.append(spark.range(0, 5_000, 1, 2).selectExpr("'a/b' AS `p.q`", "int(id) AS k", "sha(string(id)) AS v"))
     table.append(frame(spark, f"`p.q` string, {KV}", [("alone", 1, "a")]))
     settled = set(table.read().inputFiles())
     batch = frame(spark, f"`p.q` string, {KV}", [("a/b", 1, "a"), (None, None, None)])
@@ -155,15 +156,33 @@ def test_compaction_packs_small_folders_and_leaves_the_others_unwritten(spark, t
         table.append(batch.withColumn("later", F.lit(step)) if step else batch, WriteId("feed", step))
     rows = rows_of(table.read())
 
-    done = table.compact(small_bytes=50_000)
+    table.compact(50_000)
+    done = table.history().orderBy("version").tail(1)[0]
     assert (done.operation, done.rows_inserted, done.rows_deleted, done.row_count) == ("COMPACT", 0, 0, len(rows))
     assert_rows(table.read(), rows)
     files = set(table.read().inputFiles())
     assert settled < files and len(files - settled) == 2
-    assert table.compact(small_bytes=50_000) is None
+    table.compact(50_000)
+    assert set(table.read().inputFiles()) == files
     assert table.append(batch, WriteId("feed", 2)) is None
 
 
+def test_compaction_reports_on_the_chosen_partitions_and_splits_a_large_one(spark, tmp_path):
+    table, target = Table(spark, str(tmp_path), partition_by=["p"]), 200_000
+    for step in range(3):
+        numbers = spark.range(step * 8_000, (step + 1) * 8_000, 1, 4)
+        table.append(numbers.selectExpr("CASE id % 100 WHEN 0 THEN 1 WHEN 1 THEN 2 END AS p", "sha(string(id)) AS v"))
+    rows, unchosen = rows_of(table.read()), set(table.read().where("p = 2").select(F.input_file_name()).collect())
+
+    small, large = table.compact(target, [{"p": None}, {"p": 1}])
+    assert (small.partition, small.files_before, small.files_after, large.files_before) == ("p=1", 12, 1, 12)
+    assert large.files_after > 3 and 0.7 * target < large.bytes_after / large.files_after < 1.1 * target
+    assert set(table.read().where("p = 2").select(F.input_file_name()).collect()) == unchosen
+    assert_rows(table.read(), rows)
+    with pytest.raises(MissingColumns):
+        table.compact(target, [{"v": 1}])
+
+
 def test_compaction_without_partitions_or_rows(spark, table, monkeypatch):
     with pytest.raises(TableNotFound):
         table.compact()
@@ -189,13 +208,34 @@ def test_values_take_the_stored_types_only_without_loss(spark, table):
     table.merge(
         frame(spark, "k int, x int, d decimal(5,1), t date", [(1, 7, Decimal("2.5"), date(2025, 3, 30))]), ["k"]
     )
-    for inexact in ("2.5 AS k", f"2 AS k, {2**53 + 1} AS x", "2 AS k, 0.125 AS d", "2 AS k, 1e9 AS d"):
+    too_long = [f"2 AS k, {2**53 + 1} AS x", f"2 AS k, {2**63 - 1} AS x", f"double({2**63}) AS k"]
+    for inexact in ("2.5 AS k", *too_long, "2 AS k, 0.125 AS d", "2 AS k, 1e9 AS d"):
         with pytest.raises(SchemaConflict, match="exactly"):
             table.merge(spark.sql(f"SELECT {inexact}"), ["k"])
     assert table.read().dtypes == frame(spark, stored, []).dtypes
     assert_rows(table.read(), [(1, 7.0, Decimal("2.50"), datetime(2025, 3, 30))])
 
 
+def test_a_wider_batch_does_not_change_the_stored_types(spark, table):
+    table.merge(frame(spark, "k int, x float, s array<int>", [(1, 0.5, [1])]), ["k"])
+    table.merge(frame(spark, "k bigint, x double", [(1, 0.25)]), ["k"])
+    for refused in (f"{2**31} AS k", "1 AS k, 0.1D AS x", "1 AS k, array(1L) AS s"):
+        with pytest.raises(SchemaConflict):
+            table.merge(spark.sql(f"SELECT {refused}"), ["k"])
+    assert table.read().schema.simpleString() == "struct<k:int,x:float,s:array<int>>"
+    assert_rows(table.read(), [(1, 0.25, [1])])
+
+
+def test_whole_keys_give_way_to_any_number_of_rows_and_rows_know_their_write(spark, table):
+    table.merge(frame(spark, KV, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")]), ["k"])
+    rows = [(1, None, True), (2, "x", None), (2, "y", None), (None, "z", False)]
+    incoming = frame(spark, f"{KV}, gone boolean", rows)
+    done = table.merge(incoming, MergeRule(["k"], null_safe=True, delete_flag="gone", whole_keys=True))
+    table.compact()
+    assert_rows(table.read(written_in=True), [(2, "x", 1), (2, "y", 1), (None, "z", 1), (3, "e", 0)])
+    assert (done.rows_inserted, done.rows_deleted, done.row_count) == (3, 4, 4)
+
+
 def test_merge_rules_delete_order_and_match_nulls(spark, table):
     rule = MergeRule(["k"], null_safe=True, newer_by=["at"], delete_flag="gone")
     schema = "k int, at int, gone boolean"
