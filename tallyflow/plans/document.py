@@ -5,16 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import timedelta
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 from tallyflow.errors import DocumentError
+from tallyflow.operators.windows import Reach, WindowField
+from tallyflow.plans.parameters import SQL_LITERAL, Parameters, as_text
 from tallyflow.plans.steps import (
     AddFields,
     Dataflow,
+    Distinct,
     Field,
     FileOutput,
     Filter,
@@ -25,20 +28,27 @@ from tallyflow.plans.steps import (
     TableOutput,
     TableSource,
     Transformation,
+    Windowed,
 )
-from tallyflow.sinks.files import SAVE_MODES, FileSink
-from tallyflow.sources.files import FileSource
+from tallyflow.sinks.files import FILE_SAVE_MODES, FileSink
+from tallyflow.sinks.layout import Buckets
+from tallyflow.sinks.table import RETENTION
+from tallyflow.sources.files import CSV_READERS, FileSource
 from tallyflow.storage import is_uri
 
 Document = Mapping[str, Any] | str | os.PathLike
+_Part = TypeVar("_Part")
 
 # Documents may call a table `delta`, and by default tables lie in this folder of the base directory.
 TABLE_TYPES = ("table", "delta")
 TABLE_FOLDER = "data/delta"
-TABLE_SAVE_MODES = ("merge", "append", "overwrite")
+TABLE_SAVE_MODES = ("merge", "append", "overwrite", "overwrite_partitions")
 
 _PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
-_LITERAL_OR_TODAY = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(\bcurrent_date\s*\(\s*\))""", re.I)
+_LITERAL_OR_TODAY = re.compile(rf"{SQL_LITERAL}|(\bcurrent_date\s*\(\s*\))", re.I)
+_SQL_KEYS = ("expression", "filter", "columns")
+# The further column that each CSV reader can add.
+_READER_COLUMNS = {"split": "line_column", "detect_encoding": "encoding_column"}
 _REQUIRED = object()
 
 
@@ -50,42 +60,35 @@ def read_document(
 ) -> list[Dataflow]:
     """The dataflows of a document, given as a mapping or as the path of a JSON file.
 
-    `{{ name }}` anywhere in a value is filled from `parameters`, or else from the document's own
-    `parameters`. Values are pasted into SQL as they are, so they must be trusted. `run_date`
-    defaults to today and also stands in for `current_date()`, so that all outputs agree on it.
-    Paths that are not URIs lie under `base_dir`, if there is one, even if they start with a slash.
+    `{{ name }}` anywhere in a value is filled from `parameters`, or else from the document's own `parameters`.
+    That pastes text, so it must be trusted. A parameter for which the document declares a type is never pasted
+    into SQL, which names it as `:name` instead: see `Parameters`. `run_date` defaults to today and also stands in
+    for `current_date()`, so that all outputs agree on it. Paths that are not URIs lie under `base_dir`, if there
+    is one, even if they start with a slash.
     """
     if not isinstance(document, Mapping):
         document = json.loads(Path(document).read_text(encoding="utf-8"))
-    defaults = _Section(document, "document").get("parameters", dict, {})
-    values = as_parameters({"run_date": date.today(), **defaults, **(parameters or {})})
-    try:
-        values["run_date"] = date.fromisoformat(values["run_date"]).isoformat()
-    except ValueError as error:
-        raise DocumentError(f"run_date must look like 2025-01-31, not {values['run_date']!r}") from error
-
+    whole = _Section(document, "document")
+    values = Parameters.of(whole.get("parameters", dict, {}), parameters or {})
     reader = _Reader(values, base_dir, table_root)
-    root = _Section({"dataflows": _fill(_Section(document, "document").get("dataflows", list), values)}, "document")
+    root = _Section({"dataflows": _fill(whole.get("dataflows", list), values)}, "document")
     return [reader.dataflow(section) for section in root.sections("dataflows")]
 
 
-def as_parameters(values: Mapping[str, Any]) -> dict[str, str]:
-    """The values as the text that fills placeholders and Spark options."""
-    return {name: str(value).lower() if isinstance(value, bool) else str(value) for name, value in values.items()}
-
-
-def _fill(node: Any, values: Mapping[str, str]) -> Any:
+def _fill(node: Any, values: Parameters, is_sql: bool = False) -> Any:
     def value_of(placeholder: re.Match) -> str:
-        if placeholder[1] not in values:
+        if placeholder[1] not in values.text:
             raise DocumentError(f"no value for placeholder {placeholder[0]} in {node!r}")
-        return values[placeholder[1]]
+        if is_sql and placeholder[1] in values.typed:
+            raise DocumentError(f"write :{placeholder[1]} instead of {placeholder[0]} in {node!r}")
+        return values.text[placeholder[1]]
 
     if isinstance(node, str):
         return _PLACEHOLDER.sub(value_of, node)
     if isinstance(node, list):
-        return [_fill(item, values) for item in node]
+        return [_fill(item, values, is_sql) for item in node]
     if isinstance(node, Mapping):
-        return {key: _fill(item, values) for key, item in node.items()}
+        return {key: _fill(item, values, key in _SQL_KEYS) for key, item in node.items()}
     return node
 
 
@@ -126,8 +129,21 @@ class _Section:
             raise self.error(f"{key!r} must name at least one column, not {value!r}")
         return names
 
+    def reach(self, key: str) -> Reach | None:
+        ends = self.get(key, list, None)
+        if ends is not None and (len(ends) != 2 or not all(end is None or type(end) is int for end in ends)):
+            raise self.error(f"{key!r} must be a first and a last offset, each an integer or null, not {ends!r}")
+        return ends and tuple(ends)
+
+    def build(self, kind: Callable[..., _Part], *arguments: Any) -> _Part:
+        """A part that checks its own arguments, with its complaint placed in the document."""
+        try:
+            return kind(*arguments)
+        except ValueError as error:
+            raise self.error(str(error)) from error
+
     def options(self) -> dict[str, str]:
-        return as_parameters(self.get("spark_options", dict, {}))
+        return as_text(self.get("spark_options", dict, {}))
 
     def config(self) -> _Section:
         return _Section(self.get("config", dict), f"{self.place}.config")
@@ -138,7 +154,7 @@ class _Section:
 
 @dataclass(frozen=True)
 class _Reader:
-    parameters: Mapping[str, str]
+    parameters: Parameters
     base_dir: str | None
     table_root: str | None
 
@@ -159,42 +175,62 @@ class _Reader:
         path, file_format = self.path(config.get("path")), config.get("format")
         if file_format.lower() in TABLE_TYPES:
             return Input(name, _table_source(section, path))
-        return Input(name, FileSource(path, file_format, section.options(), config.get("schema", str, None)))
+        options, schema = section.options(), config.get("schema", str, None)
+        reader = config.choice("reader", ("spark", *(CSV_READERS if file_format.lower() == "csv" else ())), "spark")
+        for other, key in _READER_COLUMNS.items():
+            if key in config.content and other != reader:
+                raise config.error(f"{key!r} needs the reader {other!r}")
+        if reader == "spark":
+            return Input(name, FileSource(path, file_format, options, schema))
+        added = config.get(_READER_COLUMNS[reader], str, None)
+        return Input(name, section.build(CSV_READERS[reader], path, options, schema, added))
 
     def transformation(self, section: _Section, source: str) -> Transformation:
-        kind = section.choice("type", ("add_fields", "filter", "select", "latest"))
-        name, config = section.get("name"), section.config()
+        kind = section.choice("type", ("add_fields", "filter", "select", "latest", "distinct", "window"))
+        name = section.get("name")
+        if kind == "distinct":
+            return Distinct(name, source)
+        config = section.config()
         if kind == "filter":
-            return Filter(name, source, self.sql(config.get("filter")))
+            return Filter(name, source, self.sql(config.get("filter")), self.parameters)
         if kind == "select":
-            return Select(name, source, [self.sql(text) for text in config.names("columns")])
+            return Select(name, source, [self.sql(text) for text in config.names("columns")], self.parameters)
         if kind == "latest":
             return Latest(name, source, config.names("keys"), config.names("order"))
+        if kind == "window":
+            keys, order = config.names("partition_by", ()), config.names("order_by")
+            fields = [self.window_field(field) for field in config.sections("fields")]
+            return Windowed(name, source, keys, order, fields, self.parameters)
         fields = [
-            Field(field.get("name"), self.sql(field.get("expression")), field.names("group_by", None) or None)
+            Field(field.get("name"), self.sql(field.get("expression")), field.names("group_by", ()))
             for field in config.sections("fields")
         ]
-        return AddFields(name, source, fields)
+        return AddFields(name, source, fields, self.parameters)
+
+    def window_field(self, field: _Section) -> WindowField:
+        function, expression = field.get("function").lower(), self.sql(field.get("expression", str, "")) or None
+        reach = field.get("offset", int, 1), field.reach("rows"), field.reach("range")
+        return field.build(WindowField, field.get("name"), function, expression, *reach)
 
     def output(self, section: _Section, source: str) -> Output:
         kind = section.choice("type", ("file", *TABLE_TYPES))
         name, config = section.get("name"), section.config()
-        if kind == "file" and config.get("format").lower() not in TABLE_TYPES:
-            sink = FileSink(
-                self.path(config.get("path")),
-                config.get("format"),
-                config.choice("save_mode", SAVE_MODES),
-                config.names("partition", ()),
-                section.options(),
-                config.get("rebalance", bool, False),
-            )
-            return FileOutput(name, source, sink)
+        is_table = kind != "file" or config.get("format").lower() in TABLE_TYPES
+        save_mode = config.choice("save_mode", TABLE_SAVE_MODES if is_table else FILE_SAVE_MODES)
         path = self.path(config.get("path")) if kind == "file" else self.table_path(config)
-        save_mode = config.choice("save_mode", TABLE_SAVE_MODES)
-        primary_key = config.names("primary_key") if save_mode == "merge" else ()
+        partition = config.names("partition", _REQUIRED if save_mode == "overwrite_partitions" else ())
+        if not is_table:
+            writing = section.options(), config.get("rebalance", bool, False)
+            return FileOutput(name, source, FileSink(path, config.get("format"), save_mode, partition, *writing))
+
         if section.options():
             raise section.error("a table output takes no spark_options")
-        return TableOutput(name, source, path, save_mode, primary_key, self.parameters, config.names("partition", ()))
+        key, buckets = config.names("primary_key") if save_mode == "merge" else (), None
+        if config.content.keys() & {"buckets", "bucket_by"}:
+            buckets = config.build(Buckets, config.names("bucket_by", key), config.get("buckets", int, 1))
+        retain = timedelta(hours=config.get("retain_hours", (int, float), RETENTION / timedelta(hours=1)))
+        widen = config.get("widen_types", bool, False)
+        return TableOutput(name, source, path, save_mode, key, self.parameters.text, partition, buckets, retain, widen)
 
     def path(self, path: str) -> str:
         if self.base_dir is None or is_uri(path):
@@ -205,7 +241,7 @@ class _Reader:
         return f"{self.table_root or self.path(TABLE_FOLDER)}/{config.get('table')}"
 
     def sql(self, text: str) -> str:
-        today = f"DATE'{self.parameters['run_date']}'"
+        today = f"DATE'{self.parameters.text['run_date']}'"
         return _LITERAL_OR_TODAY.sub(lambda match: today if match[1] else match[0], text)
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyflow.errors import DocumentError, TallyflowError
-from tallyflow.plans.document import Document, as_parameters, read_document
+from tallyflow.plans.document import Document, read_document
 from tallyflow.plans.journal import Journal, start_or_resume
+from tallyflow.plans.parameters import Spelled, as_text
 from tallyflow.plans.steps import Dataflow, FileOutput, Output, TableOutput, TableSource
-from tallyflow.sources.files import FileSource
+from tallyflow.sources.files import Files
 from tallyflow.storage import Location, checkpoint, is_uri
 
 RUNS_FOLDER = "data/runs"
@@ -70,11 +71,13 @@ def run_document(
     """
     if isinstance(document, str) and is_uri(document):
         document = Location(spark, document).read_json()
-    parameters = as_parameters({**(parameters or {}), **({"run_date": run_date} if run_date else {})})
+    parameters = {**(parameters or {}), **({"run_date": run_date} if run_date else {})}
     dataflows = read_document(document, parameters, base_dir, table_root)
     journal = None
     if run_id is not None:
-        journal, parameters = start_or_resume(Location(spark, f"{base_dir or '.'}/{RUNS_FOLDER}/{run_id}"), parameters)
+        folder = Location(spark, f"{base_dir or '.'}/{RUNS_FOLDER}/{run_id}")
+        journal, first_values = start_or_resume(folder, as_text(parameters))
+        parameters = {name: Spelled(value) for name, value in first_values.items()}
         dataflows = read_document(document, parameters, base_dir, table_root)
 
     written: list[Written] = []
@@ -145,7 +148,7 @@ def _prepared(
             fed = [output.input for output in outputs if lineages[output.input][0] == position]
             if _is_disturbed(spark, part.source, outputs):
                 datasets.update({name: checkpoint(datasets[name]) for name in set(fed)})
-            elif len(fed) > 1 and isinstance(part.source, FileSource) and part.source.costly_to_rescan and cacheable:
+            elif len(fed) > 1 and isinstance(part.source, Files) and part.source.costly_to_rescan and cacheable:
                 last_shared_step = commonprefix([lineages[name] for name in fed])[-1]
                 cached.append(plans[last_shared_step].persist())
         yield datasets
@@ -154,15 +157,15 @@ def _prepared(
             rows.unpersist()
 
 
-def _is_disturbed(spark: SparkSession, source: FileSource | TableSource, outputs: Sequence[Output]) -> bool:
+def _is_disturbed(spark: SparkSession, source: Files | TableSource, outputs: Sequence[Output]) -> bool:
     """Whether the outputs may change what a later one reads from the source. A table's rows outlast one write."""
-    if isinstance(source, FileSource):
+    if isinstance(source, Files):
         return any(_writes_into(spark, output, source) for output in outputs)
     written = [Location(spark, output.path).uri for output in outputs if isinstance(output, TableOutput)]
     return written.count(Location(spark, source.path).uri) > 1
 
 
-def _writes_into(spark: SparkSession, output: Output, source: FileSource) -> bool:
+def _writes_into(spark: SparkSession, output: Output, source: Files) -> bool:
     """Whether the output may replace, or add to, the files that the source reads."""
     if not isinstance(output, FileOutput):
         return False

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.columns import columns, resolve
 from tallyflow.operators.merge import latest_per_key
-from tallyflow.operators.skew import with_group_fields
+from tallyflow.operators.windows import WindowField, with_window_fields
+from tallyflow.plans.parameters import Parameters
 from tallyflow.sinks.files import FileSink
-from tallyflow.sinks.table import Table, WriteId
-from tallyflow.sources.files import FileSource
+from tallyflow.sinks.layout import Buckets, Partition
+from tallyflow.sinks.table import RETENTION, Table, WriteId
+from tallyflow.sources.files import Files
 from tallyflow.storage import Location
 
 
@@ -29,7 +31,7 @@ class TableSource:
 @dataclass(frozen=True)
 class Input:
     name: str
-    source: FileSource | TableSource
+    source: Files | TableSource
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,7 @@ class Field:
 
     name: str
     expression: str
-    group_by: Sequence[str] | None = None
-
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        if self.group_by is None:
-            return rows.withColumn(self.name, F.expr(self.expression))
-        return with_group_fields(rows, resolve(rows, self.group_by), {self.name: F.expr(self.expression)})
+    group_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -53,6 +50,7 @@ class AddFields:
     name: str
     input: str
     fields: Sequence[Field]
+    parameters: Parameters
 
     @property
     def expressions(self) -> list[str]:
@@ -60,7 +58,8 @@ class AddFields:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         for field in self.fields:
-            rows = field.add_to(rows)
+            keys = field.group_by and resolve(rows, field.group_by)
+            rows = self.parameters.with_column(rows, field.name, field.expression, keys)
         return rows
 
 
@@ -71,13 +70,14 @@ class Filter:
     name: str
     input: str
     predicate: str
+    parameters: Parameters
 
     @property
     def expressions(self) -> list[str]:
         return [self.predicate]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.predicate)
+        return self.parameters.where(rows, self.predicate)
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,10 @@ class Select:
     name: str
     input: str
     expressions: Sequence[str]
+    parameters: Parameters
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.expressions)
+        return self.parameters.select(rows, self.expressions)
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,41 @@ class Latest:
         return latest_per_key(rows, resolve(rows, self.keys), resolve(rows, self.order)).select(*columns(rows.columns))
 
 
+@dataclass(frozen=True)
+class Distinct:
+    """Keeps one of the rows that are equal in all columns, null equalling null."""
+
+    name: str
+    input: str
+    expressions: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+
+@dataclass(frozen=True)
+class Windowed:
+    """Adds window fields over one grouping and order. Unlike `OVER` in SQL, it spreads a huge group over many tasks."""
+
+    name: str
+    input: str
+    partition_by: Sequence[str]
+    order_by: Sequence[str]
+    fields: Sequence[WindowField]
+    parameters: Parameters
+
+    @property
+    def expressions(self) -> list[str]:
+        return [field.expression for field in self.fields if field.expression]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        slots = {expression: f"_argument_{place}" for place, expression in enumerate(self.expressions)}
+        for expression, slot in slots.items():
+            rows = self.parameters.with_column(rows, slot, expression)
+        fields = [replace(field, expression=slots.get(field.expression)) for field in self.fields]
+        return with_window_fields(rows, self.partition_by, self.order_by, fields).drop(*slots.values())
+
+
 @dataclass(frozen=True)
 class Once:
     """What an output needs to take effect exactly once, however often it is attempted."""
@@ -126,6 +162,9 @@ class FileOutput:
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         return self.sink.source(schema).read(spark)
 
+    def drop_partitions(self, spark: SparkSession, *partitions: Partition) -> None:
+        self.sink.drop_partitions(spark, *partitions)
+
 
 @dataclass(frozen=True)
 class TableOutput:
@@ -136,24 +175,31 @@ class TableOutput:
     primary_key: Sequence[str]
     parameters: Mapping[str, str]
     partition_by: Sequence[str] = ()
+    buckets: Buckets | None = None
+    retain: timedelta = RETENTION
+    widen: bool = False
+
+    def open(self, spark: SparkSession, parameters: Mapping[str, str] | None = None) -> Table:
+        settings = {"buckets": self.buckets, "retain": self.retain, "widen": self.widen}
+        return Table(spark, self.path, parameters, self.partition_by, **settings)
 
     def write(self, spark: SparkSession, rows: DataFrame, once: Once | None) -> int:
-        table = Table(spark, self.path, self.parameters, self.partition_by)
-        write_id = once.write_id if once else None
+        table, write_id = self.open(spark, self.parameters), once.write_id if once else None
         if self.save_mode == "merge":
             done = table.merge(rows, self.primary_key, write_id)
-        elif self.save_mode == "append":
-            done = table.append(rows, write_id)
         else:
-            done = table.overwrite(rows, write_id)
+            done = getattr(table, self.save_mode)(rows, write_id)
         return done.rows_inserted + done.rows_updated if done else 0
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """A table knows its own schema, so `schema` is not needed."""
-        return Table(spark, self.path).read()
+        return self.open(spark).read()
+
+    def drop_partitions(self, spark: SparkSession, *partitions: Partition) -> None:
+        self.open(spark, self.parameters).drop_partitions(*partitions)
 
 
-Transformation = AddFields | Filter | Select | Latest
+Transformation = AddFields | Filter | Select | Latest | Distinct | Windowed
 Output = FileOutput | TableOutput
 
 

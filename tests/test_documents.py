@@ -26,6 +26,11 @@ def keep(name, source_name, predicate):
     return {"name": name, "type": "filter", "input": source_name, "config": {"filter": predicate}}
 
 
+def window(**field):
+    config = {"order_by": "total", "fields": [{"name": "field", **field}]}
+    return {"name": "rows", "type": "window", "input": "rows", "config": config}
+
+
 def to_file(source_name, path="/out", file_format="parquet", save_mode="overwrite", **config):
     config = {"path": path, "format": file_format, "save_mode": save_mode, **config}
     return {"name": path, "type": "file", "input": source_name, "config": config}
@@ -65,6 +70,13 @@ def run(spark, tmp_path):
         (flow(inputs=[source("/in{{ decade }}.csv")]), "no value for placeholder"),
         (flow(inputs=[{"name": "rows", "config": {"path": 7}}]), r"dataflows\[1\].inputs\[0\].config"),
         ({"name": "flow"}, "'inputs' is missing"),
+        (flow(outputs=[to_file("rows", save_mode="overwrite_partitions")]), "'partition' is missing"),
+        (flow(outputs=[to_table("rows", "merge", primary_key="a", buckets=3)]), "power of two"),
+        (flow(inputs=[source(file_format="json", reader="split")]), "unknown reader"),
+        (flow(inputs=[source(line_column="line")]), "needs the reader 'split'"),
+        (flow(inputs=[{**source(reader="split"), "spark_options": {"comment": "#"}}]), "does not support comment"),
+        (flow(transformations=[window(function="median", expression="a")]), "needs a bounded number of rows"),
+        (flow(transformations=[window(function="count", rows=[1])]), "a first and a last offset"),
     ],
 )
 def test_a_mistake_anywhere_is_found_before_the_first_write(run, tmp_path, mistake, message):
