@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.errors import TableNotFound, TallyflowError
 from tallyflow.jobs.catalog import REPORTS
 from tallyflow.jobs.loading.documents import document
+from tallyflow.jobs.loading.withdrawal import withdraw_load
 from tallyflow.jobs.loading.yearly import YearlyLoad
-from tallyflow.jobs.quality.audit import audit_outputs
+from tallyflow.jobs.quality.audit import audit_outputs, repair_outputs
 from tallyflow.jobs.quality.checks import Outcome, SuiteResult, run_detail_suite, run_suite
 from tallyflow.plans import run_document
+from tallyflow.plans.parameters import Spelled
 from tallyflow.session import build_session
 from tallyflow.sinks.files import FileSink
-from tallyflow.sinks.table import SMALL_FOLDER_BYTES, Table
+from tallyflow.sinks.packing import TARGET_FILE_BYTES
+from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import read_dataset
+from tallyflow.sources.files import CSV_READERS
 from tallyflow.streaming import Feed, corrections, population
 
 STREAMS = {
@@ -50,14 +54,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a metadata document for one year."""
+    """Run a metadata document, by default the load of one year."""
+    values = dict(args.param) | ({"year": args.year} if args.year else {})
     # Documents written for Spark 3 count on a failed cast giving null.
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", args.ansi)
     run_document(
         session,
         args.document,
-        {**dict(args.param), "year": args.year},
+        {name: Spelled(value) for name, value in values.items()},
         base_dir=args.base_dir,
         table_root=args.table_root,
         run_date=args.run_date,
@@ -68,14 +73,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load every yearly population file in order."""
-    report = YearlyLoad(spark, args.base_dir, args.multiline).backfill(args.years, args.run_date)
+    report = YearlyLoad(spark, args.base_dir, **_reading(args)).backfill(args.years, args.run_date)
     report.show(report.count(), truncate=False)
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one yearly load out of all four outputs again."""
-    YearlyLoad(spark, args.base_dir).withdraw(args.load_date)
+    if not withdraw_load(YearlyLoad(spark, args.base_dir), args.load_date):
+        print(f"no run is dated {args.load_date}")
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -84,11 +90,17 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return _verdict(SuiteResult([Outcome("outputs", result)]))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the other three outputs of the yearly load into agreement with its history."""
+    for done in repair_outputs(YearlyLoad(spark, args.base_dir)):
+        print(f"{done.output_name}: {done.rows_added} rows added, {done.rows_removed} removed")
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Diff two CSV files, check one file's sex totals, or both."""
     files = {"old_csv": args.csv1, "new_csv": args.csv2, "key_columns": args.key_cols, "csv": args.csv}
-    dialect = {"sep": args.sep, "multiline": args.multiline, "escape": args.escape}
-    return _verdict(run_suite(spark, args.export_dir, **files, **dialect))
+    dialect = {"sep": args.sep, "escape": args.escape, **_reading(args)}
+    return _verdict(run_suite(spark, args.export_dir, **files, digest_first=args.digest_first, **dialect))
 
 
 def check_detail(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -110,9 +122,16 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Pack the small folders that appends have left in a table."""
-    done = Table(spark, args.table).compact(args.small_mb << 20)
-    print("nothing to pack" if done is None else f"packed as write {done.version}")
+    """Pack the small files that appends and merges have left in a table."""
+    partitions = [dict([chosen]) for chosen in args.partition] or [{}]
+    for packed in Table(spark, args.table).compact(args.target_mb << 20, partitions):
+        print("{}: {} files of {} bytes are now {} of {}".format(packed.partition or "table", *packed[1:]))
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that no read needs any more, for your storage's own tools to remove."""
+    for path in Table(spark, args.table).unused_paths():
+        print(path)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,6 +154,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(Feed(args.landing_dir, args.format, args.max_files, args.interval)).awaitTermination()
 
 
+def _reading(args: argparse.Namespace) -> dict[str, str | bool]:
+    return {"multiline": args.multiline, "encoding": args.encoding, "reader": args.reader}
+
+
 def _verdict(suite: SuiteResult) -> int:
     for outcome in suite.outcomes:
         print(f"{outcome.name}: {outcome.status}")
@@ -173,13 +196,16 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--save", help="write all rows to this new Parquet folder instead")
         return sub.add_argument
 
-    multiline = {"action": "store_true", "help": "quoted values may hold line breaks"}
+    def reads_csv(add: Callable) -> None:
+        add("--multiline", action="store_true", help="quoted values may hold line breaks")
+        add("--encoding", default="UTF-8", help="of all files, or with detect_encoding of those without a mark")
+        add("--reader", default="spark", choices=["spark", *CSV_READERS], help="split: multiline, but in parallel")
 
     add = command(run)
     add("document", nargs="?", default=document("yearly_population"), help="by default the yearly population load")
-    add("--year", required=True)
+    add("--year", help="short for --param year=YEAR")
     add("--run-date", help="the load date, by default today")
-    add("--param", **assignments, help="another placeholder")
+    add("--param", **assignments, help="a parameter of the document")
     add("--ansi", action="store_true", help="stop at a failed cast or an overflow in the document's SQL")
     add("--base-dir", default=".", help="where the document's paths start")
     add("--table-root", help="where tables lie, by default data/delta under the base directory")
@@ -190,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--base-dir", default=".")
     add("--years", type=int, nargs="+", help="by default every year that has a file")
     add("--run-date")
-    add("--multiline", **multiline)
+    reads_csv(add)
 
     add = command(withdraw)
     add("load_date", type=date.fromisoformat, help="the load date of the run to withdraw")
@@ -200,14 +226,18 @@ def _parser() -> argparse.ArgumentParser:
     add("--base-dir", default=".")
     add("--export-dir", default=".", help="where the findings go")
 
+    add = command(repair)
+    add("--base-dir", default=".")
+
     add = command(check)
     add("--csv1", help="the old file of the diff")
     add("--csv2", help="the new file of the diff")
     add("--key-cols", help="the diff's key columns, separated by commas")
+    add("--digest-first", action="store_true", help="shuffle less in a diff with few changes")
     add("--csv", help="the file whose sex totals are checked")
     add("--sep", default=";")
     add("--escape", default='"', help="what precedes a quote inside a quoted value, by default another quote")
-    add("--multiline", **multiline)
+    reads_csv(add)
     add("--export-dir", default=".", help="where the findings go")
 
     add = command(check_detail)
@@ -222,7 +252,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(compact)
     add("table", help="the table's path")
-    add("--small-mb", type=int, default=SMALL_FOLDER_BYTES >> 20, help="folders of this size or more stay as they are")
+    add("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the size that the files should have")
+    add("--partition", **assignments, help="a partition to pack; by default all")
+
+    add = command(unused)
+    add("table", help="the table's path")
 
     add = command(report, gives_rows=True)
     add("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyflow.jobs.analysis import estimates, forecast, profiles, suspects, trends
-from tallyflow.jobs.changes import diffs, history, names
+from tallyflow.jobs.changes import diffs, history, names, sections
 from tallyflow.jobs.intake import deliveries, series
 from tallyflow.jobs.loading import flows, folders, tables
 from tallyflow.jobs.quality import checks, repairs, reports
@@ -17,12 +17,15 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     for report in (
         flows.branching_filters,
         flows.chained_dataflows,
+        flows.channel_feed_windows,
         flows.custom_dataflow_run,
         flows.derived_field_chain,
         flows.events_json_dataflow,
         flows.explode_postal_codes,
         flows.format_conversion,
+        flows.load_date_reload,
         flows.orders_dataflow_upsert,
+        flows.parameterised_extracts,
         flows.partitioned_table_output,
         flows.register_latest_entries,
         flows.register_nested_fields,
@@ -33,6 +36,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         tables.corrections_upsert,
         tables.diff_sync_table,
         tables.gated_yearly_load,
+        tables.live_table_upsert,
+        tables.table_compaction,
         tables.table_version_diff,
         tables.upsert_preview,
         deliveries.csv_delivery_scan,
@@ -60,6 +65,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         diffs.age_detail_diff,
         diffs.diff_summary_by_year,
         diffs.material_change_diff,
+        diffs.register_boundary_changes,
         diffs.register_typed_diff,
         history.figure_validity_history,
         history.table_state_as_of,
@@ -68,6 +74,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         names.stale_key_report,
         names.standardize_place_names,
         names.successor_names,
+        sections.digest_change_check,
         estimates.approx_change_quantiles,
         estimates.approx_diff_size,
         estimates.approx_key_cardinality,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,23 @@ from tallyflow.storage import Location, job_folder
 log = logging.getLogger(__name__)
 
 
+class Extract(NamedTuple):
+    """A request for one province's rows from some year on."""
+
+    province: str
+    label: str
+    from_year: int
+    run_date: date
+
+
+# Sample requests, made up to show that quotes, placeholders and SQL in a value stay part of that value.
+SAMPLE_EXTRACTS = (
+    Extract("L'Arvença", "d'ofici", 2018, date(2026, 1, 15)),
+    Extract("Valdorena", "{{ from_year }} :province", 2024, date(2026, 1, 16)),
+    Extract("x' OR '1'='1", "other", 2018, date(2026, 1, 17)),
+)
+
+
 def derived_field_chain(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """A year's rows with the count typed, its original text, a size band and a place label."""
     return _result(spark, "size_bands", data_dir, year)
@@ -43,6 +61,11 @@ def explode_postal_codes(spark: SparkSession, data_dir: str, year: int = CURRENT
     return _result(spark, "postal_codes", data_dir, year)
 
 
+def channel_feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction's place in its channel: its number, neighbours and rank, and what arrived shortly before it."""
+    return _result(spark, "channel_windows", data_dir, CURRENT_YEAR)
+
+
 def chained_dataflows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
 ) -> DataFrame:
@@ -112,6 +135,37 @@ def partitioned_table_output(
     return _run(spark, document("yearly_partitions"), data_dir, output_dir, year=year)[-1].read(spark)
 
 
+def load_date_reload(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reloaded: Sequence[int] = (2021, 2024, 2025),
+    dropped: date = date(2020, 1, 15),
+) -> DataFrame:
+    """The history and the raw table of the earlier years, once some are reloaded clean and one load date is dropped.
+
+    Neither step touches the files of another date, and either can be repeated.
+    """
+    output_dir = job_folder(spark, output_dir)
+    if not Table(spark, f"{output_dir}/{TABLE_FOLDER}/raw").exists():
+        _run(spark, document("dated_loads"), data_dir, output_dir, up_to=CURRENT_YEAR - 1)
+    years = ", ".join(str(int(year)) for year in reloaded)
+    written = _run(spark, document("dated_reload"), data_dir, output_dir, years=years)
+    for entry in written:
+        entry.output.drop_partitions(spark, {"load_date": dropped})
+    return _read_all(spark, written, "output_name")
+
+
+def parameterised_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extracts: Sequence[Extract] = SAMPLE_EXTRACTS
+) -> DataFrame:
+    """Run one document per request, with the request's values as they are, and return the table of all extracts."""
+    output_dir = job_folder(spark, output_dir)
+    for extract in extracts:
+        _run(spark, document("province_extract"), data_dir, output_dir, **extract._asdict())
+    return Table(spark, f"{output_dir}/{TABLE_FOLDER}/extracts").read()
+
+
 def custom_dataflow_run(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tallyflow.errors import MergeConflict
 from tallyflow.functions.columns import all_of, filled
 from tallyflow.functions.numbers import grouped_integer, wide
 from tallyflow.jobs.population import (
+    ARRIVAL_ORDER,
     CURRENT_YEAR,
+    FIGURE,
     FIGURE_KEY,
     ISSUE_ORDER,
     PLACE,
@@ -26,7 +29,9 @@ from tallyflow.operators.diff import LABELS, diff, with_single_keys
 from tallyflow.operators.merge import MergeRule, latest_per_key, preview_merge
 from tallyflow.operators.skew import lookup, repeat_rows, with_group_fields
 from tallyflow.sinks.files import FileSink
-from tallyflow.sinks.table import Table, Write
+from tallyflow.sinks.layout import Buckets
+from tallyflow.sinks.packing import TARGET_FILE_BYTES
+from tallyflow.sinks.table import RETENTION, Table, Write, WriteId
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.sources.reports import report_frame
 from tallyflow.storage import checkpoint, job_folder, measured
@@ -64,13 +69,61 @@ def corrections_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """A year's published rows after all of its corrections, each with the correction that last set it."""
-    table = Table(spark, f"{job_folder(spark, output_dir)}/corrected")
+    table = Table(spark, f"{job_folder(spark, output_dir)}/corrected", buckets=Buckets(FIGURE_KEY))
     published = file_of(read_dataset(spark, data_dir, "muni_population"), year)
     table.overwrite(published.withColumn("correction_id", F.lit(None).cast("bigint")))
     apply_corrections(table, file_of(read_dataset(spark, data_dir, "corrections"), year))
     return table.read()
 
 
+def correct_figures(table: Table, corrections: DataFrame) -> Write:
+    """Upsert one batch into a table of all years. A figure takes the correction that arrived last.
+
+    A correction with a null in its key can match nothing and is inserted, once however many copies of it arrived.
+    """
+    keyed = corrections.select(
+        F.when(~filled(*FIGURE), F.col("correction_id")).alias("unmatchable_id"), *FIGURE, "total", *ARRIVAL_ORDER
+    )
+    latest = latest_per_key(keyed, ["unmatchable_id", *FIGURE], ARRIVAL_ORDER)
+    return table.merge(latest.select(*FIGURE, "total", "correction_id"), FIGURE)
+
+
+def live_table_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, singly: int = 3, retain: timedelta = RETENTION
+) -> DataFrame:
+    """Correct a table of all years while a read of it is open: the backlog at once, the last arrivals `singly`.
+
+    Returns the rows of that read as `before` and those of a new one as `after`. A single correction rewrites one
+    bucket, and the open read stays valid because the files that it needs are kept for `retain`.
+    """
+    table = Table(spark, f"{job_folder(spark, output_dir)}/live", buckets=Buckets(FIGURE, 16), retain=retain)
+    published = read_dataset(spark, data_dir, "muni_population")
+    table.overwrite(published.withColumn("correction_id", F.lit(None).cast("bigint")))
+    before = table.read()
+
+    corrections = read_dataset(spark, data_dir, "corrections")
+    newest = corrections.select(*ARRIVAL_ORDER).distinct().orderBy(*map(F.desc, ARRIVAL_ORDER)).take(singly)
+    newest = [row.correction_id for row in reversed(newest)]
+    correct_figures(table, corrections.where(~F.col("correction_id").isin(newest)))
+    for correction_id in newest:
+        correct_figures(table, corrections.where(F.col("correction_id") == correction_id))
+    return before.select(F.lit("before").alias("read_name"), "*").union(table.read().select(F.lit("after"), "*"))
+
+
+def table_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Archive the corrections month by month in a table partitioned by year, packing it after November and December."""
+    table = Table(spark, f"{job_folder(spark, output_dir)}/archive", partition_by=["yr"])
+    corrections = read_dataset(spark, data_dir, "corrections")
+    for month in range(1, 13):
+        table.append(corrections.where(F.month("received_at") == month), WriteId("monthly archive", month))
+        if month >= 11:
+            for packed in table.compact(target_bytes):
+                log.info("%s: %d files of %d bytes are now %d of %d", *packed)
+    return table.read()
+
+
 @dataclass(frozen=True)
 class GatedLoad:
     year: int

@@ -2,13 +2,14 @@
 
 Under `base_dir`, a year's file or folder is `data/input/population/yr=<year>`. Every run replaces
 `last` and appends to `historic`; its rows by sex are merged into `merged` and appended to `raw`.
+Both `historic` and `raw` are partitioned by load date.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -20,7 +21,6 @@ from tallyflow.functions.columns import filled
 from tallyflow.functions.numbers import exact_sum
 from tallyflow.jobs.loading.documents import document
 from tallyflow.jobs.population import BOTH_SEXES, FIGURE_KEY
-from tallyflow.operators.skew import lookup
 from tallyflow.plans import OutputFailed, Written, build_datasets, read_document, run_document
 from tallyflow.plans.steps import Output
 from tallyflow.sinks.table import Table
@@ -37,11 +37,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class YearlyLoad:
-    """The load under one base directory. Set `multiline` if quoted values hold line breaks."""
+    """The load under one base directory. `multiline`, `encoding` and `reader` are those of `read_csv`."""
 
     spark: SparkSession
     base_dir: str
     multiline: bool = False
+    encoding: str = "UTF-8"
+    reader: str = "spark"
 
     def run(
         self, year: int, run_date: date | str | None = None, *, run_id: str | None = None, stop_after: str | None = None
@@ -50,7 +52,7 @@ class YearlyLoad:
         return run_document(
             self.spark,
             document("yearly_population"),
-            {"year": year, "multiline": self.multiline},
+            {"year": year, "multiline": self.multiline, "encoding": self.encoding, "reader": self.reader},
             base_dir=self.base_dir,
             run_date=run_date,
             run_id=run_id,
@@ -63,8 +65,7 @@ class YearlyLoad:
         Returns one row per run: its status, the rows it read, the size of three outputs after it,
         and the cause of a failure.
         """
-        has_history = Location(self.spark, self.output("historic").sink.path).exists()
-        historic_rows = self.read("historic").count() if has_history else 0
+        historic_rows = self.read("historic").count()
         report = []
         for year in self.years_on_file() if years is None else years:
             try:
@@ -85,35 +86,6 @@ class YearlyLoad:
         """
         return report_frame(self.spark, report, schema)
 
-    def withdraw(self, load_date: date) -> None:
-        """Make the four outputs what they would be without the run of `load_date`. Failed runs stay failed.
-
-        Each output is derived from what `raw` and `historic` hold of the other runs, so a withdrawal
-        needs no input file and can be repeated after any interruption. It tells runs apart by their
-        dates, and expects that a run which was stopped between the two tables has been resumed.
-        """
-        others = F.col("load_date") != load_date
-        raw, merged = (
-            Table(self.spark, self.output(name).path, {"withdrawn": str(load_date)}) for name in ("raw", "merged")
-        )
-        historic = self.output("historic").sink
-        dates = self.read("historic").select("load_date")
-        if raw.exists():
-            remaining = raw.read().where(others)
-            merged.overwrite(_merged_in_order(remaining))
-            raw.overwrite(remaining)
-            # A run without rows shows in the audit dataset only.
-            runs, withdrawn = (
-                raw.history().select(F.col("parameters")[name].cast("date")) for name in ("run_date", "withdrawn")
-            )
-            dates = dates.union(runs.subtract(withdrawn))
-        newest = dates.where(others).agg(F.max("load_date")).first()[0]
-        self.output("last").sink.write(self.read("historic").where(F.col("load_date") == F.lit(newest)))
-        nothing = report_frame(self.spark, [], LOADED_SCHEMA).drop("load_date")
-        replace(
-            historic, path=f"{historic.path}/load_date={load_date}", save_mode="overwrite", partition_by=()
-        ).write(nothing)
-
     def years_on_file(self) -> list[int]:
         names = Location(self.spark, f"{self.base_dir}/{INPUT_FOLDER}").names()
         return sorted(int(name.removeprefix("yr=")) for name in names if name.startswith("yr="))
@@ -121,11 +93,18 @@ class YearlyLoad:
     def output(self, name: str) -> Output:
         return self._outputs()[name]
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.output(name).path)
+    def table(self, name: str, **parameters: str) -> Table:
+        """One of the two tables. Its audit dataset records the `parameters` with each write."""
+        return self.output(name).open(self.spark, parameters)
+
+    def exists(self, name: str) -> bool:
+        return (self.table(name) if name in TABLES else Location(self.spark, self.output(name).sink.path)).exists()
 
     def read(self, name: str) -> DataFrame:
-        """What one output holds. The schema is declared, because JSON leaves out columns that are all null."""
+        """What one output holds; no rows if it was never written."""
+        if not self.exists(name):
+            return report_frame(self.spark, [], LOADED_SCHEMA)
+        # The schema is declared, because JSON leaves out columns that are all null.
         return self.output(name).read(self.spark, LOADED_SCHEMA)
 
     def read_all(self) -> DataFrame:
@@ -182,22 +161,6 @@ class YearlyLoad:
         return {output.name: output for output in dataflow.outputs}
 
 
-def _merged_in_order(loads: DataFrame) -> DataFrame:
-    """What merging the loads by date would leave, given that none of those merges is ambiguous.
-
-    A key has the rows of its first load, each overwritten by its one row in the last load if that is another.
-    """
-    values = [name for name in loads.columns if name not in FIGURE_KEY]
-    per_key = loads.groupBy(*FIGURE_KEY).agg(
-        F.min("load_date").alias("first_date"), F.max_by(F.struct(*values), "load_date").alias("newest")
-    )
-    inserted = lookup(loads, per_key, FIGURE_KEY).where("first_date IS NULL OR first_date = load_date")
-    overwritten = F.col("newest.load_date") > F.col("load_date")
-    return inserted.withColumns(
-        {name: F.when(overwritten, F.col("newest")[name]).otherwise(F.col(name)) for name in values}
-    ).select(*loads.columns)
-
-
 def read_legacy_file(spark: SparkSession, path: str, multiline: bool = False, line_end: str = "\n") -> DataFrame:
     """A yearly file in the legacy layout: Latin-1, tab-separated, without header, `..` for null.
 

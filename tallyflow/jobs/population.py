@@ -17,10 +17,13 @@ from tallyflow.operators.reconcile import TotalRule
 
 PLACE = ["provincia", "municipio"]
 FIGURE_KEY = [*PLACE, "sexo"]
+FIGURE = ["yr", *FIGURE_KEY]
 SECTION = [*PLACE, "seccion"]
 
 # Of several corrections to a figure, the last in this order holds.
 ISSUE_ORDER = ["issued_at", "correction_id"]
+# The order in which the feed delivers corrections for the first time.
+ARRIVAL_ORDER = ["received_at", "correction_id"]
 
 # The labels of the `sexo` and `edad` columns.
 BOTH_SEXES = "Ambos sexos"

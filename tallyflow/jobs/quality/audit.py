@@ -1,19 +1,30 @@
-"""Whether the four outputs of the yearly load agree, after runs that may have failed or been stopped."""
+"""Whether the four outputs of the yearly load agree after runs that failed or were stopped, and making them agree.
+
+`last` must be the newest load of `historic`, `raw` its rows by sex, and `merged` the rows of `raw` that are
+newest for their key or have a null in it. Repeats count, except in `merged`. An output never written is empty.
+"""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.jobs.loading.yearly import LOADED_SCHEMA, TABLES, YearlyLoad
+from tallyflow.jobs.loading.withdrawal import replace_figures
+from tallyflow.jobs.loading.yearly import YearlyLoad
 from tallyflow.jobs.population import FIGURE_KEY, by_sex
 from tallyflow.operators.gate import CheckResult, gate
 from tallyflow.operators.skew import lookup, repeat_rows
-from tallyflow.sources.reports import report_frame
-from tallyflow.storage import spill
+from tallyflow.storage import spill, spilled
+
+# Each output follows from `historic` or from one before it.
+_DERIVED = ("last", "raw", "merged")
+_COMPARED = [*FIGURE_KEY, "total", "domain", "load_date"]
+
+log = logging.getLogger(__name__)
 
 
 class Audit(NamedTuple):
@@ -23,42 +34,82 @@ class Audit(NamedTuple):
     check: CheckResult
 
 
+class Repair(NamedTuple):
+    output_name: str
+    rows_added: int
+    rows_removed: int
+
+
 def audit_outputs(load: YearlyLoad, export_path: str) -> Audit:
-    """Hold each output against the one that it follows from, changing none.
+    """Hold each output against the one that it follows from, changing none."""
+    counted = spill(reduce(DataFrame.unionByName, (_compared(load, name) for name in _DERIVED)))
+    findings = repeat_rows(counted.where("excess != 0"), F.abs("excess")).select(
+        "output_name", *_COMPARED, F.when(F.col("excess") > 0, "surplus").otherwise("missing").alias("finding")
+    )
+    kinds = {name: F.col("output_name") == name for name in _DERIVED}
+    return Audit(_per_date(counted).drop("expected"), gate(findings, export_path, kinds=kinds))
+
 
-    `last` must be the newest load of `historic`, `raw` its rows by sex, and `merged` the rows of `raw` that are
-    newest for their key or have a null in it. Repeats count, except in `merged`. A table never written is empty.
+def repair_outputs(load: YearlyLoad) -> list[Repair]:
+    """Bring the other outputs into agreement with `historic`, without the input files.
+
+    An output that agrees is not written. Of `raw`, only the load dates that disagree are replaced, and of
+    `merged` only the keys. Each step starts from what is stored, so an interrupted repair can be run again.
     """
+    repairs = []
+    for name in _DERIVED:
+        with spilled(load.spark, _compared(load, name)) as counted:
+            dates = _per_date(counted).where("NOT agrees").collect()
+            if dates and name == "last":
+                load.output(name).sink.write(_expected(load, name))
+            elif dates and name == "raw":
+                _repair_raw(load, {row.load_date: row.expected for row in dates})
+            elif dates:
+                keys = counted.where("excess != 0").select(*FIGURE_KEY).distinct()
+                rows = lookup(_expected(load, name), keys, FIGURE_KEY, "left_semi", null_safe=True)
+                replace_figures(load.table(name, repaired="true"), keys, rows)
+        repairs.append(Repair(name, sum(row.missing_rows for row in dates), sum(row.surplus_rows for row in dates)))
+        log.info("%s: %d rows added, %d removed", *repairs[-1])
+    return repairs
+
+
+def _repair_raw(load: YearlyLoad, expected_rows: dict) -> None:
+    raw = load.table("raw", repaired="true")
+    if reloaded := [day for day, rows in expected_rows.items() if rows]:
+        raw.overwrite_partitions(_expected(load, "raw").where(F.col("load_date").isin(reloaded)))
+    if emptied := [{"load_date": day} for day, rows in expected_rows.items() if not rows]:
+        raw.drop_partitions(*emptied)
+
+
+def _expected(load: YearlyLoad, name: str) -> DataFrame:
+    if name == "merged":
+        raw = load.read("raw")
+        dated = lookup(raw, raw.groupBy(*FIGURE_KEY).agg(F.max("load_date").alias("_newest")), FIGURE_KEY)
+        return dated.where("_newest IS NULL OR _newest = load_date").drop("_newest")
     historic = load.read("historic")
-    merged, raw = (
-        load.read(name) if load.table(name).exists() else report_frame(load.spark, [], LOADED_SCHEMA) for name in TABLES
-    )
-    newest_load = historic.agg(F.max("load_date")).first()[0]
-    newest = lookup(raw, raw.groupBy(*FIGURE_KEY).agg(F.max("load_date").alias("newest")), FIGURE_KEY)
-    pairs = {
-        "last": (historic.where(F.col("load_date") == F.lit(newest_load)), load.read("last")),
-        "raw": (by_sex(historic), raw),
-        "merged": (newest.where("newest IS NULL OR newest = load_date"), merged),
-    }
-
-    names = historic.columns
-    sides = (
-        rows.select(F.lit(name).alias("output_name"), *names, F.lit(is_stored).alias("stored"))
-        for name, pair in pairs.items()
-        for rows, is_stored in zip(pair, (False, True))
+    if name == "raw":
+        return by_sex(historic)
+    return historic.where(F.col("load_date") == F.lit(historic.agg(F.max("load_date")).first()[0]))
+
+
+def _compared(load: YearlyLoad, name: str) -> DataFrame:
+    """Each distinct row of an output, with how often it is `expected` and by how many copies it is in `excess`."""
+    wanted, found = (
+        rows.select(*_COMPARED, F.lit(is_stored).alias("stored"))
+        for rows, is_stored in ((_expected(load, name), False), (load.read(name), True))
     )
-    tagged = reduce(DataFrame.unionByName, sides)
     stored, expected = F.count_if("stored"), F.count_if(~F.col("stored"))
-    excess = F.when(F.col("output_name") == "merged", F.least(stored, F.lit(1)) - F.least(expected, F.lit(1)))
-    counted = spill(tagged.groupBy("output_name", *names).agg(F.coalesce(excess, stored - expected).alias("excess")))
+    if name == "merged":
+        stored, expected = F.least(stored, F.lit(1)), F.least(expected, F.lit(1))
+    counted = wanted.union(found).groupBy(*_COMPARED)
+    counted = counted.agg(expected.alias("expected"), (stored - expected).alias("excess"))
+    return counted.withColumn("output_name", F.lit(name))
+
 
-    summary = counted.groupBy("output_name", "load_date").agg(
+def _per_date(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("output_name", "load_date").agg(
         F.sum(F.greatest(-F.col("excess"), F.lit(0))).alias("missing_rows"),
         F.sum(F.greatest("excess", F.lit(0))).alias("surplus_rows"),
         F.bool_and(F.col("excess") == 0).alias("agrees"),
+        F.sum("expected").alias("expected"),
     )
-    findings = repeat_rows(counted.where("excess != 0"), F.abs("excess")).select(
-        "output_name", *names, F.when(F.col("excess") > 0, "surplus").otherwise("missing").alias("finding")
-    )
-    kinds = {name: F.col("output_name") == name for name in pairs}
-    return Audit(summary, gate(findings, export_path, kinds=kinds))

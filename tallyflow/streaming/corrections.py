@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.errors import OutOfOrder
 from tallyflow.functions.columns import filled
 from tallyflow.functions.numbers import differs_materially, grouped_integer
-from tallyflow.jobs.population import FIGURE_KEY, ISSUE_ORDER, figures
+from tallyflow.jobs.population import ARRIVAL_ORDER, FIGURE, ISSUE_ORDER, figures
 from tallyflow.operators.diff import LABELS
 from tallyflow.operators.merge import MergeRule, latest_per_key
 from tallyflow.operators.ordered import running
@@ -25,8 +25,6 @@ from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.streaming.feed import Feed
 
-FIGURE = ["yr", *FIGURE_KEY]
-ARRIVAL_ORDER = ["received_at", "correction_id"]
 _BASELINE_PARTS = 32
 
 
@@ -83,7 +81,8 @@ class CorrectionsArchive(_CorrectionsJob):
 class LatestCorrections(_CorrectionsJob):
     """A table of each figure's latest-issued correction. Those with a null in their key go to `set_aside`.
 
-    The table itself is the state: a stored row gives way only to a later issue.
+    The table itself is the state: a stored row gives way only to a later issue. It is bucketed by figure within
+    each year, so a batch rewrites only the buckets of its corrections.
     """
 
     def start(self, feed: Feed) -> StreamingQuery:

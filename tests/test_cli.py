@@ -26,16 +26,21 @@ def test_run_then_show_the_table_and_its_history(cli, tmp_path):
     assert "Brezo" in cli("show", tmp_path / "data/delta/merged")[1]
     assert "WRITE" in cli("history", tmp_path / "data/delta/raw")[1]
     assert cli("audit", "--base-dir", tmp_path, "--export-dir", tmp_path) == (0, "outputs: passed\n")
+    assert "raw: 0 rows added, 0 removed" in cli("repair", "--base-dir", tmp_path)[1]
+    assert cli("compact", tmp_path / "data/delta/raw")[1].startswith("load_date=2025-01-15: 1 files of")
+    assert cli("withdraw", "2020-01-15", "--base-dir", tmp_path) == (0, "no run is dated 2020-01-15\n")
     assert cli("withdraw", "2025-01-15", "--base-dir", tmp_path)[0] == 0
     assert "Brezo" not in cli("show", tmp_path / "data/delta/merged")[1]
     assert cli("history", tmp_path / "data/delta/absent")[0] == 2
-    assert cli("compact", tmp_path / "data/delta/raw") == (0, "nothing to pack\n")
+    assert cli("unused", tmp_path / "data/delta/raw") == (0, "")
     assert cli("compact", tmp_path / "data/delta/absent")[0] == 2
     assert cli("run", "--year", 1999, "--base-dir", tmp_path)[0] == 2
     assert cli("run", write_text(tmp_path / "cut_off.json", '{"dataflows": ['), "--year", 2024)[0] == 2
     assert cli("backfill", "--years", 1999, "--base-dir", tmp_path)[0] == 1
+    code, printed = cli("run")
+    assert code == 2 and "no value for placeholder {{ year }}" in printed
     with pytest.raises(SystemExit):
-        cli("run")
+        cli("withdraw")
 
 
 def test_a_failed_cast_in_a_document_gives_null_unless_ansi_is_asked_for(cli, spark, tmp_path):
@@ -55,6 +60,9 @@ def test_check_exits_by_its_verdict(cli, tmp_path):
     check = ("check", "--export-dir", tmp_path)
     assert cli(*check, "--csv", old) == (0, "diff: skipped\nsex_total: passed\n")
     assert cli(*check, "--csv1", old, "--csv2", new, "--key-cols", "provincia,municipio,sexo")[0] == 1
+    western = ("--csv1", write_text(tmp_path / "western.csv", FILE_2024, "cp1252"), "--key-cols", "municipio,sexo")
+    marked = ("--csv2", write_text(tmp_path / "marked.csv", FILE_2024, "utf-16"), "--reader", "detect_encoding")
+    assert cli(*check, *western, *marked, "--encoding", "windows-1252", "--digest-first")[0] == 0
     assert cli(*check, "--csv", tmp_path / "absent.csv")[0] == 2
 
 

@@ -1,17 +1,20 @@
-"""Auditing the outputs of the yearly load, withdrawing a load from them, and logging what a merge changed."""
+"""Auditing and repairing the outputs of the yearly load, withdrawing a load, and logging what a merge changed."""
 
 from datetime import date
 
 import pytest
 
+from tallyflow.errors import AmbiguousLoad
 from tallyflow.jobs.loading.flows import custom_dataflow_run
 from tallyflow.jobs.loading.tables import table_version_diff
+from tallyflow.jobs.loading.withdrawal import withdraw_load
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER, YearlyLoad
-from tallyflow.jobs.quality.audit import audit_outputs
+from tallyflow.jobs.quality.audit import audit_outputs, repair_outputs
 from tallyflow.plans import OutputFailed
 from tallyflow.sinks.files import FileSink
+from tallyflow.sinks.table import Table
 from tests.awkward import write_dataset
-from tests.support import assert_rows, write_text
+from tests.support import assert_rows, files_under, write_text
 
 # Town A is repeated in its first year, 2022 is ambiguous for town B, and one row has no town.
 FILES = {
@@ -33,12 +36,15 @@ def totals(load: YearlyLoad) -> dict:
     return {name: sorted(values) for name, values in found.items()}
 
 
-def test_audits_and_withdrawals_by_hand(spark, tmp_path, monkeypatch):
-    load = YearlyLoad(spark, str(tmp_path))
+@pytest.fixture
+def load(spark, tmp_path):
     for year, lines in FILES.items():
-        write_text(
-            tmp_path / INPUT_FOLDER / f"yr={year}" / "file.csv", "\n".join(["provincia;municipio;sexo;total", *lines])
-        )
+        write_text(tmp_path / INPUT_FOLDER / f"yr={year}", "\n".join(["provincia;municipio;sexo;total", *lines]))
+    return YearlyLoad(spark, str(tmp_path))
+
+
+def test_audits_and_withdrawals_by_hand(load, tmp_path, monkeypatch):
+    for year in FILES:
         try:
             load.run(year, day(year))
         except OutputFailed:
@@ -51,21 +57,70 @@ def test_audits_and_withdrawals_by_hand(spark, tmp_path, monkeypatch):
     assert (audit.summary.count(), audit.check.passed, audit.check.counts) == (8, False, {"raw": 2})
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(FileSink, "write", lambda *_: 1 / 0)
-        load.withdraw(day(2021))
-    load.withdraw(day(2021))
+        patch.setattr(FileSink, "drop_partitions", lambda *_: 1 / 0)
+        withdraw_load(load, day(2021))
+    withdraw_load(load, day(2021))
     assert totals(load) == {
         "last": [10],
         "historic": [1, 2, 3, 4, 5, 8, 9, 10],
         "merged": [1, 2, 3, 4, 10],
         "raw": [1, 2, 3, 4, 10],
     }
-    load.withdraw(day(2023))
+    withdraw_load(load, day(2023))
     assert totals(load) == {
         "last": [8, 9], "historic": [1, 2, 3, 4, 5, 8, 9], "merged": [1, 2, 3, 4], "raw": [1, 2, 3, 4]
     }
 
 
+def test_a_withdrawal_follows_the_order_of_the_runs_and_refuses_to_guess(load, tmp_path):
+    load.backfill([2021, 2020], day(2029))
+    load.run(2023, day(2028))
+    load.run(2021, day(2027))
+    before, files = totals(load), files_under(tmp_path)
+    assert not withdraw_load(load, day(1999))
+    with pytest.raises(AmbiguousLoad):
+        withdraw_load(load, day(2029))
+    assert (totals(load), files_under(tmp_path)) == (before, files)
+
+    # Town C goes back to the run that was made before, although the backfill has the later date.
+    raw_files = set(load.read("raw").inputFiles())
+    assert withdraw_load(load, day(2027)) and not withdraw_load(load, day(2027))
+    assert [totals(load)[name] for name in ("last", "merged", "raw")] == [[10], [6, 10], [6, 7, 10]]
+    assert set(load.read("raw").inputFiles()) < raw_files
+    with pytest.raises(AmbiguousLoad):
+        withdraw_load(load, day(2028))
+
+
+def test_runs_of_one_day_are_merged_again_in_their_order(load):
+    load.backfill([2020, 2021], day(2021))
+    load.run(2021, day(2022))
+    load.run(2023, day(2023))
+    withdraw_load(load, day(2022))
+    assert_rows(load.read("merged").where("municipio = 'A'").select("total", "load_date"), [("6", day(2021))] * 2)
+    assert totals(load)["merged"] == [3, 4, 6, 6, 10]
+
+
+def test_a_repair_mends_only_what_disagrees_and_can_be_run_again(load, tmp_path, monkeypatch):
+    load.run(2020, day(2020))
+    load.run(2022, day(2022), stop_after="historic")
+    load.run(2021, day(2021), stop_after="merged")
+    sound = set(load.read("raw").inputFiles())
+    load.table("raw").append(load.read("last").selectExpr("* EXCEPT (load_date)", "DATE '1999-01-01' AS load_date"))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "drop_partitions", lambda *_: 1 / 0)
+        repair_outputs(load)
+    assert repair_outputs(load) == [("last", 0, 0), ("raw", 0, 2), ("merged", 2, 1)]
+    assert totals(load) == {
+        "last": [8, 9], "historic": [*range(1, 10)], "merged": [4, 6, 6, 7, 8, 9], "raw": [1, 2, 3, 4, 6, 7, 8, 9]
+    }
+    assert sound < set(load.read("raw").inputFiles())
+
+    files = files_under(tmp_path)
+    assert repair_outputs(load) == [(name, 0, 0) for name in ("last", "raw", "merged")]
+    assert files_under(tmp_path) == files and audit_outputs(load, str(tmp_path / "audit")).check.passed
+
+
 def test_changes_of_each_write_by_hand(spark, tmp_path):
     rows = [(year, *line.split(";")) for year, lines in FILES.items() for line in lines]
     later = [(2024, "P", "A", "Hombres", ""), (2024, "P", "C", "Hombres", "10"), (2024, "P", None, "Mujeres", "4")]
