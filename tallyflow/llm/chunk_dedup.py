@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns
 from tallyflow.llm.arrays import ODD, Texts, ranges, run_starts, scramble, sorted_distinct
-from tallyflow.llm.spans import DOCUMENT, identified, remove_spans, united
+from tallyflow.llm.spans import DOCUMENT, DOCUMENT_SCHEMA, Cut, identified, remove_spans, united
 from tallyflow.llm.tasks import Slices, map_slices, narrowed
-from tallyflow.storage import spill
+from tallyflow.storage import settled, spill
 
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64))
 _GEAR_BYTES = 16
 _SLICE_BYTES = 1 << 17
 _ODD_INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 _MEASURES = ["n_bytes", "n_removed", "removed_spans"]
-_PLACE = "id long, version int, start int, size int"
+_PLACE = f"{DOCUMENT_SCHEMA}, start int, size int"
 
 
 def chunk_bounds(texts: Texts, radius: int) -> np.ndarray:
@@ -188,17 +188,18 @@ def remove_repeated_chunks(
 
     Returns the columns `keep`, by default all, with the cleaned text and `n_bytes`, `n_removed` and
     `removed_spans` in UTF-8 bytes of the original. A null text becomes empty. Rows that share an id
-    are not held against each other, and rows without an id count as coming last.
+    are not held against each other, and rows without an id count as coming last. A very long text is
+    searched whole, which takes its task about 40 bytes of memory per byte.
     """
     if radius < 1 or min_run_bytes < 1:
         raise ValueError("radius and min_run_bytes must be at least 1")
-    spans = _repeats_across(docs.select(*identified(id_col, text_col)), radius, min_run_bytes)
-
     kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in _MEASURES]
     others = [name for name in kept if name != text_col]
     aliases = [f"column_{place}" for place in range(len(others))]
     named = docs.select(*columns([id_col, text_col, *others])).toDF("id", "text", *aliases)
+    identity = identified(named, "id", "text")
+    spans = settled(lambda: _repeats_across(named.select(*identity), radius, min_run_bytes))
     adjust = partial(_completed, radius=radius, length=min_run_bytes)
-    cut = remove_spans(named, spans, "id", "text", aliases, adjust, _SLICE_BYTES)
+    cut = remove_spans(named, identity, [Cut(spans, adjust)], aliases, _SLICE_BYTES)
     cut = cut.select(*aliases, F.col("kept").cast("string"), *_MEASURES).toDF(*others, text_col, *_MEASURES)
     return cut.select(*columns([*kept, *([] if text_col in kept else [text_col]), *_MEASURES]))

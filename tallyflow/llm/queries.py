@@ -66,13 +66,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once every repeated string of 400 bytes is removed."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), length=400, keep=["doc_id"]).select(
+    """What is left of each document without every repeated string of 400 bytes, and the `text` to train on.
+
+    That text keeps the first occurrence of every passage of 50 words and loses the later ones.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeats(docs, length=400, passage_words=50, keep=["doc_id"]).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("passage_kept").cast("string").alias("text"),
+        F.col("passage_n_removed").alias("n_removed_passages"),
     )
 
 

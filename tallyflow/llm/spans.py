@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyflow.functions.columns import column, columns
 from tallyflow.llm.arrays import Texts, list_column, offsets_of
@@ -16,15 +17,29 @@ from tallyflow.llm.tasks import SLICE_BYTES, Slices, slices
 from tallyflow.storage import spill
 
 DOCUMENT = ["id", "version"]
+DOCUMENT_SCHEMA = "id long, version binary"
 _NO_ID = 2**63 - 1
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary"
 
 
-def identified(id_col: str, text_col: str) -> list[Column]:
-    """`id`, `version` and `text`. The version, a hash of the text, tells rows with one id, or none, apart."""
+class Cut(NamedTuple):
+    """`spans` (`id`, `version`, `start`, `end`) to remove, after `adjust` has had their maximal runs."""
+
+    spans: DataFrame
+    adjust: Callable[[Texts, np.ndarray, np.ndarray], tuple[np.ndarray, ...]] | None = None
+    prefix: str = ""
+
+
+def identified(docs: DataFrame, id_col: str, text_col: str) -> list[Column]:
+    """`id`, `version` and `text`. The version is a 128-bit digest that tells texts with one id, or none, apart.
+
+    Where every row has an id of its own, there is nothing to tell apart and the version is left empty.
+    """
     text = F.coalesce(column(text_col).cast("binary"), F.lit(b""))
     number = F.coalesce(column(id_col).cast("long"), F.lit(_NO_ID))
-    return [number.alias("id"), F.hash(text).alias("version"), text.alias("text")]
+    unique = docs.select(F.count_distinct(number) == F.count("*")).first()[0]
+    version = F.lit(b"") if unique else F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+    return [number.alias("id"), version.alias("version"), text.alias("text")]
 
 
 def united(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -40,43 +55,47 @@ def united(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray | None = No
 
 def remove_spans(
     docs: DataFrame,
-    spans: DataFrame,
-    id_col: str,
-    text_col: str,
+    identity: Sequence[Column],
+    cuts: Sequence[Cut],
     keep: Sequence[str] | None,
-    adjust: Callable[[Texts, np.ndarray, np.ndarray], tuple[np.ndarray, ...]] | None = None,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Cut the maximal runs that `spans` (`id`, `version`, `start`, `end`) cover, or those that `adjust` makes of them.
+    """Apply each of the cuts on its own to the documents, whose `identity` is that of `identified`.
 
-    Returns the columns `keep`, by default all, with `n_bytes`, `n_removed`, `removed_spans` and the bytes `kept`.
+    Returns the columns `keep`, by default all, and under each cut's prefix `n_bytes`, `n_removed`,
+    `removed_spans` and the bytes `kept`. The texts are shuffled once.
     """
-    added = StructType.fromDDL(_RESULT)
-    kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in added.names]
-    carried = [value.alias(f"_{place}") for place, value in enumerate(columns(kept))]
-    rows = docs.select(*carried, *identified(id_col, text_col))
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    listed = spill(spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias("spans")))
-    rows = rows.join(listed, DOCUMENT, "left").drop(*DOCUMENT)
+    added = [StructField(cut.prefix + own.name, own.dataType) for cut in cuts for own in StructType.fromDDL(_RESULT)]
+    kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in StructType(added).names]
+    rows = docs.select(*(value.alias(f"_{place}") for place, value in enumerate(columns(kept))), *identity)
     result = StructType([*rows.schema[: len(kept)], *added])
-    names, width = result.names, len(kept)
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    for cut in cuts:
+        listed = spill(cut.spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias(f"{cut.prefix}spans")))
+        rows = rows.join(listed, DOCUMENT, "left")
+    names, width, adjusts = result.names, len(kept), {f"{cut.prefix}spans": cut.adjust for cut in cuts}
 
-    def cut(batches: Slices) -> Slices:
+    def remove(batches: Slices) -> Slices:
         for batch in slices(batches, slice_bytes):
-            texts, own = Texts.of(batch["text"]), batch["spans"]
-            counts = own.value_lengths().fill_null(0).to_numpy()
-            base, packed = np.repeat(texts.offsets[:-1], counts), own.flatten().to_numpy()
-            starts, ends = united(base + (packed >> 32), base + (packed & 0xFFFFFFFF), texts.offsets)
-            if adjust is not None:
-                starts, ends = adjust(texts, starts, ends)
-
-            firsts = np.searchsorted(starts, texts.offsets)
-            removed = offsets_of(ends - starts)[firsts]
-            edges = np.concatenate([[0], np.stack([starts, ends], 1).ravel(), [len(texts.data)]])
-            stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-            base = np.repeat(texts.offsets[:-1], np.diff(firsts))
-            runs = list_column(pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"]), firsts)
-            rest = Texts(texts.data[stays], texts.offsets - removed).column().cast(pa.binary())
-            yield pa.record_batch([*batch.columns[:width], np.diff(texts.offsets), np.diff(removed), runs, rest], names)
-
-    return rows.mapInArrow(cut, result).toDF(*kept, *added.names)
+            texts = Texts.of(batch["text"])
+            results = [value for name, adjust in adjusts.items() for value in _without(texts, batch[name], adjust)]
+            yield pa.record_batch([*batch.columns[:width], *results], names)
+
+    return rows.drop(*DOCUMENT).mapInArrow(remove, result).toDF(*kept, *names[width:])
+
+
+def _without(texts: Texts, spans: pa.ListArray, adjust: Callable | None) -> list:
+    counts = spans.value_lengths().fill_null(0).to_numpy()
+    base, packed = np.repeat(texts.offsets[:-1], counts), spans.flatten().to_numpy()
+    starts, ends = united(base + (packed >> 32), base + (packed & 0xFFFFFFFF), texts.offsets)
+    if adjust is not None:
+        starts, ends = adjust(texts, starts, ends)
+
+    firsts = np.searchsorted(starts, texts.offsets)
+    removed = offsets_of(ends - starts)[firsts]
+    edges = np.concatenate([[0], np.stack([starts, ends], 1).ravel(), [len(texts.data)]])
+    stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    base = np.repeat(texts.offsets[:-1], np.diff(firsts))
+    runs = list_column(pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"]), firsts)
+    rest = Texts(texts.data[stays], texts.offsets - removed).column().cast(pa.binary())
+    return [np.diff(texts.offsets), np.diff(removed), runs, rest]

@@ -4,15 +4,17 @@ A window is a string of the wanted length. Its anchor is its substring with the
 windows have equal anchors, and consecutive windows with one anchor form a piece. Sharding pieces by anchor
 brings all occurrences of a window into one suffix array, whatever the size of the corpus.
 
-Two things never need shipping: a piece whose anchor occurs nowhere else, and further copies of an
-identical piece, which are counted instead. An anchor with too many different pieces for one shard is
-split by cutting those pieces again with longer anchors, down to single windows.
+A piece whose anchor occurs nowhere else cannot repeat and is not shipped. Of a piece with many identical copies,
+the first and the last go into the array, and those in between share the fate of the last. An anchor with too many
+different pieces for one shard is split by cutting those pieces again with longer anchors, down to single windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,22 +22,33 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyflow.llm.arrays import Texts, offsets_of, run_starts, scramble
-from tallyflow.llm.spans import DOCUMENT, identified, remove_spans, united
+from tallyflow.llm.spans import DOCUMENT, DOCUMENT_SCHEMA, Cut, identified, remove_spans, united
 from tallyflow.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyflow.llm.tasks import Slices, map_slices, narrowed
 from tallyflow.operators.skew import shuffle_partitions
-from tallyflow.storage import spill
+from tallyflow.storage import settled, spill
 
 _STEP = 1 << 17
 _CELL_BYTES = 2048
-_SEPARATOR = b"\xff"  # Never part of UTF-8, so no match reaches from one text into the next.
-_SPANS = "id long, version int, start int, end int"
+_WORD_BYTES = 3
+_SEPARATOR = b"\xff"  # Never part of UTF-8 or of a word's code, so no match reaches from one text into the next.
+_SPANS = f"{DOCUMENT_SCHEMA}, start int, end int"
+
+
+class _Search(NamedTuple):
+    """Windows of `length` bytes in the texts as `encode` spells them."""
+
+    length: int
+    shard_bytes: int
+    encode: Callable[[Texts], Texts] = lambda texts: texts
+    keeps_first: bool = False
 
 
 def remove_repeats(
     docs: DataFrame,
     *,
     length: int = 400,
+    passage_words: int | None = None,
     shard_bytes: int = 1 << 19,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -46,43 +59,91 @@ def remove_repeats(
     All occurrences go, also overlapping ones within one document, and matches never cross documents.
     Returns the columns `keep`, by default all, with `n_bytes`, `n_removed`, the maximal `removed_spans`
     and the remaining bytes `kept`, in which a cut may split a character. Every row is a document of
-    its own, even without an id or with a repeated one. `shard_bytes` bounds memory and changes no result.
+    its own, even without an id or with a repeated one. A null text is empty.
+
+    That shows what is unique, but a corpus to train on should keep each passage once. With `passage_words` the same
+    four columns follow with the prefix `passage_`, for the original text without every run of so many words
+    that occurs earlier in it or under a smaller id. Blanks and the case of A to Z do not matter there, each word
+    enters the arrays as a code of 24 bits, and cuts fall between words. Rows without an id come last, texts with
+    one id go by their digests, and rows that agree in both are cut alike.
+
+    `shard_bytes` bounds the arrays and changes no result. A very long text is searched whole, in steps and in
+    many shards, with about 15 bytes of memory per byte.
     """
-    regions = docs.select(*identified(id_col, text_col), F.lit(0).alias("start"))
-    found = []
+    identity = identified(docs, id_col, text_col)
+    texts = docs.select(*identity)
+    cuts = [Cut(settled(lambda: _repeats(texts, _Search(length, shard_bytes))))]
+    if passage_words:
+        passages = _Search(passage_words * _WORD_BYTES, shard_bytes, _word_codes, keeps_first=True)
+        cuts.append(Cut(settled(lambda: _repeats(texts, passages)), _spans_of_words, "passage_"))
+    return remove_spans(docs, identity, cuts, keep)
+
+
+def _repeats(texts: DataFrame, search: _Search) -> DataFrame:
+    """Spans that cover the repeated windows."""
+    length, place, found = search.length, F.struct(*DOCUMENT, "start", "end"), []
+    regions, encode = texts.withColumn("start", F.lit(0)), search.encode
     for anchor in sorted({max(length // 4, 1), length - length // 12, length - length // 128, length}):
-        pieces = spill(_pieces(regions, length, anchor))
-        place = F.struct(*DOCUMENT, "start", "end")
+        pieces = settled(lambda: _with_shared_anchors(spill(_pieces(regions, encode, length, anchor))))
         variants = pieces.groupBy("key", "digest").agg(
-            F.count("*").alias("copies"), F.min(place).alias("place"), F.bool_or("periodic").alias("periodic")
+            F.count("*").alias("copies"),
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+            F.bool_or("periodic").alias("periodic"),
         )
         variants = spill(variants)
-        copied = variants.where("copies > 1").select("key", "digest")
-        found.append(pieces.join(copied, ["key", "digest"]).select(*DOCUMENT, "start", "end"))
+        # The copies in a repeated row have one place, so no array could hold them against each other.
+        uncounted = "copies > 2" if search.keeps_first else "copies > 2 OR copies = 2 AND first = last"
+        copies = pieces.join(variants.where(uncounted).select("key", "digest", "first"), ["key", "digest"])
+        copies = copies.where(place != F.col("first")) if search.keeps_first else copies
+        found.append(copies.select(*DOCUMENT, "start", "end"))
 
         anchors = variants.groupBy("key").agg(
-            F.min("place").alias("owner"),
-            (F.sum(F.col("place.end") - F.col("place.start")) > shard_bytes).alias("hot"),
-            ((F.min("copies") == 1) & ((F.count("*") > 1) | F.bool_or("periodic"))).alias("open"),
+            F.min("first").alias("owner"),
+            F.expr(f"sum((first.end - first.start) * least(copies, 2)) > {search.shard_bytes}").alias("crowded"),
+            F.expr("sum(copies) > 1 OR bool_or(periodic)").alias("shared"),
         )
         # Neighbouring anchors of their first document share a cell, so a long match travels as one region.
         cell = F.xxhash64("owner.id", "owner.version", F.floor(F.col("owner.start") / _CELL_BYTES))
-        cells = spill(anchors.where("open").select("key", F.when(~F.col("hot"), cell).alias("cell")))
-        wanted = spill(variants.join(cells, "key").select("place.*", "cell"))
-        shipped = spill(_regions(docs, wanted, length, id_col, text_col))
-        found.append(spill(_repeats_in_shards(shipped.where("cell IS NOT NULL"), length, shard_bytes)))
-        regions = shipped.where("cell IS NULL").drop("cell")
+        cell = F.when(~F.col("crowded") | F.lit(anchor == length), cell)
+        cells = spill(anchors.where("shared").select("key", cell.alias("cell")))
+        wanted = spill(variants.join(cells, "key").select(F.inline(F.array_distinct(F.array("first", "last"))), "cell"))
+        shipped = spill(_regions(texts, wanted, search))
+        found.append(_repeats_in_shards(shipped.where("cell IS NOT NULL"), search))
+        regions, encode = shipped.where("cell IS NULL").drop("cell"), lambda spelled: spelled
         if regions.isEmpty():
             break
-    return remove_spans(docs, reduce(DataFrame.unionByName, found), id_col, text_col, keep)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _word_codes(texts: Texts) -> Texts:
+    hashes, offsets = texts.word_hashes()
+    codes = hashes.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES] % _SEPARATOR[0]
+    return Texts(codes.ravel(), offsets * _WORD_BYTES)
+
+
+def _spans_of_words(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn spans of word codes, counted from their text's start, into those of the words and the blanks after them."""
+    word_starts, _, offsets = texts.words()
+    rows = np.searchsorted(texts.offsets, starts, "right") - 1
+    first = offsets[rows] - (texts.offsets[rows] - starts) // _WORD_BYTES
+    after = offsets[rows] + (ends - texts.offsets[rows]) // _WORD_BYTES
+    word_starts = np.append(word_starts, len(texts.data))
+    return word_starts[first], np.minimum(word_starts[after], texts.offsets[rows + 1])
+
+
+def _with_shared_anchors(pieces: DataFrame) -> DataFrame:
+    """The pieces whose anchor occurs more than once, and a few others."""
+    anchors = pieces.groupBy("key").agg(F.sum(1 + F.col("periodic").cast("int")).alias("occurrences"))
+    return narrowed(pieces, anchors.where("occurrences > 1"), "key")
 
 
-def _pieces(regions: DataFrame, length: int, anchor: int) -> DataFrame:
+def _pieces(regions: DataFrame, encode: Callable[[Texts], Texts], length: int, anchor: int) -> DataFrame:
     """Per piece its place, its anchor's hash, its digest, and whether the anchor occurs in it more than once."""
 
     def cut(batches: Slices) -> Iterator[list]:
         for batch in batches:
-            texts = Texts.of(batch["text"])
+            texts = encode(Texts.of(batch["text"]))
             view = memoryview(texts.data)
             for at in range(0, len(texts.data) - length + 1, _STEP):
                 step = Texts(texts.data[at : at + _STEP + length - 1], texts.offsets - at)
@@ -125,15 +186,14 @@ def _anchor_runs(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, ..
     return row[opens], starts[opens], ends[closes], keys[opens], ~closes[opens]
 
 
-def _regions(docs: DataFrame, wanted: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+def _regions(texts: DataFrame, wanted: DataFrame, search: _Search) -> DataFrame:
     """The bytes of the wanted pieces, with consecutive ones of the same cell as one region."""
     listed = wanted.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end", "cell"))).alias("own"))
-    texts = narrowed(docs.select(*identified(id_col, text_col)), wanted, "id")
 
     def joined(pieces: list[dict]) -> Iterator[tuple[int, int, int | None]]:
         start, end, cell = pieces[0].values()
         for piece in pieces[1:]:
-            if (piece["start"], piece["cell"]) != (end - length + 1, cell):
+            if (piece["start"], piece["cell"]) != (end - search.length + 1, cell):
                 yield start, end, cell
                 start, cell = piece["start"], piece["cell"]
             end = piece["end"]
@@ -142,8 +202,8 @@ def _regions(docs: DataFrame, wanted: DataFrame, length: int, id_col: str, text_
     def extract(batches: Slices) -> Iterator[list]:
         last = None
         for batch in batches:
-            regions = []
-            for row in batch.to_pylist():
+            regions, spelled = [], search.encode(Texts.of(batch["text"])).column()
+            for row in batch.drop_columns("text").append_column("text", spelled).to_pylist():
                 # Repeated rows arrive together, and only one of them stands for all.
                 if (row["id"], row["version"]) != last:
                     last = row["id"], row["version"]
@@ -151,20 +211,26 @@ def _regions(docs: DataFrame, wanted: DataFrame, length: int, id_col: str, text_
             if regions:
                 yield list(zip(*regions))
 
-    rows = texts.join(listed.hint("merge"), DOCUMENT).sortWithinPartitions(*DOCUMENT)
-    return map_slices(rows, extract, "id long, version int, start int, cell long, text binary")
+    rows = narrowed(texts, wanted, "id").join(listed.hint("merge"), DOCUMENT).sortWithinPartitions(*DOCUMENT)
+    return map_slices(rows, extract, f"{DOCUMENT_SCHEMA}, start int, cell long, text binary")
 
 
-def _repeats_in_shards(regions: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeats_in_shards(regions: DataFrame, search: _Search) -> DataFrame:
     """Pack whole cells into shards, and report the spans whose windows repeat within their shard."""
+    length = search.length
 
-    def search(shard: list[dict]) -> list:
+    def repeats_in(shard: list[dict]) -> list:
+        shard.sort(key=itemgetter(*DOCUMENT, "start"))
         offsets = offsets_of([len(region["text"]) + 1 for region in shard])
         data = np.frombuffer(b"".join(region["text"] + _SEPARATOR for region in shard), np.uint8)
         text = np.append(data + np.uint16(1), np.uint16(0))
-        previous, common = permuted_common_prefixes(text, suffix_array(text))
+        suffixes = suffix_array(text)
+        previous, common = permuted_common_prefixes(text, suffixes)
         repeated = common >= length
+        # Equal windows are neighbours in the array, and the smallest position among them is the first in the corpus.
+        firsts = np.minimum.reduceat(suffixes, np.flatnonzero(~repeated[suffixes])) if search.keeps_first else []
         repeated[previous[repeated]] = True
+        repeated[firsts] = False
         windows = np.flatnonzero(repeated)
         windows = windows[windows + length < offsets[np.searchsorted(offsets, windows, "right")]]
         starts, ends = united(windows, windows + length)
@@ -176,13 +242,13 @@ def _repeats_in_shards(regions: DataFrame, length: int, shard_bytes: int) -> Dat
     def pack(batches: Slices) -> Iterator[list]:
         shard, size = [], 0
         for region in (row for batch in batches for row in batch.to_pylist()):
-            if size >= shard_bytes and region["cell"] != shard[-1]["cell"]:
-                yield search(shard)
+            if size >= search.shard_bytes and region["cell"] != shard[-1]["cell"]:
+                yield repeats_in(shard)
                 shard, size = [], 0
             shard.append(region)
             size += len(region["text"])
         if shard:
-            yield search(shard)
+            yield repeats_in(shard)
 
     return map_slices(
         regions.repartition(shuffle_partitions(regions), "cell").sortWithinPartitions("cell"), pack, _SPANS

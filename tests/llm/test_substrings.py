@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
@@ -9,13 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import Texts
 from tallyflow.llm.chunk_dedup import chunk_bounds, remove_repeated_chunks
 from tallyflow.llm.queries import suffix_array_dedup
 from tallyflow.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyflow.llm.suffix_dedup import remove_repeats
-from tests.llm.support import ODD_TEXTS, documents, edited, prose
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 from tests.support import assert_rows, data_dir, query, rows_of
 
 
@@ -34,6 +36,20 @@ def without_repeats(texts: list, length: int) -> list[tuple]:
     return results
 
 
+def without_later_passages(texts: list, count: int) -> list[str]:
+    """The texts without every run of so many words that was seen before, each with the blanks after it."""
+    seen, results = set(), []
+    for text in texts:
+        own, gone = words(text), set()
+        for at in range(len(own) - count + 1):
+            passage = hash(tuple(own[at : at + count]))
+            gone.update(range(at, at + count) if passage in seen else ())
+            seen.add(passage)
+        parts = re.findall(r"(?a)\A\s*|\S+\s*", text or "")
+        results.append("".join(part for at, part in enumerate(parts, -1) if at not in gone))
+    return results
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 3), max_size=60), st.integers(1, 30))
 def test_suffixes_and_common_prefixes_equal_sorting(symbols, repeats):
@@ -59,6 +75,27 @@ def test_repeats_equal_brute_force_also_when_anchors_are_split(spark, length, sh
     assert_rows(summary, [(number, *row, "mine") for number, row in enumerate(without_repeats(texts, length))])
 
 
+@pytest.mark.parametrize(("count", "shard_bytes"), [(50, 1 << 19), (8, 60)])
+def test_the_first_occurrence_of_a_passage_stays_and_later_ones_go(spark, count, shard_bytes):
+    base, passage, short = prose(1, 400), prose(2, count, "ab"), prose(3, count - 1)
+    texts = [edited(base, seed, seed % 5) for seed in range(12)]
+    texts += [f" \n{passage}", passage.upper().replace(" ", "\t ")]
+    texts += [f"{prose(seed, seed)} {passage} {prose(-seed - 99, 9)} {short}" for seed in range(10, 40)]
+    texts += [f"{prose(5, 80)} " * 3, prose(6, 60_000), f"a {prose(6, 60_000)} z", *ODD_TEXTS]
+    found = remove_repeats(documents(spark, texts), length=2_000, passage_words=count, shard_bytes=shard_bytes)
+    assert_rows(found.selectExpr("doc_id", "string(passage_kept)"), enumerate(without_later_passages(texts, count)))
+
+
+@pytest.mark.parametrize("operator", [remove_repeats, remove_repeated_chunks])
+def test_texts_without_ids_are_told_apart_even_if_a_short_hash_confuses_them(spark, operator):
+    digests = " || ".join(f"sha2(concat(id, '{letter}'), 512)" for letter in "abcd")
+    candidates = spark.range(300_000).selectExpr(f"{digests} AS text")
+    colliding = candidates.groupBy(F.hash("text").alias("hash")).count().where("count = 2").first().hash
+    clean, copied = (row.text for row in candidates.where(F.hash("text") == colliding).collect())
+    found = operator(documents(spark, [copied, copied, clean], [1, None, None])).where("doc_id IS NULL")
+    assert_rows(found.select("n_removed"), [(0,), (len(copied),)])
+
+
 def test_every_row_is_a_document_whatever_its_id(spark):
     texts, ids = [prose(1, 99), prose(1, 99), prose(2, 99), prose(3, 99), "x" + prose(3, 99)], [1, 1, 1, None, None]
     found = remove_repeats(documents(spark, texts, ids), keep=["doc_id"]).select("doc_id", "kept")
@@ -66,9 +103,11 @@ def test_every_row_is_a_document_whatever_its_id(spark):
 
 
 def test_the_query_equals_brute_force(spark):
-    ids, texts = zip(*query(data_dir("sf0.01"), "SELECT doc_id, text FROM documents"))
-    results = zip(ids, without_repeats(texts, 400))
-    expected = [(number, *row[:3], hashlib.sha256(row[3]).hexdigest()) for number, row in results]
+    ids, texts = zip(*query(data_dir("sf0.01"), "SELECT doc_id, text FROM documents ORDER BY doc_id"))
+    expected = [
+        (number, *row[:3], hashlib.sha256(row[3]).hexdigest(), text, row[0] - len(text.encode()))
+        for number, row, text in zip(ids, without_repeats(texts, 400), without_later_passages(texts, 50))
+    ]
     assert_rows(suffix_array_dedup(spark, data_dir("sf0.01")), expected)
 
 
