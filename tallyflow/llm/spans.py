@@ -72,7 +72,8 @@ def remove_spans(
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     for cut in cuts:
         listed = spill(cut.spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias(f"{cut.prefix}spans")))
-        rows = rows.join(listed, DOCUMENT, "left")
+        # Lists of spans compress so well that their size on disk would invite a broadcast.
+        rows = rows.join(listed.hint("merge"), DOCUMENT, "left")
     names, width, adjusts = result.names, len(kept), {f"{cut.prefix}spans": cut.adjust for cut in cuts}
 
     def remove(batches: Slices) -> Slices:
