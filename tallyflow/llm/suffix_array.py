@@ -96,8 +96,9 @@ def _scan(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> No
             for suffix in slot_view[at : at + ready]:
                 bucket = bucket_view[suffix]
                 if bucket >= 0:
-                    slot_view[head_view[bucket]] = suffix - 1
-                    head_view[bucket] += 1
+                    head = head_view[bucket]
+                    slot_view[head] = suffix - 1
+                    head_view[bucket] = head + 1
         else:
             buckets = bucket_before[stretch[:ready]]
             inducing = np.flatnonzero(buckets >= 0)

@@ -5,14 +5,15 @@ windows have equal anchors, and consecutive windows with one anchor form a piece
 brings all occurrences of a window into one suffix array, whatever the size of the corpus.
 
 A piece whose anchor occurs nowhere else cannot repeat and is not shipped. Of a piece with many identical copies,
-the first and the last go into the array, and those in between share the fate of the last. An anchor with too many
-different pieces for one shard is split by cutting those pieces again with longer anchors, down to single windows.
+the first and the last go into the array, and those in between share the fate of the last; where first occurrences
+stay, the first is enough. An anchor with too many different pieces for one shard is split by cutting those pieces
+again with longer anchors, down to single windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ from tallyflow.operators.skew import shuffle_partitions
 from tallyflow.storage import settled, spill
 
 _STEP = 1 << 17
-_CELL_BYTES = 2048
+_CELL_BYTES = 4096
 _WORD_BYTES = 3
 _SEPARATOR = b"\xff"  # Never part of UTF-8 or of a word's code, so no match reaches from one text into the next.
 _SPANS = f"{DOCUMENT_SCHEMA}, start int, end int"
@@ -81,41 +82,51 @@ def remove_repeats(
 
 def _repeats(texts: DataFrame, search: _Search) -> DataFrame:
     """Spans that cover the repeated windows."""
-    length, place, found = search.length, F.struct(*DOCUMENT, "start", "end"), []
-    regions, encode = texts.withColumn("start", F.lit(0)), search.encode
+    regions, encode, length, found = texts.withColumn("start", F.lit(0)), search.encode, search.length, []
     for anchor in sorted({max(length // 4, 1), length - length // 12, length - length // 128, length}):
-        pieces = settled(lambda: _with_shared_anchors(spill(_pieces(regions, encode, length, anchor))))
-        variants = pieces.groupBy("key", "digest").agg(
-            F.count("*").alias("copies"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-            F.bool_or("periodic").alias("periodic"),
-        )
-        variants = spill(variants)
-        # The copies in a repeated row have one place, so no array could hold them against each other.
-        uncounted = "copies > 2" if search.keeps_first else "copies > 2 OR copies = 2 AND first = last"
-        copies = pieces.join(variants.where(uncounted).select("key", "digest", "first"), ["key", "digest"])
-        copies = copies.where(place != F.col("first")) if search.keeps_first else copies
-        found.append(copies.select(*DOCUMENT, "start", "end"))
-
-        anchors = variants.groupBy("key").agg(
-            F.min("first").alias("owner"),
-            F.expr(f"sum((first.end - first.start) * least(copies, 2)) > {search.shard_bytes}").alias("crowded"),
-            F.expr("sum(copies) > 1 OR bool_or(periodic)").alias("shared"),
-        )
-        # Neighbouring anchors of their first document share a cell, so a long match travels as one region.
-        cell = F.xxhash64("owner.id", "owner.version", F.floor(F.col("owner.start") / _CELL_BYTES))
-        cell = F.when(~F.col("crowded") | F.lit(anchor == length), cell)
-        cells = spill(anchors.where("shared").select("key", cell.alias("cell")))
-        wanted = spill(variants.join(cells, "key").select(F.inline(F.array_distinct(F.array("first", "last"))), "cell"))
-        shipped = spill(_regions(texts, wanted, search))
+        pieces = settled(partial(_placed, _pieces(regions, encode, length, anchor), search, anchor < length))
+        shipped = spill(_regions(texts, pieces.where("shipped"), search))
         found.append(_repeats_in_shards(shipped.where("cell IS NOT NULL"), search))
+        found.append(pieces.where("further_copy").select(*DOCUMENT, "start", "end"))
         regions, encode = shipped.where("cell IS NULL").drop("cell"), lambda spelled: spelled
         if regions.isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
 
 
+def _placed(pieces: DataFrame, search: _Search, splittable: bool) -> DataFrame:
+    """Per piece that may repeat: its `cell`, null if crowded, and whether it is `shipped` or a `further_copy`."""
+    pieces, place = spill(_with_shared_anchors(spill(pieces))), F.struct(*DOCUMENT, "start", "end")
+    variants = pieces.groupBy("key", "digest").agg(
+        F.count("*").alias("copies"),
+        F.min(place).alias("first"),
+        (F.min if search.keeps_first else F.max)(place).alias("last"),
+        F.bool_or("periodic").alias("periodic"),
+    )
+    variants = spill(variants.withColumn("sent", F.expr("if(first = last, 1, 2)")))
+    anchors = variants.groupBy("key").agg(
+        F.min("first").alias("owner"),
+        F.expr("sum(sent * (first.end - first.start))").alias("bytes"),
+        F.expr("sum(sent) > 1 OR bool_or(periodic)").alias("compared"),
+    )
+    # Neighbouring anchors of their first document share a cell, so a long match travels as one region.
+    cell = F.xxhash64("owner.id", "owner.version", F.floor(F.col("owner.start") / _CELL_BYTES))
+    cell = F.when(F.col("bytes") <= search.shard_bytes, cell) if splittable else cell
+    cells = spill(anchors.select("key", "compared", cell.alias("cell")))
+
+    chosen = (place == F.col("first")) | (place == F.col("last"))
+    # The copies in a repeated row have one place, so no array could hold them against each other.
+    doubled = F.lit(False) if search.keeps_first else F.expr("sent = 1 AND copies > 1")
+    return pieces.join(variants.join(cells, "key"), ["key", "digest"]).select(
+        *DOCUMENT,
+        "start",
+        "end",
+        "cell",
+        (chosen & F.col("compared")).alias("shipped"),
+        (~chosen | doubled).alias("further_copy"),
+    )
+
+
 def _word_codes(texts: Texts) -> Texts:
     hashes, offsets = texts.word_hashes()
     codes = hashes.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES] % _SEPARATOR[0]
@@ -188,7 +199,7 @@ def _anchor_runs(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, ..
 
 def _regions(texts: DataFrame, wanted: DataFrame, search: _Search) -> DataFrame:
     """The bytes of the wanted pieces, with consecutive ones of the same cell as one region."""
-    listed = wanted.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end", "cell"))).alias("own"))
+    listed = wanted.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end", "cell"))).alias("own"))
 
     def joined(pieces: list[dict]) -> Iterator[tuple[int, int, int | None]]:
         start, end, cell = pieces[0].values()
