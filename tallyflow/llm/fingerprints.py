@@ -6,42 +6,63 @@ much of a short text lies in a long one, which sketches of a fixed size cannot.
 
 from __future__ import annotations
 
-import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import column, columns
-from tallyflow.llm.arrays import Texts, hash_lists, sorted_distinct
+from tallyflow.llm.arrays import ODD, Texts, hash_lists, joined, scramble, sorted_distinct
 from tallyflow.llm.tasks import slices
 from tallyflow.storage import spill
 
+_PADDING = b"\xff"  # Never part of UTF-8.
+_STEP = 1 << 16
 
-def sketch(text: Column, *, scale: int = 8, shingle_words: int = 5) -> Column:
-    """The sorted distinct hashes in the lowest `1 / scale` of the range, over the text's word shingles.
 
-    A to Z count as lower case, and a text with fewer words than a shingle is one shingle. The sketch
-    of a null or wordless text is empty; that of a text with fewer than `scale` shingles often is.
+def sketch(text: Column, *, scale: int = 16, shingle_bytes: int = 16) -> Column:
+    """The sorted distinct hashes in the lowest `1 / scale` of the range, over the text's shingles of UTF-8 bytes.
+
+    The text is read as its words, with A to Z in lower case and one space between them. Shingles may reach over
+    its ends, so even one letter has `shingle_bytes` of them. The sketch of a null or wordless text is empty; by
+    default, so is that of one in three single letters and of one in 1,700 texts of 100 bytes. Equal texts have
+    equal sketches. A very long text is sketched whole, in steps, with about 10 bytes of memory per byte.
     """
-    if scale < 2 or shingle_words < 1:
-        raise ValueError("scale must be at least 2 and shingle_words at least 1")
-    threshold = np.uint64(2**64 // scale)
+    if scale < 2 or shingle_bytes < 8 or shingle_bytes % 8:
+        raise ValueError("scale must be at least 2 and shingle_bytes a multiple of 8")
+    threshold, padding = np.uint64(2**64 // scale), _PADDING * (shingle_bytes - 1)
+
+    def sketches(texts: Texts) -> Iterator[np.ndarray]:
+        starts, ends, offsets = texts.words()
+        edge, spelled = pa.scalar(padding, pa.large_binary()), joined(texts.word_column(starts, ends), offsets)
+        padded = Texts.of(pc.binary_join_element_wise(edge, edge, spelled))
+        places, hashes = map(np.concatenate, zip(*_low_hashes(padded.data, shingle_bytes, threshold)))
+        limits = np.where(np.diff(offsets) > 0, padded.offsets[1:] - len(padding), 0)
+        for first, last in zip(np.searchsorted(places, padded.offsets[:-1]), np.searchsorted(places, limits)):
+            yield sorted_distinct(hashes[first:last])
 
     @F.arrow_udf("array<bigint>")
     def scaled_sketch(texts: pa.Array) -> pa.Array:
-        sketches = []
-        for batch in slices([pa.record_batch([texts], ["text"])]):
-            hashes, offsets = Texts.of(batch["text"]).shingle_hashes(shingle_words)
-            low = np.flatnonzero(hashes < threshold)
-            sketches += map(sorted_distinct, np.split(hashes[low], np.searchsorted(low, offsets[1:-1])))
-        return hash_lists(sketches)
+        batches = slices([pa.record_batch([texts], ["text"])])
+        return hash_lists([own for batch in batches for own in sketches(Texts.of(batch["text"]).lower_ascii())])
 
     return scaled_sketch(text)
 
 
+def _low_hashes(data: np.ndarray, width: int, threshold: np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Step by step, the places and hashes of the shingles that hash below the threshold."""
+    eights, count = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), len(data) - width + 1
+    for at in range(0, count, _STEP):
+        hashes = np.full(min(_STEP, count - at), ODD)
+        for shift in range(at, at + width, 8):
+            hashes = scramble(hashes + eights[shift : shift + len(hashes)])
+        low = np.flatnonzero(hashes < threshold)
+        yield at + low, hashes[low]
+
+
 def sketch_text(hashes: Column) -> Column:
     """A sketch as one string of 16 hexadecimal digits per hash."""
     return F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), "")
@@ -57,36 +78,10 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def resemblance(
-    first: Column, second: Column, texts: tuple[Column, Column] | None = None, *, shingle_words: int = 5
-) -> Column:
-    """The estimated Jaccard similarity of two sketches.
-
-    Two empty sketches, as short texts often have, say nothing about it. Their `texts` are then compared
-    exactly, where two without words are alike; if they are not given, the result is null.
-    """
-    estimate = _jaccard(first, second)
-    if texts is None:
-        return estimate
-    return F.coalesce(estimate, _jaccard(*(_shingles(text, shingle_words) for text in texts)), F.lit(1.0))
-
-
-def _jaccard(first: Column, second: Column) -> Column:
+def resemblance(first: Column, second: Column) -> Column:
+    """The estimated Jaccard similarity, from two sketches alone. Equal sketches give 1, empty ones too."""
     union = F.size(F.array_union(first, second))
-    return F.try_divide(F.size(first) + F.size(second) - union, union)
-
-
-def _shingles(text: Column, width: int) -> Column:
-    """The distinct shingles that `sketch` samples from, as strings."""
-
-    def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-
-    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lower, F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    # As the argument of a function, the words are split once and not again for each shingle.
-    return F.array_remove(F.array_distinct(F.transform(F.array(words), of_words)[0]), "")
+    return F.when(union == 0, 1.0).otherwise((F.size(first) + F.size(second) - union) / union)
 
 
 def merge_sketches(rows: DataFrame, keys: Sequence[str], sketch_col: str) -> DataFrame:

@@ -1,11 +1,18 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.llm.arrays import ODD, scramble
 from tallyflow.llm.fingerprints import containment, containment_in_corpus, merged, resemblance, sketch, sketch_text
-from tests.llm.support import ODD_TEXTS, documents, prose, shingles
+from tests.llm.support import ODD_TEXTS, documents, prose, words
 from tests.support import assert_rows, frame, rows_of
 
 
+def shingles(text: str | None) -> set[bytes]:
+    padded = b"\xff" * 15 + " ".join(words(text)).encode() + b"\xff" * 15
+    return {padded[at : at + 16] for at in range(len(padded) - 15)} - {b"\xff" * 16}
+
+
 def test_estimates_follow_the_true_sets_even_for_very_unequal_texts(spark):
     long = prose(1, 60_000)
     pairs = [
@@ -17,44 +24,41 @@ def test_estimates_follow_the_true_sets_even_for_very_unequal_texts(spark):
     rows = frame(spark, "n int, a string, b string", [(place, *pair) for place, pair in enumerate(pairs)])
     a, b = sketch(F.col("a")), sketch(F.col("b"))
     for place, contained, alike, size in rows_of(rows.select("n", containment(a, b), resemblance(a, b), F.size(b))):
-        first, second = (shingles(text, 5) for text in pairs[place])
+        first, second = map(shingles, pairs[place])
         assert contained == pytest.approx(len(first & second) / len(first), abs=0.08)
         assert alike == pytest.approx(len(first & second) / len(first | second), abs=0.03)
-        assert size == pytest.approx(len(second) / 8, rel=0.05)
-
-
-def test_texts_with_empty_sketches_are_only_as_alike_as_their_shingles(spark):
-    pairs = [(prose(seed, 9), other) for seed in range(40) for other in (prose(seed + 99, 9), prose(seed, 7).upper())]
-    pairs += [(first, second) for first in ODD_TEXTS for second in ODD_TEXTS]
-    texts = F.col("a"), F.col("b")
-    a, b = map(sketch, texts)
-    rows = frame(spark, "a string, b string", pairs).where(F.size(a) + F.size(b) == 0)
-    assert rows.where(resemblance(a, b).isNotNull()).isEmpty()
-    found = rows_of(rows.select(*texts, resemblance(a, b, texts)))
-    assert {0, 0.6, 1} <= {alike for _, _, alike in found}
-    for *pair, alike in found:
-        first, second = (shingles(text, 5) for text in pair)
-        assert alike == pytest.approx(len(first & second) / len(first | second) if first | second else 1)
-
-
-def test_sketches_merge_into_the_sketch_of_the_whole(spark):
-    own = prose(1, 900).split()
-    rows = frame(
-        spark, "a string, b string, whole string", [(" ".join(own[:504]), " ".join(own[500:]), " ".join(own).upper())]
-    )
-    assert rows.select(merged(sketch(F.col("a")), sketch(F.col("b"))) == sketch(F.col("whole"))).first()[0]
+        assert size == pytest.approx(len(second) / 16, rel=0.05)
+
+
+def test_sketches_equal_their_definition_and_merge_by_union(spark):
+    def sketch_by_hand(text: str | None) -> set[int]:
+        own = (np.frombuffer(shingle, "<u8").reshape(2, 1) for shingle in shingles(text))
+        return {value for first, last in own if (value := int(scramble(scramble(ODD + first) + last)[0])) < 2**64 // 16}
+
+    texts = [*ODD_TEXTS, prose(1, 9), prose(2, 300).upper(), prose(3, 12_000)]
+    own, other = sketch(F.col("text")), sketch(F.lit(prose(2, 400)))
+    found = documents(spark, texts).select("doc_id", own, merged(own, other))
+    sketches, theirs = map(sketch_by_hand, texts), sketch_by_hand(prose(2, 400))
+    assert_rows(found, [(number, sorted(ours), sorted(ours | theirs)) for number, ours in enumerate(sketches)])
+
+
+def test_short_texts_keep_hashes_that_tell_them_apart(spark):
+    rows = frame(spark, "a string, b string", [(prose(seed, 9), prose(seed + 999, 9)) for seed in range(200)])
+    alike = sorted(rows_of(rows.select(resemblance(sketch(F.col("a")), sketch(F.col("b"))))))
+    # A few of them start or end with the same letter, and so share a shingle.
+    assert alike[195] == (0,) and alike[-1] < (0.2,)
 
 
 def test_containment_in_a_merged_corpus(spark):
     corpus = documents(spark, [prose(1, 300), prose(2, 300), prose(2, 300)]).withColumn("s", sketch(F.col("text")))
-    rows = documents(spark, [prose(1, 200), prose(3, 200), None]).withColumn("s", sketch(F.col("text")))
+    rows = documents(spark, [prose(1, 300), prose(3, 200), None]).withColumn("s", sketch(F.col("text")))
     assert_rows(containment_in_corpus(rows, corpus, "doc_id", "s"), [(0, 1.0), (1, 0.0), (2, None)])
 
 
 def test_equal_texts_have_equal_fingerprints_and_wordless_ones_empty_ones(spark):
     own = sketch(F.col("text"), scale=2)
     rows = documents(spark, ODD_TEXTS * 2).select(
-        "text", sketch_text(own).alias("print"), resemblance(own, own, (F.col("text"),) * 2).alias("same")
+        "text", sketch_text(own).alias("print"), resemblance(own, own).alias("same")
     )
     assert rows.distinct().count() == len(ODD_TEXTS) and rows.where("same IS DISTINCT FROM 1").isEmpty()
     assert rows.where("(text IS NULL OR text = '') AND print != ''").isEmpty()
