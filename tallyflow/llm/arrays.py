@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -84,6 +85,22 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
+    def segments(self, size: int) -> Iterator[tuple[np.ndarray, Texts]]:
+        """The texts cut between characters about every `size` bytes, in groups of about twice that at most.
+
+        Each group comes with the numbers of the texts that its segments are from. An empty text has no segment.
+        """
+        counts = -(-np.diff(self.offsets) // size)
+        rows, turns = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+        starts = self.offsets[rows] + size * turns
+        groups = [*run_starts(starts // size), len(rows)]
+        for _ in range(3):
+            starts -= (turns > 0) & (self.data[starts] & 0xC0 == 0x80)
+        bounds = np.append(starts, self.offsets[-1])
+        for first, last in zip(groups, groups[1:]):
+            own = bounds[first : last + 1]
+            yield rows[first:last], Texts(self.data[own[0] : own[-1]], own - own[0])
+
     def lower_ascii(self) -> Texts:
         capital = (self.data - np.uint8(65)) < 26
         return Texts(self.data | (capital.view(np.uint8) * np.uint8(32)), self.offsets)

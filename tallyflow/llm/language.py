@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.columns import column
 from tallyflow.llm.arrays import ODD, Texts, offsets_of, ranges, run_sums
 from tallyflow.llm.tasks import Slices, map_slices, with_text_columns
+from tallyflow.sources.reports import report_frame
 from tallyflow.storage import spill
 
 UNDETERMINED = "und"
@@ -56,6 +57,15 @@ class LanguageModels:
 
     def log_likelihoods(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Natural logarithm of each text's probability per language, and its number of symbols."""
+        count = len(texts.offsets) - 1
+        totals, symbols = np.zeros((count, len(self.languages))), np.zeros(count, np.int64)
+        for rows, segments in texts.segments(_SLICE_BYTES):
+            own_totals, own_symbols = self._of_segments(segments)
+            totals[rows] += own_totals
+            symbols[rows] += own_symbols
+        return totals, symbols
+
+    def _of_segments(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         grams, codes, offsets = _grams(texts, self.order)
         keys = [(_hashes(grams[:, -size:]), _hashes(grams[:, -size:-1])) for size in range(1, self.order + 1)]
         totals = np.zeros((len(offsets) - 1, len(self.languages)))
@@ -84,16 +94,16 @@ def train_language_models(
     *,
     order: int = 4,
     rejection_rate: float = 0.001,
-    max_ngrams: int = 2_000_000,
+    max_training_bytes: int = 64 << 20,
     max_calibration_docs: int = 100_000,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModels:
-    """Count the character n-grams of all rows with a language, and fit one model per language.
+    """Count the character n-grams of labelled rows, and fit one model per language that keeps all of them.
 
-    Texts are read in lower case, with every run of non-letters as one space. The models are fitted
-    to all n-grams. Of each order they then keep the `max_ngrams` with the largest share of their language,
-    which bounds what is collected; the probability of the others goes to their contexts' back-off weights.
+    Texts are read in lower case, with every run of non-letters as one space. The rows are a sample of about
+    `max_training_bytes` at most, which bounds the models. It is drawn by a hash of the texts, in equal shares
+    per language, so a small language gives all of its rows.
 
     One text in 16, chosen by its hash so that copies stay together, is not counted. Up to
     `max_calibration_docs` of these set the limit that rejects about `rejection_rate` of texts like
@@ -101,29 +111,24 @@ def train_language_models(
     without letters teach nothing. A language all of whose texts are set aside is learned from those.
     """
     rows = labelled.select(column(lang_col).cast("string").alias("lang"), column(text_col).alias("text"))
-    rows = rows.where("lang IS NOT NULL").withColumn("aside", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
+    rows = _sampled(rows.where("lang IS NOT NULL"), max_training_bytes)
+    rows = rows.withColumn("aside", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
 
     def count(batches: Slices) -> Iterator[list]:
         for batch in batches:
             groups, labels = pd.MultiIndex.from_frame(batch.select(["lang", "aside"]).to_pandas()).factorize()
             for group, (language, aside) in enumerate(labels):
-                grams, codes, _ = _grams(Texts.of(batch["text"].filter(groups == group)), order)
-                packed = Texts(grams.view(np.uint8).ravel(), np.arange(len(grams) + 1) * 4 * order).column()
-                yield [pa.repeat(language, len(grams)), np.full(len(grams), aside), packed, np.bincount(codes)]
+                for _, segments in Texts.of(batch["text"].filter(groups == group)).segments(_SLICE_BYTES):
+                    grams, codes, _ = _grams(segments, order)
+                    packed = Texts(grams.view(np.uint8).ravel(), np.arange(len(grams) + 1) * 4 * order).column()
+                    yield [pa.repeat(language, len(grams)), np.full(len(grams), aside), packed, np.bincount(codes)]
 
     counts = map_slices(rows, count, "lang string, aside boolean, gram binary, n long", 2 * _SLICE_BYTES)
     counts = spill(counts.groupBy("lang", "aside", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang", "aside").agg(F.count("*").alias("distinct")).groupBy("lang")
-    totals = spill(totals.agg(F.min("aside").alias("aside"), F.min_by("distinct", "aside").alias("distinct")))
-    counts = counts.join(totals, ["lang", "aside"]).select("lang", "gram", "n")
-
-    sizes = dict(totals.select("lang", "distinct").collect())
-    languages = sorted(sizes)
-    if sum(sizes.values()) <= max_ngrams:
-        whole = counts.toArrow()
-        tables = [_kneser_ney(*_of_language(whole, name, order, "n")) for name in languages]
-    else:
-        tables = _pruned_kneser_ney(counts, languages, order, max_ngrams)
+    counted = spill(counts.groupBy("lang").agg(F.min("aside").alias("aside")))
+    whole = counts.join(counted, ["lang", "aside"]).select("lang", "gram", "n").toArrow()
+    languages = sorted(whole["lang"].unique().to_pylist())
+    tables = [_kneser_ney(*_of_language(whole, name, order)) for name in languages]
     models = LanguageModels(languages, order, tables, np.zeros(len(languages)))
     return _calibrated(models, rows.where("aside"), rejection_rate, max_calibration_docs) if languages else models
 
@@ -136,10 +141,21 @@ def identify_languages(
     `lang_pred` is the language of lowest `cross_entropy` (bits per symbol), the first by name on a tie,
     and `score` its posterior probability. `rejected` says that even this language fits badly. A null
     text, one without letters, or any text if no language was learned, is `und`, scores 0 and is rejected.
+    Every row stands alone. A very long text is read whole with bounded memory, as segments of 768 KB.
     """
     return with_text_columns(docs, column(text_col), models.verdicts, _VERDICT, keep, _SLICE_BYTES)
 
 
+def _sampled(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Of each language the rows with the smallest hashes, one at least, that make up about its share of the bytes."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    sizes = rows.where("text != ''").groupBy("lang").agg(F.sum(F.octet_length("text")), F.min(draw)).collect()
+    limits = [(name, max(max_bytes / len(sizes) / size, least)) for name, size, least in sizes]
+    # There is one row per language, and the model of each goes to every task anyway.
+    limits = F.broadcast(report_frame(rows.sparkSession, limits, "lang string, last_draw double"))
+    return rows.join(limits, "lang").where(draw <= F.col("last_draw")).drop("last_draw")
+
+
 def _grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points, the n-gram that ends at each symbol, and each text's offsets."""
     gap = " " * order
@@ -179,56 +195,27 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[tuple[_Table, _Ta
     """Tables from order 1 upwards. Below the top, an n-gram counts the distinct symbols that precede it."""
     tables = []
     while grams.shape[1]:
-        _, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
-        discount = _discount((counts == 1).sum(), (counts == 2).sum())
-        tables.append(_order_tables(grams, counts, np.bincount(context, counts)[context], discount))
+        tables.append(_order_tables(grams, counts))
         _, sample, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[sample, 1:]
     return tables[::-1]
 
 
-def _pruned_kneser_ney(
-    counts: DataFrame, languages: list[str], order: int, max_ngrams: int
-) -> list[list[tuple[_Table, _Table]]]:
-    """Each language's `_kneser_ney`, fitted on the executors, with only `max_ngrams` of each order collected."""
-    tables = [[] for _ in languages]
-    for size in range(order, 0, -1):
-        counts = spill(counts)
-        rare = (F.count_if(F.col("n") == times) for times in (1, 2))
-        summary = counts.groupBy("lang").agg(F.sum("n"), *rare).toDF("lang", "mass", "once", "twice")
-        summary = spill(summary)
-        discounts = {row.lang: _discount(row.once, row.twice) for row in summary.collect()}
-
-        placed = counts.withColumn("context", F.substring("gram", 1, 4 * (size - 1)))
-        totals = spill(placed.groupBy("lang", "context").agg(F.sum("n").alias("total")))
-        placed = placed.join(totals, ["lang", "context"]).join(F.broadcast(summary), "lang")
-        by_share = placed.orderBy(-F.col("n") / F.col("mass"), "lang", "gram")
-        kept = by_share.limit(max_ngrams).select("lang", "gram", "n", "total").toArrow()
-        for name, orders in zip(languages, tables):
-            orders.insert(0, _order_tables(*_of_language(kept, name, size, "n", "total"), discounts[name]))
-        counts = counts.groupBy("lang", F.substring("gram", 5, 4 * size).alias("gram")).agg(F.count("*").alias("n"))
-    return tables
-
-
-def _of_language(rows: pa.Table, name: str, size: int, *numbers: str) -> tuple[np.ndarray, ...]:
-    """One language's n-grams as rows of code points, followed by its columns `numbers`."""
+def _of_language(rows: pa.Table, name: str, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """One language's n-grams as rows of code points, and their counts."""
     own = rows.filter(pc.equal(rows["lang"], name))
-    grams = Texts.of(own["gram"].combine_chunks()).data.view(np.uint32).reshape(-1, size)
-    return grams, *(own[number].to_numpy() for number in numbers)
-
-
-def _discount(once: int, twice: int) -> float:
-    return np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+    return Texts.of(own["gram"].combine_chunks()).data.view(np.uint32).reshape(-1, order), own["n"].to_numpy()
 
 
-def _order_tables(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float) -> tuple[_Table, _Table]:
-    """Probabilities and back-off weights. What the n-grams leave of their contexts' `totals` backs off too."""
-    contexts, sample, context = np.unique(_hashes(grams[:, :-1]), return_index=True, return_inverse=True)
-    pruned = totals[sample] - np.bincount(context, counts)
-    keys = _hashes(grams)
+def _order_tables(grams: np.ndarray, counts: np.ndarray) -> tuple[_Table, _Table]:
+    """The discounted probabilities of the n-grams, and the back-off weights of their contexts."""
+    once, twice = (counts == 1).sum(), (counts == 2).sum()
+    discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+    contexts, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+    totals, keys = np.bincount(context, counts), _hashes(grams)
     by_key = np.argsort(keys)
-    seen = _Table(keys[by_key], ((counts - discount) / totals)[by_key])
-    return seen, _Table(contexts, (discount * np.bincount(context) + pruned) / totals[sample])
+    seen = _Table(keys[by_key], ((counts - discount) / totals[context])[by_key])
+    return seen, _Table(contexts, discount * np.bincount(context) / totals)
 
 
 def _bits_per_symbol(log_likelihood: np.ndarray, symbols: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import column
-from tallyflow.llm.arrays import ODD, Texts, ranges, run_starts
+from tallyflow.llm.arrays import ODD, Texts
 from tallyflow.llm.tasks import count_cells, with_text_columns
 from tallyflow.storage import spill
 
@@ -139,15 +139,10 @@ def score_quality(
 def term_counts(texts: Texts) -> Iterator[np.ndarray]:
     """Blocks of the matrix with a row per text and a column per term. A long text is the sum of its segments."""
     for first in range(0, len(texts.offsets) - 1, _BLOCK_ROWS):
-        offsets = texts.offsets[first : first + _BLOCK_ROWS + 1]
-        segments = -(-np.diff(offsets) // _SEGMENT_BYTES)
-        rows = np.repeat(np.arange(len(segments)), segments)
-        bounds = np.append(offsets[rows] + _SEGMENT_BYTES * ranges(np.zeros_like(segments), segments), offsets[-1])
-        counts = np.zeros((len(segments), TERMS), np.int64)
-        groups = [*run_starts(bounds[:-1] // _SEGMENT_BYTES), len(rows)]
-        for start, end in zip(groups, groups[1:]):
-            own = Texts(texts.data[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start])
-            counts[rows[start:end]] += _segment_counts(own)
+        block = Texts(texts.data, texts.offsets[first : first + _BLOCK_ROWS + 1])
+        counts = np.zeros((len(block.offsets) - 1, TERMS), np.int64)
+        for rows, segments in block.segments(_SEGMENT_BYTES):
+            counts[rows] += _segment_counts(segments)
         yield counts
 
 
