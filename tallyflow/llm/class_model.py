@@ -1,41 +1,46 @@
 """A class-based n-gram language model (Brown et al.): P(word | history) = P(class | classes before) P(word | class).
 
-Frequent words get their classes by exchange clustering and travel with the tasks. All other words share
-the class of rare words, and their exact counts stay in a table that is joined.
+Words get their classes by exchange clustering on the classes of the common words beside them. A word is common if
+it makes up one token in 60,000, so there are never more of those than that, and they are exchanged one by one.
+All other words are exchanged on the executors, however many they are. Counts and classes stay in a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import column
-from tallyflow.llm.arrays import Texts, list_column, offsets_of, run_sums
+from tallyflow.llm.arrays import Texts, list_column, offsets_of, run_starts, run_sums
 from tallyflow.llm.tasks import Slices, count_cells, map_slices, with_text_columns
-from tallyflow.storage import spill, spilled
+from tallyflow.storage import settled, spill, spilled
 
 SMOOTHING = 0.1
+CACHED_WORDS = 1 << 18
 _END, _RARE, _RESERVED = 0, 1, 2  # The first two word numbers, each with the class of the same number.
+_LOOKED_FOR = 255
+_COMMON_ONE_IN = 60_000
 _FLUSH_WORDS = 2_000_000
+_BLOCK_WORDS = 128
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`words` holds the hashes of the frequent words. Their numbers start at 2 and index `counts` and `classes`.
+    """`vocabulary` (`word`, `count`, `class`) has every training word, by its hash, and `ends` counts the end token.
 
-    `vocabulary` (`word`, `count`) has every training word. `transitions` has one axis per class of an n-gram.
+    `masses` are the smoothed counts of the classes, and `transitions` has one axis per class of an n-gram.
     """
 
     vocabulary: DataFrame
-    distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
+    ends: int
+    tokens: int
+    masses: np.ndarray
     transitions: np.ndarray
 
 
@@ -46,134 +51,228 @@ def train_class_model(
     order: int = 3,
     passes: int = 3,
     min_count: int = 20,
-    max_clustered: int = 65_000,
+    cached_words: int = CACHED_WORDS,
     text_col: str = "text",
 ) -> ClassModel:
     """Learn from every whole text: its words with A to Z in lower case, then an end token, also for a null text.
 
-    The `max_clustered` most frequent words with `min_count` occurrences are clustered. In each of `passes`
-    passes Spark counts the classes on both sides of every such word over the whole corpus, and words are
-    then exchanged between classes on those counts, whose size does not depend on the corpus.
+    Every word with `min_count` occurrences is clustered, and the others share the class of rare words. In each of
+    `passes` passes Spark counts the classes on both sides of every common word over the whole corpus, and a last
+    pass does so for all other words. The `cached_words` most frequent words travel with the tasks and the rest
+    are joined, which changes no result.
     """
-    if not (
-        _RESERVED < n_classes and n_classes**order <= 1 << 24 and order >= 1 and max_clustered + _RESERVED <= 1 << 16
-    ):
-        raise ValueError("need 3 or more classes, at most 2^24 class n-grams, and at most 65,534 clustered words")
+    if not (_RESERVED < n_classes <= _LOOKED_FOR and n_classes**order <= 1 << 24 and order >= 1 and passes >= 1):
+        raise ValueError("need 3 to 255 classes, at most 2^24 class n-grams, and at least one pass")
     texts = docs.select(column(text_col).alias("text"))
-    vocabulary = spill(
-        map_slices(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
-    )
-    frequent = vocabulary.where(
-        F.col("count") >= min_count
-    ).orderBy(F.desc("count"), "word").limit(max_clustered).toArrow()
-    words = frequent["word"].to_numpy()
-    size, number = len(words) + _RESERVED, _numbering(words)
+    vocabulary = settled(lambda: _clustered_words(texts, n_classes, passes, min_count))
+    per_class = vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
+    ends, masses = texts.count(), np.full(n_classes, np.finfo(np.float64).tiny ** 0.5)
+    # The rare class also has the one unknown word.
+    for number, count, distinct in ((_END, ends, 1), (_RARE, 0, 1), *per_class):
+        masses[number] += count + SMOOTHING * distinct
 
-    def numbered(batch: Texts) -> list:
-        numbers, offsets, _ = number(batch)
-        return [Texts(numbers.view(np.uint8), 2 * offsets).column()]
-
-    with spilled(
-        docs.sparkSession, with_text_columns(texts, F.col("text"), numbered, "text binary", keep=[])
-    ) as corpus:
-        ends = corpus.count()
-        total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        counts = frequent["count"].to_numpy()
-        counts = np.concatenate([[ends, total - counts.sum()], counts])
-        # At first the most frequent words have a class each and the others share the last one.
-        classes = np.minimum(np.arange(size), n_classes - 1)
-        for _ in range(passes):
-            classes = exchange(_context_counts(corpus, classes, n_classes), classes, n_classes)
-        cells = count_cells(
-            corpus,
-            lambda batch: [_class_grams(classes[batch.data.view(np.uint16)], batch.offsets // 2, n_classes, order)],
-            n_classes**order,
-        )
-    transitions = _interpolated(
-        cells.reshape((n_classes,) * order), _class_masses(counts, classes, distinct, n_classes)
-    )
-    return ClassModel(vocabulary, distinct + (ends > 0), words, counts, classes, transitions)
+    def spelled(batches: Slices) -> Iterator[list]:
+        return ([_all_classes(batch).column()] for batch in batches)
+
+    clustered = vocabulary.where(F.col("class") != _RARE)
+    corpus = settled(lambda: map_slices(_looked_up(texts, clustered, ends, cached_words), spelled, "text binary"))
+    cells = count_cells(corpus, lambda classes: [_class_grams(classes, n_classes, order)], n_classes**order)
+    transitions = _interpolated(cells.reshape((n_classes,) * order), masses)
+    return ClassModel(vocabulary, ends, int(cells.sum()), masses, transitions)
 
 
-def score_documents(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    model: ClassModel,
+    *,
+    cached_words: int = CACHED_WORDS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
     """Per row the id, `n_tokens`, `n_known`, `train_tokens`, `base_score`, `score` and `perplexity`.
 
     `score` is the log10 probability of the whole text with its end token, and `base_score` that under a
     unigram model. Both add 0.1 to every count, that of one unknown word included, so both are
     distributions over the same vocabulary. A null or wordless text is its end token alone. Repeated
-    rows and rows without an id are scored like any other.
+    rows and rows without an id are scored like any other. A very long text is scored whole, with
+    about 100 bytes of memory per word.
     """
-    counts, classes, transitions, number = model.counts, model.classes, model.transitions, _numbering(model.words)
-    train_tokens, n_classes = int(counts.sum()), len(transitions)
-    class_mass = _class_masses(counts, classes, model.distinct - (counts[_END] > 0), n_classes)
-    # A rare word is first scored as unknown; the join below adds what its own count is worth.
-    weights = np.log10(np.where(np.arange(len(counts)) == _RARE, 0, counts) + SMOOTHING)
-    lift = np.log10(transitions / class_mass).ravel()
-    unit = np.log10(train_tokens + SMOOTHING * (model.distinct + 1))
-    order = transitions.ndim
-
-    def score(batch: Texts) -> list:
-        numbers, offsets, rare = number(batch)
-        sizes, rare_sizes = np.diff(offsets), run_sums(numbers == _RARE, offsets, np.int64)
-        emitted = run_sums(weights[numbers], offsets)
-        chained = run_sums(lift[_class_grams(classes[numbers], offsets, n_classes, order)], offsets)
-        known = sizes - rare_sizes - int(counts[_END] == 0)
-        return [sizes, known, emitted - sizes * unit, emitted + chained, list_column(rare, offsets_of(rare_sizes))]
-
-    schema = "n_tokens long, n_known long, base_score double, score double, rare array<bigint>"
-    rows = with_text_columns(
-        docs.select(column(id_col).alias("id"), column(text_col).alias("text")), F.col("text"), score, schema, ["id"]
-    )
-    rows = spill(rows.withColumn("row", F.monotonically_increasing_id()))
-    gains = (
-        rows.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        # Decimals add up to the same sum in any order.
-        .agg(
-            F.count("*").alias("found"),
-            F.sum(F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(16,13)")).alias("gain"),
-        )
-    )
-    gain = F.coalesce(F.col("gain").cast("double"), F.lit(0.0))
-    return rows.join(gains, "row", "left").select(
+    n_classes, order = len(model.transitions), model.transitions.ndim
+    lift = np.log10(model.transitions / model.masses).ravel()
+    # An end token that was never seen is the unknown word.
+    unit = np.log10(model.masses.sum() - SMOOTHING * (model.ends == 0))
+
+    def score(batches: Slices) -> Iterator[list]:
+        for batch in batches:
+            classes, emitted = _all_classes(batch), batch["emitted"].to_numpy()
+            sizes = np.diff(classes.offsets)
+            chained = run_sums(lift[_class_grams(classes, n_classes, order)], classes.offsets)
+            yield [batch["id"], sizes, batch["n_known"], emitted - sizes * unit, emitted + chained]
+
+    rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"))
+    schema = "id long, n_tokens long, n_known long, base_score double, score double"
+    return map_slices(_looked_up(rows, model.vocabulary, model.ends, cached_words), score, schema).select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
-        F.pow(10.0, -(F.col("score") + gain) / F.col("n_tokens")).alias("perplexity"),
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
 def exchange(contexts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """Move each word, in order of frequency, to the class in which its `contexts` are likeliest.
 
-    A move is judged by its exact change of the log-likelihood, the sum of n log n over the cells of
-    class and context less that over the classes. Rarer words, which hardly affect each other, move in blocks.
+    Rarer words, which hardly affect each other, move in blocks.
     """
-
-    def n_log_n(values: np.ndarray) -> np.ndarray:
-        return values * np.log(np.maximum(values, 1))
-
-    classes, contexts = classes.copy(), contexts.astype(np.float64)
-    cells = np.zeros((n_classes, contexts.shape[1]))
-    np.add.at(cells, classes, contexts)
+    classes, cells = classes.copy(), _class_contexts(contexts, classes, n_classes)
     start = _RESERVED
     while start < len(classes):
-        block = slice(start, start + min(1 + start // 64, 128))
-        own = contexts[block]
-        np.subtract.at(cells, classes[block], own)
-        open_cells, totals = cells[_RESERVED:], cells[_RESERVED:].sum(axis=1)
-        gains = n_log_n(open_cells + own[:, None]).sum(axis=2) - n_log_n(open_cells).sum(axis=1)
-        gains -= n_log_n(totals + own.sum(axis=1, keepdims=True)) - n_log_n(totals)
-        classes[block] = _RESERVED + gains.argmax(axis=1)
-        np.add.at(cells, classes[block], own)
+        block = slice(start, start + min(1 + start // 64, _BLOCK_WORDS))
+        np.subtract.at(cells, classes[block], contexts[block])
+        classes[block] = _best_classes(contexts[block], cells)
+        np.add.at(cells, classes[block], contexts[block])
         start = block.stop
     return classes
 
 
+def _class_contexts(contexts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    cells = np.zeros((n_classes, contexts.shape[1]), np.int64)
+    np.add.at(cells, classes, contexts)
+    return cells
+
+
+def _best_classes(contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each word, the class that it raises the log-likelihood most by joining.
+
+    That is the sum of n log n over the `cells` of class and context, less that over the classes.
+    """
+
+    def gain(before: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return (before + added) * np.log(np.maximum(before + added, 1)) - before * np.log(np.maximum(before, 1))
+
+    cells = cells[_RESERVED:]
+    gains = gain(cells, contexts[:, None]).sum(axis=2) - gain(cells.sum(axis=1), contexts.sum(axis=1, keepdims=True))
+    return _RESERVED + gains.argmax(axis=1)
+
+
+def _clustered_words(texts: DataFrame, n_classes: int, passes: int, min_count: int) -> DataFrame:
+    counts = map_slices(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
+    counts = spill(counts)
+    least = max(min_count, (counts.agg(F.sum("count")).first()[0] or 0) / _COMMON_ONE_IN)
+    common = counts.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    words = pd.Index(common["word"].to_numpy())
+
+    def numbered(batch: Texts) -> list:
+        numbers, offsets, _ = _numbered(batch, words)
+        return [Texts(numbers.astype(np.uint16).view(np.uint8), 2 * offsets).column()]
+
+    # At first the most frequent words have a class each and the others share the last one.
+    spark, classes = texts.sparkSession, np.minimum(np.arange(len(common) + _RESERVED), n_classes - 1)
+    with spilled(spark, with_text_columns(texts, F.col("text"), numbered, "text binary", keep=[])) as corpus:
+        for _ in range(passes):
+            classes = exchange(_context_counts(corpus, classes, n_classes), classes, n_classes)
+        cells = _class_contexts(_context_counts(corpus, classes, n_classes), classes, n_classes)
+    common = spark.createDataFrame(common.append_column("class", pa.array(classes[_RESERVED:], pa.int32())))
+    return _exchanged_on_executors(_neighbours(texts, words, classes), cells, min_count).union(common)
+
+
+def _neighbours(texts: DataFrame, common: pd.Index, classes: np.ndarray) -> DataFrame:
+    """Rows of a `word` that is not common and, as `text`, the classes before and after some of its occurrences."""
+
+    def grouped(pending: list[tuple[np.ndarray, np.ndarray]]) -> list:
+        words, pairs = map(np.concatenate, zip(*pending))
+        order = np.argsort(words)
+        firsts = run_starts(words[order])
+        return [words[order[firsts]], Texts(pairs[order].ravel(), 2 * np.append(firsts, len(order))).column()]
+
+    def collect(batches: Slices) -> Iterator[list]:
+        pending = []
+        for batch in batches:
+            numbers, _, words = _numbered(Texts.of(batch["text"]), common)
+            pending.append((words, classes.astype(np.uint8)[numbers[np.argwhere(numbers == _RARE) + [-1, 1]]]))
+            if sum(len(own) for own, _ in pending) >= _FLUSH_WORDS:
+                yield grouped(pending)
+                pending = []
+        if pending:
+            yield grouped(pending)
+
+    return map_slices(texts, collect, "word long, text binary")
+
+
+def _exchanged_on_executors(neighbours: DataFrame, cells: np.ndarray, min_count: int) -> DataFrame:
+    n_classes, width = cells.shape
+
+    def placed(words: np.ndarray, contexts: np.ndarray) -> list:
+        counts, classes = contexts.sum(axis=1) // 2, np.full(len(words), _RARE)
+        frequent = np.flatnonzero(counts >= min_count)
+        for block in np.split(frequent, range(_BLOCK_WORDS, len(frequent), _BLOCK_WORDS)):
+            classes[block] = _best_classes(contexts[block], cells)
+        return [words, counts, classes]
+
+    def place(batches: Slices) -> Iterator[list]:
+        # A batch's last word is held back, because the next batch may have more of it.
+        held_word, held = np.zeros(0, np.int64), np.zeros((0, width), np.int64)
+        for batch in batches:
+            pairs = Texts.of(batch["text"])
+            slots, words = pd.factorize(np.append(held_word, batch["word"].to_numpy()))
+            rows = np.repeat(slots[len(held) :], np.diff(pairs.offsets) // 2)
+            own = rows[:, None] * width + [0, n_classes] + pairs.data.reshape(-1, 2)
+            contexts = np.bincount(own.ravel(), minlength=len(words) * width).reshape(-1, width)
+            contexts[: len(held)] += held
+            yield placed(words[:-1], contexts[:-1])
+            held_word, held = words[-1:], contexts[-1:]
+        yield placed(held_word, held)
+
+    by_word = neighbours.repartition("word").sortWithinPartitions("word")
+    return map_slices(by_word, place, "word long, count long, class int")
+
+
+def _looked_up(rows: DataFrame, vocabulary: DataFrame, ends: int, cached_words: int) -> DataFrame:
+    """The rows with their `n_known` tokens, the sum of log counts `emitted`, and what `_all_classes` needs."""
+    cached = vocabulary.orderBy(F.desc("count"), "word").limit(cached_words).toArrow()
+    words, counts, classes = (cached[name].to_numpy() for name in ("word", "count", "class"))
+    cache = pd.Index(words), np.append([ends, 0], counts), np.append([_END, _LOOKED_FOR], classes).astype(np.uint8)
+    cache = rows.sparkSession.sparkContext.broadcast(cache)
+
+    def look_up(texts: Texts) -> list:
+        # A word outside the cache first counts as unknown; the join adds what its count and class are worth.
+        index, counts, classes = cache.value
+        numbers, offsets, others = _numbered(texts, index)
+        return [
+            run_sums(counts[numbers] > 0, offsets, np.int64),
+            run_sums(np.log10(counts[numbers] + SMOOTHING), offsets),
+            Texts(classes[numbers], offsets).column(),
+            list_column(others, offsets_of(numbers == _RARE)[offsets]),
+        ]
+
+    schema = "n_known long, emitted double, text binary, others array<bigint>"
+    rows = with_text_columns(rows, F.col("text"), look_up, schema)
+    rows = spill(rows.withColumn("row", F.monotonically_increasing_id()))
+    joined = rows.select("row", F.posexplode("others").alias("turn", "word")).join(vocabulary.hint("merge"), "word")
+    found = joined.groupBy("row").agg(
+        F.count("*").alias("found"),
+        # Decimals add up to the same sum in any order.
+        F.sum(F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(16,13)")).cast("double").alias("gain"),
+        F.collect_list(F.expr(f"if(class != {_RARE}, turn * 256L + class, NULL)")).alias("joined_classes"),
+    )
+    totals = {"n_known": F.expr("n_known + nvl(found, 0)"), "emitted": F.expr("emitted + nvl(gain, 0)")}
+    return rows.drop("others").join(found.hint("merge"), "row", "left").withColumns(totals).drop("row", "found", "gain")
+
+
+def _all_classes(batch: pa.RecordBatch) -> Texts:
+    """The class of every token of the rows of `_looked_up`, one byte each."""
+    classes, joined = Texts.of(batch["text"]), batch["joined_classes"]
+    others, packed = np.flatnonzero(classes.data == _LOOKED_FOR), joined.flatten().to_numpy()
+    firsts = np.repeat(np.searchsorted(others, classes.offsets[:-1]), joined.value_lengths().fill_null(0).to_numpy())
+    data = classes.data.copy()
+    data[others] = _RARE
+    data[others[firsts + (packed >> 8)]] = packed & 255
+    return Texts(data, classes.offsets)
+
+
 def _count_words(batches: Slices) -> Iterator[tuple]:
     pending: list[np.ndarray] = []
     for batch in batches:
@@ -185,17 +284,12 @@ def _count_words(batches: Slices) -> Iterator[tuple]:
         yield np.unique(np.concatenate(pending), return_counts=True)
 
 
-def _numbering(words: np.ndarray) -> Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function from texts to their word numbers with end tokens, the texts' offsets, and the rare words' hashes."""
-    index = pd.Index(words)
-
-    def number(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, offsets = texts.word_hashes()
-        numbers = (index.get_indexer(hashes.view(np.int64)) + _RESERVED).astype(np.uint16)
-        rare = hashes.view(np.int64)[numbers == _RARE]
-        return np.insert(numbers, offsets[1:], _END), offsets + np.arange(len(offsets)), rare
-
-    return number
+def _numbered(texts: Texts, words: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the texts' tokens among `words`, from 2 upwards, the texts' offsets, and all other words."""
+    hashes, offsets = texts.word_hashes()
+    numbers = words.get_indexer(hashes.view(np.int64)) + _RESERVED
+    others = hashes.view(np.int64)[numbers == _RARE]
+    return np.insert(numbers, offsets[1:], _END), offsets + np.arange(len(offsets)), others
 
 
 def _context_counts(corpus: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -209,17 +303,11 @@ def _context_counts(corpus: DataFrame, classes: np.ndarray, n_classes: int) -> n
     return count_cells(corpus, cells, len(classes) * 2 * n_classes).reshape(len(classes), -1)
 
 
-def _class_grams(classes: np.ndarray, offsets: np.ndarray, n_classes: int, order: int) -> np.ndarray:
+def _class_grams(classes: Texts, n_classes: int, order: int) -> np.ndarray:
     """The cell of each token's class n-gram. Before a text's start, the history is all end tokens."""
-    place = np.arange(len(classes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    return sum(np.roll(classes, back) * (place >= back) * n_classes**back for back in range(order))
-
-
-def _class_masses(counts: np.ndarray, classes: np.ndarray, distinct_words: int, n_classes: int) -> np.ndarray:
-    """The smoothed count of each class. The rare class has all unclustered words and the unknown one."""
-    masses = np.bincount(classes, counts + SMOOTHING, n_classes)
-    masses[_RARE] += SMOOTHING * (distinct_words - (len(counts) - _RESERVED))
-    return np.maximum(masses, np.finfo(np.float64).tiny ** 0.5)
+    own = classes.data.astype(np.int32)
+    place = np.arange(len(own)) - np.repeat(classes.offsets[:-1], np.diff(classes.offsets))
+    return sum(np.roll(own, back) * (place >= back) * n_classes**back for back in range(order))
 
 
 def _interpolated(cells: np.ndarray, masses: np.ndarray) -> np.ndarray:

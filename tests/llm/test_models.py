@@ -1,9 +1,10 @@
 import math
-import string
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyflow.llm.arrays import Texts
@@ -29,6 +30,53 @@ def unigram_scores(training: list, texts: list) -> list[tuple]:
     ]
 
 
+def classes_of(model, vocabulary: list[str]) -> dict[str, int]:
+    stored = dict(rows_of(model.vocabulary.select("word", "class")))
+    hashes = Texts.of(pa.array(vocabulary)).word_hashes()[0].view(np.int64).tolist()
+    return {word: stored.get(own, 1) for word, own in zip(vocabulary, hashes)}
+
+
+def trigram_scores(training: list, texts: list, classes: dict, n_classes: int) -> list[float]:
+    """Given the class of each word, every text's log10 probability from counts made here."""
+
+    def steps(text: str | None) -> list[tuple]:
+        own = [0, 0, *map(classes.get, words(text)), 0]
+        return [(token, tuple(own[at : at + 3])) for at, token in enumerate([*words(text), None])]
+
+    seen = [step for text in training for step in steps(text)]
+    counts, masses = Counter(token for token, _ in seen), Counter({1: 0.1})
+    for token, count in counts.items():
+        masses[classes.get(token, 0)] += count + 0.1
+    grams, histories = (Counter(gram[at:end] for _, gram in seen for at in (0, 1)) for end in (3, 2))
+
+    def chance(token: str | None, gram: tuple) -> float:
+        transition = masses[gram[-1]] / masses.total()
+        for own in (gram[1:], gram):
+            transition = (grams[own] + 8 * n_classes * transition) / (histories[own[:-1]] + 8 * n_classes)
+        return transition * (counts[token] + 0.1) / masses[gram[-1]]
+
+    return [sum(math.log10(chance(*step)) for step in steps(text)) for text in texts]
+
+
+def test_scores_equal_a_class_trigram_model_by_hand_whatever_is_cached(spark):
+    training = [prose(seed, 300, "abc") for seed in range(9)] + [None]
+    texts = [*training[:2], prose(99, 300, "abcd"), *ODD_TEXTS]
+    model = train_class_model(documents(spark, training), n_classes=6, passes=1, min_count=5, cached_words=7)
+    expected = trigram_scores(training, texts, classes_of(model, words(" ".join(filter(None, training + texts)))), 6)
+    for cached_words in (3, 10_000):
+        scores = score_documents(documents(spark, texts), model, cached_words=cached_words)
+        assert_rows(scores.select("doc_id", "score"), enumerate(expected))
+
+
+def test_any_number_of_words_is_clustered_by_their_neighbours(spark):
+    nouns, verbs = ([f"{kind}{number}" for number in range(35_000)] for kind in ("noun", "verb"))
+    sentences = [f"the {noun} can {verb} it" for noun, verb in zip(nouns, verbs)]
+    texts = [" ".join(sentences[start::9]) for start in range(9)] * 2 + [" ".join(sentences[:9])] * 500
+    model = train_class_model(documents(spark, texts), n_classes=8, passes=2, min_count=2)
+    noun_classes, verb_classes = (set(classes_of(model, own[9:]).values()) for own in (nouns, verbs))
+    assert not noun_classes & verb_classes and min(noun_classes | verb_classes) > 1
+
+
 def test_the_class_model_beats_its_exact_unigram_base_on_held_out_documents(spark):
     ids, texts = zip(*query(data_dir("sf0.01"), "SELECT doc_id, text FROM documents"))
     held_out = [zlib.crc32(str(number).encode()) % 10 == 0 for number in ids]
@@ -54,12 +102,9 @@ def test_a_bigram_model_is_a_distribution_over_the_next_token(spark):
     vocabulary = ["a", "b", "x", "y", "rare", "unknown"]
     texts = ["", *vocabulary]
     score = dict(rows_of(score_documents(documents(spark, texts), model).select("doc_id", "score")))
-    ending = dict(rows_of(model.vocabulary.select("word", "count")))
-    assert len(ending) == 5 and model.transitions.sum(axis=-1) == pytest.approx(1)
+    assert model.vocabulary.count() == 5 and model.transitions.sum(axis=-1) == pytest.approx(1)
     # A one-word text is its word after the start, then the end after that word's class.
-    frequent = frame(spark, "doc_id long, text string", enumerate(texts)).toArrow()["text"].combine_chunks()
-    hashes = Texts.of(frequent).word_hashes()[0].view(np.int64).tolist()
-    classes = [model.classes[model.words.tolist().index(own) + 2 if own in model.words else 1] for own in hashes]
+    classes = classes_of(model, vocabulary).values()
     starts = [10 ** score[place + 1] / model.transitions[own, 0] for place, own in enumerate(classes)]
     assert 10 ** score[0] + sum(starts) == pytest.approx(1)
 
@@ -84,21 +129,48 @@ def test_kneser_ney_gives_a_distribution_in_any_context():
         assert chance[:4].sum() + chance[4] * (_LETTERS - 4) == pytest.approx(1)
 
 
-def test_pruning_keeps_the_probabilities_of_the_whole_model_and_backs_off_the_rest(spark):
-    texts = [(prose(seed, 40, letters), name) for name, letters in (("x", "aaabcd"), ("y", "céf")) for seed in range(9)]
-    labelled = frame(spark, "text string, lang string", [*texts, (prose(1, 400), "z")])
-    whole, pruned = (train_language_models(labelled, order=3, max_ngrams=most) for most in (10_000, 40))
-    assert pruned.languages == whole.languages == ["x", "y", "z"]
-    assert sum(len(orders[-1][0].keys) for orders in pruned.tables) == 40
-    for all_orders, kept_orders in zip(whole.tables, pruned.tables):
-        for (seen, _), (kept, _) in zip(all_orders, kept_orders):
-            assert kept.values == pytest.approx(seen.get(kept.keys, 0.0))
-        for context in ("aa", "a ", "cé", "zz"):
-            asked = np.array([[*map(ord, context + sign)] for sign in f"{string.ascii_lowercase}é 漢"], np.uint32)
-            chance = np.full(len(asked), 1 / _LETTERS)
-            for size, (seen, backoff) in enumerate(kept_orders, 1):
-                chance = seen.get(_hashes(asked[:, -size:]), 0) + backoff.get(_hashes(asked[:, -size:-1]), 1) * chance
-            assert chance[:-1].sum() + chance[-1] * (_LETTERS - len(asked) + 1) == pytest.approx(1)
+def cross_entropy_by_hand(training: list[str], text: str, order: int) -> float:
+    def grams_of(own: str) -> list[str]:
+        symbols = " " * (order - 1) + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", own.lower()))
+        return [symbols[at : at + order] for at in range(len(symbols) - order + 1)]
+
+    def chance(gram: str, counts: Counter) -> float:
+        if not gram:
+            return 1 / _LETTERS
+        lower = chance(gram[1:], Counter(own[1:] for own in counts))
+        followers = [count for own, count in counts.items() if own[:-1] == gram[:-1]]
+        once, twice = (list(counts.values()).count(times) for times in (1, 2))
+        discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+        if not followers:
+            return lower
+        return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
+
+    counts = Counter(gram for own in training for gram in grams_of(own))
+    return -sum(math.log2(chance(gram, counts)) for gram in grams_of(text)) / len(grams_of(text))
+
+
+def test_cross_entropy_equals_kneser_ney_by_hand(spark):
+    training, texts = prose(1, 300, "aabcé"), [prose(2, 20, "abcÉ"), "A-b, 12 cz漢!", "a"]
+    models = train_language_models(frame(spark, "text string, lang string", [(training, "x")]), order=3)
+    found = identify_languages(documents(spark, texts), models).select("text", "cross_entropy")
+    assert_rows(found, [(text, cross_entropy_by_hand([training], text, 3)) for text in texts])
+
+
+def test_the_sample_of_labelled_rows_is_bounded_and_spares_small_languages(spark):
+    rows = [(prose(seed, 40), "large") for seed in range(400)] + [(prose(seed, 40), "small") for seed in range(5)]
+    labelled = frame(spark, "text string, lang string", [*rows, (prose(1, 9_000), "one long text")])
+    whole, sampled = (
+        [len(orders[-1][0].keys) for orders in train_language_models(labelled, max_training_bytes=most).tables]
+        for most in (1 << 20, 15_000)
+    )
+    assert 2_500 < sampled[0] < 10_000 < whole[0] / 5 and sampled[1:] == whole[1:]
+
+
+def test_the_end_of_a_very_long_text_decides_its_language_too(spark):
+    labelled = [(prose(1, 600, "abcé"), "x"), (prose(1, 600, "cé漢g"), "y")]
+    models = train_language_models(frame(spark, "text string, lang string", labelled))
+    text = f"{prose(2, 1_000, 'abcé')} " * 150 + f"{prose(2, 1_000, 'cé漢g')} " * 400
+    assert identify_languages(documents(spark, [text]), models).first().lang_pred == "y"
 
 
 def test_held_out_documents_get_their_language_and_are_kept(spark):
