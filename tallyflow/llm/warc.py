@@ -2,7 +2,7 @@
 
 A bundle is a run of independent frames, each holding whole records, followed by the seek table of
 the Zstandard seekable format. Any Zstandard tool unpacks it into a plain WARC file. With the index
-that the writer returns, one record costs a read of the footer and of one frame.
+that is kept beside the bundles, one record costs a read of the footer and of one frame.
 
 Executors reach the bundles through pyarrow's file systems, so the folder must be a URI that pyarrow
 knows, such as `hdfs:`, `s3:` (or `s3a:`), `gs:` or a `file:` mount that all executors share.
@@ -23,7 +23,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,15 +65,12 @@ def write_archive(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Write a record per page into bundles under `folder`, and return their index.
+    """Add a record per page to the archive in `folder`, and return the index of all that it then holds.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the smallest id is stored as a response
     and the others as revisits of it. A null payload is empty and a null URL is `about:blank`. Rows
     that repeat an id and payload are written alike, and a page without an id is always a response.
-
-    The index maps `record_id` and `page_id` to `bundle`, `frame`, and the `offset` and `length` within
-    the unpacked frame. It names only bundles of task attempts that succeeded, so read through it: an
-    executor lost in mid-task may leave a file that is not part of the archive.
+    A very long page is stored whole, in a frame as long as it needs.
     """
     payload = F.coalesce(column(html_col).cast("binary"), F.lit(b""))
     pages = pages.select(column(id_col).cast("long").alias("id"), column(url_col).alias("url"), payload.alias("text"))
@@ -94,7 +91,19 @@ def write_archive(
         while (first := next(frames, None)) is not None:
             yield list(zip(*_write_bundle(uri, first, frames, bundle_bytes)))
 
-    return spill(map_slices(pages.join(revisits, ["id", "digest"], "left"), write, _INDEX))
+    map_slices(pages.join(revisits, ["id", "digest"], "left"), write, _INDEX).write.parquet(f"{uri}/index", "append")
+    return open_archive(pages.sparkSession, uri)
+
+
+def open_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the archive in `folder`, which may have been moved since it was written.
+
+    It maps `record_id` and `page_id` to `bundle`, `frame`, and the `offset` and `length` within the
+    unpacked frame. It names only bundles of task attempts that succeeded, so read through it: an
+    executor lost in mid-task may leave a file that is not part of the archive.
+    """
+    uri = Location(spark, folder).uri
+    return spark.read.schema(_INDEX).parquet(f"{uri}/index").withColumn("bundle", F.concat(F.lit(f"{uri}/"), "bundle"))
 
 
 def read_archive(index: DataFrame) -> DataFrame:
@@ -173,8 +182,8 @@ def _frames(records: Iterable[_Record], frame_bytes: int) -> Iterator[list[_Reco
 
 def _write_bundle(folder: str, frame: list[_Record], more: Iterator[list[_Record]], bundle_bytes: int) -> list[tuple]:
     """Write frames until `bundle_bytes` of records are reached, then the seek table. Returns the index rows."""
-    bundle = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-    store, path = _resolve(bundle)
+    bundle = f"{uuid.uuid4().hex}.warc.zst"
+    store, path = _resolve(f"{folder}/{bundle}")
     compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
     entries, index, total = [], [], 0
     with store.open_output_stream(path, compression=None) as file:

@@ -4,7 +4,7 @@ import pytest
 import zstandard
 
 from tallyflow.llm.queries import WARC_RECORDS_SQL, warc_round_trip
-from tallyflow.llm.warc import fetch_records, read_archive, write_archive
+from tallyflow.llm.warc import fetch_records, open_archive, read_archive, write_archive
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_matches_sql, assert_rows, data_dir, frame
 
@@ -38,6 +38,17 @@ def test_pages_come_back_exactly_through_frames_and_bundles(spark, tmp_path):
     assert all(content.startswith(b"WARC/1.1\r\n") for content in plain)
 
 
+def test_a_record_is_fetched_from_the_folder_alone_and_a_stray_bundle_is_ignored(spark, tmp_path):
+    for number in (1, 2):
+        write_archive(frame(spark, PAGES, [(number, "u", f"page {number}", None)]), str(tmp_path / "written"))
+    folder = (tmp_path / "written").rename(tmp_path / "moved")
+    # This file is made up to be what a lost task leaves behind.
+    (folder / "stray.warc.zst").write_bytes(b"half a bundle")
+    index = open_archive(spark.newSession(), str(folder))
+    assert_rows(fetch_records(index.where("page_id = 2")).select("payload"), [(b"page 2",)])
+    assert read_archive(index).count() == 2
+
+
 def test_a_cut_off_bundle_is_an_error(spark, tmp_path):
     index = write_archive(frame(spark, PAGES, [(1, "u", "text", None)]), str(tmp_path))
     (bundle,) = tmp_path.glob("*.warc.zst")
