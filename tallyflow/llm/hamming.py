@@ -1,23 +1,29 @@
-"""Exact nearest neighbours of binary codes by multi-index hashing (Norouzi, Punjani and Fleet)."""
+"""Exact nearest neighbours of binary codes by multi-index hashing (Norouzi, Punjani and Fleet).
+
+A code is cut into m segments of about log2(rows) bits, and every row is indexed under each of them. The index of a
+segment is sharded by its leading bits. Round r looks up the values that differ from a query's in exactly r bits,
+in just the shards that can hold them. A row that is still unseen then differs in at least m (r + 1) bits, by the
+pigeonhole principle, so a query retires as soon as its kth verified distance over all shards is below that.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import column
-from tallyflow.llm.arrays import offsets_of, ranges, run_starts, sorted_distinct
+from tallyflow.llm.arrays import ranges, run_starts
+from tallyflow.llm.tasks import Slices
+from tallyflow.operators.skew import shuffle_partitions
 from tallyflow.storage import spill
 
 _PROBE_CELLS = 1 << 21
-_MIN_BLOCKS = 4
-_NOTHING = 1 << 62
 
 
 def sign_code(vector: Column) -> Column:
@@ -40,7 +46,7 @@ def nearest_codes(
     rows: DataFrame,
     k: int = 10,
     *,
-    block_rows: int = 1 << 18,
+    shard_rows: int = 1 << 18,
     id_col: str = "id",
     code_col: str = "code",
 ) -> DataFrame:
@@ -50,8 +56,7 @@ def nearest_codes(
     a query that is among the rows finds itself. Rows and queries without an id, without a code or with a
     null in it are left out; repeated ones count once.
 
-    Rows and distinct query codes are cut into blocks of about `block_rows`. Each pair of blocks is one
-    indexed search, and the best of all blocks are merged.
+    A task holds one shard of about `shard_rows` at a time, which changes no result. Equal codes are searched once.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -66,80 +71,126 @@ def nearest_codes(
     copy = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     indexed = spill(usable(rows).withColumn("copy", copy).where(F.col("copy") <= k).drop("copy"))
     asked = spill(usable(queries))
-    codes = asked.select(F.lit(None).cast("long").alias("id"), "code").distinct()
-    row_blocks = max(math.ceil(indexed.count() / block_rows), _MIN_BLOCKS)
-    query_blocks = max(math.ceil(asked.count() / block_rows), _MIN_BLOCKS)
-
-    def tiles(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id", "code"), own_count).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        return table.select("id", "code", F.size("code").alias("words"), block.alias(own), every.alias(other))
-
-    def search(tile: pa.Table) -> pa.Table:
-        ids = tile["id"].combine_chunks()
-        words = tile["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-        questions = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
-        by_id = pc.sort_indices(ids).to_numpy()[: len(ids) - len(questions)]
-        query, row, distance = MultiIndex(words[by_id]).search(words[questions], k)
-        return pa.table({"code": tile["code"].take(questions[query]), "id": ids.take(by_id[row]), "distance": distance})
-
-    found = (
-        tiles(indexed, "row_block", row_blocks, "query_block", query_blocks)
-        .unionByName(tiles(codes, "query_block", query_blocks, "row_block", row_blocks))
-        .groupBy("words", "row_block", "query_block")
-        .applyInArrow(search, "code array<bigint>, id long, distance long")
-    )
+    sizes = spill(indexed.groupBy(F.size("code").alias("words")).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    per_word = min(max(round(64 / math.log2(total + 2)), 2), 8)
+    prefix_bits = min((total // shard_rows).bit_length(), 64 // per_word)
+
+    # Where codes cluster, many share their leading bits. Such a shard is split, and a query visits all of its parts.
+    entries = _by_segment(indexed, per_word, prefix_bits, [0])
+    shards = spill(entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("parts")))
+    entries = spill(entries.join(shards, "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))))
+
+    active = asked.select("code", F.size("code").alias("words")).distinct().join(sizes, "words")
+    active = spill(active.select("code", F.least("count", F.lit(k)).alias("wanted"), F.expr("64L * words AS bound")))
+    best = indexed.selectExpr("code", "id", "0L AS distance", "0 AS rank").limit(0)
     rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "id"))
-    best = spill(found.withColumn("rank", rank).where(F.col("rank") <= k))
+    segments = F.size("code") * per_word
+    for radius in count():
+        if active.isEmpty():
+            break
+        flips = [flip for bits in range(radius + 1) for flip in _flips(prefix_bits, bits).tolist()]
+        probes = _by_segment(active, per_word, prefix_bits, flips)
+        probes = probes.where(F.col("bound") >= segments * radius + F.col("segment")).join(shards, "shard")
+        probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        found = _search(entries.unionByName(probes, allowMissingColumns=True), per_word, prefix_bits, radius, k)
+        best = spill(found.union(best.drop("rank")).distinct().withColumn("rank", rank).where(F.col("rank") <= k))
+
+        kth = best.select("code", F.col("rank").alias("wanted"), "distance")
+        active = active.join(kth, ["code", "wanted"], "left").withColumn("bound", F.coalesce("distance", "bound"))
+        active = spill(active.drop("distance").where(F.col("bound") >= segments * (radius + 1)))
     answered = asked.withColumnRenamed("id", "query_id").join(best, "code")
     return answered.select("query_id", "rank", F.col("id").alias(id_col), "distance")
 
 
-class MultiIndex:
-    """One block of codes, with a hash table for each segment of about log2(rows) bits."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        per_word = int(np.clip(round(64 / math.log2(len(codes) + 2)), 4, 8))
-        self.cuts = [64 * part // per_word for part in range(per_word + 1)]
-        self.tables = [
-            (np.argsort(values, kind="stable"), offsets_of(np.bincount(values, minlength=1 << bits)))
-            for values, bits in self._segments(codes)
-        ]
-
-    def _segments(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        for word in codes.T:
-            for low, high in zip(self.cuts, self.cuts[1:]):
-                yield (word >> np.uint64(low)).view(np.int64) & ((1 << high - low) - 1), high - low
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, row and distance of each query's `k` nearest rows; ties go to the earlier row."""
-        best = np.full((len(queries), min(k, len(self.codes))), _NOTHING)
-        step = max(_PROBE_CELLS // max(len(self.codes), 1 << 14), 1)
-        for start in range(0, len(queries) if best.size else 0, step):
-            self._grow(queries[start : start + step], best[start : start + step])
-        return np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel() & 0xFFFFFFFF, best.ravel() >> 32
-
-    def _grow(self, queries: np.ndarray, best: np.ndarray) -> None:
-        """Widen one segment's radius at a time. `best` holds distance and row, packed so that they sort.
-
-        After step s, an unseen row differs in more than s bits by the pigeonhole principle. A query
-        is finished once its kth verified distance is at most s.
-        """
-        segments, active, step = list(self._segments(queries)), np.arange(len(queries)), 0
-        while len(active):
-            radius, segment = divmod(step, len(segments))
-            (values, bits), (order, bounds) = segments[segment], self.tables[segment]
-            flips = np.flatnonzero(np.bitwise_count(np.arange(1 << bits)) == radius)
-            probes = (values[active, None] ^ flips).ravel()
-            sizes = bounds[probes + 1] - bounds[probes]
-            query, row = np.repeat(np.repeat(active, len(flips)), sizes), order[ranges(bounds[probes], sizes)]
-            packed = np.bitwise_count(self.codes[row] ^ queries[query]).sum(axis=1, dtype=np.int64) << 32 | row
-            better = packed < best[query, -1]
-            query, packed = query[better], packed[better]
-            firsts = run_starts(query)
-            for own, candidates in zip(query[firsts], np.split(packed, firsts[1:])):
-                merged = sorted_distinct(np.concatenate([best[own], candidates]))[: best.shape[1]]
-                best[own, : len(merged)] = merged
-            active = active[best[active, -1] >> 32 > step]
-            step += 1
+def _by_segment(codes: DataFrame, per_word: int, prefix_bits: int, flips: list[int]) -> DataFrame:
+    """A row for each `segment` of each code and each `shard` whose leading bits differ from its by one of `flips`."""
+    top = f"int(64 * (segment % {per_word} + 1) DIV {per_word})"
+    prefix = f"(shiftrightunsigned(code[segment DIV {per_word}], {top} - {prefix_bits}) & {(1 << prefix_bits) - 1})"
+    return (
+        codes.selectExpr("*", f"explode(sequence(0, size(code) * {per_word} - 1)) AS segment")
+        .selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
+        .selectExpr("* EXCEPT (flip)", f"xxhash64(size(code), segment, {prefix} ^ flip) AS shard")
+    )
+
+
+def _search(both: DataFrame, per_word: int, prefix_bits: int, radius: int, k: int) -> DataFrame:
+    """Per shard and probe, the `k` best rows at the radius that lie within the probe's `bound`. Rows have no bound."""
+
+    def search(batches: Slices) -> Slices:
+        number, held, shard = None, [], None
+        for batch in batches:
+            numbers, asks = batch["shard"].to_numpy(), batch["bound"].is_valid().to_numpy(zero_copy_only=False)
+            starts = np.union1d(run_starts(numbers), run_starts(asks)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                if numbers[start] != number:
+                    number, held, shard = numbers[start], [], None
+                if not asks[start]:
+                    held.append(batch[start:end])
+                elif held:
+                    shard = shard or Shard(pa.concat_batches(held), per_word, prefix_bits)
+                    yield from shard.nearest(batch[start:end], radius, k)
+
+    both = both.select(F.xxhash64("shard", "part").alias("shard"), "segment", "id", "code", "bound")
+    both = both.repartition(shuffle_partitions(both), "shard").sortWithinPartitions("shard", F.isnotnull("bound"))
+    return both.mapInArrow(search, "code array<bigint>, id long, distance long")
+
+
+class Shard:
+    """Rows (`segment`, `id`, `code`) that share the leading bits of one segment, indexed by its value."""
+
+    def __init__(self, rows: pa.RecordBatch, per_word: int, prefix_bits: int):
+        self._word, part = divmod(rows["segment"][0].as_py(), per_word)
+        self._shift = 64 * part // per_word
+        self._bits = 64 * (part + 1) // per_word - self._shift
+        self._own_bits = self._bits - prefix_bits
+        codes = _words(rows)
+        order = np.argsort(self._values_of(codes))
+        self._codes, self._ids = codes[order], rows["id"].to_numpy()[order]
+        values = self._values_of(self._codes)
+        self._bounds = np.append(run_starts(values), len(values))
+        self._values = values[self._bounds[:-1]]
+
+    def nearest(self, probes: pa.RecordBatch, radius: int, k: int) -> Iterator[pa.RecordBatch]:
+        step = max(_PROBE_CELLS // len(self._ids), 1)
+        for some in (probes[start : start + step] for start in range(0, len(probes), step)):
+            codes = _words(some)
+            query, row = self.candidates(codes, radius)
+            distance = np.bitwise_count(self._codes[row] ^ codes[query]).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero(distance <= some["bound"].to_numpy()[query])
+            near = near[np.lexsort((self._ids[row[near]], distance[near], query[near]))]
+            near = near[np.arange(len(near)) - np.searchsorted(query[near], query[near]) < k]
+            found = [some["code"].take(query[near]), self._ids[row[near]], distance[near]]
+            yield pa.record_batch(found, ["code", "id", "distance"])
+
+    def candidates(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a code and a row whose segments differ in exactly `radius` bits."""
+        values, pairs = self._values_of(codes), [np.zeros((2, 0), np.int64)]
+        leading = (values ^ self._values[0]) >> self._own_bits << self._own_bits
+        left = radius - np.bitwise_count(leading).astype(np.int64)
+        for bits in np.unique(left[left >= 0]).tolist():
+            asking = np.flatnonzero(left == bits)
+            # A lookup costs about as much as comparing with 16 of the shard's values.
+            if 16 * math.comb(self._own_bits, bits) < len(self._values):
+                wanted = (values ^ leading)[asking, None] ^ _flips(self._own_bits, bits)
+                slots = np.searchsorted(self._values[:-1], wanted)
+                query, probe = np.nonzero(self._values[slots] == wanted)
+                slots = slots[query, probe]
+            else:
+                query, slots = np.nonzero(np.bitwise_count(values[asking, None] ^ self._values) == radius)
+            pairs.append(np.stack([asking[query], slots]))
+        query, slots = np.hstack(pairs)
+        sizes = self._bounds[slots + 1] - self._bounds[slots]
+        return np.repeat(query, sizes), ranges(self._bounds[slots], sizes)
+
+    def _values_of(self, codes: np.ndarray) -> np.ndarray:
+        return (codes[:, self._word] >> self._shift).view(np.int64) & (1 << self._bits) - 1
+
+
+def _words(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["code"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+
+
+def _flips(width: int, bits: int) -> np.ndarray:
+    """All numbers of `width` bits in which so many are set."""
+    return np.array([sum(1 << place for place in places) for places in combinations(range(width), bits)], np.int64)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.hamming import nearest_codes, sign_code
 from tallyflow.llm.queries import hamming_neighbours
-from tests.support import assert_rows, data_dir, frame, query
+from tests.support import assert_rows, data_dir, frame, query, work_of
 
 CODES = "id long, code array<bigint>, distance string"
 
@@ -23,15 +23,29 @@ def nearest(queries: list, rows: list, k: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("k", "block_rows"), [(1, 1000), (10, 100)])
-def test_neighbours_equal_brute_force_with_copies_ties_and_mixed_lengths(spark, k, block_rows):
+@pytest.mark.parametrize(("k", "shard_rows"), [(1, 1000), (10, 100)])
+def test_neighbours_equal_brute_force_with_copies_ties_and_mixed_lengths(spark, k, shard_rows):
     draw = random.Random(0)
     codes = [[draw.getrandbits(64) - 2**63 for _ in range(1 + number % 2)] for number in range(500)]
     codes += [codes[0]] * 200 + [[codes[0][0] ^ 1 << bit] for bit in range(63)] + [[0, 0, 0], [-1, -1, -1]]
     rows = list(zip(draw.sample(range(-500, 500), len(codes)), codes))
     unusable = [(None, [1]), (900, None), (901, []), (902, [None])]
     table, queries = (frame(spark, CODES, [(*row, "mine") for row in own * 2 + unusable]) for own in (rows, rows[::4]))
-    assert_rows(nearest_codes(queries, table, k, block_rows=block_rows), nearest(rows[::4], rows, k))
+    assert_rows(nearest_codes(queries, table, k, shard_rows=shard_rows), nearest(rows[::4], rows, k))
+
+
+def test_queries_among_clustered_codes_retire_early_and_visit_few_shards(spark):
+    draw = random.Random(1)
+    centres = [draw.getrandbits(63) for _ in range(1_000)]
+    rows = list(enumerate([centre ^ 1 << draw.randrange(63)] for centre in centres for _ in range(4)))
+    table, queries = (frame(spark, CODES, [(*row, None) for row in own]) for own in (rows, rows[::8]))
+    shuffled, expected = [], nearest(rows[::8], rows, 3)
+    for shard_rows in (1 << 18, 16):
+        with work_of(spark) as work:
+            assert_rows(nearest_codes(queries, table, 3, shard_rows=shard_rows), expected)
+        shuffled.append(work.rows_shuffled)
+    # With 256 shards per segment, sending the 500 queries to all of them would take 640,000 rows.
+    assert shuffled[1] < shuffled[0] + 20_000
 
 
 def test_empty_sides(spark):
