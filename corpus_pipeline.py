@@ -1,11 +1,14 @@
 """From raw documents to training tokens: filter, de-duplicate twice, mix and encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, extra ones unchanged whatever their names.
+Every stage turns an empty table into an empty one, and works on very long texts whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,16 @@ from tallyflow.llm.jaccard import near_duplicates
 from tallyflow.llm.language import identify_languages, train_language_models
 from tallyflow.llm.mixing import apply_mix
 from tallyflow.llm.queries import read_table, weighted_plan, word_tokenizer
-from tallyflow.storage import spill
+from tallyflow.storage import settled, spill
 
 _CORE = ("doc_id", "text")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the labelled languages. Without labels, keep all."""
+    """Drop texts without letters and those that fit none of the labelled languages. Without labels, keep all.
+
+    Null and empty texts have no letters. A null language teaches nothing, and repeated rows are judged alike.
+    """
     models = train_language_models(docs)
     if not models.languages:
         return docs
@@ -32,7 +38,8 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, per group of near copies. Rows without an id come last in their group.
 
-    Only the texts decide what is a copy: different ones stay, even if they share an id or have none.
+    Only the texts decide what is a copy: different ones stay, even if they share an id or have none. Of
+    repeated rows one stays. A null or empty text is a copy of no other.
     """
     rows = _shielded(docs).withColumn("row_key", _row_key(docs))
     groups = near_duplicates(rows, id_col="row_key").join(rows.select("row_key", "doc_id").distinct(), "row_key")
@@ -43,19 +50,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop the documents of which that leaves nothing."""
+    """Cut passages that an earlier document has, and drop the documents of which that leaves nothing.
+
+    Earlier means a smaller id, and no id comes last. Rows that tie in their id, repeated ones too, are not held
+    against each other. A null text becomes empty, and an empty one stays.
+    """
     return _restored(remove_repeated_chunks(_shielded(docs)).where("n_removed = 0 OR n_removed < n_bytes"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document appears once for each epoch that takes it."""
-    key = _row_key(docs)
+    """Bring the sources to their weights. A document appears once for each epoch that takes it.
+
+    Null is a source like any other. A null or empty text has no words, so no epoch takes it. The last epoch is
+    drawn by a hash of id and text, so neither a missing id nor a shared one matters, and repeated rows go together.
+    """
+    key = _content_key()
     plan = weighted_plan(docs.withColumn("doc_id", key)).withColumnRenamed("doc_id", "row_key")
     return _restored(apply_mix(_shielded(docs).withColumn("row_key", key), plan, id_col="row_key"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document of the mix, with its token ids and their decoding."""
+    """One row per document of the mix, with its token ids and their decoding. A null text counts as empty.
+
+    Every row stands alone, so ids, ties and repeats do not matter.
+    """
     encoded = encode_documents(docs, word_tokenizer(), decoded=True, keep=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -71,16 +89,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, passing each result on as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = spill(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return _through(spark, sf_dir, STAGES)
+
+
+def _through(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
+    """The result of the last of the stages. Once a stage's result is stored, all that led to it is removed."""
+    *earlier, (_, stage) = stages
+    docs = settled(lambda: _through(spark, sf_dir, earlier)) if earlier else read_table(spark, sf_dir, "documents")
+    return stage(spark, docs, sf_dir)
+
+
+def _content_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _row_key(docs: DataFrame) -> Column:
     """What tells documents apart: the id if every row has its own, and else a digest of the id and the text."""
     unique = docs.select(F.count_distinct("doc_id") == F.count("*")).first()[0]
-    return F.col("doc_id") if unique else F.xxhash64("doc_id", "text")
+    return F.col("doc_id") if unique else _content_key()
 
 
 def _shield(name: str) -> str:
