@@ -66,10 +66,8 @@ def test_texts_are_collapsed_as_by_hand_without_a_shuffle(spark):
 def test_very_long_texts_are_searched_whole(spark):
     unit = prose(1, 70_000)
     found = collapse_runs(documents(spark, ["echo " * 500_000, f"start {' '.join([unit] * 4)} end"]), keep=[])
-    assert_rows(
-        found,
-        [(500_000, 499_999, [(0, 500_000, 1)], "echo"), (280_002, 210_000, [(1, 280_000, 70_000)], f"start {unit} end")],
-    )
+    one_word = (500_000, 499_999, [(0, 500_000, 1)], "echo")
+    assert_rows(found, [one_word, (280_002, 210_000, [(1, 280_000, 70_000)], f"start {unit} end")])
 
 
 def test_an_empty_table_and_too_few_repeats(spark):
