@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyflow.llm.arrays import offsets_of, ranges, run_starts, run_sums
+from tallyflow.llm.arrays import Texts, offsets_of, ranges, run_starts
 
 _UNFILLED = -1
 _SHORT_STRETCH = 256
@@ -19,16 +20,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     runs = run_starts(text)
     smaller = np.repeat(np.append(text[runs[:-1]] < text[runs[1:]], True), np.diff(runs, append=len(text)))
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    induce = _Induction(text, smaller)
-
-    number = np.full(len(text), -1, np.int32)
-    number[leftmost] = np.arange(len(leftmost))
-    order = number[induce(leftmost[np.argsort(text[leftmost], kind="stable")])]
-    order = order[order >= 0]
-    names = _substring_names(text, leftmost, order)
-    if names[order[-1]] + 1 < len(order):
-        order = suffix_array(names)
-    return induce(leftmost[order])
+    names = _substring_names(text, smaller, leftmost)
+    order = suffix_array(names) if names.max() + 1 < len(names) else np.argsort(names)
+    return _induced(text, smaller, leftmost[order])
 
 
 def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,30 +47,24 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np
     return previous, np.repeat(lengths + irreducible, np.diff(irreducible, append=len(text))) - np.arange(len(text))
 
 
-class _Induction:
-    """Places the leftmost-smaller suffixes in their buckets and derives the order of all others from them."""
-
-    def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        self.text = text
-        sizes = np.bincount(text)
-        self.bounds = offsets_of(sizes)
-        parts = np.bincount(text[smaller], minlength=len(sizes))
-        self.smaller_slot = np.repeat(np.tile([False, True], len(sizes)), np.stack([sizes - parts, parts], 1).ravel())
-        # The bucket that each suffix's predecessor goes to in a scan, or -1. The extra entry serves vacant slots.
-        self.rising, self.falling = np.full((2, len(text) + 1), -1, np.int32)
-        self.rising[1:-1] = np.where(smaller[:-1], -1, text[:-1].astype(np.int32))
-        self.falling[1:-1] = np.where(smaller[:-1], len(sizes) - 1 - text[:-1].astype(np.int32), -1)
-
-    def __call__(self, seeds: np.ndarray) -> np.ndarray:
-        size, symbols = len(self.text), self.text[seeds]
-        slots = np.where(self.smaller_slot, size, _UNFILLED).astype(np.int32)
-        seed_ends = offsets_of(np.bincount(symbols))[1:]
-        slots[self.bounds[1:][symbols] - seed_ends[symbols] + np.arange(len(seeds))] = seeds
-        _scan(slots, self.rising, self.bounds[:-1].copy())
-        slots[1:][self.smaller_slot[1:]] = _UNFILLED
-        slots = slots[::-1].copy()
-        _scan(slots, self.falling, size - self.bounds[:0:-1])
-        return slots[::-1]
+def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Place the sorted leftmost-smaller suffixes in their buckets and derive the order of all others from them."""
+    size, sizes, symbols = len(text), np.bincount(text), text[seeds]
+    bounds, parts = offsets_of(sizes), np.bincount(text[smaller], minlength=len(sizes))
+    smaller_slot = np.repeat(np.tile([False, True], len(sizes)), np.stack([sizes - parts, parts], 1).ravel())
+    # The bucket that each suffix's predecessor goes to in a scan, or -1. The extra entry serves vacant slots.
+    rising, falling = np.full((2, size + 1), -1, np.int32)
+    rising[1:-1] = np.where(smaller[:-1], -1, text[:-1].astype(np.int32))
+    falling[1:-1] = np.where(smaller[:-1], len(sizes) - 1 - text[:-1].astype(np.int32), -1)
+
+    slots = np.where(smaller_slot, size, _UNFILLED).astype(np.int32)
+    seed_ends = offsets_of(np.bincount(symbols))[1:]
+    slots[bounds[1:][symbols] - seed_ends[symbols] + np.arange(len(seeds))] = seeds
+    _scan(slots, rising, bounds[:-1].copy())
+    slots[1:][smaller_slot[1:]] = _UNFILLED
+    slots = slots[::-1].copy()
+    _scan(slots, falling, size - bounds[:0:-1])
+    return slots[::-1]
 
 
 def _scan(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> None:
@@ -110,13 +98,12 @@ def _scan(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> No
         at, width = at + ready, 4 * ready
 
 
-def _substring_names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The rank of each leftmost-smaller substring among the distinct ones, given their sorted order."""
-    starts, lengths = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order] + 1
-    alike = np.flatnonzero(lengths[1:] == lengths[:-1])
-    differences = text[ranges(starts[alike], lengths[alike])] != text[ranges(starts[alike + 1], lengths[alike])]
-    new = np.ones(len(order), bool)
-    new[alike + 1] = run_sums(differences, offsets_of(lengths[alike]), bool)
-    names = np.empty(len(order), np.int32)
-    names[order] = np.cumsum(new) - 1
-    return names
+def _substring_names(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The rank of each leftmost-smaller substring among the distinct ones, by their symbols and suffix types.
+
+    Most of them recur, so sorting the distinct ones as byte strings is cheaper than inducing the order of all.
+    """
+    lengths = np.diff(leftmost, append=leftmost[-1]) + 1
+    typed = (text.astype(np.uint32) << 1 | smaller).astype(">u4")[ranges(leftmost, lengths)]
+    substrings = Texts(typed.view(np.uint8), 4 * offsets_of(lengths)).column().dictionary_encode()
+    return pc.rank(substrings.dictionary).take(substrings.indices).to_numpy().astype(np.int32) - 1
