@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -58,7 +59,7 @@ def train_class_model(
 
     Every word with `min_count` occurrences is clustered, and the others share the class of rare words. In each of
     `passes` passes Spark counts the classes on both sides of every common word over the whole corpus, and a last
-    pass does so for all other words. The `cached_words` most frequent words travel with the tasks and the rest
+    pass does so for all other words. Up to `cached_words` frequent words travel with the tasks and the rest
     are joined, which changes no result.
     """
     if not (_RESERVED < n_classes <= _LOOKED_FOR and n_classes**order <= 1 << 24 and order >= 1 and passes >= 1):
@@ -230,9 +231,17 @@ def _exchanged_on_executors(neighbours: DataFrame, cells: np.ndarray, min_count:
     return map_slices(by_word, place, "word long, count long, class int")
 
 
+def _most_frequent(vocabulary: DataFrame, at_most: int) -> DataFrame:
+    """The words above a count that a histogram finds. Sorting would send the best of every partition to one task."""
+    level = F.floor(8 * F.log2("count"))
+    levels = sorted(vocabulary.groupBy(level).count().collect(), reverse=True)
+    too_many = (own for (own, _), total in zip(levels, accumulate(size for _, size in levels)) if total > at_most)
+    return vocabulary.where(level > next(too_many, -1))
+
+
 def _looked_up(rows: DataFrame, vocabulary: DataFrame, ends: int, cached_words: int) -> DataFrame:
     """The rows with their `n_known` tokens, the sum of log counts `emitted`, and what `_all_classes` needs."""
-    cached = vocabulary.orderBy(F.desc("count"), "word").limit(cached_words).toArrow()
+    cached = _most_frequent(vocabulary, cached_words).toArrow()
     words, counts, classes = (cached[name].to_numpy() for name in ("word", "count", "class"))
     cache = pd.Index(words), np.append([ends, 0], counts), np.append([_END, _LOOKED_FOR], classes).astype(np.uint8)
     cache = rows.sparkSession.sparkContext.broadcast(cache)
