@@ -84,7 +84,8 @@ def nearest_codes(
     active = asked.select("code", F.size("code").alias("words")).distinct().join(sizes, "words")
     active = spill(active.select("code", F.least("count", F.lit(k)).alias("wanted"), F.expr("64L * words AS bound")))
     best = indexed.selectExpr("code", "id", "0L AS distance", "0 AS rank").limit(0)
-    rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "id"))
+    # Several segments may find one row, and then it ties with itself.
+    rank = F.dense_rank().over(Window.partitionBy("code").orderBy("distance", "id"))
     segments = F.size("code") * per_word
     for radius in count():
         if active.isEmpty():
@@ -94,7 +95,7 @@ def nearest_codes(
         probes = probes.where(F.col("bound") >= segments * radius + F.col("segment")).join(shards, "shard")
         probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         found = _search(entries.unionByName(probes, allowMissingColumns=True), per_word, prefix_bits, radius, k)
-        best = spill(found.union(best.drop("rank")).distinct().withColumn("rank", rank).where(F.col("rank") <= k))
+        best = spill(found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k).distinct())
 
         kth = best.select("code", F.col("rank").alias("wanted"), "distance")
         active = active.join(kth, ["code", "wanted"], "left").withColumn("bound", F.coalesce("distance", "bound"))
