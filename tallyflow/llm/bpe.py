@@ -300,7 +300,8 @@ def encode_documents(
 ) -> DataFrame:
     """The columns `keep`, by default all, with each whole text's `token_ids`; none for a null or empty text.
 
-    With `decoded`, `decoded_text` holds those ids decoded again in the same pass. Nothing is shuffled.
+    With `decoded`, `decoded_text` holds those ids decoded again in the same pass. Nothing is shuffled,
+    and every row stands alone. A very long text is encoded whole, by one task.
     """
 
     def encode(texts: Texts) -> list:

@@ -36,7 +36,8 @@ def near_duplicates(
 
     Two documents link if the Jaccard similarity of their sets of shingles is at least `threshold`. A to Z
     count as lower case, and a text with fewer words than a shingle is one shingle. A text without words
-    and a row without an id link with nothing; rows that share an id are in one component.
+    and a row without an id link with nothing; rows that share an id are in one component. A very long
+    text is compared whole, which takes its task about 10 bytes of memory per byte.
 
     Each group is first verified against its most typical neighbour, which gathers near copies into
     clusters. Then only different clusters are compared, so no work is quadratic in a cluster's size.

@@ -46,6 +46,7 @@ def plan_mix(
     Returns one row per input row: the id, `size`, `source_size`, `target`, `taken` and the source.
     Null is a source like any other, and a source without a positive weight gets nothing. A text
     without words has size 0. Repeated rows and rows without an id each count as a document.
+    A very long text is counted whole, and is cut like any other if it crosses its source's target.
     """
     named = docs.select(column(id_col).alias("id"), column(source_col).alias("source"), column(text_col).alias("text"))
     sized = with_text_columns(
