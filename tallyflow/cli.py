@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -151,6 +152,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
             raise TallyflowError("screening needs --data-dir for the published figures")
         needs.append(read_dataset(spark, args.data_dir, "muni_population"))
     job = STREAMS[args.name](spark, args.output_dir, *needs)
+    if isinstance(job, corrections.OrderedJob):
+        job = replace(job, set_aside=args.set_aside)
     job.start(Feed(args.landing_dir, args.format, args.max_files, args.interval)).awaitTermination()
 
 
@@ -272,4 +275,5 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-files", type=int, default=Feed.max_files, help="per micro-batch")
     add("--interval", help='keep running and look for files this often, such as "5 minutes"')
     add("--data-dir", help="the raw datasets, for screening")
+    add("--set-aside", action="store_true", help="for changes and late: put rows that break the order in a table")
     return parser

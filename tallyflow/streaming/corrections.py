@@ -7,7 +7,7 @@ once remember its id in the stream's state, in two small entries per correction.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from tallyflow.operators.ordered import running
 from tallyflow.operators.skew import first_copies, lookup, with_keys_of
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
+from tallyflow.storage import Location
 from tallyflow.streaming.feed import Feed
 
 _BASELINE_PARTS = 32
@@ -42,28 +43,40 @@ class _CorrectionsJob:
     def _first_arrivals(self, feed: Feed, *columns: str) -> DataFrame:
         return first_copies(self._corrections(feed).select(*columns), "correction_id")
 
+
+@dataclass(frozen=True)
+class OrderedJob(_CorrectionsJob):
+    """A job that needs its files in order of receipt. Copies of a correction may come at any time.
+
+    A batch with a new correction that belongs before those already processed fails unwritten, also after a restart.
+    To go on, restart with `set_aside`: such corrections then go to the table `out_of_order` instead.
+    """
+
+    set_aside: bool = field(default=False, kw_only=True)
+
     def _start_in_order(
         self, feed: Feed, arrivals: DataFrame, write: Callable[[DataFrame, WriteId], None]
     ) -> StreamingQuery:
-        """Run a job that needs its files in order of receipt. A batch that breaks the order fails unwritten.
-
-        Copies never get this far, so they may come at any time.
-        """
-        position, place = self.table("position"), F.struct(*ARRIVAL_ORDER).alias("place")
+        position, place = Location(self.spark, f"{self.output_dir}/position.json"), F.struct(*ARRIVAL_ORDER)
 
         def checked(batch: DataFrame, write_id: WriteId) -> None:
-            if position.has_written(write_id):
+            reached = position.read_json() if position.exists() else {"batch": None, "place": [None, None]}
+            if reached["batch"] == list(write_id):
                 return
-            places = batch.select(place, F.lit(True).alias("new"))
-            if position.exists():
-                places = places.union(position.read().select(place, F.lit(False)))
-                first_new = F.min(F.when(F.col("new"), F.col("place")))
-                last_old = F.max(F.when(~F.col("new"), F.col("place")))
-                if places.agg(first_new < last_old).first()[0]:
-                    raise OutOfOrder("a new correction was received before others that are already processed")
-            write(batch, write_id)
+            # As text, the time passes through Python without any time zone being applied.
+            time, number = map(F.lit, reached["place"])
+            last = F.struct(time.cast("timestamp_ntz").alias("received_at"), number.cast("long").alias("correction_id"))
+            furthest = F.greatest(F.max(place), last)
+            behind, *furthest = batch.agg(
+                F.count_if(place < last), furthest.received_at.cast("string"), furthest.correction_id
+            ).first()
+            if behind and not self.set_aside:
+                raise OutOfOrder(f"{behind} new corrections were received before others that are already processed")
+            if behind:
+                self.table("out_of_order").append(batch.where(place < last), write_id)
+            write(batch.where(place >= last) if behind else batch, write_id)
             # The position comes last: until all is written, a replay must pass the check again.
-            position.overwrite(places.agg(F.max("place").alias("place")).select("place.*"), write_id)
+            position.replace_json({"batch": write_id, "place": furthest})
 
         return feed.start(arrivals, self.output_dir, checked)
 
@@ -125,11 +138,10 @@ class DailyCorrections(_CorrectionsJob):
         return self.table("daily").read()
 
 
-class ChangeFeed(_CorrectionsJob):
+class ChangeFeed(OrderedJob):
     """A log of new, modified and withdrawn figures, without the corrections that change nothing.
 
-    Files must land in order of receipt, or their batch fails. Each figure's last value is kept in the
-    `last_values` table.
+    Each figure's last value is kept in the table `last_values`, of which a batch rewrites only its own buckets.
     """
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -140,7 +152,7 @@ class ChangeFeed(_CorrectionsJob):
         return self.table("change_log").read()
 
     def _log_changes(self, arrivals: DataFrame, write_id: WriteId) -> None:
-        last_values = self.table("last_values", "yr")
+        last_values = self.table("last_values")
         # The log comes first: until it is written, a replay must find the earlier last values.
         self.table("change_log").append(self._changes(arrivals, last_values), write_id)
         latest = latest_per_key(arrivals, FIGURE, ARRIVAL_ORDER)
@@ -166,12 +178,11 @@ class ChangeFeed(_CorrectionsJob):
 
 
 @dataclass(frozen=True)
-class LateCorrections(_CorrectionsJob):
+class LateCorrections(OrderedJob):
     """Routes corrections issued over `allowed_hours` before the feed's high mark to `late`, the rest to `on_time`.
 
     The high mark is the latest issue time among all earlier arrivals. Unlike a watermark it moves
-    with every row, so the result does not depend on the micro-batches. Files must land in order
-    of receipt, or their batch fails.
+    with every row, so the result does not depend on the micro-batches.
     """
 
     allowed_hours: int = 168

@@ -181,3 +181,8 @@ def test_ordered_jobs_ignore_how_files_are_batched_and_refuse_disorder(spark, co
     assert_rows(run("in pairs", in_order(corrections), 2), rows_of(run("at once", in_order(corrections), 1_000)))
     with pytest.raises(StreamingQueryException, match="received before"):
         run("swapped", [corrections[200:], corrections[:200]], 1)
+    job = kind(spark, str(tmp_path / "swapped"), set_aside=True)
+    job.start(Feed(str(tmp_path / "swapped-landing"))).awaitTermination()
+    set_aside = {number for (number,) in rows_of(job.table("out_of_order").read().select("correction_id"))}
+    assert set_aside == {row[ID] for row in corrections[:200] if kind is LateCorrections or None not in row[FIGURE]}
+    assert job.read().where(f"correction_id IN {tuple(set_aside)}").isEmpty()
