@@ -19,6 +19,8 @@ from tallyflow.storage import checkpoint, spill
 
 # Population bands are about 2.5% wide.
 _BANDS_PER_LOG_UNIT = 40
+# Every character that only one of two names has takes an edit, so this is a cheap, exact bound on their distance.
+_LEAST_DISTANCE = "greatest(bit_count(old_letters & ~new_letters), bit_count(new_letters & ~old_letters))"
 _STEP_LIMITS = (1, 2, 4)
 
 
@@ -122,6 +124,7 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
             "provincia",
             F.col("municipio").alias(f"{name}_name"),
             F.lower("municipio").alias(f"{name}_lower"),
+            _letters(F.lower("municipio")).alias(f"{name}_letters"),
             F.col("population").alias(f"{name}_population"),
         )
 
@@ -137,6 +140,7 @@ def rename_candidates(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
         best = (
             pairs_within(gone, arrived, limit)
             .where(F.abs(F.col("new_population") - F.col("old_population")) <= tolerance)
+            .where(f"{_LEAST_DISTANCE} <= {half}")
             .withColumn("distance", F.expr(f"levenshtein(old_lower, new_lower, least({half}, {limit or 'NULL'}))"))
             .where("distance >= 0")
             .groupBy("provincia", "old_name", "old_population")
@@ -162,6 +166,13 @@ def pairs_within(gone: DataFrame, arrived: DataFrame, limit: int | None) -> Data
     return tiled_join(*sides, [*keys, "part"])
 
 
+def _letters(name: Column) -> Column:
+    """The set of the name's characters as the bits of a number. Characters may share a bit."""
+    one = F.lit(1).cast("long")
+    bits = F.transform(F.split(name, ""), lambda sign: F.call_function("shiftleft", one, F.ascii(sign) % 64))
+    return F.aggregate(bits, one - 1, lambda letters, bit: letters.bitwiseOR(bit))
+
+
 def _deletions(name: Column) -> Column:
     """Hashes of the name and of it without any one character. Names one edit apart share one."""
     return F.transform(
