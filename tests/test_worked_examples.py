@@ -9,7 +9,7 @@ from tallyflow.jobs.catalog import REPORTS
 from tallyflow.jobs.population import AGE_BANDS, ALL_AGES
 from tallyflow.sources.datasets import SCHEMAS
 from tests.awkward import OTHER_SCHEMAS, write_dataset
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, files_under, plan_of
 
 BOTH, MEN, WOMEN = "Ambos sexos", "Hombres", "Mujeres"
 HEADER = "provincia;municipio;sexo;total"
@@ -105,7 +105,9 @@ def test_partitioned_table_output(spark, tmp_path, run):
     found = run("partitioned_table_output", str(tmp_path / "out"), muni_population=published, corrections=corrections)
     assert_rows(found, [(*row[:4], "5") if row[::3] == (2024, MEN) else row for row in published])
     table = Table(spark, str(tmp_path / "out/data/tables/population"))
-    assert [path.rpartition("/")[2] for path in table.unused_paths()] == ["yr=2024"]
+    current = {file.rpartition("/data/")[2] for file in table.read().inputFiles()}
+    stored = {str(file).rpartition("/data/")[2] for file in files_under(tmp_path)}
+    assert {file.split("/")[1] for file in stored - current} == {"yr=2024"}
     assert "(yr" in plan_of(table.read().where("yr = 2023")).partition("PartitionFilters")[2].partition("]")[0]
 
 
@@ -320,3 +322,103 @@ def test_section_sum_check(run):
         run("section_sum_check", muni_population=published, age_population=cells).drop("yr", "provincia", "sexo"),
         [("B", 3, 4, 1), ("C", 3, None, 2), ("D", 3, None, 0)],
     )
+
+
+def cell(year, section, sex, band, total):
+    return year, "P", "A", section, sex, band, total
+
+
+def test_fields_shares_and_spellings_of_a_yearly_file(run):
+    rows = [*town(2025, "A", "19.999", "999", "1.000"), *town(2025, None, "20001", "n/d", None)]
+    rows += town(2024, "A", "5", None, None)
+    assert_rows(
+        run("derived_field_chain", muni_population=rows).select("total", "total_text", "size_band", "place"),
+        [
+            (19_999, "19.999", "medium", "A (P)"),
+            (999, "999", "small", "A (P)"),
+            (1_000, "1.000", "medium", "A (P)"),
+            (20_001, "20001", "large", None),
+            (None, "n/d", None, None),
+        ],
+    )
+    shares = [("P", "A", 19_999, 40_000, 0.499975), ("P", None, 20_001, 40_000, 0.500025)]
+    assert_rows(run("chained_dataflows", muni_population=rows), shares)
+    irregular = run("parse_grouped_totals", muni_population=rows * 2).where("NOT regular")
+    assert_rows(irregular, [("20001", 20_001, False, 2), ("n/d", None, False, 2)])
+    kept = {"overwrite": (0, 5, False), "append": (1, 5, False), "ignore": (1, 0, False), "error": (1, 0, True)}
+    modes = [(mode, *counts) for mode, counts in (kept | {"errorifexists": kept["error"]}).items()]
+    assert_rows(run("file_save_modes", muni_population=rows), modes)
+
+
+def test_the_commonest_spelling_is_preferred_and_profiled(run):
+    rows = [(2025, "P", name, None, "1") for name in ("El Álamo", "El Álamo", " EL  ALAMO", "El Ãlamo ", "Olmo", None)]
+    preferred = run("standardize_place_names", muni_population=rows).select("municipio_key", "preferred_municipio")
+    assert_rows(preferred, [*[("el alamo", "El Álamo")] * 3, ("olmo", "Olmo")])
+    profile = run("column_profile", muni_population=rows).where("column_name IN ('municipio', 'sexo')")
+    assert_rows(profile, [(2025, "municipio", 6, 1, 2, 4, 10, "El Álamo"), (2025, "sexo", 6, 6, 0, 0, None, None)])
+
+
+def test_a_municipality_that_fails_the_gate_keeps_last_years_rows(run):
+    rows = [*town(2024, "A", "3", "1", "2"), *town(2025, "A", "9", "1", "2"), *town(2025, "B", "7", "3", "4")]
+    loaded = run("gated_yearly_load", muni_population=[*rows, *town(2025, "C", "2", "1", "1") * 2]).drop("provincia")
+    assert_rows(loaded, [("A", MEN, 1, 2024), ("A", WOMEN, 2, 2024), ("B", MEN, 3, 2025), ("B", WOMEN, 4, 2025)])
+
+
+def test_fields_codes_and_changes_of_the_register(run):
+    founded, codes = date(1959, 12, 31), ["00002", " 00001 ", None, "00002", "123"]
+    register = [
+        (1, 2024, "P", "Old", 1.5, founded, (3.0, 4.0, 7), codes[::-1]),
+        (1, 2025, "P", "New", 1.5, founded, (3.0, 4.0, 7), codes),
+        (2, 2024, "P", "Gone", 2.0, None, None, None),
+        (3, 2025, "P", "Bare", None, None, None, None),
+    ]
+    fields = [(1, 7, 5.0, 150.0, 1950, ["00001", "00002", "123"], 3), (3, None, None, None, None, [], 0)]
+    assert_rows(run("register_nested_fields", muni_register=register), fields)
+    exploded = [(1, "P", "New", code) for code in ("00001", "00002", "00002")]
+    assert_rows(run("explode_postal_codes", muni_register=register), exploded)
+    changes = [(1, "New", "MODIFICADO", "municipio,postal_codes"), (2, "Gone", "ELIMINADO", None)]
+    changes += [(3, "Bare", "NUEVO", None)]
+    assert_rows(run("register_typed_diff", muni_register=register), changes)
+    redrawn = [(1, "MODIFICADO", 1.5, 1.5, "postal_codes"), (2, "ELIMINADO", 2.0, None, "area_km2")]
+    assert_rows(run("register_boundary_changes", muni_register=register), [*redrawn, (3, "NUEVO", None, None, "")])
+
+
+def test_changes_branches_and_findings_of_the_detailed_file(run):
+    cells = [cell(2024, "1", MEN, "75+", "4"), cell(2025, "1", MEN, "75+", "04"), cell(2025, "1", BOTH, "75+", "4")]
+    cells += [cell(year, None, None, "75+", "1") for year in (2024, 2025)]
+    changes = run("age_detail_diff", age_population=cells).select("sexo", "old_total", "new_total", "TIPO_CAMBIO")
+    unmatched = [(BOTH, None, "4", "NUEVO"), (None, None, "1", "NUEVO"), (None, "1", None, "ELIMINADO")]
+    assert_rows(changes, [(MEN, "4", "04", "MODIFICADO"), *unmatched])
+    branches = [(name, year, 1) for name in ("by_sex", "small_cells", "unlabelled") for year in (2024, 2025)]
+    assert_rows(run("branching_filters", age_population=cells), [*branches, ("totals", 2025, 1)])
+    more = [cell(2025, str(section), WOMEN, "75+", "1") for section in range(20, 30)]
+    sample = run("findings_sample", age_population=cells + more).select("seccion", "findings")
+    assert_rows(sample, [(str(section), 12) for section in (1, *range(20, 29))])
+
+
+def test_age_bands_must_all_be_there_and_add_up(run):
+    totals = {"sound": "6", "off by one": "7", "short": "5"}
+    cells = [cell(2025, name, MEN, ALL_AGES, total) for name, total in totals.items()]
+    cells += [cell(2025, name, MEN, band, "1") for name in totals for band in AGE_BANDS][:-1] * 2
+    found = run("age_band_total_check", age_population=cells).select("seccion", "all_ages", "band_sum", "missing_bands")
+    assert_rows(found, [("off by one", 7, 6, 0), ("short", 5, None, 1)])
+
+
+def test_a_unit_is_held_against_its_leaves_and_not_its_children(run):
+    units = [(1, None, "5"), (2, 1, "9"), (3, 2, "2"), (4, 2, "3"), (5, 99, ".."), (6, 6, "1"), (7, 6, "1")]
+    found = run("settlement_rollup_check", settlements=[(*links, "P", "unit", total) for *links, total in units])
+    tree = [(1, 5, 0, 2, 5, "ok"), (2, 9, 1, 2, 5, "mismatch"), (3, 2, 2, 1, 2, "ok"), (4, 3, 2, 1, 3, "ok")]
+    loop = [(unit, 1, None, None, None, "cycle") for unit in (6, 7)]
+    assert_rows(found, [*tree, (5, None, 0, 1, None, "incomplete"), *loop])
+
+
+def test_delivered_columns_are_found_by_name(run):
+    lines = ["TOTAL;extra;Municipio", '1;x;" A;""B"""', "TOTAL;extra;Municipio", "", '2;x;"open', "3"]
+    found = run("csv_delivery_scan", **files(lines)).select("line_no", "provincia", "municipio", "total")
+    assert_rows(found, [(2, None, ' A;"B"', "1"), (6, None, None, "3")])
+
+
+def test_only_csv_turns_empty_text_into_null(run):
+    found = run("format_conversion", corrections=[correction(1, 2, 3, ' "A"\n', MEN, "")])
+    totals = {"parquet": "", "orc": "", "json": "", "csv": None}
+    assert_rows(found.select("file_format", "total", "municipio"), [(*own, ' "A"\n') for own in totals.items()])
