@@ -102,8 +102,8 @@ def live_table_upsert(
     before = table.read()
 
     corrections = read_dataset(spark, data_dir, "corrections")
-    newest = corrections.select(*ARRIVAL_ORDER).distinct().orderBy(*map(F.desc, ARRIVAL_ORDER)).take(singly)
-    newest = [row.correction_id for row in reversed(newest)]
+    newest = corrections.select(*ARRIVAL_ORDER).distinct().orderBy(*map(F.desc, ARRIVAL_ORDER))
+    newest = [row.correction_id for row in reversed(newest.select("correction_id").take(singly))]
     correct_figures(table, corrections.where(~F.col("correction_id").isin(newest)))
     for correction_id in newest:
         correct_figures(table, corrections.where(F.col("correction_id") == correction_id))
