@@ -3,7 +3,8 @@ import os
 import pytest
 
 import corpus_pipeline
-from tallyflow.storage import Location, shared_folder, spill
+from tallyflow import storage
+from tallyflow.storage import OwnFolder, spill
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, edited, prose, words
 from tests.support import assert_rows, frame, rows_of
 
@@ -57,16 +58,16 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sum(len(words(text)) for (text,) in mixed) == 1.5 * sum(len(words(text)) for _, text in clean)
 
 
-def test_a_whole_run_encodes_the_mix_and_keeps_only_its_last_input(spark, tmp_path):
+def test_a_whole_run_encodes_the_mix_and_keeps_only_its_last_input(spark, tmp_path, monkeypatch):
     texts = [prose(seed, 100, "abcdefgh") for seed in range(40)]
     rows = [(number, text, "x", "s", None) for number, text in enumerate([*texts, texts[0], None])]
     frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    shared = Location(spark, shared_folder(spark))
-    before = set(shared.names())
+    # Other sessions may spill to the shared folder meanwhile, so this run's spills go to a folder of its own.
+    monkeypatch.setattr(storage, "OwnFolder", lambda session, _, prefix: OwnFolder(session, str(tmp_path), prefix))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(encoded) == 60 and {row.doc_id for row in encoded} == set(range(40))
     assert all(row.n_tokens == len(row.token_ids) >= 100 for row in encoded)
-    assert sum(name.startswith("spill-") for name in set(shared.names()) - before) == 1
+    assert len(list(tmp_path.glob("spill-*"))) == 1
 
 
 def test_an_empty_table(spark, tmp_path):
