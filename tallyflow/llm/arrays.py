@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -141,16 +143,43 @@ class Texts(NamedTuple):
 
     def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of `width` words, and each text's offsets. A text with fewer words is one shingle."""
-        words, offsets = self.word_hashes()
-        sizes = np.diff(offsets)
-        counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
-        first, taken = ranges(offsets[:-1], counts), np.repeat(sizes, counts)
-        hashes = np.zeros(len(first), np.uint64)
-        for step in range(width):
-            hashes = hashes * ODD + words.take(first + step, mode="clip") * (step < taken)
-        return scramble(hashes), offsets_of(counts)
-
-    def shingle_sets(self, width: int) -> list[np.ndarray]:
-        """Each text's distinct shingle hashes, sorted."""
-        hashes, offsets = self.shingle_hashes(width)
-        return [sorted_distinct(own) for own in np.split(hashes, offsets[1:-1])]
+        return _shingled(*self.word_hashes(), width)
+
+    def shingle_sets(self, width: int, step: int = 1 << 20) -> list[np.ndarray]:
+        """Each text's distinct shingle hashes, sorted. A text of over `step` bytes is read about so many at a time."""
+        long = np.flatnonzero(np.diff(self.offsets) > step)
+        bounds, sets = np.unique([0, *long, *(long + 1), len(self.offsets) - 1]), []
+        for first, last in zip(bounds, bounds[1:]):
+            own = self.offsets[first : last + 1]
+            data = self.data[own[0] : own[-1]]
+            if first in long:
+                sets.append(_shingle_set_in_steps(data, width, step))
+            else:
+                hashes, offsets = Texts(data, own - own[0]).shingle_hashes(width)
+                sets += map(sorted_distinct, np.split(hashes, offsets[1:-1]))
+        return sets
+
+
+def _shingled(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(offsets)
+    counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
+    first, taken = ranges(offsets[:-1], counts), np.repeat(sizes, counts)
+    hashes = np.zeros(len(first), np.uint64)
+    for step in range(width):
+        hashes = hashes * ODD + words.take(first + step, mode="clip") * (step < taken)
+    return scramble(hashes), offsets_of(counts)
+
+
+def _shingle_set_in_steps(data: np.ndarray, width: int, step: int) -> np.ndarray:
+    """Steps end between words, and hand on the words with which a shingle has yet to start."""
+    start, words, found = 0, np.zeros(0, np.uint64), []
+    while start < len(data):
+        blank = _BLANK.search(data, start + step)
+        end = blank.start() if blank else len(data)
+        words = np.append(words, Texts(data[start:end], offsets_of([end - start])).word_hashes()[0])
+        if len(words) >= width or (end == len(data) and not found):
+            found.append(sorted_distinct(_shingled(words, offsets_of([len(words)]), width)[0]))
+        start, words = end, words[max(len(words) - width + 1, 0) :]
+    found = np.concatenate(found)
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])[: len(found)]]

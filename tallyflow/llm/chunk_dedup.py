@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns
-from tallyflow.llm.arrays import ODD, Texts, ranges, run_starts, scramble, sorted_distinct
+from tallyflow.llm.arrays import ODD, Texts, offsets_of, ranges, run_starts, scramble, sorted_distinct
 from tallyflow.llm.spans import DOCUMENT, DOCUMENT_SCHEMA, Cut, identified, remove_spans, united
 from tallyflow.llm.tasks import Slices, map_slices, narrowed
 from tallyflow.storage import settled, spill
@@ -28,6 +29,7 @@ from tallyflow.storage import settled, spill
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64))
 _GEAR_BYTES = 16
 _SLICE_BYTES = 1 << 17
+_STEP_BYTES = 1 << 18
 _ODD_INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 _MEASURES = ["n_bytes", "n_removed", "removed_spans"]
 _PLACE = f"{DOCUMENT_SCHEMA}, start int, size int"
@@ -77,37 +79,74 @@ class _Digests:
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
 
-def _chunks(texts: Texts, digests: _Digests, radius: int, length: int) -> tuple[np.ndarray, ...]:
-    """Row, start and end of each chunk, and the digest of its seed: the bytes that any window of its border holds."""
+class _Chunks(NamedTuple):
+    """Chunks by row, start and end, with their digests and those of their seeds: the bytes that all windows hold."""
+
+    row: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    seeds: np.ndarray
+    digests: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Chunks:
+        return _Chunks(*(values[chosen] for values in self))
+
+
+def _chunks(texts: Texts, radius: int, length: int) -> Iterator[_Chunks]:
+    """The chunks in steps of bounded size, which overlap so that each window lies in exactly one.
+
+    A step's end may cut a chunk in two. Both keep the seed, so their windows still meet all their equals.
+    """
     stretch = max(min(2 * radius, length - _GEAR_BYTES), 1)
-    row, starts, ends, borders = _window_runs(texts, stretch, length)
-    seeds = borders - _GEAR_BYTES
-    return row, starts, ends, digests.of(seeds, seeds + length - stretch + 1)
+    for base in range(0, max(len(texts.data), 1), _STEP_BYTES):
+        data = texts.data[base : base + _STEP_BYTES + length - 1]
+        step = Texts(data, np.clip(texts.offsets - base, 0, len(data)))
+        row, starts, ends, borders = _window_runs(step, stretch, length)
+        digests, seeds = _Digests(data), borders - _GEAR_BYTES
+        seeds = digests.of(seeds, seeds + length - stretch + 1)
+        yield _Chunks(row, base + starts, base + ends, seeds, digests.of(starts, ends))
+
+
+def _windows(
+    texts: Texts, row: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, start and digest of every window of some chunks, in steps of bounded size."""
+    for own in np.split(np.arange(len(sizes)), run_starts(np.cumsum(sizes) // _STEP_BYTES)[1:]):
+        counts = sizes[own] - length + 1
+        packed = ranges(offsets_of(sizes[own])[:-1], counts)
+        digests = _Digests(texts.data[ranges(starts[own], sizes[own])]).of(packed, packed + length)
+        yield np.repeat(row[own], counts), ranges(starts[own], counts), digests
 
 
 def _again(row: np.ndarray, digests: np.ndarray, keep: str | bool = "first") -> np.ndarray:
     return pd.Index(digests + row.view(np.uint64) * ODD).duplicated(keep)
 
 
+def _repeats_within(texts: Texts, radius: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spans that cover the windows which occur earlier in their own text."""
+    chunks = _Chunks(*map(np.concatenate, zip(*_chunks(texts, radius, length))))
+    copied = _again(chunks.row, chunks.digests)
+    starts, ends, chunks = chunks.starts[copied], chunks.ends[copied], chunks.where(~copied)
+    chunks = chunks.where(_again(chunks.row, chunks.seeds, keep=False))
+    steps = _windows(texts, chunks.row, chunks.starts, chunks.ends - chunks.starts, length)
+    row, windows, digests = map(np.concatenate, zip(*steps))
+    windows = windows[_again(row, digests)]
+    return np.append(starts, windows), np.append(ends, windows + length)
+
+
 def _completed(texts: Texts, starts: np.ndarray, ends: np.ndarray, radius: int, length: int) -> tuple[np.ndarray, ...]:
     """The given spans and each text's repeats of itself, as maximal runs that split no character and no short word."""
-    digests = _Digests(texts.data)
-    row, firsts, lasts, seeds = _chunks(texts, digests, radius, length)
-    counts = (lasts - firsts - length + 1) * _again(row, seeds, keep=False)
-    windows = ranges(firsts, counts)
-    windows = windows[_again(np.repeat(row, counts), digests.of(windows, windows + length))]
-    starts, ends = united(np.append(starts, windows), np.append(ends, windows + length), texts.offsets)
-
-    blank = np.concatenate([[True], texts.blanks(), [True]])
-    opening, closing, whole = blank[:-1].copy(), blank[:-1] | blank[1:], np.append((texts.data & 0xC0) != 0x80, True)
-    opening[texts.offsets] = closing[texts.offsets] = whole[texts.offsets] = True
-
-    def moved(places: np.ndarray, way: int, between_words: np.ndarray) -> np.ndarray:
+    starts, ends = united(*map(np.append, (starts, ends), _repeats_within(texts, radius, length)), texts.offsets)
+
+    def moved(places: np.ndarray, way: int) -> np.ndarray:
         near = np.clip(places[:, None] + way * np.arange(max(radius, 4)), 0, len(texts.data))
-        fit = 2 * between_words[near] + whole[near]
+        before, after = (texts._replace(data=texts.data.take(at, mode="clip")) for at in (near - 1, near))
+        outer = texts.offsets[np.searchsorted(texts.offsets, near)] == near
+        between_words = outer | before.blanks() | (after.blanks() & (way < 0))
+        fit = 2 * between_words + (outer | ((after.data & 0xC0) != 0x80))
         return near[np.arange(len(near)), fit.argmax(axis=1)]
 
-    starts, ends = moved(starts, 1, opening), moved(ends, -1, closing)
+    starts, ends = moved(starts, 1), moved(ends, -1)
     return starts[starts < ends], ends[starts < ends]
 
 
@@ -120,9 +159,8 @@ def _repeats_across(rows: DataFrame, radius: int, length: int) -> DataFrame:
 
     def seed(batches: Slices) -> Iterator[list]:
         for batch in batches:
-            texts = Texts.of(batch["text"])
-            row, _, _, seeds = _chunks(texts, _Digests(texts.data), radius, length)
-            yield [seeds[~_again(row, seeds)].view(np.int64)]
+            for found in _chunks(Texts.of(batch["text"]), radius, length):
+                yield [found.seeds[~_again(found.row, found.seeds)].view(np.int64)]
 
     def located(batch: pa.RecordBatch, texts: Texts, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:
         return [batch["id"].take(row), batch["version"].take(row), starts - texts.offsets[row], ends - starts]
@@ -130,22 +168,17 @@ def _repeats_across(rows: DataFrame, radius: int, length: int) -> DataFrame:
     def chunk(batches: Slices) -> Iterator[list]:
         for batch in batches:
             texts = Texts.of(batch["text"])
-            digests = _Digests(texts.data)
-            row, starts, ends, seeds = _chunks(texts, digests, radius, length)
-            own = digests.of(starts, ends)
-            fresh = ~_again(row, own)
-            place = located(batch, texts, row[fresh], starts[fresh], ends[fresh])
-            yield [*place, seeds[fresh].view(np.int64), own[fresh].view(np.int64)]
+            for found in _chunks(texts, radius, length):
+                row, starts, ends, seeds, own = found.where(~_again(found.row, found.digests))
+                yield [*located(batch, texts, row, starts, ends), seeds.view(np.int64), own.view(np.int64)]
 
     def unfold(batches: Slices) -> Iterator[list]:
         for batch in batches:
             texts, listed = Texts.of(batch["text"]), batch["chunks"]
             row = np.repeat(np.arange(len(batch)), listed.value_lengths().to_numpy())
             starts, sizes = (field.to_numpy().astype(np.int64) for field in listed.flatten().flatten())
-            counts = sizes - length + 1
-            windows, row = ranges(texts.offsets[row] + starts, counts), np.repeat(row, counts)
-            own = _Digests(texts.data).of(windows, windows + length)
-            yield [*located(batch, texts, row, windows, windows + length), own.view(np.int64)]
+            for holder, windows, own in _windows(texts, row, texts.offsets[row] + starts, sizes, length):
+                yield [*located(batch, texts, holder, windows, windows + length), own.view(np.int64)]
 
     # Chunking twice is cheaper than storing the chunks of the many seeds that occur once.
     seeds = map_slices(rows, seed, "seed long", _SLICE_BYTES)
@@ -189,7 +222,8 @@ def remove_repeated_chunks(
     Returns the columns `keep`, by default all, with the cleaned text and `n_bytes`, `n_removed` and
     `removed_spans` in UTF-8 bytes of the original. A null text becomes empty. Rows that share an id
     are not held against each other, and rows without an id count as coming last. A very long text is
-    searched whole, which takes its task about 40 bytes of memory per byte.
+    searched whole but in steps, which takes its task about 5 bytes of memory per byte, and more only
+    where the text is full of near copies of itself.
     """
     if radius < 1 or min_run_bytes < 1:
         raise ValueError("radius and min_run_bytes must be at least 1")

@@ -37,7 +37,7 @@ def near_duplicates(
     Two documents link if the Jaccard similarity of their sets of shingles is at least `threshold`. A to Z
     count as lower case, and a text with fewer words than a shingle is one shingle. A text without words
     and a row without an id link with nothing; rows that share an id are in one component. A very long
-    text is compared whole, which takes its task about 10 bytes of memory per byte.
+    text is read in steps and compared whole: its task holds the text and about 30 bytes per distinct shingle.
 
     Each group is first verified against its most typical neighbour, which gathers near copies into
     clusters. Then only different clusters are compared, so no work is quadratic in a cluster's size.
@@ -228,13 +228,18 @@ class _TileIndex:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(own) for own in sets])
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles, kind="stable")
-        self.shingles, self.holders = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.shingles = np.concatenate(sets)
+        holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
+        self.holders = holders[np.argsort(self.shingles, kind="stable")]
+        self.shingles.sort()
 
     def overlaps(self, own: np.ndarray) -> np.ndarray:
-        starts, ends = np.searchsorted(self.shingles, own), np.searchsorted(self.shingles, own, "right")
-        return np.bincount(self.holders[ranges(starts, ends - starts)], minlength=len(self.sizes))
+        common = np.zeros(len(self.sizes), np.int64)
+        for at in range(0, len(own), _TILE_SHINGLES):
+            some = own[at : at + _TILE_SHINGLES]
+            starts, ends = np.searchsorted(self.shingles, some), np.searchsorted(self.shingles, some, "right")
+            common += np.bincount(self.holders[ranges(starts, ends - starts)], minlength=len(common))
+        return common
 
 
 def _described(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 import string
+import tracemalloc
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
@@ -32,6 +35,22 @@ def prose(seed: int, count: int, letters: str = string.ascii_lowercase) -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(count))
 
 
+def long_prose(size: int) -> np.ndarray:
+    """So many bytes of random words, of about six letters each."""
+    return np.frombuffer(f"{string.ascii_lowercase}     ".encode(), np.uint8)[
+        np.random.default_rng(0).integers(31, size=size, dtype=np.uint8)
+    ]
+
+
+def with_peak_bytes(work: Callable[[], object]) -> tuple:
+    """The result of `work`, and the most memory that it held at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     draw, own = random.Random(seed), text.split(" ")
     for _ in range(edits):

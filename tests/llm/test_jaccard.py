@@ -1,11 +1,13 @@
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tallyflow.llm import jaccard
+from tallyflow.llm.arrays import Texts, offsets_of
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.queries import jaccard_components
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, shingles
+from tests.llm.support import ODD_TEXTS, documents, edited, long_prose, prose, shingles, with_peak_bytes
 from tests.support import assert_rows, data_dir, frame, query
 
 
@@ -60,6 +62,26 @@ def test_the_query_equals_brute_force(spark):
     assert_rows(jaccard_components(spark, data_dir("sf0.01")), expected)
 
 
+@pytest.mark.parametrize("step", [1, 7, 500])
+@pytest.mark.parametrize("width", [1, 5])
+def test_steps_do_not_change_a_set_of_shingles(width, step):
+    sparse = [" " * 900, f"few{' ' * 900}words ", prose(2, 5), prose(3, 6)]
+    texts = Texts.of(pa.array([prose(1, 300), *ODD_TEXTS, *sparse]))
+    stepped, whole = texts.shingle_sets(width, step), texts.shingle_sets(width)
+    assert [own.tolist() for own in stepped] == [own.tolist() for own in whole]
+
+
+def test_a_text_of_fifty_megabytes_is_compared_in_bounded_memory():
+    data = long_prose(50_000_000)
+
+    def compare():
+        (own,) = Texts(data, offsets_of([len(data)])).shingle_sets(5)
+        return len(own), jaccard._TileIndex([own]).overlaps(own[1:])
+
+    (size, common), peak = with_peak_bytes(compare)
+    assert size > 6_000_000 and common.tolist() == [size - 1] and peak < 33 * size
+
+
 def test_repeated_and_missing_ids(spark):
     docs = documents(spark, ["a b", "a b", "a b", "c d", "c d", "a b"], [5, 5, 7, 7, 9, None])
     assert_rows(jaccard.near_duplicates(docs), [(5, 1, 5), (5, 1, 5), (7, 1, 5), (7, 1, 5), (9, 1, 5), (None, 1, None)])

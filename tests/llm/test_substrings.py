@@ -12,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Texts
+from tallyflow.llm import chunk_dedup
+from tallyflow.llm.arrays import Texts, offsets_of
 from tallyflow.llm.chunk_dedup import chunk_bounds, remove_repeated_chunks
 from tallyflow.llm.queries import suffix_array_dedup
 from tallyflow.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyflow.llm.suffix_dedup import remove_repeats
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
+from tests.llm.support import ODD_TEXTS, documents, edited, long_prose, prose, with_peak_bytes, words
 from tests.support import assert_rows, data_dir, query, rows_of
 
 
@@ -187,6 +188,22 @@ def test_overlapping_excerpts_and_near_copies_equal_brute_force(spark, length):
     assert_rows(found, list(enumerate(without_later_repeats(texts, length))))
 
 
+def test_passages_across_the_steps_of_long_texts_equal_brute_force(spark):
+    step, long = chunk_dedup._STEP_BYTES, prose(1, 100_000)
+    before, after = ([long[at : at + 130] for at in range(end - 9_000, end + 200, 90)] for end in (step, 2 * step))
+    texts = [*before[::2], long, *after, f"shifted {edited(long, 2, 300)}", prose(3, 30_000) * 4]
+    found = remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text")
+    assert_rows(found, list(enumerate(without_later_repeats(texts))))
+
+
+@pytest.mark.parametrize("period", [50_000_000, 1_000_000])
+def test_a_text_of_fifty_megabytes_is_searched_in_bounded_memory(period):
+    data, none = np.resize(long_prose(period), 50_000_000), np.zeros(0, np.int64)
+    texts = Texts(data, offsets_of([len(data)]))
+    (starts, ends), peak = with_peak_bytes(lambda: chunk_dedup._completed(texts, none, none, 24, 96))
+    assert 0 <= len(data) - period - (ends - starts).sum() < 24 and peak < 6 * len(data)
+
+
 def test_a_text_stays_whose_phrases_all_occur_elsewhere_but_apart(spark):
     text = prose(1, 200)
     texts = [*(text[max(at, 0) : at + 95] for at in range(-94, len(text))), text]
