@@ -40,6 +40,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         tables.table_compaction,
         tables.table_version_diff,
         tables.upsert_preview,
+        tables.withdrawn_figure_sections,
         deliveries.csv_delivery_scan,
         deliveries.csv_malformed_quarantine,
         deliveries.csv_type_inference,

@@ -110,6 +110,18 @@ def live_table_upsert(
     return before.select(F.lit("before").alias("read_name"), "*").union(table.read().select(F.lit("after"), "*"))
 
 
+def withdrawn_figure_sections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rows of the detailed files behind every figure that a correction has withdrawn, for review.
+
+    The files are stored once, by year and in buckets of municipalities. A later run with the same `output_dir`
+    reads only the buckets of the withdrawn figures.
+    """
+    table = Table(spark, f"{job_folder(spark, output_dir)}/sections", partition_by=["yr"], buckets=Buckets(PLACE, 4))
+    if not table.exists():
+        table.append(read_dataset(spark, data_dir, "age_population"))
+    return table.read_keys(read_dataset(spark, data_dir, "corrections").where("total IS NULL"), FIGURE)
+
+
 def table_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

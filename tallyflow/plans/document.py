@@ -229,8 +229,11 @@ class _Reader:
         if config.content.keys() & {"buckets", "bucket_by"}:
             buckets = config.build(Buckets, config.names("bucket_by", key), config.get("buckets", int, 1))
         retain = timedelta(hours=config.get("retain_hours", (int, float), RETENTION / timedelta(hours=1)))
-        widen = config.get("widen_types", bool, False)
-        return TableOutput(name, source, path, save_mode, key, self.parameters.text, partition, buckets, retain, widen)
+        compact_every = config.get("compact_every", int, None)
+        if compact_every is not None and compact_every < 1:
+            raise config.error("'compact_every' must be at least 1")
+        settings = buckets, retain, config.get("widen_types", bool, False), compact_every
+        return TableOutput(name, source, path, save_mode, key, self.parameters.text, partition, *settings)
 
     def path(self, path: str) -> str:
         if self.base_dir is None or is_uri(path):

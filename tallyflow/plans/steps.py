@@ -178,10 +178,11 @@ class TableOutput:
     buckets: Buckets | None = None
     retain: timedelta = RETENTION
     widen: bool = False
+    compact_every: int | None = None
 
     def open(self, spark: SparkSession, parameters: Mapping[str, str] | None = None) -> Table:
         settings = {"buckets": self.buckets, "retain": self.retain, "widen": self.widen}
-        return Table(spark, self.path, parameters, self.partition_by, **settings)
+        return Table(spark, self.path, parameters, self.partition_by, **settings, compact_every=self.compact_every)
 
     def write(self, spark: SparkSession, rows: DataFrame, once: Once | None) -> int:
         table, write_id = self.open(spark, self.parameters), once.write_id if once else None

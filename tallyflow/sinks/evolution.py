@@ -42,10 +42,6 @@ def evolve(stored: T.StructType, incoming: T.StructType, widen: bool = False, wi
     return T.StructType(fields)
 
 
-def converted(name: str, schema: T.StructType) -> Column:
-    return column(name).try_cast(schema[name].dataType)
-
-
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows' own columns in the spelling, order and types that `schema` gives them."""
     supplied = {name.lower() for name in rows.columns}

@@ -13,17 +13,20 @@ from pyspark.sql import types as T
 
 from tallyflow.errors import MissingColumns
 from tallyflow.functions.columns import column
+from tallyflow.sources.reports import report_frame
 from tallyflow.storage import NULL_FOLDER_VALUE
 
 BUCKET = "_bucket"
 
 # A partition is chosen by the values of some or all partition columns, as in {"yr": 2025}.
 Partition = Mapping[str, Any]
+# One partition, by the values of all partition columns as text.
+Values = tuple[str | None, ...]
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """`count` hash buckets on `keys` in every partition. The count doubles whenever they average over `max_rows`.
+    """`count` hash buckets on `keys` in every partition. One whose buckets average over `max_rows` doubles its own.
 
     A bucket's number is the count plus the key's hash modulo the count. So bucket 5 is the second of four, and
     splits into 9 and 13 of eight. Growing rewrites nothing: an old bucket splits when a merge next touches it.
@@ -39,22 +42,32 @@ class Buckets:
         if self.count < 1 or self.count.bit_count() != 1 or self.max_rows < 1:
             raise ValueError("the number of buckets must be a power of two, and max_rows at least 1")
 
-    def grown_for(self, rows: int) -> Buckets:
+    def count_for(self, rows: int) -> int:
+        """How many buckets a partition of so many rows needs."""
         needed = max(-(-rows // self.max_rows), self.count)
-        return replace(self, count=1 << (needed - 1).bit_length())
+        return 1 << (needed - 1).bit_length()
 
-    def number(self, rows: DataFrame, schema: T.StructType) -> Column:
-        """Each row's bucket once it has the types of `schema`. Widening a key's type does not move it."""
-        supplied = {name.lower() for name in rows.columns}
+    def number(self, rows: DataFrame, schema: T.StructType, count: Column) -> Column:
+        """Each row's bucket out of `count`, once it has the types of `schema`. Widening a key does not move it."""
 
         def hashed(key: str) -> Column:
-            stored = schema[key].dataType
-            value = (column(key) if key.lower() in supplied else F.lit(None)).try_cast(stored)
+            stored, value = schema[key].dataType, _as_stored(rows, key, schema)
             if isinstance(stored, T.IntegralType):
                 return value.cast("bigint")
             return value.cast("double") if stored == T.FloatType() else value
 
-        return (self.count + F.pmod(F.xxhash64(*map(hashed, self.keys)), self.count)).cast("int")
+        return (count + F.pmod(F.xxhash64(*map(hashed, self.keys)), count)).cast("int")
+
+
+def _as_stored(rows: DataFrame, name: str, schema: T.StructType) -> Column:
+    supplied = name.lower() in (own.lower() for own in rows.columns)
+    return (column(name) if supplied else F.lit(None)).try_cast(schema[name].dataType)
+
+
+def _place(rows: DataFrame, levels: Sequence[str], schema: T.StructType) -> Column:
+    """What each row's folders on these levels are named after."""
+    values = (column(name) if name == BUCKET else _as_stored(rows, name, schema) for name in levels)
+    return F.array(*(value.cast("string") for value in values))
 
 
 def can_bucket(kind: T.DataType) -> bool:
@@ -77,8 +90,38 @@ class Layout:
         hashed = self.buckets is not None and set(self.buckets.keys) <= set(keys)
         return [name for name in self.levels if (hashed if name == BUCKET else name in keys)]
 
-    def grown_for(self, rows_per_partition: int) -> Layout:
-        return replace(self, buckets=self.buckets and self.buckets.grown_for(rows_per_partition))
+    def rows_per_partition(self, rows: DataFrame, schema: T.StructType) -> dict[Values, int]:
+        if not self.partition_by:
+            return {(): rows.count()}
+        counted = rows.groupBy(_place(rows, self.partition_by, schema)).count()
+        return {tuple(values): count for values, count in counted.collect()}
+
+    def bucketed(self, rows: DataFrame, schema: T.StructType, counts: Mapping[Values, int]) -> DataFrame:
+        """The rows with their `BUCKET`. A partition that is not among the `counts` has the least number of buckets."""
+        grown = [(list(values), count) for values, count in counts.items() if count > self.buckets.count]
+        count = F.lit(max(counts.get((), 1), self.buckets.count))
+        if grown and self.partition_by:
+            # There is one row per partition at most, and all partitions fit in the table's pointer.
+            grown = F.broadcast(report_frame(rows.sparkSession, grown, f"_grown array<string>, {BUCKET} int"))
+            rows = rows.join(grown, _place(rows, self.partition_by, schema) == grown["_grown"], "left")
+            rows, count = rows.drop(grown["_grown"]), F.nvl(BUCKET, count)
+        return rows.withColumn(BUCKET, self.buckets.number(rows, schema, count))
+
+    def located(
+        self, rows: DataFrame, schema: T.StructType, folders: Iterable[str], levels: Sequence[str]
+    ) -> tuple[DataFrame, Column]:
+        """The rows, and their places on the `levels` for `within_reach`, in buckets as fine as any of the folders."""
+        if BUCKET in levels:
+            # A key that does not fix its partition may lie in the one with the most buckets.
+            layout, finest = self if levels == self.levels else replace(self, partition_by=()), {}
+            for folder in folders:
+                values, bucket = layout.values_of(folder), int(folder.rpartition("=")[2])
+                finest[values] = max(finest.get(values, 1), 1 << (bucket.bit_length() - 1))
+            rows = layout.bucketed(rows, schema, finest)
+        return rows, _place(rows, levels, schema)
+
+    def values_of(self, folder: str) -> Values:
+        return tuple(map(folder_values(folder).get, self.partition_by))
 
     def partition_of(self, folder: str) -> str:
         """The partition, as a relative path, of a folder whose path starts with the name of its write."""

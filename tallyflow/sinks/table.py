@@ -9,8 +9,8 @@ dataset `audit/`, which no read of the rows depends on.
 from __future__ import annotations
 
 import time
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta, timezone
@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 from tallyflow.errors import MergeConflict, SchemaConflict, TableNotFound, TableUnreadable, WriteRefused
 from tallyflow.functions.columns import any_of, column, columns, resolve, row_bytes
 from tallyflow.operators.merge import ACTION, MergeRule, count_matches, merge_rows
-from tallyflow.operators.skew import BROADCAST_BYTES
-from tallyflow.sinks.evolution import conform, converted, evolve, loses_value
-from tallyflow.sinks.layout import BUCKET, Buckets, Layout, Partition, can_bucket, in_partitions, within_reach
+from tallyflow.operators.skew import BROADCAST_BYTES, lookup
+from tallyflow.sinks.evolution import conform, evolve, loses_value
+from tallyflow.sinks.layout import BUCKET, Buckets, Layout, Partition, Values, can_bucket, in_partitions, within_reach
 from tallyflow.sinks.packing import TARGET_FILE_BYTES, Packed, dealt_to_files, plan_packing
 from tallyflow.sources.reports import report_frame
 from tallyflow.storage import NULL_FOLDER_VALUE, Location, OwnFolder, measured
@@ -69,7 +69,10 @@ class Write:
 
 @dataclass(frozen=True)
 class _Pointer:
-    """`folders` are paths under `data/`, each one place of one write. Replaced ones are `kept_until` a Unix time."""
+    """`folders` are paths under `data/`, each one place of one write. Replaced ones are `kept_until` a Unix time.
+
+    `sizes` has the rows of those folders that were counted to size a partition's buckets.
+    """
 
     schema: T.StructType = field(default_factory=T.StructType)
     layout: Layout = Layout()
@@ -77,6 +80,7 @@ class _Pointer:
     kept_until: Mapping[str, float] = field(default_factory=dict)
     writers: Mapping[str, int] = field(default_factory=dict)
     last: Write = field(default_factory=Write)
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, stored: dict[str, Any]) -> _Pointer:
@@ -102,11 +106,6 @@ class _Pointer:
     def without(self, folders: Collection[str]) -> _Pointer:
         return replace(self, folders=sorted(set(self.folders) - set(folders)))
 
-    def with_room_for(self, rows: int, partitions: int = 1) -> _Pointer:
-        """With enough buckets for so many rows, in its own partitions or in `partitions` if that is more."""
-        partitions = max(len(set(map(self.layout.partition_of, self.folders))), partitions, 1)
-        return replace(self, layout=self.layout.grown_for(rows // partitions))
-
 
 class Table:
     """A table at `path`, for one writer at a time. `parameters` are recorded with each write.
@@ -118,6 +117,9 @@ class Table:
     Folders that a write replaces are kept for `retain`, so that a read which was opened before stays valid that
     long. A later write, or `clean_up`, then removes those that this process wrote. It never removes what
     another process wrote: `unused_paths` lists that.
+
+    With `compact_every`, an append or merge first runs `compact` whenever the table has had another so many writes.
+    A table that a stream feeds then has files in proportion to its size, and not to its age.
     """
 
     def __init__(
@@ -130,7 +132,10 @@ class Table:
         buckets: Buckets | None = None,
         retain: timedelta = RETENTION,
         widen: bool = False,
+        compact_every: int | None = None,
     ):
+        if compact_every is not None and compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self._spark = spark
         self._root = Location(spark, path)
         self._data, self._audit, self._pointer = (self._root / name for name in ("data", "audit", "current.json"))
@@ -138,6 +143,7 @@ class Table:
         self._declared = Layout(list(partition_by), buckets)
         self._retain = retain
         self._widen = widen
+        self._compact_every = compact_every
 
     def exists(self) -> bool:
         return self._current().exists
@@ -154,6 +160,28 @@ class Table:
         rows = self._scan(current.folders, current.schema)
         return rows if written_in else rows.drop(WRITTEN_IN)
 
+    def read_keys(self, wanted: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+        """The rows whose `keys` occur in `wanted`, read from the partitions and buckets of those keys alone.
+
+        A stored row comes once, however often its key is wanted. A key that holds a null matches only if `null_safe`,
+        and one that the stored types cannot hold matches nothing. `wanted` may be computed twice. If its keys take
+        up to `BROADCAST_BYTES`, no stored row is shuffled.
+        """
+        current = self._existing()
+        schema, folders, keys = current.schema, current.folders, resolve(current.schema, keys, "the table")
+        wanted = wanted.select(*columns(resolve(wanted, keys, "the dataset of wanted keys")))
+        key_schema = evolve(T.StructType([schema[key] for key in keys]), wanted.schema)
+        wanted = conform(wanted.where(~loses_value(wanted, key_schema).eqNullSafe(True)), key_schema)
+
+        levels = current.layout.levels_fixed_by(keys)
+        located, place = current.layout.located(wanted, schema, folders, levels)
+        located, found = measured(located, places=F.collect_set(place), bytes=F.sum(row_bytes(wanted)))
+        located.write.save(format="noop", mode="append")
+        places, size = found.get.values()
+        wanted = F.broadcast(wanted) if (size or 0) <= BROADCAST_BYTES else wanted.distinct()
+        stored = self._scan(within_reach(folders, levels, places or ()), schema).drop(WRITTEN_IN)
+        return lookup(stored, wanted, keys, "left_semi", null_safe=null_safe)
+
     def history(self) -> DataFrame:
         """The audit dataset: one row per completed write, with its time, operation, row counts and parameters."""
         current = self._current()
@@ -164,7 +192,7 @@ class Table:
 
     def append(self, rows: DataFrame, once: WriteId | None = None) -> Write | None:
         """Add the rows and any new columns. Returns None if `once` was written before."""
-        return self._add(self._current(), rows, "append", once)
+        return self._add(self._tidied(), rows, "append", once)
 
     def overwrite(self, rows: DataFrame, once: WriteId | None = None) -> Write | None:
         """Replace rows and schema. The rows may be derived from the table itself."""
@@ -193,7 +221,7 @@ class Table:
         """
         rule = rule if isinstance(rule, MergeRule) else MergeRule(rule)
         resolve(rows, [*rule.keys, *rule.newer_by], "the incoming dataset")
-        base = self._current()
+        base = self._tidied()
         if not base.exists:
             return self._add(base, rule.without_deletions(rows), "merge", once, rule.keys)
         if base.has_written(once):
@@ -209,10 +237,18 @@ class Table:
             incoming = incoming.coalesce(1) if small else incoming
             touched, matched = self._folders_matching(in_reach, target, incoming, rule, small)
             merged = merge_rows(self._scan(touched, target.schema), incoming, rule, small_batch=small)
-            target = target.with_room_for(base.last.row_count + size["rows"] - matched).without(touched)
+            new = max(size["rows"] - matched, 0)
+
+            def growth() -> dict[Values, int]:
+                arriving = target.layout.rows_per_partition(incoming, target.schema)
+                estimates = {values: count * new // size["rows"] for values, count in arriving.items()}
+                return dict.fromkeys(map(target.layout.values_of, touched), 0) | estimates
+
+            target, counts = self._bucket_counts(target, base.last.row_count + new, growth)
+            target = target.without(touched)
             with self._new_folder() as rewritten:
                 merged, actions = measured(
-                    self._placed(merged, target, gather=not small),
+                    self._placed(merged, target, counts, gather=not small),
                     **{name: F.expr(f"count_if({ACTION} = '{name}')") for name in ("insert", "update", "delete")},
                 )
                 self._store(merged.where(f"{ACTION} != 'delete'").drop(ACTION), target, rewritten)
@@ -266,6 +302,14 @@ class Table:
             unused += set(self._folders_of(write, depth)) - needed
         return [f"{self._data.uri}/{name}" for name in sorted(unused)]
 
+    def _tidied(self) -> _Pointer:
+        """The table after any compaction that is due. That comes before a write, so that a failed write adds no row."""
+        current = self._current()
+        if not (self._compact_every and current.exists) or (current.last.version + 1) % self._compact_every:
+            return current
+        self.compact()
+        return self._current()
+
     def _add(
         self, base: _Pointer, rows: DataFrame, save_mode: str, once: WriteId | None, keys: Sequence[str] = ()
     ) -> Write | None:
@@ -275,13 +319,14 @@ class Table:
         target = self._created(base, rows, keys) if anew else self._evolved(base, rows)
         deleted = base.last.row_count if anew else 0
         partition = columns(resolve(rows, target.layout.partition_by, "the incoming dataset"))
-        if target.layout.buckets:
-            count, partitions = rows.agg(F.count("*"), F.approx_count_distinct(F.hash(F.lit(0), *partition))).first()
-            target = target.with_room_for(base.last.row_count - deleted + count, partitions)
+        arriving = target.layout.rows_per_partition(rows, target.schema) if target.layout.buckets else {}
+        total = base.last.row_count - deleted + sum(arriving.values())
+        target, counts = self._bucket_counts(target, total, lambda: arriving, save_mode == "overwrite_partitions")
 
         self._audit.make_folder()
         with self._new_folder() as folder:
-            inserted = self._store(self._placed(_stamped(rows, base), target, gather=True), target, folder)["rows"]
+            placed = self._placed(_stamped(rows, base), target, counts, gather=True)
+            inserted = self._store(placed, target, folder)["rows"]
             if save_mode == "overwrite_partitions":
                 partition_of = target.layout.partition_of
                 arrived = set(map(partition_of, self._folders_of(folder.name, len(partition))))
@@ -315,27 +360,46 @@ class Table:
     ) -> Iterator[tuple[DataFrame, dict[str, Any], list[str]]]:
         """A batch stored in the table's types, so that it is computed once; its size; and the folders it can match."""
         schema, levels = evolve(target.schema, _own_schema(rows)), target.layout.levels_fixed_by(keys)
-        bucket = target.layout.buckets and target.layout.buckets.number(rows, schema)
-        place = F.array(*((bucket if name == BUCKET else converted(name, schema)).cast("string") for name in levels))
         supplied = {name.lower() for name in rows.columns}
         folder = OwnFolder(self._spark, self._data.uri, "_write=batch")
         try:
             rows, flat = _stamped(rows, target), replace(target, schema=schema, layout=Layout())
-            size = self._store(rows, flat, folder, bytes=F.sum(row_bytes(rows)), places=F.collect_set(place))
+            located, place = target.layout.located(rows, schema, target.folders, levels)
+            size = self._store(located, flat, folder, bytes=F.sum(row_bytes(rows)), places=F.collect_set(place))
             batch = self._scan([folder.name], T.StructType([own for own in schema if own.name.lower() in supplied]))
             yield batch, size, within_reach(target.folders, levels, size["places"])
         finally:
             folder.discard()
 
+    def _bucket_counts(
+        self, target: _Pointer, total: int, growth: Callable[[], Mapping[Values, int]], replacing: bool = False
+    ) -> tuple[_Pointer, dict[Values, int]]:
+        """How many buckets the partitions need that a write adds its `growth` to, leaving `total` rows in the table.
+
+        Each goes by its own rows, so a large partition gets small buckets without scattering the others over tiny
+        files. A folder is counted once, when its partition is next written, and the returned pointer remembers that.
+        """
+        layout, buckets = target.layout, target.layout.buckets
+        if buckets is None or buckets.count_for(total) == buckets.count:
+            return target, {}
+        if not layout.partition_by:
+            return target, {(): buckets.count_for(total)}
+        rows = Counter(growth())
+        staying = [] if replacing else [name for name in target.folders if layout.values_of(name) in rows]
+        sizes = {**target.sizes, **self._rows_per_folder(sorted(set(staying) - target.sizes.keys()), target)}
+        for name in staying:
+            rows[layout.values_of(name)] += sizes[name]
+        return replace(target, sizes=sizes), {values: buckets.count_for(count) for values, count in rows.items()}
+
     @staticmethod
-    def _placed(rows: DataFrame, target: _Pointer, gather: bool) -> DataFrame:
+    def _placed(rows: DataFrame, target: _Pointer, counts: Mapping[Values, int], gather: bool) -> DataFrame:
         """The rows with their bucket. To `gather` them costs a shuffle but spares each bucket a file per task."""
-        buckets = target.layout.buckets
-        if buckets is None:
+        layout = target.layout
+        if layout.buckets is None:
             return rows
-        rows = rows.withColumn(BUCKET, buckets.number(rows, target.schema))
+        rows, several = layout.bucketed(rows, target.schema, counts), max([layout.buckets.count, *counts.values()]) > 1
         # Unlike a repartition, this lets Spark split a bucket that holds most of the rows.
-        return rows.hint("rebalance", *columns(target.layout.levels)) if gather and buckets.count > 1 else rows
+        return rows.hint("rebalance", *columns(layout.levels)) if gather and several else rows
 
     def _store(self, rows: DataFrame, target: _Pointer, folder: Location, **measures: Column) -> dict[str, Any]:
         """Write the rows in the target's types and layout. Returns their number as `rows`, and the `measures`."""
@@ -379,6 +443,14 @@ class Table:
     def _count(self, folders: Sequence[str], pointer: _Pointer) -> int:
         return self._scan(folders, pointer.schema).count() if folders else 0
 
+    def _rows_per_folder(self, folders: Sequence[str], pointer: _Pointer) -> dict[str, int]:
+        if not folders:
+            return {}
+        stored = self._scan(folders, pointer.schema)
+        per_file = stored.select(stored.metadataColumn("_metadata").file_path.alias("path")).groupBy("path").count()
+        per_folder = per_file.groupBy(_folder(F.col("path"), pointer.layout)).sum("count")
+        return dict.fromkeys(folders, 0) | dict(per_folder.collect())
+
     def _file_sizes(self, pointer: _Pointer, partitions: Sequence[Partition]) -> dict[str, list[int]]:
         chosen = in_partitions(pointer.folders, pointer.layout.partition_by, partitions)
         return {name: list((self._data / name).data_files().values()) for name in chosen}
@@ -421,6 +493,7 @@ class Table:
             kept_until=base.retained | dict.fromkeys(replaced, time.time() + self._retain.total_seconds()),
             writers={**base.writers, once.writer: once.sequence} if once else base.writers,
             last=done,
+            sizes={name: target.sizes[name] for name in target.folders if name in target.sizes},
         )
         self._record(base.last)
         self._pointer.replace_json(target.to_json())

@@ -24,7 +24,7 @@ from tallyflow.operators.skew import first_copies, lookup, with_keys_of
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.storage import Location
-from tallyflow.streaming.feed import Feed
+from tallyflow.streaming.feed import COMPACT_EVERY, Feed
 
 _BASELINE_PARTS = 32
 
@@ -33,9 +33,11 @@ _BASELINE_PARTS = 32
 class _CorrectionsJob:
     spark: SparkSession
     output_dir: str
+    compact_every: int | None = field(default=COMPACT_EVERY, kw_only=True)
 
     def table(self, name: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.output_dir}/{name}", partition_by=partition_by)
+        path = f"{self.output_dir}/{name}"
+        return Table(self.spark, path, partition_by=partition_by, compact_every=self.compact_every)
 
     def _corrections(self, feed: Feed) -> DataFrame:
         return feed.read(self.spark, SCHEMAS["corrections"])
@@ -141,7 +143,7 @@ class DailyCorrections(_CorrectionsJob):
 class ChangeFeed(OrderedJob):
     """A log of new, modified and withdrawn figures, without the corrections that change nothing.
 
-    Each figure's last value is kept in the table `last_values`, of which a batch rewrites only its own buckets.
+    Each figure's last value is kept in the table `last_values`, of which a batch reads and rewrites only its buckets.
     """
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -160,7 +162,7 @@ class ChangeFeed(OrderedJob):
 
     @staticmethod
     def _changes(arrivals: DataFrame, last_values: Table) -> DataFrame:
-        stored = with_keys_of(last_values.read(), arrivals, FIGURE) if last_values.exists() else arrivals.limit(0)
+        stored = last_values.read_keys(arrivals, FIGURE) if last_values.exists() else arrivals.limit(0)
         arrivals = lookup(arrivals, stored.select(*FIGURE, F.col("total").alias("stored_total")), FIGURE)
         # One figure may get a large share of a batch.
         ordered = running(arrivals, FIGURE, ARRIVAL_ORDER, "max", F.struct(*ARRIVAL_ORDER, "total"), before="previous")

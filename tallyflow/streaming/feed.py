@@ -13,6 +13,9 @@ from tallyflow.sinks.table import WriteId
 from tallyflow.sources.files import FileSource
 from tallyflow.storage import Location, spilled
 
+# Every micro-batch adds files to its tables, which pack them after so many writes.
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class Feed:

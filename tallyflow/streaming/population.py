@@ -20,7 +20,7 @@ from tallyflow.plans.steps import Dataflow
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.storage import Location
-from tallyflow.streaming.feed import Feed
+from tallyflow.streaming.feed import COMPACT_EVERY, Feed
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class SexTotalMonitor:
 
     @property
     def findings(self) -> Table:
-        return Table(self.spark, f"{self.output_dir}/findings", partition_by=["yr"])
+        return Table(self.spark, f"{self.output_dir}/findings", partition_by=["yr"], compact_every=COMPACT_EVERY)
 
     def start(self, feed: Feed) -> StreamingQuery:
         groups = SEX_RULE.assess(feed.read(self.spark, SCHEMAS["muni_population"]), ["yr", *PLACE])

@@ -104,6 +104,12 @@ def test_the_archive_holds_each_correction_once(spark, corrections, tmp_path, re
     assert_rows(replay(CorrectionsArchive(spark, str(tmp_path / "out")), "corrections", files), corrections)
 
 
+def test_a_stream_packs_its_table_between_batches(spark, corrections, tmp_path, replay):
+    job = CorrectionsArchive(spark, str(tmp_path / "out"), compact_every=2)
+    assert_rows(replay(job, "corrections", with_late_copies(in_any_order(corrections))), corrections)
+    assert job.table("archive").history().where("operation = 'COMPACT'").count() == 1
+
+
 def test_a_late_row_never_replaces_a_later_issue(spark, corrections, tmp_path, replay):
     by_issue = sorted(corrections, key=lambda row: (row[ISSUED] is not None, row[ISSUED] or 0, row[ID]))
     latest = {row[FIGURE]: (row[TOTAL], row[ISSUED], row[ID]) for row in by_issue if None not in row[FIGURE]}
