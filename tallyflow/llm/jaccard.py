@@ -21,12 +21,13 @@ from tallyflow.functions.columns import column
 from tallyflow.llm.arrays import Texts, hash_lists, ranges
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.tasks import Slices, count_cells, map_slices, narrowed, with_text_columns
-from tallyflow.operators.skew import lookup, shuffle_partitions, with_keys_of
+from tallyflow.operators.skew import lookup, shuffle_partitions, tiled_join, with_keys_of
 from tallyflow.storage import spill
 
 _COUNTERS = 1 << 21
 _SHARED = 2  # Prefixes are one longer than needed, so that similar sets share two shingles and chance matches fail.
 _TILE_SHINGLES = 200_000
+_TILE_POSTINGS = 2_000
 
 
 def near_duplicates(
@@ -140,15 +141,15 @@ class _PrefixJoin:
         # Few postings of a common passage do, which keeps the passage's documents from meeting each other.
         rest, size = F.col("rest"), F.col("size")
         entries = entries.withColumn("early", self._may_link(rest, size, rest, size))
-        own, other = F.col("a.cluster"), F.col("b.cluster")
-        meet = (F.col("a.token") == F.col("b.token")) & (own != other) & ((own < other) | ~F.col("a.early"))
-        may_link = self._may_link(F.col("a.rest"), F.col("a.size"), F.col("b.rest"), F.col("b.size"))
+        own, other = F.col("cluster"), F.col("other_cluster")
+        meet = (own != other) & ((own < other) | ~F.col("early"))
+        may_link = self._may_link(rest, size, F.col("other_rest"), F.col("other_size"))
         least_overlap = F.ceil(size.cast("long") * self.ratio.numerator / self.ratio.denominator)
         pairs = (
-            entries.alias("a")
-            .join(entries.where("early").alias("b"), meet & may_link)
+            _with_early_holders(entries)
+            .where(meet & may_link)
             .groupBy(F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("a.size", "b.size")).alias("size"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("size", "other_size")).alias("size"))
             .where(F.col("shared") >= F.least(F.lit(_SHARED), least_overlap))
         )
         loads = spill(clusters.groupBy("cluster").agg(F.sum("size").alias("load")))
@@ -182,6 +183,20 @@ class _PrefixJoin:
         return map_slices(seated, compare, "guest long, host long, similarity double")
 
 
+def _with_early_holders(entries: DataFrame) -> DataFrame:
+    """Each entry with every early one of its token. A token with very many holders is joined in tiles."""
+
+    def early(some: DataFrame) -> DataFrame:
+        renamed = (F.col(name).alias(f"other_{name}") for name in ("cluster", "rest", "size"))
+        return some.where("early").select("token", *renamed)
+
+    crowded = spill(entries.groupBy("token").count().where(F.col("count") > _TILE_POSTINGS).select("token"))
+    if crowded.isEmpty():
+        return entries.join(early(entries), "token")
+    usual, hot = (spill(entries.join(crowded, "token", how)) for how in ("left_anti", "left_semi"))
+    return usual.join(early(usual), "token").unionByName(tiled_join(hot, early(hot), ["token"], _TILE_POSTINGS))
+
+
 def _in_tiles(sides: DataFrame) -> DataFrame:
     """Each (`visiting`, `id`) once for every `tile` that pairs its own slice with one of the other side."""
     visiting = F.col("visiting")
