@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,6 +196,15 @@ class LateCorrections(OrderedJob):
     def read(self) -> DataFrame:
         return self.table("late").read().select("correction_id", "issued_at", "received_at", "high_mark")
 
+    def routes(self) -> DataFrame:
+        """Every correction so far with its `route`: `on_time`, `late` or, if it was set aside, `out_of_order`."""
+        routed = (
+            self.table(route).read().select("correction_id", "issued_at", "received_at", F.lit(route).alias("route"))
+            for route in ("on_time", "late", "out_of_order")
+            if route == "on_time" or self.table(route).exists()
+        )
+        return reduce(DataFrame.union, routed)
+
     def _route(self, arrivals: DataFrame, write_id: WriteId) -> None:
         mark = self.table("high_mark")
         # As text, the mark passes through Python without any time zone being applied.

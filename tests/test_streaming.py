@@ -151,6 +151,7 @@ def test_corrections_behind_the_high_mark_go_to_the_side(spark, corrections, tmp
     assert_rows(replay(job, "corrections", in_order(corrections)), late)
     on_time = {row[ID] for row in corrections} - {row[ID] for row in late}
     assert_rows(job.table("on_time").read().select("correction_id"), [(found,) for found in on_time])
+    assert_rows(job.routes(), [(*row[:3], "on_time" if row[ID] in on_time else "late") for row in corrections])
 
 
 def test_corrections_are_screened_against_published_figures(spark, awkward_dir, corrections, tmp_path, replay):
