@@ -27,6 +27,7 @@ from tallyflow.storage import spill
 _COUNTERS = 1 << 21
 _SHARED = 2  # Prefixes are one longer than needed, so that similar sets share two shingles and chance matches fail.
 _TILE_SHINGLES = 200_000
+_TILE_DOCUMENTS = 256
 _TILE_POSTINGS = 2_000
 
 
@@ -199,9 +200,10 @@ def _with_early_holders(entries: DataFrame) -> DataFrame:
 
 def _in_tiles(sides: DataFrame) -> DataFrame:
     """Each (`visiting`, `id`) once for every `tile` that pairs its own slice with one of the other side."""
-    visiting = F.col("visiting")
+    # However short its text, a document takes up its share of a slice.
+    visiting, weight = F.col("visiting"), F.greatest("size", F.lit(_TILE_SHINGLES // _TILE_DOCUMENTS))
     counts = sides.groupBy("host").agg(
-        *(F.ceil(F.sum(F.when(side, F.col("size"))) / _TILE_SHINGLES) for side in (visiting, ~visiting))
+        *(F.ceil(F.sum(F.when(side, weight)) / _TILE_SHINGLES) for side in (visiting, ~visiting))
     )
 
     def slices(side: Column, count: str) -> Column:

@@ -49,6 +49,7 @@ def test_components_equal_brute_force_when_clusters_span_many_tiles(spark, monke
 @pytest.mark.parametrize("tile_rows", [2_000, 5])
 def test_pairs_hold_every_link_between_different_sets(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(jaccard, "_TILE_POSTINGS", tile_rows)
+    monkeypatch.setattr(jaccard, "_TILE_DOCUMENTS", tile_rows)
     texts = corpus()
     pairs, classes = jaccard.similar_pairs(documents(spark, texts))
     sets = {number: frozenset(shingles(text, 5)) for number, text in enumerate(texts)}
