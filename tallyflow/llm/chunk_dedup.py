@@ -11,7 +11,7 @@ Chunks that share a seed but differ, as at the ends of a passage, are compared w
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -68,12 +68,19 @@ def _window_runs(texts: Texts, stretch: int, length: int) -> tuple[np.ndarray, .
     return row[inside], starts[inside], ends[inside], least[starts[inside]] & 0xFFFFFFFF
 
 
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, ...]:
+    """The first 2^bits powers of the digests' base and of its inverse."""
+    return tuple(np.cumprod(np.full(1 << bits, base)) for base in (ODD, _ODD_INVERSE))
+
+
 class _Digests:
     """Polynomials in the bytes of spans, which prefix sums give at a cost that does not depend on their length."""
 
     def __init__(self, data: np.ndarray):
-        powers, self._inverses = (np.cumprod(np.full(len(data), base)) for base in (ODD, _ODD_INVERSE))
-        self._sums = np.insert(np.cumsum(_GEAR[data] * powers), 0, 0)
+        powers, self._inverses = _powers(max(len(data), _STEP_BYTES).bit_length())
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_GEAR.take(data) * powers[: len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
