@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tallyflow.functions.columns import column, columns, filled, resolve, row_bytes
 from tallyflow.operators.diff import LABELS, ChangeLabels, align, diff
+from tallyflow.operators.key_filter import KeyFilter
 from tallyflow.operators.skew import BROADCAST_BYTES, key_hash_sql, lookup
 from tallyflow.storage import measured, spill
 
@@ -31,18 +32,20 @@ class ChangedGroups:
     rows: DataFrame
     by: Sequence[str]
     name_bytes: int
+    count: int
 
     def narrow(self, dataset: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """The dataset's rows of these groups. If their names fit in `broadcast_bytes`, no row is shuffled.
 
-        Otherwise the changed branches are broadcast, and only the rows under those are shuffled to their groups.
+        Otherwise a `KeyFilter` of the names is broadcast, and only the rows that pass it are shuffled to their groups.
         """
         groups = self.rows.select(*columns(self.by))
         if self.name_bytes <= broadcast_bytes:
             return lookup(dataset, F.broadcast(groups), self.by, "left_semi", null_safe=True)
-        branches = F.broadcast(groups.select(_branch(groups, self.by).alias("_changed")).distinct())
-        nearby = dataset.join(branches, _branch(dataset, self.by) == F.col("_changed"), "left_semi")
-        return lookup(nearby, groups, self.by, "left_semi", null_safe=True)
+        # The union gives the names types that hold the dataset's too.
+        if key_filter := KeyFilter.of(groups.union(dataset.select(*columns(self.by)).limit(0)), self.by, self.count):
+            dataset = key_filter.candidates(dataset)
+        return lookup(dataset, groups, self.by, "left_semi", null_safe=True)
 
 
 @dataclass(frozen=True)
@@ -85,8 +88,9 @@ class DigestTree:
         branches = F.broadcast(_differing(self.branches, newer.branches, ["_branch"]).select("_branch"))
         groups = _differing(*(tree.leaves.join(branches, "_branch", "left_semi") for tree in (self, newer)), by)
         label = labels.classify(F.col("old_rows") > 0, F.col("new_rows") > 0, F.lit(True))
-        groups, size = measured(groups.select("*", label), bytes=F.sum(row_bytes(groups.select(*columns(by)))))
-        return ChangedGroups(spill(groups), by, size.get["bytes"] or 0)
+        name_bytes = F.sum(row_bytes(groups.select(*columns(by))))
+        groups, size = measured(groups.select("*", label), bytes=name_bytes, rows=F.count("*"))
+        return ChangedGroups(spill(groups), by, size.get["bytes"] or 0, size.get["rows"])
 
 
 def digest_diff(

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tallyflow.errors import MergeConflict, SchemaConflict, TableNotFound, TableUnreadable, WriteRefused
 from tallyflow.functions.columns import any_of, column, columns, resolve, row_bytes
+from tallyflow.operators.key_filter import KeyFilter
 from tallyflow.operators.merge import ACTION, MergeRule, count_matches, merge_rows
 from tallyflow.operators.skew import BROADCAST_BYTES, lookup
 from tallyflow.sinks.evolution import conform, evolve, loses_value
@@ -164,8 +165,8 @@ class Table:
         """The rows whose `keys` occur in `wanted`, read from the partitions and buckets of those keys alone.
 
         A stored row comes once, however often its key is wanted. A key that holds a null matches only if `null_safe`,
-        and one that the stored types cannot hold matches nothing. `wanted` may be computed twice. If its keys take
-        up to `BROADCAST_BYTES`, no stored row is shuffled.
+        and one that the stored types cannot hold matches nothing. `wanted` is computed up to three times. If its keys
+        take up to `BROADCAST_BYTES`, no stored row is shuffled, and otherwise only those that pass their `KeyFilter`.
         """
         current = self._existing()
         schema, folders, keys = current.schema, current.folders, resolve(current.schema, keys, "the table")
@@ -175,12 +176,17 @@ class Table:
 
         levels = current.layout.levels_fixed_by(keys)
         located, place = current.layout.located(wanted, schema, folders, levels)
-        located, found = measured(located, places=F.collect_set(place), bytes=F.sum(row_bytes(wanted)))
+        located, found = measured(
+            located, places=F.collect_set(place), bytes=F.sum(row_bytes(wanted)), rows=F.count("*")
+        )
         located.write.save(format="noop", mode="append")
-        places, size = found.get.values()
-        wanted = F.broadcast(wanted) if (size or 0) <= BROADCAST_BYTES else wanted.distinct()
+        places, size, count = found.get.values()
         stored = self._scan(within_reach(folders, levels, places or ()), schema).drop(WRITTEN_IN)
-        return lookup(stored, wanted, keys, "left_semi", null_safe=null_safe)
+        if (size or 0) <= BROADCAST_BYTES:
+            return lookup(stored, F.broadcast(wanted), keys, "left_semi", null_safe=null_safe)
+        if key_filter := KeyFilter.of(wanted, keys, count):
+            stored = key_filter.candidates(stored)
+        return lookup(stored, wanted.distinct(), keys, "left_semi", null_safe=null_safe)
 
     def history(self) -> DataFrame:
         """The audit dataset: one row per completed write, with its time, operation, row counts and parameters."""
@@ -217,7 +223,8 @@ class Table:
 
         Only the partitions and buckets of the incoming keys are read, and of those only the folders that
         hold a matching key are rewritten. A batch of up to `BROADCAST_BYTES` is broadcast, so that no stored
-        row is shuffled. If several incoming rows match one stored row the merge is refused.
+        row is shuffled. Of a larger one, a `KeyFilter` is, so that hardly any are but those that it matches.
+        If several incoming rows match one stored row the merge is refused.
         """
         rule = rule if isinstance(rule, MergeRule) else MergeRule(rule)
         resolve(rows, [*rule.keys, *rule.newer_by], "the incoming dataset")
@@ -235,8 +242,13 @@ class Table:
             small = size["bytes"] <= BROADCAST_BYTES
             # As one task, a small batch needs no shuffle to be grouped and adds one file per bucket at most.
             incoming = incoming.coalesce(1) if small else incoming
-            touched, matched = self._folders_matching(in_reach, target, incoming, rule, small)
-            merged = merge_rows(self._scan(touched, target.schema), incoming, rule, small_batch=small)
+            # A filter costs a second scan, which a batch that may match most of the table would not repay.
+            sparse = not small and 2 * size["rows"] <= base.last.row_count
+            key_filter = KeyFilter.of(incoming, rule.keys, size["rows"]) if sparse else None
+            touched, matched = self._folders_matching(in_reach, target, incoming, rule, small, key_filter)
+            stored = self._scan(touched, target.schema)
+            candidates = key_filter.candidates(stored) if key_filter else stored
+            merged = merge_rows(candidates, incoming, rule, small_batch=small)
             new = max(size["rows"] - matched, 0)
 
             def growth() -> dict[Values, int]:
@@ -246,9 +258,13 @@ class Table:
 
             target, counts = self._bucket_counts(target, base.last.row_count + new, growth)
             target = target.without(touched)
+            merged = self._placed(merged, target, counts, gather=not small)
+            if key_filter:
+                copied = key_filter.strangers(stored).withColumn(ACTION, F.lit("keep"))
+                merged = merged.unionByName(self._placed(copied, target, counts, gather=False))
             with self._new_folder() as rewritten:
                 merged, actions = measured(
-                    self._placed(merged, target, counts, gather=not small),
+                    merged,
                     **{name: F.expr(f"count_if({ACTION} = '{name}')") for name in ("insert", "update", "delete")},
                 )
                 self._store(merged.where(f"{ACTION} != 'delete'").drop(ACTION), target, rewritten)
@@ -422,13 +438,20 @@ class Table:
         return found
 
     def _folders_matching(
-        self, folders: Sequence[str], target: _Pointer, incoming: DataFrame, rule: MergeRule, small_batch: bool
+        self,
+        folders: Sequence[str],
+        target: _Pointer,
+        incoming: DataFrame,
+        rule: MergeRule,
+        small_batch: bool,
+        key_filter: KeyFilter | None,
     ) -> tuple[list[str], int]:
         """Those of the folders that hold an incoming key, and in how many rows, from a scan of the keys alone."""
         if not folders:
             return [], 0
         stored = self._scan(folders, target.schema)
         keys = stored.select(*columns(rule.keys), stored.metadataColumn("_metadata").file_path.alias("_path"))
+        keys = key_filter.candidates(keys) if key_filter else keys
         matches = count_matches(keys, incoming, rule, small_batch=small_batch)
         per_file = matches.groupBy("_path").agg(F.max("_matches").alias("most"), F.count("*").alias("rows"))
         folder = _folder(F.col("_path"), target.layout)
