@@ -21,6 +21,7 @@ from tallyflow.jobs.population import (
     over_years,
 )
 from tallyflow.operators.ordered import running
+from tallyflow.operators.windows import WindowField, with_window_fields
 from tallyflow.sources.datasets import read_dataset
 
 
@@ -53,6 +54,17 @@ def largest_municipalities(spark: SparkSession, data_dir: str, top: int = 10) ->
     return ranked.where(F.col("size_rank") <= top)
 
 
+def size_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's tenth of the whole country by population, 1 being the smallest, and that of the year before.
+
+    A jump of several deciles marks a figure to look at, whatever its size. Equal populations go by name.
+    """
+    yearly = municipality_figures(read_dataset(spark, data_dir, "muni_population"))
+    dealt = with_window_fields(yearly, ["yr"], ["population", *PLACE], [WindowField("decile", "ntile", tiles=10)])
+    year_before = F.max("decile").over(over_years(PLACE).rangeBetween(-1, -1))
+    return dealt.select(*yearly.columns, "decile", year_before.alias("previous_decile"))
+
+
 def section_running_share(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Each census section's running total and share within its municipality, however large that is."""
     totals = file_of(read_dataset(spark, data_dir, "age_population"), year).where(

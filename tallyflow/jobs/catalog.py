@@ -10,7 +10,7 @@ from tallyflow.jobs.analysis import estimates, forecast, profiles, suspects, tre
 from tallyflow.jobs.changes import diffs, history, names, sections
 from tallyflow.jobs.intake import deliveries, series
 from tallyflow.jobs.loading import flows, folders, tables
-from tallyflow.jobs.quality import checks, repairs, reports
+from tallyflow.jobs.quality import checks, repairs, reports, undated
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
@@ -63,6 +63,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         reports.register_coverage_check,
         reports.settlement_rollup_check,
         reports.sex_total_scorecard,
+        undated.correction_issue_times,
         diffs.age_detail_diff,
         diffs.diff_summary_by_year,
         diffs.material_change_diff,
@@ -85,6 +86,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         trends.largest_municipalities,
         trends.pivot_by_sex,
         trends.section_running_share,
+        trends.size_deciles,
         trends.territorial_totals,
         trends.year_over_year_change,
     )

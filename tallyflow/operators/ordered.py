@@ -32,6 +32,8 @@ def _add(first: Column, second: Column) -> Column:
 
 # How two partial results of a fold are combined, either of which may be null.
 _COMBINED = {"sum": _add, "max": F.greatest, "min": F.least}
+# The first and the last value that is not null, as folds of such values paired with their places.
+KNOWN = {"first_known": "min", "last_known": "max"}
 
 
 def with_row_frames(
@@ -41,8 +43,8 @@ def with_row_frames(
 
     A plain window sorts each group in one task. Here rows are cut into ranges of key and order, and each range
     runs its own window. Rows near a border also visit the ranges whose frames reach them. A frame that reaches
-    to the group's end gets just the totals of the other ranges, so it must be a sum, min or max, and must also
-    reach the current row or its neighbour. Rows that tie are put in some order, the same for all frames.
+    to the group's end gets just the totals of the other ranges, so it must be a sum, min, max or one of `KNOWN`, and
+    must also reach the current row or its neighbour. Rows that tie are put in some order, the same for all frames.
     """
     slots = {f"_value_{place}": frame for place, frame in enumerate(frames.values())}
     ordered = [*columns(keys), *order]
@@ -52,6 +54,9 @@ def with_row_frames(
     # Range bounds come from a sample, so they are fixed before several plans depend on them.
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ranges = checkpoint(ranges.withColumns(places))
+    known = {slot: own._replace(function=KNOWN[own.function]) for slot, own in slots.items() if own.function in KNOWN}
+    slots |= known
+    ranges = ranges.withColumns({slot: F.when(F.isnotnull(slot), F.struct("_place", slot)) for slot in known})
 
     offsets = [offset or 0 for frame in frames.values() for offset in (frame.start, frame.end, 0)]
     placed = ranges.withColumn("_home", F.col("_range"))
@@ -60,6 +65,7 @@ def with_row_frames(
     if folds := {slot: frame.function for slot, frame in slots.items() if None in (frame.start, frame.end)}:
         placed = lookup(placed, F.broadcast(_carried(ranges, keys, folds)), ["_range", *keys], null_safe=True)
     results = {name: _over_range(slot, frame, keys) for name, (slot, frame) in zip(frames, slots.items())}
+    results |= {name: results[name][slot] for name, slot in zip(frames, slots) if slot in known}
     helpers = [name for name in placed.columns if name not in rows.columns]
     return placed.withColumns(results).where("_home = _range").drop(*helpers)
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.columns import column, columns, resolve
-from tallyflow.operators.ordered import Frame, with_row_frames
+from tallyflow.operators.ordered import KNOWN, Frame, with_row_frames
 from tallyflow.operators.skew import lookup
 
-RANKINGS = ("row_number", "rank", "dense_rank", "percent_rank", "cume_dist")
+RANKINGS = ("row_number", "rank", "dense_rank", "percent_rank", "cume_dist", "ntile")
 NEIGHBOURS = ("lag", "lead")
 FOLDED = ("count", "count_if", "sum", "avg", "min", "max")
 
@@ -55,6 +55,9 @@ class WindowField:
     current row, None for the group's end. A range counts days for dates and seconds for timestamps. The default
     is SQL's, from the group's start through the current row's ties. The `FOLDED` aggregates take any reach, and
     all other aggregates of Spark a bounded number of rows.
+
+    `ntile` deals the group into so many `tiles`. `first_known` and `last_known` give the first and the last value
+    that is not null among any `rows`, so the latter over (None, 0) fills every gap with the value before it.
     """
 
     name: str
@@ -63,6 +66,7 @@ class WindowField:
     offset: int = 1
     rows: Reach | None = None
     range: Reach | None = None
+    tiles: int | None = None
 
     def __post_init__(self):
         start, end = self.reach
@@ -73,7 +77,11 @@ class WindowField:
             raise ValueError("only an aggregate has a reach, of either rows or a range")
         if None not in (start, end) and start > end:
             raise ValueError(f"a reach cannot end at {end} if it starts at {start}")
-        if not positional and self.function not in FOLDED and not (self.rows and None not in self.rows):
+        if (self.function == "ntile") != (self.tiles is not None and self.tiles > 0):
+            raise ValueError("ntile, and no other function, needs a positive number of tiles")
+        if self.function in KNOWN and not self.rows:
+            raise ValueError(f"{self.function} needs a reach in rows")
+        if not positional and self.function not in (*FOLDED, *KNOWN) and not (self.rows and None not in self.rows):
             raise ValueError(f"{self.function} needs a bounded number of rows; only {', '.join(FOLDED)} do without")
         if self.rows and ((start is None and (end or 0) < -1) or (end is None and (start or 0) > 1)):
             raise ValueError("rows that reach to the group's end must also reach the current row or its neighbour")
@@ -122,6 +130,11 @@ def _composed(field: WindowField, rows: DataFrame, framed: Callable[[Frame, bool
     match field.function:
         case "row_number":
             return framed(Frame("sum", value, None, 0), True)
+        case "ntile":
+            number, total = (framed(Frame("sum", value, None, end), True) for end in (0, None))
+            return _tile(number - 1, total, field.tiles)
+        case "first_known" | "last_known":
+            return fold(field.function, value)
         case "lag" | "lead":
             offset = field.offset if field.function == "lead" else -field.offset
             return framed(Frame("first", value, offset, offset), True)
@@ -143,6 +156,13 @@ def _composed(field: WindowField, rows: DataFrame, framed: Callable[[Frame, bool
     return fold(field.function, value).cast(kind)
 
 
+def _tile(before: Column, total: Column, tiles: int) -> Column:
+    """The tile of a row with so many `before` it. As in SQL, the first tiles each take one of the rows left over."""
+    size, left_over = F.call_function("div", total, F.lit(tiles)), total % tiles
+    in_larger = F.when(before < left_over * (size + 1), F.call_function("div", before, size + 1))
+    return in_larger.otherwise(F.call_function("div", before - left_over, size)) + 1
+
+
 def _with_value_frames(
     rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], frames: Mapping[str, Frame]
 ) -> DataFrame:

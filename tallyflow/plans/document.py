@@ -210,7 +210,7 @@ class _Reader:
     def window_field(self, field: _Section) -> WindowField:
         function, expression = field.get("function").lower(), self.sql(field.get("expression", str, "")) or None
         reach = field.get("offset", int, 1), field.reach("rows"), field.reach("range")
-        return field.build(WindowField, field.get("name"), function, expression, *reach)
+        return field.build(WindowField, field.get("name"), function, expression, *reach, field.get("tiles", int, None))
 
     def output(self, section: _Section, source: str) -> Output:
         kind = section.choice("type", ("file", *TABLE_TYPES))

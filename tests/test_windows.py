@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tallyflow import WindowField, with_window_fields
+from tallyflow.jobs.quality.undated import issue_times
 from tests.support import assert_rows, frame, rows_of, settings, work_of
 from tests.test_large_groups import MANY_RANGES
 
@@ -25,10 +26,13 @@ def as_sql(field: WindowField, window: str) -> str:
         return f"UNBOUNDED {side}" if offset is None else f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
 
     arguments = f"{field.expression}, {field.offset}" if field.function in ("lag", "lead") else field.expression or ""
+    call = f"{field.function}({field.tiles or arguments})"
+    if field.function.endswith("_known"):
+        call = f"{call.replace('_known', '_value')} IGNORE NULLS"
     if reach := field.rows or field.range:
         unit = "ROWS" if field.rows else "RANGE"
         window += f" {unit} BETWEEN {end(reach[0], 'PRECEDING')} AND {end(reach[1], 'FOLLOWING')}"
-    return f"{field.function}({arguments}) OVER ({window})"
+    return f"{call} OVER ({window})"
 
 
 def assert_like_plain_window(rows, keys, order, declared):
@@ -47,6 +51,14 @@ def test_fields_by_position(rows, keys, order):
     assert_like_plain_window(rows, keys, order, declared)
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_tiles_and_known_values_across_long_gaps(rows, keys):
+    declared = [("ntile", {"tiles": tiles}) for tiles in (1, 7, 100, 1_000)]
+    for function in ("first_known", "last_known"):
+        declared += [(function, "if(n % 40 = 3, string(v), NULL)", {"rows": reach}) for reach in REACHES]
+    assert_like_plain_window(rows, keys, ["t DESC", "n"], declared)
+
+
 @pytest.mark.parametrize("order", [["t"], ["t DESC NULLS FIRST", "v NULLS LAST"]])
 def test_ranks_and_frames_through_ties(rows, order):
     declared = [(function, {}) for function in ("rank", "dense_rank", "percent_rank", "cume_dist")]
@@ -77,6 +89,17 @@ def test_a_range_of_time_is_exact_to_the_microsecond_in_any_zone(spark):
         assert_rows(counted, [(0, 1), (1, 2), (2, 2), (3, 2)])
 
 
+def test_an_undated_correction_takes_the_delay_of_a_neighbour_in_its_channel(spark):
+    def day(number: int | None) -> datetime | None:
+        return number and datetime(2025, 1, number)
+
+    feed = [(1, None, 10, None), (2, None, 11, 9), (3, None, 12, 13), (4, None, 20, None), (5, "fax", 21, None)]
+    rows = [(number, channel, day(received), day(issued)) for number, channel, received, issued in feed]
+    schema = "correction_id bigint, channel string, received_at timestamp_ntz, issued_at timestamp_ntz"
+    found = issue_times(frame(spark, schema, rows * 2)).select("correction_id", "issued_at", "estimated_from")
+    assert_rows(found, [(1, day(8), 2), (2, day(9), None), (3, day(13), None), (4, day(21), 3), (5, None, None)])
+
+
 @pytest.mark.parametrize("order", ["id", "tied"])
 def test_no_task_gets_a_whole_group_even_if_all_of_it_ties(spark, order):
     group = spark.range(0, 60_000, 1, 20).selectExpr("id", "int(id < 0) AS k", "int(id < -1) AS tied")
@@ -93,6 +116,10 @@ def test_no_task_gets_a_whole_group_even_if_all_of_it_ties(spark, order):
     [
         {"function": "rank", "expression": "v"},
         {"function": "lag"},
+        {"function": "ntile"},
+        {"function": "ntile", "tiles": 0},
+        {"function": "rank", "tiles": 4},
+        {"function": "last_known", "expression": "v"},
         {"function": "lag", "expression": "v", "rows": (0, 1)},
         {"function": "sum", "expression": "v", "rows": (1, 0)},
         {"function": "sum", "expression": "v", "rows": (None, -2)},
