@@ -146,7 +146,7 @@ def _spans_of_words(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple
 def _with_shared_anchors(pieces: DataFrame) -> DataFrame:
     """The pieces whose anchor occurs more than once, and a few others."""
     anchors = pieces.groupBy("key").agg(F.sum(1 + F.col("periodic").cast("int")).alias("occurrences"))
-    return narrowed(pieces, anchors.where("occurrences > 1"), "key")
+    return narrowed(pieces, spill(anchors.where("occurrences > 1").select("key")), "key")
 
 
 def _pieces(regions: DataFrame, encode: Callable[[Texts], Texts], length: int, anchor: int) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.columns import column
 from tallyflow.llm.arrays import Texts, run_starts
+from tallyflow.operators.key_filter import KeyFilter
 
 SLICE_BYTES = 1 << 20
 _STRIPE_CELLS = 1 << 16
-_FILTER_BLOCKS, _BLOCK_WORDS = 1 << 12, 1 << 8
 
 Slices = Iterator[pa.RecordBatch]
 
@@ -116,15 +116,8 @@ def count_cells(rows: DataFrame, cells_of: Callable[[Texts], Iterable[np.ndarray
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `wanted`, and possibly more, without shuffling `rows`.
 
-    This is a Bloom filter of 8 MB at most, however many keys are wanted. It spares the exact join
-    that follows most of a table; given very many keys it merely lets more rows through.
+    The filter is sized by a count of `wanted`, which should therefore be stored. It spares the exact join
+    that follows most of a table. If the keys are too many for a filter of bounded size, all rows pass.
     """
-    code = F.xxhash64(column(key))
-    block, word = code.bitwiseAND(_FILTER_BLOCKS - 1), F.shiftright(code, 24).bitwiseAND(_BLOCK_WORDS - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 48).bitwiseAND(63).cast("int"))
-    words = wanted.groupBy(block.alias("_block"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    sparse = words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1)), lambda at: F.nvl(F.col("words")[at], F.lit(0)))
-    is_set = bit.bitwiseAND(F.get("_words", word)) != 0
-    blocks = F.broadcast(sparse.select("_block", dense.alias("_words")))
-    return rows.join(blocks, (block == F.col("_block")) & is_set, "left_semi")
+    key_filter = KeyFilter.of(wanted, [key], wanted.count())
+    return key_filter.candidates(rows) if key_filter else rows
