@@ -21,7 +21,8 @@ from tallyflow.functions.columns import column
 from tallyflow.llm.arrays import Texts, hash_lists, ranges
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.tasks import Slices, count_cells, map_slices, narrowed, with_text_columns
-from tallyflow.operators.skew import lookup, shuffle_partitions, tiled_join, with_keys_of
+from tallyflow.operators.key_filter import KeyFilter
+from tallyflow.operators.skew import lookup, shuffle_partitions, tiled_join
 from tallyflow.storage import spill
 
 _COUNTERS = 1 << 21
@@ -71,7 +72,7 @@ def similar_pairs(
     singles = join.members.withColumn("cluster", F.col("id"))
     links = join.verify(join.candidate_pairs(singles), singles, every_link=True)
     pairs = links.groupBy(F.least("guest", "host").alias("first"), F.greatest("guest", "host").alias("second"))
-    return pairs.agg(F.max("similarity").alias("similarity")), join.classes.toDF(id_col, "class")
+    return pairs.agg(F.max("similarity").alias("similarity")), join.classes.distinct().toDF(id_col, "class")
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class _PrefixJoin:
             F.min("id").alias("class"), F.max("commonness").alias("commonness")
         )
         distinct = spill(distinct)
-        classes = linkable.select("id", "digest").join(distinct, "digest").select("id", "class").distinct()
+        classes = linkable.select("id", "digest").join(distinct, "digest").select("id", "class")
         groups = distinct.groupBy("prefix_digest", "size").agg(
             F.min("class").alias("group"), F.count("*").alias("weight"), F.max("commonness").alias("commonness")
         )
@@ -114,8 +115,10 @@ class _PrefixJoin:
         indexed = indexed.select("group", "size", "weight", "commonness", tokens)
         holders = indexed.groupBy("token").agg(F.sum("weight").alias("holders"))
         shared = spill(holders.where("holders > 1").select("token"))
-        postings = spill(narrowed(indexed, shared, "token").join(shared, "token").drop("weight"))
-        return cls(texts, sets, classes, members, postings, width, ratio)
+        # A shingle that passes the filter by chance pairs with nothing, so no exact join need follow.
+        key_filter = KeyFilter.of(shared, ["token"], shared.count())
+        postings = key_filter.candidates(indexed) if key_filter else indexed.join(shared, "token")
+        return cls(texts, sets, classes, members, spill(postings.drop("weight")), width, ratio)
 
     def likely_links(self) -> DataFrame:
         """For each class at most two (`guest`, `host`) to try: its group's leader, and its group's best neighbour."""
@@ -173,12 +176,10 @@ class _PrefixJoin:
         slices is a tile of its own. Unless `every_link` is wanted, a guest reports one link per tile.
         """
         pairs, members = spill(pairs), clusters.select("cluster", "id", "size")
-        guests = pairs.join(members.withColumnRenamed("cluster", "guest"), "guest").select("host", "id", "size")
-        hosts = with_keys_of(members.withColumnRenamed("cluster", "host"), pairs, ["host"])
-        sides = spill(
-            guests.withColumn("visiting", F.lit(True)).unionByName(hosts.withColumn("visiting", F.lit(False)))
-        )
-        seated = _in_tiles(sides).join(narrowed(self.texts, sides, "id"), "id")
+        guests = spill(pairs.join(members.withColumnRenamed("cluster", "guest"), "guest").select("host", "id", "size"))
+        hosts = members.withColumnRenamed("cluster", "host").withColumn("visiting", F.lit(False))
+        seats = spill(_with_slice_counts(guests.withColumn("visiting", F.lit(True)).unionByName(hosts)))
+        seated = _in_tiles(seats).join(narrowed(self.texts, seats, "id"), "id")
         seated = seated.repartition(shuffle_partitions(seated), "tile").sortWithinPartitions("tile", "visiting")
         compare = partial(_compare, width=self.width, ratio=self.ratio, every_link=every_link)
         return map_slices(seated, compare, "guest long, host long, similarity double")
@@ -198,21 +199,27 @@ def _with_early_holders(entries: DataFrame) -> DataFrame:
     return usual.join(early(usual), "token").unionByName(tiled_join(hot, early(hot), ["token"], _TILE_POSTINGS))
 
 
-def _in_tiles(sides: DataFrame) -> DataFrame:
-    """Each (`visiting`, `id`) once for every `tile` that pairs its own slice with one of the other side."""
+def _with_slice_counts(sides: DataFrame) -> DataFrame:
+    """The rows of the hosts that have guests, with the number of slices that each of the two sides needs."""
     # However short its text, a document takes up its share of a slice.
     visiting, weight = F.col("visiting"), F.greatest("size", F.lit(_TILE_SHINGLES // _TILE_DOCUMENTS))
     counts = sides.groupBy("host").agg(
         *(F.ceil(F.sum(F.when(side, weight)) / _TILE_SHINGLES) for side in (visiting, ~visiting))
     )
+    counts = counts.toDF("host", "guest_slices", "host_slices").where("guest_slices > 0")
+    return lookup(sides, counts, ["host"], "inner").drop("size")
+
+
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """Each (`visiting`, `id`) once for every `tile` that pairs its own slice with one of the other side."""
+    visiting = F.col("visiting")
 
     def slices(side: Column, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        lookup(sides, counts.toDF("host", "guest_slices", "host_slices"), ["host"], "inner")
-        .withColumn("guest_slice", slices(visiting, "guest_slices"))
+        seats.withColumn("guest_slice", slices(visiting, "guest_slices"))
         .withColumn("host_slice", slices(~visiting, "host_slices"))
         .select(F.xxhash64("host", "guest_slice", "host_slice").alias("tile"), "visiting", "id")
     )
