@@ -203,3 +203,17 @@ def test_a_table_input_stays_as_it_was_while_the_dataflow_rewrites_the_table(spa
     inputs = [{"name": "stored", "type": "table", "config": {"table": "t"}}]
     outputs = [*[to_table("stored", "overwrite")] * 3, to_file("stored", "/copy")]
     assert [entry.rows for entry in run(flow(inputs, outputs=outputs))] == [6] * 4
+
+
+@pytest.mark.parametrize(
+    ("field", "expected"),
+    [
+        ({"function": "ntile", "tiles": 2}, [1, 1, 2]),
+        ({"function": "last_known", "expression": "note", "rows": [None, 0]}, [None, "revised", "revised"]),
+    ],
+)
+def test_a_window_step_deals_tiles_and_fills_gaps(spark, run, tmp_path, field, expected):
+    write_text(tmp_path / "notes.csv", "total,note\n3,\n1,\n2,revised\n")
+    notes = {"name": "rows", "config": {"path": "/notes.csv", "format": "csv"}, "spark_options": {"header": "true"}}
+    run(flow([notes], [window(**field)], [to_file("rows")]))
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("total", "field"), zip("123", expected))
