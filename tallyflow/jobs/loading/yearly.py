@@ -2,7 +2,8 @@
 
 Under `base_dir`, a year's file or folder is `data/input/population/yr=<year>`. Every run replaces
 `last` and appends to `historic`; its rows by sex are merged into `merged` and appended to `raw`.
-Both `historic` and `raw` are partitioned by load date.
+Both `historic` and `raw` are partitioned by load date. `last` and `historic` are gzipped JSON. Spark cannot
+split such a file, so each holds a million rows at most.
 """
 
 from __future__ import annotations

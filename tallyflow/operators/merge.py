@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import all_of, column, columns, filled
-from tallyflow.operators.skew import hot_key_condition, key_hash_sql, lookup
+from tallyflow.operators.skew import Slots, hot_key_condition, key_hash_sql, lookup
 
 ACTION = "_merge_action"
 
@@ -61,7 +61,13 @@ def count_matches(stored: DataFrame, incoming: DataFrame, rule: MergeRule, *, sm
 
 
 def merge_rows(
-    stored: DataFrame, incoming: DataFrame, rule: MergeRule, *, small_batch: bool = False, hot_rows: int = HOT_KEY_ROWS
+    stored: DataFrame,
+    incoming: DataFrame,
+    rule: MergeRule,
+    *,
+    small_batch: bool = False,
+    hot_rows: int = HOT_KEY_ROWS,
+    slots: Slots | None = None,
 ) -> DataFrame:
     """Every stored row and every inserted row, with `keep`, `update`, `delete` or `insert` in `ACTION`.
 
@@ -72,6 +78,7 @@ def merge_rows(
     Each side is shuffled once, for a full outer join. That join cannot split a hot key, so keys with
     about `hot_rows` rows, found in a sample when this is called, are looked up by broadcast instead.
     A `small_batch`, whose size the caller has checked, is broadcast as a whole, and no stored row is shuffled.
+    `slots`, numbered from the key alone, choose the tasks of the join, so that its rows end up where they are needed.
     """
     if rule.whole_keys:
         return _replace_keys(stored, incoming, rule, small_batch)
@@ -85,8 +92,8 @@ def merge_rows(
     key_hash = F.expr(key_hash_sql(all_keys, rule.keys))
     hot = hot_key_condition(all_keys, rule.keys, hot_rows)
     if hot is None:
-        return _apply_changes(_pair_by_join(flagged, changes, rule, key_hash), rule)
-    usual_pairs = _pair_by_join(flagged.where(~hot), changes.where(~hot), rule, key_hash)
+        return _apply_changes(_pair_by_join(flagged, changes, rule, key_hash, slots), rule)
+    usual_pairs = _pair_by_join(flagged.where(~hot), changes.where(~hot), rule, key_hash, slots)
     # At most MAX_HOT_KEYS keys are hot. Repeated incoming keys match no stored row, so any one of their rows will do.
     one_per_key = changes.where(hot).groupBy(*key_columns).agg(F.first("_change").alias("_change"))
     hot_pairs = _pair_by_broadcast(flagged.where(hot), changes.where(hot), one_per_key, rule)
@@ -100,9 +107,18 @@ def _replace_keys(stored: DataFrame, incoming: DataFrame, rule: MergeRule, small
     return old.withColumn(ACTION, F.nvl(ACTION, F.lit("keep"))).unionByName(new, allowMissingColumns=True)
 
 
-def _pair_by_join(stored: DataFrame, changes: DataFrame, rule: MergeRule, key_hash: Column) -> DataFrame:
+def _pair_by_join(
+    stored: DataFrame, changes: DataFrame, rule: MergeRule, key_hash: Column, slots: Slots | None
+) -> DataFrame:
     sides = ((column(key), F.col("_change")[key]) for key in rule.keys)
     same_key = all_of(ours.eqNullSafe(theirs) if rule.null_safe else ours == theirs for ours, theirs in sides)
+    if slots:
+        # The join leaves its rows in key order, in which they compress best.
+        dealt = slots.deal(changes, "_change_slot").select("_change_slot", "_change")
+        same_slot = F.col("_stored_slot") == F.col("_change_slot")
+        return slots.deal(stored, "_stored_slot").join(dealt, same_key & same_slot, "full").drop(
+            "_stored_slot", "_change_slot"
+        )
     # With a hash as its first column, the join's sort seldom has to compare whole keys.
     hashed = changes.select(key_hash.alias("_join_hash"), "_change")
     return stored.join(hashed, (key_hash == F.col("_join_hash")) & same_key, "full").drop("_join_hash")

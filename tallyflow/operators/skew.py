@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,25 @@ from tallyflow.functions.columns import columns, filled, quoted
 BROADCAST_BYTES = 32 << 20
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
+# So many rows of usual width are sorted or joined in one task without spilling.
+TASK_ROWS = 500_000
 _SAMPLE_HITS = 20
 _COPIES_PER_CHUNK = 100_000
 _STREAM_SALTS = 1_024
 
 
+@dataclass(frozen=True)
+class Slots:
+    """`count` tasks, of which a row's integer `number` picks one. Datasets dealt alike join without another shuffle."""
+
+    count: int
+    number: Column
+
+    def deal(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows in their tasks, with their number as the column `name`, which joins and groupings must include."""
+        return rows.withColumn(name, self.number).repartitionById(self.count, name)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:

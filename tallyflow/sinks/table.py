@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.errors import MergeConflict, SchemaConflict, TableNotFound, TableUnreadable, WriteRefused
-from tallyflow.functions.columns import any_of, column, columns, resolve, row_bytes
+from tallyflow.functions.columns import any_of, column, columns, filled, resolve, row_bytes
 from tallyflow.operators.key_filter import KeyFilter
 from tallyflow.operators.merge import ACTION, MergeRule, count_matches, merge_rows
-from tallyflow.operators.skew import BROADCAST_BYTES, lookup
+from tallyflow.operators.skew import BROADCAST_BYTES, TASK_ROWS, Slots, key_hash_sql, lookup
 from tallyflow.sinks.evolution import conform, evolve, loses_value
 from tallyflow.sinks.layout import BUCKET, Buckets, Layout, Partition, Values, can_bucket, in_partitions, within_reach
 from tallyflow.sinks.packing import TARGET_FILE_BYTES, Packed, dealt_to_files, plan_packing
@@ -248,7 +248,6 @@ class Table:
             touched, matched = self._folders_matching(in_reach, target, incoming, rule, small, key_filter)
             stored = self._scan(touched, target.schema)
             candidates = key_filter.candidates(stored) if key_filter else stored
-            merged = merge_rows(candidates, incoming, rule, small_batch=small)
             new = max(size["rows"] - matched, 0)
 
             def growth() -> dict[Values, int]:
@@ -258,7 +257,10 @@ class Table:
 
             target, counts = self._bucket_counts(target, base.last.row_count + new, growth)
             target = target.without(touched)
-            merged = self._placed(merged, target, counts, gather=not small)
+            joined = size["rows"] + (matched if key_filter else base.last.row_count)
+            slots = None if small else _bucket_slots(incoming, target, rule, counts, joined)
+            merged = merge_rows(candidates, incoming, rule, small_batch=small, slots=slots)
+            merged = self._placed(merged, target, counts, gather=not (small or slots))
             if key_filter:
                 copied = key_filter.strangers(stored).withColumn(ACTION, F.lit("keep"))
                 merged = merged.unionByName(self._placed(copied, target, counts, gather=False))
@@ -446,21 +448,38 @@ class Table:
         small_batch: bool,
         key_filter: KeyFilter | None,
     ) -> tuple[list[str], int]:
-        """Those of the folders that hold an incoming key, and in how many rows, from a scan of the keys alone."""
+        """Those of the folders that hold an incoming key, and in how many rows, from a scan of the keys alone.
+
+        Of a large batch only the keys' hashes are shuffled. A chance match then costs the rewrite of a folder
+        at most, because a merge is refused for equal keys only.
+        """
         if not folders:
             return [], 0
         stored = self._scan(folders, target.schema)
         keys = stored.select(*columns(rule.keys), stored.metadataColumn("_metadata").file_path.alias("_path"))
         keys = key_filter.candidates(keys) if key_filter else keys
-        matches = count_matches(keys, incoming, rule, small_batch=small_batch)
-        per_file = matches.groupBy("_path").agg(F.max("_matches").alias("most"), F.count("*").alias("rows"))
+        key_hash = F.expr(key_hash_sql(keys, rule.keys))
+        if small_batch:
+            matches = count_matches(keys, incoming, rule, small_batch=True).withColumn("_key_hash", key_hash)
+        else:
+            hashed = F.when(filled(*rule.keys) | F.lit(rule.null_safe), key_hash).alias("_key_hash")
+            matches = count_matches(keys.select(hashed, "_path"), incoming.select(hashed), MergeRule(["_key_hash"]))
+        repeated = F.min(F.when(F.col("_matches") > 1, F.col("_key_hash")))
+        per_file = matches.groupBy("_path").agg(repeated.alias("suspect"), F.count("*").alias("rows"))
         folder = _folder(F.col("_path"), target.layout)
-        per_file, found = measured(per_file, folders=F.collect_set(folder), most=F.max("most"), rows=F.sum("rows"))
+        per_file, found = measured(
+            per_file, folders=F.collect_set(folder), suspect=F.min("suspect"), rows=F.sum("rows")
+        )
         per_file.write.save(format="noop", mode="append")
-        touched, most, rows = found.get.values()
-        if touched and most > 1 and not rule.whole_keys:
-            example = matches.where("_matches > 1").select(*columns(rule.keys)).first().asDict()
-            raise MergeConflict(f"several incoming rows match one row of {self._root.uri}, for example on {example}")
+        touched, suspect, rows = found.get.values()
+        if touched and suspect is not None and not rule.whole_keys:
+            # All keys have to be compared only if the suspect turns out to be a chance match.
+            for scope in (key_hash == suspect, F.lit(True)):
+                exact = count_matches(keys.where(scope), incoming.where(scope), rule, small_batch=small_batch)
+                if example := exact.where("_matches > 1").select(*columns(rule.keys)).first():
+                    raise MergeConflict(
+                        f"several incoming rows match one row of {self._root.uri}, for example on {example.asDict()}"
+                    )
         return touched, rows or 0
 
     def _count(self, folders: Sequence[str], pointer: _Pointer) -> int:
@@ -559,6 +578,20 @@ class Table:
             raise TableUnreadable(f"{self._pointer.uri} is damaged") from error
 
 
+def _bucket_slots(
+    incoming: DataFrame, target: _Pointer, rule: MergeRule, counts: Mapping[Values, int], rows: int
+) -> Slots | None:
+    """Tasks for a merge of so many `rows` that each lie within one bucket, so that no second shuffle gathers those.
+
+    None unless the merge pairs rows and its key alone decides their folder.
+    """
+    buckets = target.layout.buckets
+    if rule.whole_keys or buckets is None or target.layout.partition_by or set(buckets.keys) != set(rule.keys):
+        return None
+    count = max([replace(buckets, max_rows=TASK_ROWS).count_for(rows), *counts.values()])
+    return Slots(count, buckets.number(incoming, target.schema, F.lit(count)))
+
+
 def _own_schema(rows: DataFrame) -> T.StructType:
     if BUCKET in (name.lower() for name in rows.columns):
         raise SchemaConflict(f"a table cannot have a column called {BUCKET}")
