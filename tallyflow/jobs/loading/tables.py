@@ -27,7 +27,7 @@ from tallyflow.jobs.population import (
 )
 from tallyflow.operators.diff import LABELS, diff, with_single_keys
 from tallyflow.operators.merge import MergeRule, latest_per_key, preview_merge
-from tallyflow.operators.skew import lookup, repeat_rows, with_group_fields
+from tallyflow.operators.skew import in_groups, lookup, repeat_rows, with_group_fields
 from tallyflow.sinks.files import FileSink
 from tallyflow.sinks.layout import Buckets
 from tallyflow.sinks.packing import TARGET_FILE_BYTES
@@ -218,9 +218,13 @@ def merge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     overwritten with the one total that it gained, and what any other key gained was inserted.
     """
     signed = before.withColumn("gain", F.lit(-1)).unionByName(after.withColumn("gain", F.lit(1)))
-    changed = signed.groupBy(*FIGURE_KEY, "total").agg(F.sum("gain").alias("gain")).where("gain != 0")
     lost, gained = F.col("gain") < 0, F.max(F.when(F.col("gain") > 0, F.col("total")))
-    judged = with_group_fields(changed, FIGURE_KEY, {"overwritten": F.bool_or(lost), "gained": gained})
+
+    def judge(rows: DataFrame, gathered: bool) -> DataFrame:
+        changed = rows.groupBy(*FIGURE_KEY, "total").agg(F.sum("gain").alias("gain")).where("gain != 0")
+        return with_group_fields(changed, FIGURE_KEY, {"overwritten": F.bool_or(lost), "gained": gained}, gathered)
+
+    judged = in_groups(signed, PLACE, judge)
     return repeat_rows(judged.where(lost | ~F.col("overwritten")), F.abs("gain")).select(
         *FIGURE_KEY,
         F.when(lost, F.col("total")).alias("old_total"),

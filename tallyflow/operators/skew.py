@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns, filled, quoted
@@ -13,6 +13,8 @@ from tallyflow.functions.columns import columns, filled, quoted
 # Rows that are measured to take at most this much memory may be broadcast.
 BROADCAST_BYTES = 32 << 20
 HOT_KEY_ROWS = 2_000
+# Work that forms no pairs is held up by far larger groups only.
+HOT_GROUP_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 # So many rows of usual width are sorted or joined in one task without spilling.
 TASK_ROWS = 500_000
@@ -72,11 +74,30 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
     return salted.drop("_salt").dropDuplicates([key])
 
 
-def with_group_fields(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+def in_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply `work`, which treats each group of `keys` on its own, to rows that are shuffled only once.
+
+    `work` is told whether its rows are gathered by group. If so, groupings and windows that include the `keys` move
+    no row again. Hot groups, found in a sample when this is called, come apart and ungathered, for a plan that
+    spreads them over many tasks.
+    """
+    hot = hot_key_condition(rows, keys, HOT_GROUP_ROWS)
+    if hot is None:
+        return work(rows.repartition(*columns(keys)), True)
+    return work(rows.where(~hot).repartition(*columns(keys)), True).unionByName(work(rows.where(hot), False))
+
+
+def with_group_fields(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], gathered: bool = False
+) -> DataFrame:
     """Give each row aggregates of its group, nulls grouping too.
 
     This is `aggregate OVER (PARTITION BY keys)` without sending a whole group to one task.
+    For rows that `in_groups` has `gathered`, it is that very window.
     """
+    if gathered:
+        group = Window.partitionBy(*columns(keys))
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
     slots = {name: f"_group_field_{position}" for position, name in enumerate(aggregates)}
     groups = rows.groupBy(*columns(keys)).agg(*(value.alias(slots[name]) for name, value in aggregates.items()))
     joined = lookup(rows, groups, keys, null_safe=True)

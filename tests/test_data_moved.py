@@ -5,12 +5,15 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow import Buckets, MergeRule, Table
 from tallyflow.errors import MergeConflict
+from tallyflow.jobs.loading.tables import merge_changes
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER, YearlyLoad
+from tallyflow.operators import skew
 from tallyflow.sinks import table as tables
-from tests.support import assert_rows, files_under, frame, settings, work_of, write_text
+from tests.support import assert_rows, files_under, frame, plan_of, settings, work_of, write_text
 from tests.test_buckets import files_of, numbers
 
 TOWNS = 2_000
@@ -66,3 +69,28 @@ def test_keys_that_only_hash_alike_are_no_conflict(spark, tmp_path, monkeypatch)
     with pytest.raises(MergeConflict):
         table.merge(frame(spark, schema, [*alike, (None, "x", 4)]), rule)
     assert_rows(table.read(), alike)
+
+
+def figures(spark, towns, total):
+    names = "'P' AS provincia", "string(id) AS municipio", "'Hombres' AS sexo"
+    return spark.range(towns).selectExpr(*names, f"{total} AS total")
+
+
+def test_the_changes_of_a_merge_take_one_shuffle(spark):
+    with work_of(spark) as work:
+        changes = merge_changes(figures(spark, TOWNS, "'1'"), figures(spark, TOWNS + 1, "'2'"))
+        expected = [(str(town), "1", "2", "MODIFICADO") for town in range(TOWNS)]
+        assert_rows(changes.drop("provincia", "sexo"), [*expected, (str(TOWNS), None, "2", "NUEVO")])
+    assert work.rows_shuffled < 2.1 * TOWNS
+
+
+def test_the_changes_of_a_hot_key_come_from_a_join_that_can_be_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 1_000)
+    before, after = (
+        figures(spark, 8_000, total).withColumn("municipio", F.expr("if(municipio = '0', '0', 'hot')"))
+        for total in ("string(id)", "'new'")
+    )
+    expected = [("hot" if old else "0", str(old), "new") for old in range(8_000)]
+    changes = merge_changes(before, after).select("municipio", "old_total", "new_total")
+    assert "Join" in plan_of(changes)
+    assert_rows(changes, expected)
