@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.errors import AmbiguousLoad
+from tallyflow.functions.columns import filled
 from tallyflow.jobs.loading.yearly import YearlyLoad
-from tallyflow.jobs.population import FIGURE_KEY
+from tallyflow.jobs.population import FIGURE_KEY, PLACE
 from tallyflow.operators.merge import MergeRule
-from tallyflow.operators.skew import lookup, repeat_rows
+from tallyflow.operators.skew import in_groups, repeat_rows, with_group_fields
 from tallyflow.sinks.layout import folder_values
 from tallyflow.sinks.table import WRITTEN_IN, Table
 from tallyflow.storage import Location
@@ -57,11 +58,9 @@ def withdraw_load(load: YearlyLoad, load_date: date) -> bool:
     return True
 
 
-def replace_figures(merged: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Give each of the `keys`, nulls included, exactly its `rows`, which may be none. Other buckets stay."""
-    markers = keys.withColumn("absent", F.lit(True))
-    rule = MergeRule(FIGURE_KEY, null_safe=True, delete_flag="absent", whole_keys=True)
-    merged.merge(rows.unionByName(markers, allowMissingColumns=True), rule)
+def replace_figures(merged: Table, rows: DataFrame) -> None:
+    """Give each key of `rows`, nulls included, exactly those that are not `absent`, if any. Other buckets stay."""
+    merged.merge(rows, MergeRule(FIGURE_KEY, null_safe=True, delete_flag="absent", whole_keys=True))
 
 
 def _appends_per_date(load: YearlyLoad) -> dict[date, int]:
@@ -100,23 +99,29 @@ def _run_order(completed: dict[int, date]) -> Column:
 
 def _restore_merged(load: YearlyLoad, load_date: date, run_order: Column) -> None:
     withdrawn = F.col("load_date") == load_date
-    keys = load.read("raw").unionByName(load.read("merged")).where(withdrawn).select(*FIGURE_KEY).distinct()
-    restored = load.read("raw")
+    raw = load.read("raw").withColumn(WRITTEN_IN, F.lit(0))
     if load.exists("raw"):
-        others = load.table("raw").read(written_in=True).where(~withdrawn).withColumn("_run", run_order)
-        restored = _merged_in_order(lookup(others.drop(WRITTEN_IN), keys, FIGURE_KEY, "left_semi", null_safe=True))
-    replace_figures(load.table("merged", withdrawn=str(load_date)), keys, restored)
+        raw = load.table("raw").read(written_in=True)
+    keys = load.read("raw").unionByName(load.read("merged")).where(withdrawn).select(*FIGURE_KEY)
+    loads = raw.where(~withdrawn).withColumn("absent", F.lit(False))
+    loads = loads.unionByName(keys.withColumn("absent", F.lit(True)), allowMissingColumns=True)
 
+    def restore(rows: DataFrame, gathered: bool) -> DataFrame:
+        return _merged_in_order(rows.withColumn("_run", F.when(~F.col("absent"), run_order)).drop(WRITTEN_IN), gathered)
 
-def _merged_in_order(loads: DataFrame) -> DataFrame:
-    """What merging the loads in the order of `_run` would leave.
+    replace_figures(load.table("merged", withdrawn=str(load_date)), in_groups(loads, PLACE, restore))
+
+
+def _merged_in_order(loads: DataFrame, gathered: bool) -> DataFrame:
+    """What merging the loads in the order of `_run` would leave of the keys that an `absent` row names.
 
     A key has the rows of its last run. If that is one row, it has overwritten every row of the key's first run.
+    A key without any run keeps its `absent` rows.
     """
-    per_run = loads.groupBy(*FIGURE_KEY, "_run").count()
-    first_rows, last_rows = F.min_by("count", "_run"), F.max_by("count", "_run")
-    per_key = per_run.groupBy(*FIGURE_KEY).agg(
-        F.max("_run").alias("_last_run"), F.when(last_rows == 1, first_rows).alias("_copies")
-    )
-    standing = lookup(loads, per_key, FIGURE_KEY).where("_last_run IS NULL OR _last_run = _run")
-    return repeat_rows(standing, F.nvl("_copies", F.lit(1)), spread=True).drop("_run", "_last_run", "_copies")
+    runs = {"_named": F.bool_or("absent"), "_first_run": F.min("_run"), "_last_run": F.max("_run")}
+    sizes = {f"_{end}_rows": F.count_if(F.col("_run") == F.col(f"_{end}_run")) for end in ("first", "last")}
+    named = with_group_fields(loads, FIGURE_KEY, runs, gathered).where("_named")
+    keyed, in_last_run = filled(*FIGURE_KEY), F.col("_run").eqNullSafe(F.col("_last_run"))
+    standing = with_group_fields(named, FIGURE_KEY, sizes, gathered).where(in_last_run | ~keyed & ~F.col("absent"))
+    copies = F.when(keyed & (F.col("_last_rows") == 1), F.col("_first_rows")).otherwise(1)
+    return repeat_rows(standing, copies, spread=not gathered).drop("_run", *runs, *sizes)

@@ -67,7 +67,8 @@ def repair_outputs(load: YearlyLoad) -> list[Repair]:
             elif dates:
                 keys = counted.where("excess != 0").select(*FIGURE_KEY).distinct()
                 rows = lookup(_expected(load, name), keys, FIGURE_KEY, "left_semi", null_safe=True)
-                replace_figures(load.table(name, repaired="true"), keys, rows)
+                marked = rows.unionByName(keys.withColumn("absent", F.lit(True)), allowMissingColumns=True)
+                replace_figures(load.table(name, repaired="true"), marked)
         repairs.append(Repair(name, sum(row.missing_rows for row in dates), sum(row.surplus_rows for row in dates)))
         log.info("%s: %d rows added, %d removed", *repairs[-1])
     return repairs

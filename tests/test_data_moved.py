@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow import Buckets, MergeRule, Table
 from tallyflow.errors import MergeConflict
 from tallyflow.jobs.loading.tables import merge_changes
+from tallyflow.jobs.loading.withdrawal import withdraw_load
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER, YearlyLoad
 from tallyflow.operators import skew
 from tallyflow.sinks import table as tables
@@ -94,3 +95,31 @@ def test_the_changes_of_a_hot_key_come_from_a_join_that_can_be_split(spark, monk
     changes = merge_changes(before, after).select("municipio", "old_total", "new_total")
     assert "Join" in plan_of(changes)
     assert_rows(changes, expected)
+
+
+def test_a_withdrawal_shuffles_the_loads_once(spark, load):
+    for year in (2024, 2025):
+        load.run(year, day(year))
+    with work_of(spark) as work:
+        withdraw_load(load, day(2025))
+    assert work.rows_shuffled < 3.1 * TOWNS
+    assert_rows(load.read("merged").select("municipio", "total"), [(f"Town {town}", "2024") for town in range(TOWNS)])
+
+
+@pytest.fixture
+def hot_load(spark, tmp_path, monkeypatch):
+    """A load in which town A and the rows without a town count as hot groups, and towns B and C do not."""
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 5)
+    files = {2023: [*"AAAAA", *[""] * 5, "B"], 2024: ["A", "", "B"], 2025: ["A", "", "C"]}
+    for year, towns in files.items():
+        lines = (f"P;{town};Hombres;{year}" for town in towns)
+        write_text(tmp_path / INPUT_FOLDER / f"yr={year}", "\n".join(["provincia;municipio;sexo;total", *lines]))
+    return YearlyLoad(spark, str(tmp_path))
+
+
+def test_a_withdrawal_restores_hot_keys(hot_load):
+    for year in (2023, 2024, 2025):
+        hot_load.run(year, day(year))
+    withdraw_load(hot_load, day(2025))
+    expected = [*[("A", "2024"), (None, "2023")] * 5, (None, "2024"), ("B", "2024")]
+    assert_rows(hot_load.read("merged").select("municipio", "total"), expected)
