@@ -10,14 +10,15 @@ import logging
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.columns import filled
 from tallyflow.jobs.loading.withdrawal import replace_figures
 from tallyflow.jobs.loading.yearly import YearlyLoad
-from tallyflow.jobs.population import FIGURE_KEY, by_sex
+from tallyflow.jobs.population import FIGURE_KEY, PLACE, by_sex
 from tallyflow.operators.gate import CheckResult, gate
-from tallyflow.operators.skew import lookup, repeat_rows
+from tallyflow.operators.skew import in_groups, lookup, repeat_rows, with_group_fields
 from tallyflow.storage import spill, spilled
 
 # Each output follows from `historic` or from one before it.
@@ -65,10 +66,7 @@ def repair_outputs(load: YearlyLoad) -> list[Repair]:
             elif dates and name == "raw":
                 _repair_raw(load, {row.load_date: row.expected for row in dates})
             elif dates:
-                keys = counted.where("excess != 0").select(*FIGURE_KEY).distinct()
-                rows = lookup(_expected(load, name), keys, FIGURE_KEY, "left_semi", null_safe=True)
-                marked = rows.unionByName(keys.withColumn("absent", F.lit(True)), allowMissingColumns=True)
-                replace_figures(load.table(name, repaired="true"), marked)
+                _repair_merged(load, counted.where("excess != 0").select(*FIGURE_KEY))
         repairs.append(Repair(name, sum(row.missing_rows for row in dates), sum(row.surplus_rows for row in dates)))
         log.info("%s: %d rows added, %d removed", *repairs[-1])
     return repairs
@@ -82,6 +80,24 @@ def _repair_raw(load: YearlyLoad, expected_rows: dict) -> None:
         raw.drop_partitions(*emptied)
 
 
+def _repair_merged(load: YearlyLoad, keys: DataFrame) -> None:
+    absent = F.col("absent")
+
+    def replacements(rows: DataFrame, gathered: bool) -> DataFrame:
+        fields = {"_named": F.bool_or(absent), "_gone": F.bool_and(absent), "_newest": F.max("load_date")}
+        judged = with_group_fields(rows, FIGURE_KEY, fields, gathered)
+        return judged.where(F.col("_named") & F.when(absent, F.col("_gone")).otherwise(_stands())).drop(*fields)
+
+    raw = load.read("raw").withColumn("absent", F.lit(False))
+    marked = raw.unionByName(keys.withColumn("absent", F.lit(True)), allowMissingColumns=True)
+    replace_figures(load.table("merged", repaired="true"), in_groups(marked, PLACE, replacements))
+
+
+def _stands() -> Column:
+    """Whether a row of `raw` belongs in `merged`, given the `_newest` load date of its key."""
+    return ~filled(*FIGURE_KEY, "_newest") | (F.col("load_date") == F.col("_newest"))
+
+
 def _expected(load: YearlyLoad, name: str) -> DataFrame:
     if name == "merged":
         raw = load.read("raw")

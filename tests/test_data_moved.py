@@ -12,6 +12,7 @@ from tallyflow.errors import MergeConflict
 from tallyflow.jobs.loading.tables import merge_changes
 from tallyflow.jobs.loading.withdrawal import withdraw_load
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER, YearlyLoad
+from tallyflow.jobs.quality.audit import audit_outputs, repair_outputs
 from tallyflow.operators import skew
 from tallyflow.sinks import table as tables
 from tests.support import assert_rows, files_under, frame, plan_of, settings, work_of, write_text
@@ -123,3 +124,23 @@ def test_a_withdrawal_restores_hot_keys(hot_load):
     withdraw_load(hot_load, day(2025))
     expected = [*[("A", "2024"), (None, "2023")] * 5, (None, "2024"), ("B", "2024")]
     assert_rows(hot_load.read("merged").select("municipio", "total"), expected)
+
+
+def test_a_repair_of_merged_shuffles_raw_once(spark, load):
+    for year in (2025, 2024):
+        load.run(year, day(year))
+    load.output("last").sink.write(load.read_history(day(2025), day(2025)))
+    with work_of(spark) as comparison:
+        assert audit_outputs(load, f"{load.base_dir}/audit").check.counts == {"merged": 2 * TOWNS}
+    with work_of(spark) as work:
+        assert repair_outputs(load)[-1] == ("merged", TOWNS, TOWNS)
+    assert work.rows_shuffled - comparison.rows_shuffled < 4.1 * TOWNS
+    assert_rows(load.read("merged").select("municipio", "total"), [(f"Town {town}", "2025") for town in range(TOWNS)])
+
+
+def test_a_repair_mends_hot_keys(hot_load):
+    hot_load.run(2023, day(2023))
+    hot_load.run(2025, day(2025), stop_after="historic")
+    assert repair_outputs(hot_load) == [("last", 0, 0), ("raw", 3, 0), ("merged", 3, 1)]
+    expected = [*[(None, "2023")] * 5, ("B", "2023"), ("A", "2025"), (None, "2025"), ("C", "2025")]
+    assert_rows(hot_load.read("merged").select("municipio", "total"), expected)
