@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.errors import OutputExists
-from tallyflow.jobs.population import CURRENT_YEAR
+from tallyflow.jobs.population import CURRENT_YEAR, SECTION
 from tallyflow.sinks.files import SAVE_MODES, FileSink
 from tallyflow.sources.datasets import SCHEMAS, read_dataset
 from tallyflow.sources.files import FileSource
@@ -56,7 +56,7 @@ def publish_snapshot(cells: DataFrame, path: str) -> int:
     escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
     unfit = (escaped_bytes > _MAX_FOLDER_VALUE_BYTES) | name.rlike(_UNFIT_FOR_FOLDER)
     filed = cells.withColumns({"true_provincia": name, "provincia": F.when(unfit, F.sha2(name, 256)).otherwise(name)})
-    return FileSink(path, "parquet", "overwrite", ["yr", "provincia"], rebalance=True).write(filed)
+    return FileSink(path, "parquet", "overwrite", ["yr", "provincia"], rebalance=True, together=SECTION).write(filed)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.errors import OutputExists
-from tallyflow.functions.columns import columns
 from tallyflow.sinks.layout import Partition, in_partitions
+from tallyflow.sinks.packing import dealt_by_size
 from tallyflow.sources.files import FileSource
 from tallyflow.storage import Location, OwnFolder, measured
 
@@ -29,8 +29,9 @@ class FileSink:
     """A folder in any Spark format and save mode.
 
     `overwrite` replaces every earlier partition. `overwrite_partitions` is Spark's dynamic overwrite: it replaces
-    those for which there are rows and leaves the files of the others untouched. `rebalance` adds a shuffle
-    that gives each partition a few well-sized files and splits a large one over many tasks.
+    those for which there are rows and leaves the files of the others untouched. `rebalance` measures the rows
+    and adds a shuffle that gives each partition few files and splits a large one over tasks of bounded memory.
+    It leaves neighbouring rows that are equal in the columns `together` in one file, where they compress better.
     """
 
     path: str
@@ -39,6 +40,7 @@ class FileSink:
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = False
+    together: Sequence[str] = ()
 
     def __post_init__(self):
         if self.save_mode not in FILE_SAVE_MODES:
@@ -51,7 +53,7 @@ class FileSink:
         if self._leaves_existing(rows):
             return 0
         if self.rebalance:
-            rows = rows.hint("rebalance", *columns(self.partition_by))
+            rows = dealt_by_size(rows, self.partition_by, self.together)
         rows, observation = measured(rows, rows=F.count("*"))
         dynamic = self.save_mode == "overwrite_partitions"
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static").options(**self.options)

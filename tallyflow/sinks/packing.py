@@ -1,4 +1,4 @@
-"""Choosing the small files of a table that are worth packing, and dealing their rows to new ones."""
+"""Choosing the small files of a table that are worth packing, and dealing rows to new files."""
 
 from __future__ import annotations
 
@@ -10,9 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.columns import columns, row_bytes
 from tallyflow.sources.reports import report_frame
 
 TARGET_FILE_BYTES = 128 << 20
+# A task sorts all its rows by partition before it writes any, so this is about the memory that it needs.
+WRITE_TASK_BYTES = 256 << 20
 _FULL_ENOUGH = 0.75
 
 
@@ -62,3 +65,26 @@ def dealt_to_files(rows: DataFrame, moves: Sequence[Move]) -> DataFrame:
     placed = rows.join(plan, "_folder").withColumn("_file", F.expr("int(_first + pmod(_draw, _files))"))
     placed = placed.drop("_folder", "_draw", "_first", "_files")
     return placed.repartitionById(moves[-1].first + moves[-1].files, "_file").drop("_file")
+
+
+def dealt_by_size(rows: DataFrame, partition_by: Sequence[str], together: Sequence[str] = ()) -> DataFrame:
+    """The rows in tasks of about `WRITE_TASK_BYTES` of memory, each partition in as few of them as it needs.
+
+    Adaptive execution goes by compressed bytes, and would give a task many times as many rows that compress well.
+    So the partitions are measured first and laid end to end, and a hash gives each row a place in its own.
+    Neighbouring rows that are equal in the columns `together` share their place.
+    """
+    partition = F.xxhash64(F.lit(0), *columns(partition_by))
+    sizes = rows.groupBy(partition).agg(F.sum(row_bytes(rows))).collect()
+    stretches, total = [], 0
+    for name, size in sorted(sizes):
+        stretches.append((name, total, size))
+        total += size
+    # There is one row per folder that is about to be written.
+    plan = F.broadcast(report_frame(rows.sparkSession, stretches, "_stretch bigint, _start bigint, _bytes bigint"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    drawn = rows.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *columns(together or hashable)))
+    tasks = math.ceil(total / WRITE_TASK_BYTES) or 1
+    task = F.expr(f"int(nvl(_start + pmod(_draw, _bytes), 0) div {total // tasks + 1})")
+    placed = drawn.join(plan, partition == F.col("_stretch"), "left").withColumn("_task", task)
+    return placed.drop("_draw", *plan.columns).repartitionById(tasks, "_task").drop("_task")

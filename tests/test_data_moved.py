@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyflow import Buckets, MergeRule, Table
 from tallyflow.errors import MergeConflict
+from tallyflow.jobs.loading.folders import publish_snapshot, read_snapshot
 from tallyflow.jobs.loading.tables import merge_changes
 from tallyflow.jobs.loading.withdrawal import withdraw_load
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER, YearlyLoad
 from tallyflow.jobs.quality.audit import audit_outputs, repair_outputs
 from tallyflow.operators import skew
+from tallyflow.sinks import packing
 from tallyflow.sinks import table as tables
-from tests.support import assert_rows, files_under, frame, plan_of, settings, work_of, write_text
+from tallyflow.sinks.files import FileSink
+from tests.support import assert_rows, files_under, frame, plan_of, rows_of, settings, work_of, write_text
 from tests.test_buckets import files_of, numbers
 
 TOWNS = 2_000
@@ -144,3 +147,27 @@ def test_a_repair_mends_hot_keys(hot_load):
     assert repair_outputs(hot_load) == [("last", 0, 0), ("raw", 3, 0), ("merged", 3, 1)]
     expected = [*[(None, "2023")] * 5, ("B", "2023"), ("A", "2025"), (None, "2025"), ("C", "2025")]
     assert_rows(hot_load.read("merged").select("municipio", "total"), expected)
+
+
+def cells(spark, count, total="'1'"):
+    """Sections of ten cells, of which one province holds nine in ten."""
+    place = "if(id div 10 % 10 = 0, string(id div 100 % 5), 'large') AS provincia", "'M' AS municipio"
+    cell = "string(id div 10) AS seccion", "'Hombres' AS sexo", "string(id % 10) AS edad", f"{total} AS total"
+    return spark.range(0, count, 1, 2).selectExpr(*place, *cell)
+
+
+@pytest.mark.parametrize("count", [20_000, 80_000])
+def test_a_snapshot_gives_a_task_as_many_rows_at_any_size(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(packing, "WRITE_TASK_BYTES", 1 << 20, raising=False)
+    rows = cells(spark, count).selectExpr("2025 AS yr", "*")
+    with work_of(spark) as work:
+        assert publish_snapshot(rows, str(tmp_path)) == count
+    assert work.most_shuffled_to_a_task < 8_000 and len(files_under(tmp_path)) <= 6 + count // 6_000
+    assert_rows(read_snapshot(spark, str(tmp_path)), rows_of(rows))
+
+
+@pytest.mark.parametrize("count", [0, 5])
+def test_rows_without_partitions_or_a_hash_are_rebalanced_too(spark, tmp_path, count):
+    rows = spark.range(count).selectExpr("map('id', id) AS entries")
+    written = FileSink(str(tmp_path), "parquet", "overwrite", rebalance=True).write_and_read(rows)
+    assert_rows(written.selectExpr("entries['id']"), [(number,) for number in range(count)])
