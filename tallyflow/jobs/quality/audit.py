@@ -18,7 +18,7 @@ from tallyflow.jobs.loading.withdrawal import replace_figures
 from tallyflow.jobs.loading.yearly import YearlyLoad
 from tallyflow.jobs.population import FIGURE_KEY, PLACE, by_sex
 from tallyflow.operators.gate import CheckResult, gate
-from tallyflow.operators.skew import in_groups, lookup, repeat_rows, with_group_fields
+from tallyflow.operators.skew import in_groups, repeat_rows, with_group_fields
 from tallyflow.storage import spill, spilled
 
 # Each output follows from `historic` or from one before it.
@@ -99,10 +99,7 @@ def _stands() -> Column:
 
 
 def _expected(load: YearlyLoad, name: str) -> DataFrame:
-    if name == "merged":
-        raw = load.read("raw")
-        dated = lookup(raw, raw.groupBy(*FIGURE_KEY).agg(F.max("load_date").alias("_newest")), FIGURE_KEY)
-        return dated.where("_newest IS NULL OR _newest = load_date").drop("_newest")
+    """The rows of `historic` that `last` or `raw` must hold."""
     historic = load.read("historic")
     if name == "raw":
         return by_sex(historic)
@@ -111,16 +108,21 @@ def _expected(load: YearlyLoad, name: str) -> DataFrame:
 
 def _compared(load: YearlyLoad, name: str) -> DataFrame:
     """Each distinct row of an output, with how often it is `expected` and by how many copies it is in `excess`."""
+    source = load.read("raw") if name == "merged" else _expected(load, name)
     wanted, found = (
         rows.select(*_COMPARED, F.lit(is_stored).alias("stored"))
-        for rows, is_stored in ((_expected(load, name), False), (load.read(name), True))
+        for rows, is_stored in ((source, False), (load.read(name), True))
     )
-    stored, expected = F.count_if("stored"), F.count_if(~F.col("stored"))
-    if name == "merged":
-        stored, expected = F.least(stored, F.lit(1)), F.least(expected, F.lit(1))
-    counted = wanted.union(found).groupBy(*_COMPARED)
-    counted = counted.agg(expected.alias("expected"), (stored - expected).alias("excess"))
-    return counted.withColumn("output_name", F.lit(name))
+
+    def count(rows: DataFrame, gathered: bool) -> DataFrame:
+        stored, expected = F.count_if("stored"), F.count_if(~F.col("stored"))
+        if name == "merged":
+            newest = {"_newest": F.max(F.when(~F.col("stored"), F.col("load_date")))}
+            rows = with_group_fields(rows, FIGURE_KEY, newest, gathered).where(F.col("stored") | _stands())
+            stored, expected = F.least(stored, F.lit(1)), F.least(expected, F.lit(1))
+        return rows.groupBy(*_COMPARED).agg(expected.alias("expected"), (stored - expected).alias("excess"))
+
+    return in_groups(wanted.union(found), PLACE, count).withColumn("output_name", F.lit(name))
 
 
 def _per_date(counted: DataFrame) -> DataFrame:

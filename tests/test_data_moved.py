@@ -171,3 +171,12 @@ def test_rows_without_partitions_or_a_hash_are_rebalanced_too(spark, tmp_path, c
     rows = spark.range(count).selectExpr("map('id', id) AS entries")
     written = FileSink(str(tmp_path), "parquet", "overwrite", rebalance=True).write_and_read(rows)
     assert_rows(written.selectExpr("entries['id']"), [(number,) for number in range(count)])
+
+
+def test_an_audit_shuffles_each_compared_row_once(spark, load):
+    for year in (2024, 2025):
+        load.run(year, day(year))
+    with work_of(spark) as work:
+        audit = audit_outputs(load, f"{load.base_dir}/audit")
+    # Both sides of `last` have a year's rows and those of `raw` two years'; `merged` holds one year against two.
+    assert work.rows_shuffled < 9.1 * TOWNS and audit.check.passed and audit.summary.count() == 4
