@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.jobs.population import CURRENT_YEAR, SECTION, file_of
-from tallyflow.operators.diff import diff
+from tallyflow.operators.diff import diff_in_groups
 from tallyflow.operators.digests import DigestTree
 from tallyflow.operators.gate import CheckResult, gate
 from tallyflow.sources.datasets import read_dataset
@@ -31,11 +31,13 @@ def check_sections(
 ) -> SectionChanges:
     """Compare two detailed files by the digest trees stored at two paths, and diff the changed sections only.
 
-    A section's content is all of its rows as they are written, in any order.
+    A section's content is all of its rows as they are written, in any order. The export can be larger than
+    both files together, so it is gzipped.
     """
     before, after = (DigestTree.read(old.sparkSession, path) for path in (old_digests, new_digests))
     changed = before.changes_to(after)
-    cells = gate(diff(spill(changed.narrow(old)), spill(changed.narrow(new)), [*SECTION, "sexo", "edad"]), export_path)
+    sides = (spill(changed.narrow(rows)) for rows in (old, new))
+    cells = gate(diff_in_groups(*sides, [*SECTION, "sexo", "edad"], SECTION), export_path, compressed=True)
     result = SectionChanges(changed.rows, cells, changed.rows.isEmpty())
     log.info("check of the sections %s", "passed" if result.passed else "failed")
     return result

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import all_of, any_of, column, columns, filled, quoted, resolve
-from tallyflow.operators.skew import HOT_KEY_ROWS, hot_key_condition, key_hash_sql, lookup, repeat_rows, tiled_join
+from tallyflow.operators.skew import (
+    HOT_KEY_ROWS,
+    TASK_ROWS,
+    Slots,
+    hot_key_condition,
+    key_hash_sql,
+    lookup,
+    repeat_rows,
+    tiled_join,
+)
 from tallyflow.storage import checkpoint
 
 
@@ -61,6 +70,26 @@ def diff(
     )
 
 
+def diff_in_groups(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], by: Sequence[str], labels: ChangeLabels = LABELS
+) -> DataFrame:
+    """The same rows as `diff`, for datasets that are stored in groups of `by`, a part of the key.
+
+    A group's rows stay together in the shuffle, where they then compress far better. Both sides are counted first,
+    so that no task gets more rows than it can hold. Large groups, found in a sample, go through `diff` itself.
+    """
+    old, new, keys = align(old, new, keys)
+    both, by = old.unionByName(new), resolve(old.select(*columns(keys)), by, "the key")
+    count = both.count() // TASK_ROWS + 1
+    slots = Slots(count, F.pmod(F.expr(key_hash_sql(both, by)), F.lit(count)).cast("int"))
+    hot = hot_key_condition(both, by)
+    if hot is None:
+        return _diff_by_key(old, new, keys, labels, slots)
+    return _diff_by_key(old.where(~hot), new.where(~hot), keys, labels, slots).unionByName(
+        diff(old.where(hot), new.where(hot), keys, labels)
+    )
+
+
 def count_changes(
     old: DataFrame, new: DataFrame, keys: Sequence[str], by: Sequence[str] = (), labels: ChangeLabels = LABELS
 ) -> DataFrame:
@@ -118,15 +147,20 @@ def _versions(rows: DataFrame, side: str) -> DataFrame:
     return counted.toDF(*(f"{side}_{name}" for name in rows.columns), f"_{side}_copies")
 
 
-def _diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], labels: ChangeLabels) -> DataFrame:
+def _diff_by_key(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], labels: ChangeLabels, slots: Slots | None = None
+) -> DataFrame:
     # With a short hash as its first column, the join's sort seldom has to compare whole keys.
-    hashed_keys = ["_join_hash", *keys]
+    hashed_keys = ["_join_hash", *keys, *(["_slot"] if slots else [])]
     key_hash = F.shiftrightunsigned(F.expr(key_hash_sql(old.unionByName(new), keys)), 40)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        if slots:
+            return slots.deal(rows, "_slot").withColumn("_join_hash", key_hash)
+        return rows.withColumn("_join_hash", key_hash).repartition(*columns(hashed_keys))
+
     # Partitioning by the key serves both the counting of copies and the join.
-    olds, news = (
-        _versions(rows.withColumn("_join_hash", key_hash).repartition(*columns(hashed_keys)), side)
-        for rows, side in ((old, "old"), (new, "new"))
-    )
+    olds, news = _versions(dealt(old), "old"), _versions(dealt(new), "new")
     pairs = olds.join(news, all_of(column(f"old_{key}") == column(f"new_{key}") for key in hashed_keys), "full")
     return _changes(pairs, old.columns, keys, labels, spread=False)
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import columns
 from tallyflow.sinks.files import write_csv
-from tallyflow.storage import checkpoint, measured
+from tallyflow.storage import measured, spill
 
 SAMPLE_ROWS = 10
 ROWS_PER_EXPORT_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 log = logging.getLogger(__name__)
 
@@ -56,20 +57,23 @@ def gate(
     escape: str = '"',
     kinds: Mapping[str, Column] | None = None,
     sample_by: Sequence[str] = (),
+    compressed: bool = False,
 ) -> CheckResult:
     """Export all findings as CSV with a header and pass only if there are none.
 
     The export replaces the previous one even when it is empty, so no stale findings remain. Small
     exports are one file. `kinds` names conditions to count; `sample_by` orders a sample to report.
-    The findings are computed once, however they are used afterwards.
+    The findings are computed once, however they are used afterwards. A `compressed` export is gzipped.
     """
     kinds = kinds or {}
     per_kind = {f"kind_{position}": F.count_if(condition) for position, condition in enumerate(kinds.values())}
     findings, observation = measured(findings, total=F.count("*"), **per_kind)
-    findings = checkpoint(findings)
+    findings = spill(findings)
     total, *counts = observation.get.values()
 
-    write_csv(findings.coalesce(math.ceil(total / ROWS_PER_EXPORT_FILE) or 1), export_path, sep, escape=escape)
+    files = math.ceil(total / ROWS_PER_EXPORT_FILE) or 1
+    options = {"maxRecordsPerFile": str(ROWS_PER_EXPORT_FILE), **(_GZIP if compressed else {})}
+    write_csv(findings.coalesce(files), export_path, sep, escape=escape, options=options)
     sample = first_findings(findings, sample_by).collect() if sample_by and total else []
     result = CheckResult(findings, total, {kind: n for kind, n in zip(kinds, counts) if n}, sample, export_path)
     log.info("check %s: %s", "passed" if result.passed else "failed", result.describe())

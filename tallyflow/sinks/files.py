@@ -131,7 +131,14 @@ def _publish(staging: Location, target: Location, depth: int) -> None:
     target.make_folder()
 
 
-def write_csv(rows: DataFrame, path: str, sep: str = ";", partition_by: Sequence[str] = (), escape: str = '"') -> int:
-    """Replace `path` with CSV files that have a header and keep every value as it is."""
-    options = {**EXACT_CSV, "header": "true", "sep": sep, "escape": escape}
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    sep: str = ";",
+    partition_by: Sequence[str] = (),
+    escape: str = '"',
+    options: Mapping[str, str] | None = None,
+) -> int:
+    """Replace `path` with CSV files that have a header and keep every value as it is. `options` go to the writer."""
+    options = {**EXACT_CSV, "header": "true", "sep": sep, "escape": escape, **(options or {})}
     return FileSink(path, "csv", "overwrite", partition_by, options).write(rows)

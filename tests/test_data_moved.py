@@ -7,13 +7,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow import Buckets, MergeRule, Table
+from tallyflow import Buckets, DigestTree, MergeRule, Table, diff
 from tallyflow.errors import MergeConflict
+from tallyflow.jobs.changes.sections import check_sections
 from tallyflow.jobs.loading.folders import publish_snapshot, read_snapshot
 from tallyflow.jobs.loading.tables import merge_changes
 from tallyflow.jobs.loading.withdrawal import withdraw_load
 from tallyflow.jobs.loading.yearly import INPUT_FOLDER, YearlyLoad
+from tallyflow.jobs.population import SECTION
 from tallyflow.jobs.quality.audit import audit_outputs, repair_outputs
+from tallyflow.operators import diff as diffs
 from tallyflow.operators import skew
 from tallyflow.sinks import packing
 from tallyflow.sinks import table as tables
@@ -180,3 +183,25 @@ def test_an_audit_shuffles_each_compared_row_once(spark, load):
         audit = audit_outputs(load, f"{load.base_dir}/audit")
     # Both sides of `last` have a year's rows and those of `raw` two years'; `merged` holds one year against two.
     assert work.rows_shuffled < 9.1 * TOWNS and audit.check.passed and audit.summary.count() == 4
+
+
+def test_changed_sections_are_compared_in_bounded_tasks_and_exported_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(diffs, "TASK_ROWS", 5_000, raising=False)
+    old, new = cells(spark, 20_000), cells(spark, 20_000, "'2'")
+    paths = [str(tmp_path / name) for name in ("old", "new", "export")]
+    for rows, path in zip((old, new), paths):
+        DigestTree.of(rows, SECTION, path)
+    with work_of(spark) as work:
+        result = check_sections(old, new, *paths)
+    assert work.most_shuffled_to_a_task < 6_000 and work.rows_shuffled < 55_000
+    (export,) = files_under(tmp_path / "export")
+    assert len(gzip.decompress(export.read_bytes()).splitlines()) == 1 + result.cells.findings == 20_001
+
+
+def test_a_diff_in_groups_equals_the_plain_one(spark):
+    def side(step):
+        group = "if(id < 5000, 0, nullif(id % 40, 7)) AS g"
+        return spark.range(0, 5_300, step).selectExpr(group, "nullif(id % 4999 div 2, 3) AS k", f"id % {step + 1} AS v")
+
+    old, new = side(1), side(2).selectExpr("int(g) AS G", "k", "v")
+    assert_rows(diffs.diff_in_groups(old, new, ["g", "k"], ["G"]), rows_of(diff(old, new, ["g", "k"])))
